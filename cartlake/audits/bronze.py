@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from cartlake.functions.numbers import sum_or_zero
-from cartlake.functions.rules import ALLOWED_RANGES, is_valid, obeys_rules
+from cartlake.functions.rules import RULES, is_valid, obeys_rules
 from cartlake.schema import EVENT, EVENT_ATTRIBUTES, EVENT_FIELDS, EVENT_KEY
 
 
@@ -47,7 +47,7 @@ def _cell(field: StructField) -> Column:
         F.lit(EVENT_FIELDS.index(field.name)).alias("field"),
         (nothing if is_real else value).cast("long").alias("whole"),
         (F.nanvl(value, nothing) if is_real else nothing).cast("double").alias("real"),
-        (~obeys_rules(field.name) if field.name in ALLOWED_RANGES else F.lit(False)).alias("invalid"),
+        (~obeys_rules(field.name) if field.name in RULES else F.lit(False)).alias("invalid"),
     )
 
 

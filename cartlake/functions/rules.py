@@ -1,22 +1,18 @@
 """What makes an event valid. Every job takes its rules from here."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Lowest and highest allowed value of each required field, in column order; None leaves that side open.
-# The day gap is optional and may hold anything.
-ALLOWED_RANGES = {
-    "order_id": (None, None),
-    "user_id": (None, None),
-    "product_id": (None, None),
-    "order_number": (1, None),
-    "order_dow": (0, 6),
-    "order_hour_of_day": (0, 23),
-    "add_to_cart_order": (1, None),
-    "reordered": (0, 1),
+# The condition on each required field, in column order. The day gap is optional and may hold anything.
+RULES = {
+    "order_id": "IS NOT NULL",
+    "user_id": "IS NOT NULL",
+    "product_id": "IS NOT NULL",
+    "order_number": "> 0",
+    "order_dow": "BETWEEN 0 AND 6",
+    "order_hour_of_day": "BETWEEN 0 AND 23",
+    "add_to_cart_order": "> 0",
+    "reordered": "IN (0, 1)",
 }
 
 # The shop caps the days since a customer's previous order at this value.
@@ -25,25 +21,17 @@ MAX_GAP_DAYS = 30
 
 def obeys_rules(*fields: str) -> Column:
     """True where all the named fields are present and in range. Never null, so it can be negated."""
-    tests = []
-    for name in fields:
-        lowest, highest = ALLOWED_RANGES[name]
-        tests.append(F.col(name).isNotNull())
-        if lowest is not None:
-            tests.append(F.col(name) >= lowest)
-        if highest is not None:
-            tests.append(F.col(name) <= highest)
-    return reduce(operator.and_, tests)
+    return F.expr(" AND ".join(f"{name} IS NOT NULL AND {name} {RULES[name]}" for name in fields))
 
 
 def is_valid() -> Column:
     """True for an event that obeys every rule."""
-    return obeys_rules(*ALLOWED_RANGES)
+    return obeys_rules(*RULES)
 
 
 def failed_fields() -> Column:
     """The fields that break their rule, joined by commas; empty text for a valid event."""
-    return F.concat_ws(",", *(F.when(~obeys_rules(name), name) for name in ALLOWED_RANGES))
+    return F.concat_ws(",", *(F.when(~obeys_rules(name), name) for name in RULES))
 
 
 def plausible_gap() -> Column:

@@ -1,12 +1,11 @@
 """Headered CSV files in and out. Large files are split between tasks, so no cell may span lines."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cartlake.functions.cells import typed_cell
-from cartlake.sources.tables import MissingInputError, table_overwrite
+from cartlake.sources.tables import expecting, table_overwrite
 
 # Quotes inside a quoted cell are doubled, as in RFC 4180; Spark's own default is a backslash.
 CSV_DIALECT = {"header": True, "escape": '"'}
@@ -19,10 +18,8 @@ def csv_scan(spark: SparkSession, path: str | list[str], schema: StructType) ->
     A file with a different header fails the job instead of being read into the wrong columns.
     """
     reader = spark.read.options(**CSV_DIALECT)
-    try:
+    with expecting("CSV file", path):
         header = reader.csv(path).columns
-    except AnalysisException as error:
-        raise MissingInputError(f"No readable CSV file at {path}") from error
     as_text = StructType([StructField(name, StringType()) for name in header])
     cells = reader.schema(as_text).option("enforceSchema", False).csv(path)
     absent = {name: F.lit(None).cast("string") for name in schema.names if name not in header}

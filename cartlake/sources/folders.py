@@ -1,7 +1,9 @@
 """Plain folders of CSV or Parquet files that do not all have the same columns."""
 
+import re
 from collections.abc import Iterable
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from cartlake.sources.csv_files import CSV_DIALECT, csv_scan
 from cartlake.sources.location import Location
 from cartlake.sources.tables import MissingInputError
 
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+
 
 def union_parts(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, aligned by column name; a column that a part lacks is null there."""
@@ -48,5 +52,6 @@ def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     headers = lines.groupBy("file_name").agg(F.min_by("value", "position").alias("header"))
     layouts: dict[str, list[str]] = {}
     for file_name, header in sorted(headers.collect()):
-        layouts.setdefault(header, []).append(f"{path}/{file_name}")
+        literal_name = _GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file_name))
+        layouts.setdefault(header, []).append(f"{path}/{literal_name}")
     return list(layouts.values())

@@ -1,5 +1,8 @@
 """Tables that are read and replaced as a whole. The format is any that Spark has a connector for."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +19,17 @@ class MissingInputError(FileNotFoundError):
     """A table or folder that a job needs is absent, or holds nothing that can be read."""
 
 
+@contextmanager
+def expecting(what: str, path: str | list[str]) -> Iterator[None]:
+    """Report Spark's failure to find an input, or to make out its schema, in plain words."""
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        raise MissingInputError(f"There is no {what} at {path}") from error
+
+
 def table_scan(
     spark: SparkSession, path: str, table_format: str = DEFAULT_FORMAT, schema: StructType | None = None
 ) -> DataFrame:
@@ -23,10 +37,8 @@ def table_scan(
     reader = spark.read.format(table_format)
     if schema is not None and table_format == DEFAULT_FORMAT:
         reader = reader.schema(schema)
-    try:
+    with expecting(f"{table_format} table", path):
         return reader.load(str(path))
-    except AnalysisException as error:
-        raise MissingInputError(f"No readable {table_format} table at {path}") from error
 
 
 def table_stream(
@@ -36,7 +48,8 @@ def table_stream(
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(str(path))
+    with expecting("file or folder", path):
+        return reader.parquet(str(path))
 
 
 def table_overwrite(rows: DataFrame, path: str, table_format: str = DEFAULT_FORMAT, **options) -> None:

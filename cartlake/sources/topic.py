@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlake.schema import MESSAGE
 from cartlake.sources.location import Location
-from cartlake.sources.tables import table_stream
+from cartlake.sources.tables import expecting, table_stream
 
 KAFKA_SCHEME = "kafka://"
 
@@ -26,7 +26,8 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
-        return spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
+        with expecting("topic", self.path):
+            return spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages as a stream, from the earliest on."""
