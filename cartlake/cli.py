@@ -165,7 +165,7 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 @_command("dashboard", "lake", "--price", "--output", "--format")
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Show or store the data of every dashboard panel."""
-    for name, panel in inspection.dashboard_panels(spark, _lake(args), args.price).items():
+    for name, panel in inspection.dashboard_panels(spark, _lake(args), price=args.price).items():
         if args.output:
             table_overwrite(panel, f"{args.output}/{name}", args.table_format)
         else:

@@ -11,8 +11,8 @@ _CELL = r',( *+"(?:[^"]++|"")*+" *+(?=,|\z)|[^,]*+)'
 _QUOTED = r'(?s)\A *"(.*)" *\z'
 
 # Tools that hold whole numbers as floats write 7 as 7.0.
-_INTEGER = r"\A *(-?[0-9]+)(?:\.0)? *\z"
-_DECIMAL = r"\A *([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?) *\z"
+_INTEGER = r"\A *-?[0-9]+(?:\.0)? *\z"
+_DECIMAL = r"\A *[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)? *\z"
 
 
 def split_cells(line: Column) -> Column:
@@ -31,11 +31,7 @@ def typed_cell(cell: Column, kind: DataType) -> Column:
     if isinstance(kind, StringType):
         return cell
     if isinstance(kind, IntegralType):
-        return _match(cell, _INTEGER).try_cast(kind)
+        return F.when(cell.rlike(_INTEGER), F.substring_index(cell, ".", 1).try_cast(kind))
     if isinstance(kind, DoubleType):
-        return finite_or_null(_match(cell, _DECIMAL).try_cast(kind))
+        return F.when(cell.rlike(_DECIMAL), finite_or_null(cell.try_cast(kind)))
     return cell.try_cast(kind)
-
-
-def _match(cell: Column, pattern: str) -> Column:
-    return F.regexp_extract(cell, pattern, 1)

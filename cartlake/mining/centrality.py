@@ -1,6 +1,7 @@
 """PageRank on the graph of which product shoppers put into the cart right after which."""
 
-from dataclasses import dataclass, replace
+import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,116 +11,142 @@ from cartlake.operators.skew import join_summary
 from cartlake.sources.folders import union_parts
 from cartlake.workspace import cut_lineage, materialize
 
-# Up to this many products the scores, 16 bytes each, are broadcast; beyond it they are shuffled.
+# Up to this many products their scores, two numbers each, are broadcast; beyond it they are shuffled.
 MAX_BROADCAST_PRODUCTS = 2_000_000
 
-STEPS_PER_CHECK = 5
+# A multiple of two and of three, so that a walker in a short loop is back in place at every check.
+STEPS_PER_CHECK = 6
 MAX_CHECKS = 100
 
 _SLOT = ["order_id", "position"]
 
 
+@dataclass(frozen=True)
+class Hubs:
+    """Cart positions with so many products that their edges, quadratically many, are not listed.
+
+    A hub stands for an edge from each of its `entries` to each of its `exits`. Both have the columns
+    of a slot and a `product_id`.
+    """
+
+    entries: DataFrame
+    exits: DataFrame
+
+    def relay(self, amounts: DataFrame) -> DataFrame:
+        """For each exit, the sum of the `amount` of all entries of its hub."""
+        pooled = self.entries.join(amounts, "product_id").groupBy(*_SLOT).agg(F.sum("amount").alias("amount"))
+        return join_summary(self.exits, pooled, _SLOT).select("product_id", "amount")
+
+
 @dataclass(frozen=True)
 class CartGraph:
-    """Weighted edges from each product to the other products at the next position of the same cart.
+    """Products with their `in_weight` and `out_weight`, and the edges to the next position of each cart.
 
-    Most are listed in `edges` as `source`, `product_id` and `weight`. A position that holds many
-    products would give quadratically many, so it is kept as a hub instead: products flow in through
-    `hub_entries`, and their sum flows on to each of the `hub_exits`. A product on both sides of a hub
-    gets an edge of weight -1 to itself, which cancels its flow to itself.
+    `edges` has a `product_id`, a `target` and a `weight`. A product on both sides of a hub has an edge
+    of weight -1 to itself, which cancels the one that the hub stands for.
     """
 
-    products: DataFrame
+    nodes: DataFrame
     edges: DataFrame
-    hub_entries: DataFrame | None = None
-    hub_exits: DataFrame | None = None
-
-    @classmethod
-    def of(cls, silver: DataFrame, max_fan: int = 8) -> "CartGraph":
-        """The graph of silver's carts. A position with more than `max_fan` products becomes a hub."""
-        lines = materialize(silver.select("order_id", F.col("add_to_cart_order").alias("position"), "product_id"))
-        products = lines.select("product_id").distinct()
-        firsts = lines.withColumnRenamed("product_id", "source")
-        seconds = lines.withColumn("position", F.col("position") - 1)
-
-        def steps(sources: DataFrame) -> DataFrame:
-            return sources.join(seconds, _SLOT).where("source != product_id").withColumn("weight", F.lit(1))
-
-        def summed(edges: DataFrame) -> DataFrame:
-            return materialize(edges.groupBy("source", "product_id").agg(F.sum("weight").alias("weight")))
-
-        hubs = materialize(lines.groupBy(*_SLOT).count().where(F.col("count") > max_fan))
-        if hubs.isEmpty():
-            return cls(products, summed(steps(firsts)))
-        entries, exits = (materialize(side.join(hubs, _SLOT, "left_semi")) for side in (firsts, seconds))
-        loops = exits.withColumns({"source": F.col("product_id"), "weight": F.lit(-1)})
-        direct = steps(firsts.join(hubs, _SLOT, "left_anti"))
-        return cls(products, summed(direct.unionByName(loops.join(entries, entries.columns))), entries, exits)
-
-    def reversed(self) -> "CartGraph":
-        """The same graph with every edge turned around."""
-        turned = replace(self, edges=self.edges.toDF("product_id", "source", "weight"))
-        if self.hub_entries is None:
-            return turned
-        entries, exits = self.hub_exits.toDF(*_SLOT, "source"), self.hub_entries.toDF(*_SLOT, "product_id")
-        return replace(turned, hub_entries=entries, hub_exits=exits)
-
-    def send(self, amounts: DataFrame | None = None) -> DataFrame:
-        """The `inflow` to each `product_id`, in parts, if each `source` sends its `amount` per unit of weight.
-
-        Without `amounts` each sends 1, so that a product's inflows add up to its incoming weight.
-        """
-
-        def loaded(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("amount", F.lit(1)) if amounts is None else rows.join(amounts, "source")
-
-        direct = loaded(self.edges).select("product_id", (F.col("amount") * F.col("weight")).alias("inflow"))
-        if self.hub_entries is None:
-            return direct
-        pooled = loaded(self.hub_entries).groupBy(*_SLOT).agg(F.sum("amount").alias("inflow"))
-        return direct.union(join_summary(self.hub_exits, pooled, _SLOT).select(*direct.columns))
+    hubs: Hubs | None
+
+
+def cart_graph(silver: DataFrame, max_fan: int = 8) -> CartGraph:
+    """The graph of silver's carts. A position with more than `max_fan` products becomes a hub."""
+    lines = materialize(silver.selectExpr("order_id", "add_to_cart_order AS position", "product_id"))
+    successors = lines.withColumn("position", F.col("position") - 1)
+    crowded = materialize(lines.groupBy(*_SLOT).count().where(F.col("count") > max_fan))
+    products = lines.select("product_id").distinct()
+
+    steps = (
+        lines.join(crowded, _SLOT, "left_anti")
+        .join(successors.withColumnRenamed("product_id", "target"), _SLOT)
+        .where("product_id != target")
+        .selectExpr("product_id", "target", "1 AS weight")
+    )
+    hubs, weights = None, [products]
+    if not crowded.isEmpty():
+        hubs = Hubs(*(materialize(side.join(crowded, _SLOT, "left_semi")) for side in (lines, successors)))
+        steps = steps.union(hubs.entries.intersect(hubs.exits).selectExpr("product_id", "product_id", "-1"))
+        ones = products.withColumn("amount", F.lit(1))
+        weights.append(hubs.relay(ones).toDF("product_id", "in_weight"))
+        weights.append(Hubs(hubs.exits, hubs.entries).relay(ones).toDF("product_id", "out_weight"))
+
+    edges = materialize(steps.groupBy("product_id", "target").agg(F.sum("weight").alias("weight")))
+    weights.append(edges.selectExpr("target AS product_id", "weight AS in_weight"))
+    weights.append(edges.selectExpr("product_id", "weight AS out_weight"))
+    totals = [sum_or_zero(name).alias(name) for name in ("in_weight", "out_weight")]
+    return CartGraph(materialize(union_parts(weights).groupBy("product_id").agg(*totals)), edges, hubs)
 
 
 def product_centrality(
     graph: CartGraph,
     damping: float = 0.85,
-    tolerance: float = 1e-7,
+    tolerance: float = 1e-6,
     max_broadcast_products: int = MAX_BROADCAST_PRODUCTS,
 ) -> DataFrame:
-    """Every product's weights and PageRank, iterated until no score moves by more than `tolerance` of itself.
+    """The nodes with their PageRank, iterated until no score moves by more than `tolerance` of itself."""
+    count = graph.nodes.count()
+    if not count:
+        return graph.nodes.withColumn("score", F.lit(0.0))
+    walk = _Walk(graph, damping, broadcast=count <= max_broadcast_products)
+    try:
+        return graph.nodes.join(_converge(walk, graph.nodes, tolerance), "product_id")
+    finally:
+        walk.edges.unpersist()
+
+
+class _Walk:
+    """Steps of the random walk, in units in which one walker jumps to each product per step.
 
-    The chance of a jump depends on all scores. It is measured only at the checks, so that several
-    steps run as one query; the scores converge to the same values.
+    The edges are cached with the partitioning that a step needs, so only scores travel.
     """
-    weights = ("in_weight", "out_weight")
-    flows = [graph.send().toDF("product_id", "in_weight"), graph.reversed().send().toDF("product_id", "out_weight")]
-    nodes = materialize(
-        union_parts([graph.products, *flows]).groupBy("product_id").agg(*(sum_or_zero(w).alias(w) for w in weights))
-    )
-    count, linked = nodes.agg(F.count("*"), F.count_if(F.col("out_weight") > 0)).first()
-    scores = nodes.withColumn("score", F.lit(1 / max(count, 1)))
-    if not linked:
-        return scores
-
-    def step(scores: DataFrame, jump: float, carried: DataFrame) -> DataFrame:
-        amounts = scores.select(F.col("product_id").alias("source"), F.try_divide("score", "out_weight").alias("amount"))
-        inflows = graph.send(F.broadcast(amounts) if count <= max_broadcast_products else amounts)
-        kept = [F.max(name).alias(name) for name in carried.columns if name != "product_id"]
-        score = (jump + damping * sum_or_zero("inflow")).alias("score")
-        return union_parts([carried, inflows]).groupBy("product_id").agg(*kept, score)
-
-    mass, walking = 1.0, linked / count
+
+    def __init__(self, graph: CartGraph, damping: float, broadcast: bool):
+        self.damping = damping
+        self._hubs = graph.hubs
+        self._broadcast = broadcast
+        # A weightless edge to itself keeps every product in the walk, and tells it its `out_weight`.
+        loops = graph.nodes.selectExpr("product_id", "product_id AS target", "0 AS weight", "out_weight")
+        self.edges = union_parts([graph.edges, loops]).repartition("target" if broadcast else "product_id")
+        self.edges.persist().count()
+
+    def step(self, scores: DataFrame) -> DataFrame:
+        amounts = scores.selectExpr("product_id", "score / greatest(out_weight, 1) AS amount")
+        if self._broadcast:
+            amounts = F.broadcast(amounts)
+        inflows = self.edges.join(amounts, "product_id").selectExpr(
+            "target AS product_id", "amount * weight AS amount", "out_weight"
+        )
+        if self._hubs:
+            inflows = union_parts([inflows, self._hubs.relay(amounts)])
+        return inflows.groupBy("product_id").agg(
+            F.expr("max(out_weight) AS out_weight"), F.expr(f"1 + {self.damping}D * sum(amount) AS score")
+        )
+
+
+def _converge(walk: _Walk, nodes: DataFrame, tolerance: float) -> DataFrame:
+    """Power iteration from equal scores, with the steps between two checks run as one query.
+
+    A check rescales the scores so that as many walkers jump off as land. An error that is trapped in a
+    closed loop fades only by the damping; once that is all that is left, it is extrapolated away
+    (Haveliwala et al., "Computing PageRank using Power Extrapolation", 2003).
+    """
+    score, moved = F.col("score"), F.col("score") - F.col("before")
+    jumping = F.when(F.col("out_weight") > 0, (1 - walk.damping) * score).otherwise(score)
+    figures = (F.sum(score), F.avg(jumping), F.sum(F.abs(moved)), F.max(F.abs(moved / score)))
+    slowest = walk.damping**STEPS_PER_CHECK
+
+    scores, last_change = nodes.withColumn("score", F.lit(1 / (1 - walk.damping))), math.inf
     for _ in range(MAX_CHECKS):
-        jump = (mass - damping * walking) / count
-        before = scores.select(*nodes.columns, F.col("score").alias("before"))
-        for _ in range(STEPS_PER_CHECK - 1):
-            scores = step(scores, jump, nodes)
-        scores = cut_lineage(step(scores, jump, before))
-        mass, walking, change = scores.agg(
-            F.sum("score"),
-            F.sum(F.when(F.col("out_weight") > 0, F.col("score"))),
-            F.max(F.abs(F.col("before") / F.col("score") - 1)),
-        ).first()
-        if change <= tolerance:
-            return scores.select(*nodes.columns, (F.col("score") / mass).alias("score"))
+        start = scores.selectExpr("product_id", "score AS before")
+        for _ in range(STEPS_PER_CHECK):
+            scores = walk.step(scores)
+        scores = cut_lineage(scores.join(start, "product_id"))
+        total, jumpers, change, worst = scores.agg(*figures).first()
+        if worst <= tolerance:
+            return scores.select("product_id", (score / total).alias("score"))
+        ahead = slowest / (1 - slowest) if math.isclose(change / last_change, slowest, rel_tol=0.1) else 0
+        scores = scores.withColumn("score", (score + ahead * moved) / (jumpers + ahead * (jumpers - 1)))
+        last_change = change
     raise RuntimeError(f"PageRank did not converge in {MAX_CHECKS * STEPS_PER_CHECK} steps")

@@ -14,10 +14,10 @@ def product_families(silver: DataFrame, min_customers: int = 3, one_in: int = 20
     Two products are linked if `min_customers` have had both in one basket, and if `one_in` of the
     baskets that hold either hold both.
     """
-    baskets = Baskets.of(silver, ["user_id", "order_id"])
+    baskets = Baskets(silver, ["user_id", "order_id"])
     products = baskets.product_counts()
     either = F.col("orders_a") + F.col("orders_b") - F.col("pair_orders")
-    pairs = frequent_pairs(baskets.items, products, min_customers)
+    pairs = frequent_pairs(baskets, products, min_customers)
     strong = materialize(pairs.where(F.col("pair_orders") * one_in >= either).select("product_a", "product_b"))
     links = materialize(_bought_by_enough(strong, baskets.items, min_customers))
 

@@ -18,7 +18,7 @@ def frequent_itemsets(baskets: Baskets, at_least: int = 10, one_in: int = 1000)
     """Every set of products that is in `at_least` baskets and in `one_in` of all baskets."""
     min_orders = baskets.threshold(at_least, one_in)
     products = baskets.product_counts(min_orders)
-    pairs = frequent_pairs(baskets.items, products, min_orders)
+    pairs = frequent_pairs(baskets, products, min_orders)
     columns = ("product_ids", "order_count")
     levels = [
         products.select(F.array("product_id"), "orders").toDF(*columns),
@@ -28,7 +28,7 @@ def frequent_itemsets(baskets: Baskets, at_least: int = 10, one_in: int = 1000)
     paired = levels[-1].select(F.explode("product_ids").alias("product_id"))
     growing = _grow(
         baskets.items.join(paired, "product_id", "left_semi")
-        .groupBy("basket")
+        .groupBy(baskets.key)
         .agg(F.sort_array(F.collect_list("product_id")).alias("rest"))
         .withColumn("prefix", F.array().cast("array<bigint>"))
     )

@@ -1,33 +1,31 @@
 """Exact counts of the products that are often bought together, however large a basket may be."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.workspace import materialize
 
-# No row is ever expanded from more products than this.
+# A basket with more frequent products than this is large.
 TILE_SIZE = 256
 
 # Each product lists the set-aside baskets that hold it; this bounds the list.
 MAX_SET_ASIDE = 64
 
 
-@dataclass(frozen=True)
 class Baskets:
-    """Stored `items`, one row per `basket` and `product_id`, and the number of baskets."""
+    """The distinct products of each basket, stored as `items` with the `key` columns and a `product_id`."""
 
-    items: DataFrame
-    count: int
+    def __init__(self, silver: DataFrame, key: Sequence[str] = ("order_id",)):
+        self.key = list(key)
+        self.items = materialize(silver.select(*key, "product_id").distinct())
 
-    @classmethod
-    def of(cls, silver: DataFrame, key: Sequence[str] = ("order_id",)) -> "Baskets":
-        """The baskets that the `key` columns of silver define."""
-        basket = F.struct(*key) if len(key) > 1 else F.col(key[0])
-        items = materialize(silver.select(*key, "product_id").distinct())
-        return cls(items.withColumn("basket", basket), items.select(*key).distinct().count())
+    @cached_property
+    def count(self) -> int:
+        """The number of baskets."""
+        return self.items.select(self.key).distinct().count()
 
     def threshold(self, at_least: int, one_in: int) -> int:
         """The lowest count that is `at_least` and also makes up `one_in` of all baskets."""
@@ -39,13 +37,15 @@ class Baskets:
         return materialize(counts.where(F.col("orders") >= min_orders))
 
 
-def after(products: Column | str, index: Column) -> Column:
+def after(elements: str, index: Column) -> Column:
     """The elements of an array that follow the one at a zero-based index."""
-    return F.slice(products, index + 2, F.size(products))
+    return F.slice(elements, index + 2, F.size(elements))
 
 
-def frequent_pairs(items: DataFrame, products: DataFrame, min_orders: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """The pairs of `products` in at least `min_orders` baskets, with `pair_orders`, `orders_a` and `orders_b`.
+def frequent_pairs(
+    baskets: Baskets, products: DataFrame, min_orders: int, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """The pairs of counted `products` that share `min_orders` baskets, with the baskets of each and of both.
 
     Three steps keep the candidates few and evenly spread, and none of them can lose a pair:
 
@@ -54,27 +54,29 @@ def frequent_pairs(items: DataFrame, products: DataFrame, min_orders: int, tile_
       be in some other basket, so they only add to the counts of the pairs that were found there.
     * Any further large basket is cut into tiles, whose combinations are dealt over the cluster.
     """
+    key = baskets.key
     products = products.where(F.col("orders") >= min_orders)
-    items = items.select("basket", "product_id").join(products, "product_id", "left_semi")
-    large = materialize(items.groupBy("basket").count().where(F.col("count") > tile_size))
+    items = baskets.items.join(products, "product_id", "left_semi")
+    large = materialize(items.groupBy(key).count().where(F.col("count") > tile_size))
     large_count = large.count()
     aside_count = min(large_count, min_orders - 1, MAX_SET_ASIDE)
-    set_aside = F.broadcast(large.orderBy(F.desc("count"), "basket").limit(aside_count))
-
-    proposing = items.join(set_aside, "basket", "left_anti")
-    to_tile = large if large_count > aside_count else large.limit(0)
-    counted = (
-        _candidates(proposing, to_tile.select("basket", F.ceil(F.col("count") / tile_size).alias("tiles")))
-        .groupBy("product_a", "product_b")
-        .count()
-        .where(F.col("count") >= min_orders - aside_count)
-    )
-
-    aside = items.join(set_aside, "basket", "left_semi").groupBy("product_id").agg(F.collect_list("basket"))
-    details = products.select("product_id", "orders").join(aside, "product_id", "left")
+    set_aside = F.broadcast(large.orderBy(F.desc("count"), *key).limit(aside_count))
+
+    small = items.join(large, key, "left_anti") if large_count else items
+    candidates = _pairs_within(small.groupBy(key).agg(_listed()))
+    if large_count > aside_count:
+        tiled = large.join(set_aside, key, "left_anti").withColumn("tiles", F.ceil(F.col("count") / tile_size))
+        tile = F.pmod(F.xxhash64("product_id"), "tiles").alias("tile")
+        tiles = items.join(tiled, key).groupBy(*key, "tiles", tile).agg(_listed())
+        candidates = candidates.union(_pairs_within(tiles)).union(_pairs_between(tiles, key))
+    counted = candidates.groupBy("product_a", "product_b").count()
+
+    aside = items.join(set_aside, key, "left_semi").groupBy("product_id").agg(F.collect_list(F.struct(key)))
+    details = products.join(aside, "product_id", "left")
     shared_aside = F.coalesce(F.array_size(F.array_intersect("aside_a", "aside_b")), F.lit(0))
     return (
-        counted.join(details.toDF("product_a", "orders_a", "aside_a"), "product_a")
+        counted.where(F.col("count") >= min_orders - aside_count)
+        .join(details.toDF("product_a", "orders_a", "aside_a"), "product_a")
         .join(details.toDF("product_b", "orders_b", "aside_b"), "product_b")
         .withColumn("pair_orders", F.col("count") + shared_aside)
         .where(F.col("pair_orders") >= min_orders)
@@ -82,38 +84,36 @@ def frequent_pairs(items: DataFrame, products: DataFrame, min_orders: int, tile_
     )
 
 
-def _candidates(items: DataFrame, tile_counts: DataFrame) -> DataFrame:
-    """One row per candidate pair and basket, from within each tile and between the tiles of a basket."""
-    tile = F.pmod(F.xxhash64("product_id"), "tiles").alias("tile")
+def _listed() -> Column:
+    return F.sort_array(F.collect_list("product_id")).alias("products")
 
-    def tiles(how: str) -> DataFrame:
-        grouped = items.join(tile_counts, "basket", how).groupBy("basket", "tiles", tile)
-        return grouped.agg(F.sort_array(F.collect_list("product_id")).alias("products"))
 
-    within = (
-        tiles("left")
-        .select("products", F.posexplode("products").alias("index", "product_a"))
-        .select("product_a", F.explode(after("products", F.col("index"))).alias("product_b"))
-    )
-    later_tile = F.explode(F.sequence(F.col("tile") + 1, F.col("tiles") - 1))
-    between = (
-        tiles("inner")
-        .where("tile + 1 < tiles")
-        .select("basket", later_tile.alias("tile"), F.col("products").alias("others"))
-        .join(tiles("inner").hint("shuffle_hash"), ["basket", "tile"])
+def _pairs_within(tiles: DataFrame) -> DataFrame:
+    firsts = tiles.select("products", F.posexplode("products").alias("index", "product_a"))
+    return firsts.select("product_a", F.explode(after("products", F.col("index"))).alias("product_b"))
+
+
+def _pairs_between(tiles: DataFrame, key: list[str]) -> DataFrame:
+    later_tile = F.explode(F.sequence(F.col("tile") + 1, F.col("tiles") - 1)).alias("tile")
+    # Two tiles are few bytes but much work, so Spark must not size this shuffle by its bytes.
+    tasks = tiles.sparkSession.sparkContext.defaultParallelism
+    return (
+        tiles.where("tile + 1 < tiles")
+        .select(*key, later_tile, F.col("products").alias("others"))
+        .join(tiles, [*key, "tile"])
+        .repartition(tasks, *key, "tile", "others")
         .select(F.explode("products").alias("one"), "others")
         .select("one", F.explode("others").alias("other"))
         .select(F.least("one", "other"), F.greatest("one", "other"))
     )
-    return within.union(between)
 
 
 def pair_affinity(silver: DataFrame, at_least: int = 3, one_in: int = 10_000) -> DataFrame:
     """Products that share `at_least` orders and `one_in` of all orders, with confidence and lift."""
-    baskets = Baskets.of(silver)
+    baskets = Baskets(silver)
     min_orders = baskets.threshold(at_least, one_in)
     together = F.col("pair_orders").cast("double")
-    return frequent_pairs(baskets.items, baskets.product_counts(min_orders), min_orders).withColumns(
+    return frequent_pairs(baskets, baskets.product_counts(min_orders), min_orders).withColumns(
         {
             "confidence_a_to_b": together / F.col("orders_a"),
             "confidence_b_to_a": together / F.col("orders_b"),

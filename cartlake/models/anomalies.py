@@ -1,4 +1,10 @@
-"""How unusual an incoming order is for its customer, in size, timing and product mix."""
+"""How unusual an incoming order is for its customer, in size, timing and product mix.
+
+An order's traits are its weekday, its part of the day and its products. The surprise at a trait is
+the negative log of the share of the customer's orders that have it.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,88 +15,125 @@ from cartlake.operators.skew import join_summary
 from cartlake.operators.totals import grand_total
 from cartlake.workspace import materialize
 
-# A customer's habits start from those of the whole shop, which count as this many of their own orders.
-PRIOR_ORDERS = 3
+# A customer's habits start from those of the whole shop, which count as this many observations.
+PRIOR_WEIGHT = 3
 
-# The aspects are logarithms, so this says that a change of a tenth is never remarkable.
+# Sizes and surprises are logarithms, so this says that a change by a tenth is never remarkable.
 MIN_DEVIATION = 0.1
 
-_ASPECTS = ("size", "timing", "product_mix")
+HOURS_PER_PART_OF_DAY = 3
 
+ASPECTS = ("size", "timing", "product_mix")
 
-def score_orders(history: DataFrame, incoming: DataFrame, alert_score: float = 4.0) -> DataFrame:
-    """One row per order in `incoming` that `history` does not hold yet. Both are clean events.
+_TRAIT = ["aspect", "trait"]
 
-    Each aspect's score says by how many of the customer's standard deviations the order is above
-    their usual value. The `anomaly_score` is the length of that vector, in which a small cart counts
-    too, but familiar timing or products do not. A new customer is compared with the whole shop.
-    """
-    unseen = join_summary(incoming, history.select("order_id").distinct(), ["order_id"], "left_anti")
-    columns = (*ORDER_KEY, "order_dow", "order_hour_of_day", "product_id")
-    lines = history.select(*columns, F.lit(1).alias("known")).union(unseen.select(*columns, F.lit(0)))
-    orders = materialize(_measure_orders(lines))
-
-    scores = {aspect: F.col(f"{aspect}_score") for aspect in _ASPECTS}
-    concerns = {aspect: F.abs(z) if aspect == "size" else F.greatest(z, F.lit(0.0)) for aspect, z in scores.items()}
-    anomaly_score = F.sqrt(sum(concern * concern for concern in concerns.values()))
-    strongest = F.greatest(*(F.struct(z.alias("z"), F.lit(name).alias("aspect")) for name, z in concerns.items()))
-    return _standardize(orders.where("known = 0"), orders.where("known = 1")).select(
-        "order_id",
-        "user_id",
-        "earlier_orders",
-        "cart_size",
-        *scores.values(),
-        anomaly_score.alias("anomaly_score"),
-        strongest["aspect"].alias("main_reason"),
-        (anomaly_score >= alert_score).alias("is_anomaly"),
+
+@dataclass(frozen=True)
+class Habits:
+    """What was learned from past orders. Each table is stored, and may be used to score many batches."""
+
+    orders: int
+    customers: DataFrame
+    shop_traits: DataFrame
+    customer_traits: DataFrame
+    moments: DataFrame
+
+
+def learn_habits(history: DataFrame) -> Habits:
+    """Count every customer's traits, and sum up the sizes and surprises of their own past orders."""
+    orders, traits = _orders_and_traits(history)
+    customers = materialize(orders.groupBy("user_id").agg(F.count("*").alias("earlier_orders")))
+    own = materialize(traits.groupBy("user_id", *_TRAIT).agg(F.count("*").alias("own")))
+    shop = materialize(own.groupBy(_TRAIT).agg(F.sum("own").alias("anyone")))
+    total = grand_total(customers, "earlier_orders")
+
+    # A past order is left out of its own counts, so that it is measured just as an incoming one is.
+    surprises = own.join(shop, _TRAIT).join(customers, "user_id")
+    observed = surprises.select("user_id", "aspect", _surprise(total, left_out=1).alias("x"), "own").union(
+        orders.select("user_id", F.lit("size"), F.log("cart_size"), F.lit(1))
+    )
+    moments = observed.groupBy("user_id", "aspect").agg(
+        F.expr("sum(own) AS n"), F.expr("sum(own * x) AS total"), F.expr("sum(own * x * x) AS squares")
     )
+    return Habits(total, customers, shop, own, materialize(moments))
 
 
-def _measure_orders(lines: DataFrame) -> DataFrame:
-    """Per order, its log size and the mean surprise at its weekday and part of day, and at its products.
+def score_orders(habits: Habits, incoming: DataFrame, alert_score: float = 4.0) -> DataFrame:
+    """One row per order of the clean `incoming` events. A new customer is compared with the whole shop.
 
-    Surprise is the negative log of the share of the customer's orders that have the trait. A known
-    order is left out of its own shares, so that it is measured just as an incoming one is.
+    An aspect's score says by how many of the customer's standard deviations the order lies above
+    their mean. The `anomaly_score` is the length of that vector, in which a small cart counts too,
+    but especially familiar timing or products do not.
     """
-    kinds = F.array("product_id", "order_dow", F.floor(F.col("order_hour_of_day") / 3))
-    trait, known = ["kind", "value"], F.col("known")
-    traits = materialize(lines.select(*ORDER_KEY, known, F.posexplode(kinds).alias(*trait)).distinct())
-    customers = materialize(
-        traits.groupBy("user_id").agg(F.count_distinct(F.when(known == 1, F.col("order_id"))).alias("earlier_orders"))
+    orders, traits = _orders_and_traits(incoming)
+    surprises = (
+        traits.join(habits.shop_traits, _TRAIT, "left")
+        .join(habits.customer_traits, ["user_id", *_TRAIT], "left")
+        .join(habits.customers, "user_id", "left")
+        .fillna(0)
+        .groupBy(*ORDER_KEY, "aspect")
+        .agg(F.avg(_surprise(habits.orders)).alias("x"), F.max("earlier_orders").alias("earlier_orders"))
     )
-    of_customer = traits.groupBy("user_id", *trait).agg(F.sum(known).alias("own"))
-    of_shop = traits.groupBy(*trait).agg(F.sum(known).alias("anyone"))
-    counts = join_summary(of_customer, of_shop, trait).join(customers, "user_id")
+    sizes = orders.select(*ORDER_KEY, "cart_size", F.lit("size").alias("aspect"), F.log("cart_size").alias("x"))
+    measured = surprises.unionByName(sizes, allowMissingColumns=True)
 
-    shop_share = (F.col("anyone") - known + 1) / (grand_total(customers, "earlier_orders") + 2)
-    share = (F.col("own") - known + PRIOR_ORDERS * shop_share) / (F.col("earlier_orders") - known + PRIOR_ORDERS)
-    is_product = F.col("kind") == 0
+    aspect, score = F.col("aspect"), F.col("score")
+    concern = F.when(aspect == "size", F.abs(score)).otherwise(F.greatest(score, F.lit(0.0)))
     return (
-        join_summary(traits, counts, ["user_id", *trait])
-        .groupBy(*ORDER_KEY, "known", "earlier_orders")
+        _standardize(measured, habits.moments)
+        .groupBy("order_id", "user_id")
         .agg(
-            F.count_if(is_product).alias("cart_size"),
-            F.avg(F.when(~is_product, -F.log(share))).alias("timing"),
-            F.avg(F.when(is_product, -F.log(share))).alias("product_mix"),
+            F.max("earlier_orders").alias("earlier_orders"),
+            F.max("cart_size").alias("cart_size"),
+            *(F.max(F.when(aspect == name, score)).alias(f"{name}_score") for name in ASPECTS),
+            F.sqrt(F.sum(concern * concern)).alias("anomaly_score"),
+            F.max_by(aspect, F.struct(concern, aspect)).alias("main_reason"),
         )
-        .withColumn("size", F.log("cart_size"))
+        .withColumn("is_anomaly", F.col("anomaly_score") >= alert_score)
     )
 
 
-def _standardize(incoming: DataFrame, past: DataFrame) -> DataFrame:
-    """Add each aspect's score, by the customer's mean and variance drawn towards those of the shop."""
-    shop = past.agg(*(F.struct(F.avg(name), F.avg(F.col(name) ** 2)).alias(name) for name in _ASPECTS)).first()
-    habits = past.groupBy("user_id").agg(
-        *(F.sum(F.col(name) ** power).alias(f"{name}_{power}") for name in _ASPECTS for power in (1, 2))
+def score_new_orders(history: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Learn from `history` and score the orders in `incoming` that are not replays of it."""
+    history = materialize(history.select(*ORDER_KEY, "product_id", "order_dow", "order_hour_of_day"))
+    new = join_summary(incoming, history.select("order_id").distinct(), ["order_id"], "left_anti")
+    return score_orders(learn_habits(history), materialize(new.select(history.columns)))
+
+
+def _orders_and_traits(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    orders = materialize(
+        events.groupBy(ORDER_KEY).agg(
+            F.count("*").alias("cart_size"),
+            F.min("order_dow").alias("weekday"),
+            F.floor(F.min("order_hour_of_day") / HOURS_PER_PART_OF_DAY).alias("part_of_day"),
+        )
     )
+    # The timing traits are numbered through: first the seven weekdays, then the parts of the day.
+    timing = F.explode(F.array("weekday", 7 + F.col("part_of_day")))
+    products = events.select(*ORDER_KEY, F.lit("product_mix"), "product_id")
+    return orders, orders.select(*ORDER_KEY, F.lit("timing"), timing).union(products).toDF(*ORDER_KEY, *_TRAIT)
+
 
-    def moment(name: str, power: int) -> Column:
-        own, prior = F.coalesce(f"{name}_{power}", F.lit(0.0)), F.lit(shop[name][power - 1])
-        return (own + PRIOR_ORDERS * prior) / (F.col("earlier_orders") + PRIOR_ORDERS)
+def _surprise(shop_orders: int, left_out: int = 0) -> Column:
+    shop_share = (F.col("anyone") - left_out + 1) / (shop_orders + 2)
+    times = F.col("own") - left_out + PRIOR_WEIGHT * shop_share
+    return -F.log(times / (F.col("earlier_orders") - left_out + PRIOR_WEIGHT))
 
-    def score(name: str) -> Column:
-        variance = F.greatest(moment(name, 2) - moment(name, 1) ** 2, F.lit(MIN_DEVIATION**2))
-        return ratio_or_zero(F.col(name) - moment(name, 1), F.sqrt(variance))
 
-    scored = join_summary(incoming, habits, ["user_id"], "left")
-    return scored.withColumns({f"{name}_score": score(name) for name in _ASPECTS})
+def _standardize(measured: DataFrame, moments: DataFrame) -> DataFrame:
+    """Add the `score` of each `x`, by the customer's mean and variance drawn towards those of the shop."""
+    shop = moments.groupBy("aspect").agg(
+        F.expr("sum(total) / sum(n) AS shop_total"), F.expr("sum(squares) / sum(n) AS shop_squares")
+    )
+    mean, mean_square = (
+        (F.col(name) + PRIOR_WEIGHT * F.col(f"shop_{name}")) / (F.col("n") + PRIOR_WEIGHT)
+        for name in ("total", "squares")
+    )
+    deviation = F.sqrt(F.greatest(mean_square - mean * mean, F.lit(MIN_DEVIATION**2)))
+    return (
+        measured.join(moments, ["user_id", "aspect"], "left")
+        .fillna(0, ["n", "total", "squares"])
+        # One row per aspect.
+        .join(F.broadcast(shop), "aspect", "left")
+        .withColumn("score", ratio_or_zero(F.col("x") - mean, deviation))
+    )

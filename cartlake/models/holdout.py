@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.rules import plausible_gap
-from cartlake.operators.skew import join_summary
 from cartlake.workspace import materialize
 
 # Values of `age`. Models are fitted to the order before the last, and then predict the last.
@@ -15,30 +13,18 @@ EARLIER = 2
 ORDER_KEY = ["user_id", "order_id"]
 
 
-def aged_orders(silver: DataFrame) -> DataFrame:
-    """One row per customer and order, with its `age`, its highest `order_number` and its `gap` in days."""
-    orders = silver.groupBy(*ORDER_KEY).agg(
-        F.max("order_number").alias("order_number"), F.min(plausible_gap()).alias("gap")
-    )
-    return _with_age(materialize(orders))
-
-
-def aged_items(silver: DataFrame) -> DataFrame:
-    """One row per customer, order and product, with the order's `age` and the product's first `position`."""
-    items = silver.groupBy(*ORDER_KEY, "product_id").agg(
-        F.max("order_number").alias("order_number"), F.min("add_to_cart_order").alias("position")
-    )
-    return _with_age(materialize(items))
-
+def with_age(rows: DataFrame) -> DataFrame:
+    """Add each row's `age`, by the highest order number of its order and then by the order's id.
 
-def _with_age(rows: DataFrame) -> DataFrame:
-    """Only the latest two orders are numbered, so each task passes on at most two per customer."""
+    `rows` is read twice, so it should be stored. Only the latest two orders are numbered, which lets
+    every task drop all others of a customer before the shuffle.
+    """
     latest_first = Window.partitionBy("user_id").orderBy(F.desc("order_number"), F.desc("order_id"))
     latest = (
-        rows.groupBy(*ORDER_KEY)
+        rows.groupBy(ORDER_KEY)
         .agg(F.max("order_number").alias("order_number"))
         .withColumn("place", F.row_number().over(latest_first))
         .where(F.col("place") <= EARLIER)
         .select(*ORDER_KEY, (F.col("place") - 1).alias("age"))
     )
-    return materialize(join_summary(rows, latest, ORDER_KEY, "left").fillna({"age": EARLIER}))
+    return rows.join(materialize(latest), ORDER_KEY, "left").fillna({"age": EARLIER})

@@ -7,17 +7,24 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.workspace import materialize
+
 MIN_EXAMPLES_PER_FEATURE = 20
 
 
-def fit_linear(estimator: Estimator, examples: DataFrame, label: str, features: Sequence[Column]) -> Column | None:
-    """The fitted linear predictor, or None if the examples are too few or all have the same label."""
-    training = examples.select(
-        F.col(label).cast("double").alias("label"), array_to_vector(F.array(*features)).alias("features")
-    )
-    rows, lowest, highest = examples.agg(F.count("*"), F.min(label), F.max(label)).first()
-    if rows < MIN_EXAMPLES_PER_FEATURE * len(features) or lowest == highest:
+def fit_linear(
+    estimator: Estimator, examples: DataFrame, label: str, features: Sequence[Column], resolution: float
+) -> Column | None:
+    """The fitted linear predictor, or None if the examples are too few or all have the same label.
+
+    Examples are first merged on a grid of the given `resolution`, and weighted by their number. The
+    optimizer's many passes thus run over a table whose size levels off however many examples there are.
+    """
+    point = F.array(*(F.rint(feature / resolution) * resolution for feature in features))
+    grid = materialize(examples.groupBy(F.col(label).cast("double").alias("label"), point.alias("point")).count())
+    rows, lowest, highest = grid.agg(F.sum("count"), F.min("label"), F.max("label")).first()
+    if lowest == highest or rows < MIN_EXAMPLES_PER_FEATURE * len(features):
         return None
-    model = estimator.fit(training)
+    model = estimator.setWeightCol("count").fit(grid.withColumn("features", array_to_vector("point")))
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray()))
     return sum(terms, F.lit(model.intercept))

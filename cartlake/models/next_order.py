@@ -6,23 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.numbers import sum_or_zero
-from cartlake.functions.rules import MAX_GAP_DAYS
-from cartlake.models.holdout import BEFORE_LAST, LAST, aged_items, aged_orders
+from cartlake.functions.rules import MAX_GAP_DAYS, plausible_gap
+from cartlake.models.holdout import BEFORE_LAST, EARLIER, LAST, ORDER_KEY, with_age
 from cartlake.models.linear import fit_linear
 from cartlake.operators.skew import join_summary
 from cartlake.workspace import materialize
 
 
-def _per_target(rows: DataFrame) -> DataFrame:
-    """Each row once for every `target` age that it does not lie after, marked as `past` or as the target."""
-    copies = rows.withColumn("target", F.explode(F.lit([LAST, BEFORE_LAST]))).where("age >= target")
-    return copies.withColumn("past", F.col("age") > F.col("target"))
-
-
-def _in_past(name: str) -> Column:
-    return F.when(F.col("past"), F.col(name))
-
-
 def _log_odds(hits: Column, trials: Column) -> Column:
     return F.log((hits + 0.5) / (trials - hits + 0.5))
 
@@ -33,49 +23,59 @@ def predict_reorders(silver: DataFrame) -> DataFrame:
     A logistic regression weighs how regularly and how recently the customer bought the product, and
     how much the customer and the product incline to repeats in general. `bought` is the outcome.
     """
-    examples = materialize(_reorder_examples(aged_items(silver)))
+    lines = with_age(materialize(silver.select(*ORDER_KEY, "product_id", "order_number")))
+    pairs, customers = (materialize(_count_orders(lines, key)) for key in (["user_id", "product_id"], ["user_id"]))
     regularity = _log_odds(F.col("earlier_orders"), F.col("orders") + 1)
     features = [
         regularity,
         F.log("earlier_orders"),
-        1 / F.col("orders"),
+        F.log("orders"),
         (F.col("last_bought") == F.col("last_ordered")).cast("double"),
         _log_odds(F.col("user_repeats"), F.col("user_items")),
         _log_odds(F.col("product_repeats"), F.col("product_items")),
     ]
-    training = examples.where(F.col("target") == BEFORE_LAST)
-    fitted = fit_linear(LogisticRegression(regParam=1e-3, tol=1e-5), training, "bought", features)
+    training = _reorder_examples(pairs, customers, BEFORE_LAST)
+    fitted = fit_linear(LogisticRegression(regParam=1e-3, tol=1e-5), training, "bought", features, 0.25)
     probability = 1 / (1 + F.exp(-(regularity if fitted is None else fitted)))
-    return examples.where(F.col("target") == LAST).select(
+    return _reorder_examples(pairs, customers, LAST).select(
         "user_id", "product_id", "earlier_orders", "bought", probability.alias("probability")
     )
 
 
-def _reorder_examples(items: DataFrame) -> DataFrame:
-    items = _per_target(items)
-    pairs = materialize(
-        items.groupBy("target", "user_id", "product_id")
+def _count_orders(lines: DataFrame, key: list[str]) -> DataFrame:
+    """Per key, arrays by age of its `orders` that are at least that old and of their `latest` number."""
+    old_enough = [F.col("age") >= age for age in (LAST, BEFORE_LAST, EARLIER)]
+    return (
+        lines.groupBy(*key, "order_id", "age")
+        .agg(F.max("order_number").alias("number"))
+        .groupBy(key)
         .agg(
-            F.count_if("past").alias("earlier_orders"),
-            F.max(_in_past("order_number")).alias("last_bought"),
-            F.count_if(~F.col("past")).cast("int").alias("bought"),
+            F.array(*map(F.count_if, old_enough)).alias("orders"),
+            F.array(*(F.max(F.when(old, F.col("number"))) for old in old_enough)).alias("latest"),
         )
-        .where("earlier_orders > 0")
     )
-    histories = (
-        items.where("past")
-        .groupBy("target", "user_id")
-        .agg(F.count_distinct("order_id").alias("orders"), F.max("order_number").alias("last_ordered"))
+
+
+def _reorder_examples(pairs: DataFrame, customers: DataFrame, age: int) -> DataFrame:
+    """What was known of each customer and product before the order of an `age`, and if it was `bought` then."""
+    before, latest = F.col("orders")[age + 1], F.col("latest")[age + 1]
+    known = pairs.where(before > 0).select(
+        "user_id",
+        "product_id",
+        before.alias("earlier_orders"),
+        latest.alias("last_bought"),
+        (F.col("orders")[age] - before).cast("int").alias("bought"),
     )
-    examples = join_summary(pairs, histories, ["target", "user_id"])
-    for subject in ("user", "product"):
-        key = ["target", f"{subject}_id"]
-        repeats = pairs.groupBy(*key).agg(
+
+    def repeats(subject: str) -> DataFrame:
+        return known.groupBy(f"{subject}_id").agg(
             F.count("*").alias(f"{subject}_items"),
             F.count_if(F.col("earlier_orders") > 1).alias(f"{subject}_repeats"),
         )
-        examples = join_summary(examples, repeats, key)
-    return examples
+
+    histories = customers.select("user_id", before.alias("orders"), latest.alias("last_ordered"))
+    with_customer = join_summary(known, histories.join(repeats("user"), "user_id"), ["user_id"])
+    return join_summary(with_customer, repeats("product"), ["product_id"])
 
 
 def predict_order_gaps(silver: DataFrame, min_earlier_orders: int = 2) -> DataFrame:
@@ -84,23 +84,28 @@ def predict_order_gaps(silver: DataFrame, min_earlier_orders: int = 2) -> DataFr
     A linear regression corrects the customer's mean gap, which is drawn towards that of all customers
     while it rests on few orders.
     """
+    orders = silver.groupBy(ORDER_KEY).agg(
+        F.max("order_number").alias("order_number"), F.min(plausible_gap()).alias("gap")
+    )
+    age, target, gap = F.col("age"), F.col("target"), F.col("gap")
     examples = materialize(
-        _per_target(aged_orders(silver))
+        with_age(materialize(orders))
+        .withColumn("target", F.explode(F.lit([LAST, BEFORE_LAST])))
         .groupBy("target", "user_id")
         .agg(
-            F.count_if("past").alias("earlier_orders"),
-            F.count(_in_past("gap")).alias("gaps"),
-            sum_or_zero(_in_past("gap")).alias("gap_sum"),
-            F.max(F.when(~F.col("past"), F.col("gap"))).alias("actual_days"),
+            F.count_if(age > target).alias("earlier_orders"),
+            F.count(F.when(age > target, gap)).alias("gaps"),
+            sum_or_zero(F.when(age > target, gap)).alias("gap_sum"),
+            F.max(F.when(age == target, gap)).alias("actual_days"),
         )
     )
-    is_last = F.col("target") == LAST
+    is_last = target == LAST
     typical = examples.where(is_last).agg(F.avg(F.try_divide("gap_sum", "gaps"))).first()[0]
     prior_days, prior_weight = MAX_GAP_DAYS / 2 if typical is None else typical, 0.5
     usual_gap = (F.col("gap_sum") + prior_weight * prior_days) / (F.col("gaps") + prior_weight)
 
     known = examples.where(F.col("actual_days").isNotNull() & (F.col("earlier_orders") >= min_earlier_orders))
     features = [usual_gap, 1 / F.col("earlier_orders")]
-    fitted = fit_linear(LinearRegression(regParam=0.01), known.where(~is_last), "actual_days", features)
+    fitted = fit_linear(LinearRegression(regParam=0.01), known.where(~is_last), "actual_days", features, 0.05)
     days = F.least(F.greatest(usual_gap if fitted is None else fitted, F.lit(0)), F.lit(MAX_GAP_DAYS))
     return known.where(is_last).select("user_id", "earlier_orders", "actual_days", days.alias("predicted_days"))

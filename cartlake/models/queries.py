@@ -37,4 +37,4 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's new orders, scored by how far they depart from their customer's history in bronze."""
     incoming = silver_clean(decode_events(load(spark, data_dir, "order_messages"), SEND_ORDER), SEND_ORDER)
-    return anomalies.score_orders(load_silver(spark, data_dir), incoming)
+    return anomalies.score_new_orders(load_silver(spark, data_dir), incoming)

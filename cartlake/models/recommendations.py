@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.models.holdout import LAST, ORDER_KEY, aged_items
-from cartlake.operators.skew import join_summary, running_totals
+from cartlake.models.holdout import LAST, ORDER_KEY, with_age
+from cartlake.operators.skew import running_totals
 from cartlake.sources.folders import union_parts
 from cartlake.workspace import materialize
 
 # Products count as companions if they lie within this many places of each other in a cart.
 CART_REACH = 3
 
+# Scores are added up as whole multiples of this, so that the order of summation cannot break a tie.
+SCORE_UNIT = 1e-10
+
 
 def recommend_products(
     silver: DataFrame, size: int = 10, companions: int = 5, popularity_weight: float = 0.03
@@ -22,21 +25,23 @@ def recommend_products(
     plus `popularity_weight` times the share of all customers who buy it. The list is the exact top of
     the whole catalog by that score.
     """
-    items = aged_items(silver).where(F.col("age") > LAST)
+    items = silver.groupBy(*ORDER_KEY, "product_id").agg(
+        F.max("order_number").alias("order_number"), F.min("add_to_cart_order").alias("position")
+    )
+    items = with_age(materialize(items)).where(F.col("age") > LAST)
     owned = materialize(items.groupBy("user_id", "product_id").agg(F.count("*").alias("times")))
     customers = materialize(items.groupBy("user_id").agg(F.count_distinct("order_id").alias("orders")))
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     chart = materialize(running_totals(buyers, [], [F.desc("buyers"), "product_id"], place=F.lit(1)))
 
-    habit = F.col("times") / (F.col("orders") + 1)
+    pull = F.col("tie") ** 2 * F.col("times") / (F.col("orders") + 1)
     suggested = (
         owned.join(customers, "user_id")
         .join(materialize(_companions(items, chart, companions)), "product_id")
-        .select("user_id", F.col("companion").alias("product_id"), (habit * F.col("tie") ** 2).alias("pull"))
+        .select("user_id", F.col("companion").alias("product_id"), F.floor(pull / SCORE_UNIT).alias("pull"))
     )
-    popular = _popular_candidates(owned, chart, size).withColumn("pull", F.lit(0.0))
-    # Rounding hides the order of summation, which would otherwise decide between equal scores.
-    score = F.round(F.col("pull") + popularity_weight * F.try_divide("buyers", F.lit(customers.count())), 12)
+    popular = _popular_candidates(owned, chart, size).withColumn("pull", F.lit(0))
+    score = F.col("pull") * SCORE_UNIT + popularity_weight * F.try_divide("buyers", F.lit(customers.count()))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "place")
     return (
         union_parts([suggested, popular, owned])

@@ -47,12 +47,6 @@ def offset_block(size: int = OFFSETS_PER_BLOCK) -> Column:
 
 def message_peek(messages: DataFrame, count: int = 10) -> DataFrame:
     """The first messages by partition and offset, with key and value as unparsed text."""
-    return (
-        messages.orderBy(*MESSAGE_POSITION)
-        .limit(count)
-        .select(
-            *MESSAGE_POSITION,
-            F.nullif(utf8_text("msg_key"), F.lit("")).alias("key_text"),
-            utf8_text("msg_value").alias("value_text"),
-        )
-    )
+    key = F.when(F.length("msg_key") > 0, utf8_text("msg_key"))
+    first = messages.orderBy(*MESSAGE_POSITION).limit(count)
+    return first.select(*MESSAGE_POSITION, key.alias("key_text"), utf8_text("msg_value").alias("value_text"))

@@ -1,6 +1,6 @@
 """The figures, charts and sentences of the sales dashboard, derived from the gold and quality tables."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.dates import SECONDS_PER_DAY
@@ -73,13 +73,17 @@ def executive_kpis(hourly: DataFrame, customer: DataFrame, price: float = AVERAG
 
 def product_velocity(hourly: DataFrame, days: float = 1) -> DataFrame:
     """One row with the product flow per unit of time. Gold has no dates, so `days` says what it covers."""
+    return sales_totals(hourly).select(*_flow_rates(days))
+
+
+def _flow_rates(days: float = 1) -> list[Column]:
     per_day = F.col("total_products") / days
-    return sales_totals(hourly).select(
+    return [
         (per_day / SECONDS_PER_DAY).alias("products_per_second"),
         (per_day / (24 * 60)).alias("products_per_minute"),
         (per_day / 24).alias("products_per_hour"),
         F.round(per_day).cast("long").alias("products_per_day"),
-    )
+    ]
 
 
 def reorder_mix(hourly: DataFrame) -> DataFrame:
@@ -136,24 +140,24 @@ def dashboard_tiles(
     hourly: DataFrame, customer: DataFrame, quality: DataFrame, price: float = AVERAGE_PRICE
 ) -> DataFrame:
     """One row with the formatted tiles of the executive page."""
-    kpis = executive_kpis(hourly, customer, price)
-    return format_kpis(side_by_side(kpis, product_velocity(hourly), quality_score(quality)))
+    kpis = executive_kpis(hourly, customer, price).select("*", *_flow_rates())
+    return format_kpis(side_by_side(kpis, quality_score(quality)))
 
 
 def key_insights(hourly: DataFrame, quality: DataFrame) -> DataFrame:
     """Six numbered sentences on flow, peak hour, reorders and quality. None if there are no sales."""
-    figures = side_by_side(
-        sales_totals(hourly).select(ratio_or_zero("total_reorders", "total_products").alias("reorder_rate")),
-        product_velocity(hourly),
-        peak_hour(hourly).select("order_hour_of_day"),
-        quality_score(quality).select("valid_rate"),
+    sales = hourly.agg(
+        F.sum("total_products").alias("total_products"),
+        ratio_or_zero(F.sum("total_reorders"), F.sum("total_products")).alias("reorder_rate"),
+        F.expr("max_by(order_hour_of_day, (total_products, -order_hour_of_day)) AS peak_hour"),
     )
+    figures = side_by_side(sales, quality_score(quality).select("valid_rate")).select("*", *_flow_rates())
     # The sentences as the dashboard shows them, in order, each with the figure that it quotes.
     sentences = {
         "Products are moving at %s products per second.": format_decimal("products_per_second"),
         "Products are moving at %s products per hour.": format_count("products_per_hour"),
         "Estimated daily product movement is %s products.": format_count("products_per_day"),
-        "Peak traffic hour is %s:00.": F.col("order_hour_of_day"),
+        "Peak traffic hour is %s:00.": F.col("peak_hour"),
         "Current reorder rate is %s.": format_percent("reorder_rate"),
         "Data quality score is %s.": format_percent("valid_rate"),
     }

@@ -12,7 +12,7 @@ from cartlake.sources.folders import union_parts
 def side_by_side(*figures: DataFrame) -> DataFrame:
     """One row with all columns of the given frames, which have at most one row each."""
     stacked = union_parts(figures)
-    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+    return stacked.selectExpr(*(f"max({name}) AS {name}" for name in stacked.columns))
 
 
 def row_counts(tables: Mapping[str, DataFrame], label: str = "stage") -> DataFrame:

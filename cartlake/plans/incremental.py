@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,10 +12,10 @@ from cartlake.functions.numbers import reorder_rate
 from cartlake.functions.rules import is_valid, obeys_rules
 from cartlake.operators.cleaning import INGESTION_ORDER, dedup_events
 from cartlake.operators.messages import decode_events
-from cartlake.operators.metrics import measures
 from cartlake.schema import EVENT, EVENT_FIELDS, EVENT_KEY, SEND_ORDER
 from cartlake.sources.batch_table import BatchTable
 from cartlake.sources.folders import union_parts
+from cartlake.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -58,10 +58,10 @@ class IncrementalSilver:
 
 
 class IncrementalProductMetrics:
-    """The gold product table, kept current from bronze one calendar month at a time.
+    """The gold product table, kept current from bronze in increments of one UTC calendar month.
 
-    An increment is numbered by its latest ingestion time, so each table's last batch number records
-    how far it has got. A month that was still open is continued by a further increment.
+    A batch is numbered by its latest ingestion time, so each table's last batch records how far that
+    table has got. A month that was still open at one refresh is continued at the next.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -74,36 +74,44 @@ class IncrementalProductMetrics:
 
     def refresh(self, bronze: DataFrame) -> int:
         """Apply the bronze rows that were ingested since the last refresh. Returns how many increments."""
-        applied = self.silver.first_copies.last_batch()
-        if applied != self.products.last_batch():
-            self._upsert_products(applied)
-        ends = _month_ends(_ingested_between(bronze, applied, None))
-        for end in ends:
-            self.silver.merge_bronze(_ingested_between(bronze, applied, end), batch_id=end)
-            self._upsert_products(end)
-            applied = end
-        log.info("Applied %d increments", len(ends))
-        return len(ends)
-
-    def _upsert_products(self, increment: int) -> None:
-        added = self.silver.first_copies.read_batch(increment).where(is_valid())
-        earlier = self.silver.first_copies.read(before=increment).where(is_valid())
+        arrived = bronze.where(_later_than("ingestion_timestamp", self.silver.first_copies.last_batch()))
+        latest = arrived.agg(F.unix_micros(F.max("ingestion_timestamp"))).first()[0]
+        if latest is not None:
+            self.silver.merge_bronze(arrived, batch_id=latest)
+
+        changes = materialize(self._pending_changes())
+        increments = sorted(changes.groupBy("updated_month").agg(F.unix_micros(F.max("through"))).collect())
+        for month, batch_id in increments:
+            self._upsert(changes.where(F.col("updated_month") == month), batch_id)
+        log.info("Applied %d increments", len(increments))
+        return len(increments)
+
+    def _pending_changes(self) -> DataFrame:
+        """What each month that is not applied yet adds to each product. A backlog takes one pass as well.
+
+        An order or a customer counts for a product in the month in which they first met.
+        """
+        silver = self.silver.first_copies.read().where(is_valid())
+        is_pending = _later_than("arrived_at", self.products.last_batch())
 
         def newcomers(member: str, count: str) -> DataFrame:
-            pair = ["product_id", member]
-            unseen = added.select(pair).distinct().join(earlier.select(pair).distinct(), pair, "left_anti")
-            return unseen.select("product_id", F.lit(1).alias(count))
-
-        month = F.trunc(utc_date("arrived_at"), "month")
-        lines = added.groupBy("product_id").agg(
-            *measures("total_reorders", "total_product_events"),
-            F.min(month).alias("inserted_month"),
-            F.max(month).alias("updated_month"),
+            met = silver.groupBy("product_id", member).agg(F.min("arrived_at").alias("arrived_at"))
+            return met.select("product_id", "arrived_at", F.lit(1).alias(count))
+
+        lines = silver.selectExpr(
+            "product_id", "arrived_at", "reordered AS total_reorders", "1 AS total_product_events"
+        )
+        return (
+            union_parts([lines, newcomers("order_id", "total_orders"), newcomers("user_id", "unique_users")])
+            .where(is_pending)
+            .groupBy("product_id", F.trunc(utc_date("arrived_at"), "month").alias("updated_month"))
+            .agg(*(F.sum(name).alias(name) for name in _PRODUCT_COUNTS), F.max("arrived_at").alias("through"))
+            .withColumn("inserted_month", F.col("updated_month"))
         )
-        stored = self.products.read(matching=lines.select("product_id"))
-        parts = [stored, lines, newcomers("order_id", "total_orders"), newcomers("user_id", "unique_users")]
+
+    def _upsert(self, changes: DataFrame, batch_id: int) -> None:
         changed = (
-            union_parts(parts)
+            union_parts([changes, self.products.read(matching=changes.select("product_id"))])
             .groupBy("product_id")
             .agg(
                 *(F.sum(name).alias(name) for name in _PRODUCT_COUNTS),
@@ -111,21 +119,9 @@ class IncrementalProductMetrics:
                 F.max("updated_month").alias("updated_month"),
             )
         )
-        self.products.upsert(changed.select("*", reorder_rate("total_product_events")), increment)
-
-
-def _ingested_between(bronze: DataFrame, after: int | None, through: int | None) -> DataFrame:
-    """The rows between two instants in epoch microseconds, as filters that reach the scan."""
-    ingested = F.col("ingestion_timestamp")
-    if after is not None:
-        bronze = bronze.where(ingested > F.timestamp_micros(F.lit(after)))
-    if through is not None:
-        bronze = bronze.where(ingested <= F.timestamp_micros(F.lit(through)))
-    return bronze
+        self.products.upsert(changed.select("*", reorder_rate("total_product_events")), batch_id)
 
 
-def _month_ends(bronze: DataFrame) -> list[int]:
-    """The latest ingestion time of each UTC calendar month, oldest first."""
-    months = bronze.groupBy(F.trunc(utc_date("ingestion_timestamp"), "month"))
-    ends = months.agg(F.unix_micros(F.max("ingestion_timestamp")).alias("end"))
-    return sorted(row.end for row in ends.collect())
+def _later_than(timestamp: str, epoch_micros: int | None) -> Column:
+    """A condition that reaches the scan, and so skips older files."""
+    return F.lit(True) if epoch_micros is None else F.col(timestamp) > F.timestamp_micros(F.lit(epoch_micros))

@@ -1,5 +1,8 @@
 """Jobs that only read the lake: the layer check and the dashboard."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.functions.numbers import AVERAGE_PRICE
@@ -24,21 +27,24 @@ def validate_layers(spark: SparkSession, lake: Lake) -> DataFrame:
     )
 
 
-def dashboard_panels(spark: SparkSession, lake: Lake, price: float = AVERAGE_PRICE) -> dict[str, DataFrame]:
-    """The data of every dashboard panel, from the current gold and quality tables.
+def dashboard_panels(
+    spark: SparkSession, lake: Lake, names: Sequence[str] = (), price: float = AVERAGE_PRICE
+) -> dict[str, DataFrame]:
+    """The data of the named dashboard panels, or of all, from the current gold and quality tables.
 
-    A missing table is an error at once. The panels are lazy, so a page pays only for those it shows.
+    A missing table is an error even if these panels do not need it: the dashboard is whole or absent.
     """
     product, customer, hourly = (lake.report_table(spark, name) for name in GOLD_TABLES)
     quality = lake.report_table(spark, QUALITY_TABLE)
-    return {
-        "tiles": reports.dashboard_tiles(hourly, customer, quality, price),
-        "hourly_volume": reports.hourly_volume(hourly),
-        "insights": reports.key_insights(hourly, quality),
-        "overview_products": reports.top_products(product, OVERVIEW_PRODUCTS, price),
-        "reorder_mix": reports.reorder_mix(hourly),
-        "top_products": reports.top_products(product, price=price),
-        "top_customers": reports.top_customers(customer),
-        "cart_vs_reorder": reports.cart_vs_reorder(customer),
-        "quality": quality,
+    panels = {
+        "tiles": partial(reports.dashboard_tiles, hourly, customer, quality, price),
+        "hourly_volume": partial(reports.hourly_volume, hourly),
+        "insights": partial(reports.key_insights, hourly, quality),
+        "overview_products": partial(reports.top_products, product, OVERVIEW_PRODUCTS, price),
+        "reorder_mix": partial(reports.reorder_mix, hourly),
+        "top_products": partial(reports.top_products, product, price=price),
+        "top_customers": partial(reports.top_customers, customer),
+        "cart_vs_reorder": partial(reports.cart_vs_reorder, customer),
+        "quality": partial(quality.orderBy, "metric_name"),
     }
+    return {name: panels[name]() for name in names or panels}

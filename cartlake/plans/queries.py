@@ -84,7 +84,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formatted tiles of the executive page, from freshly stored gold and quality tables."""
     lake = _scratch_lake(spark, data_dir)
     rebuild.rebuild_layers(spark, lake)
-    return inspection.dashboard_panels(spark, lake)["tiles"]
+    return inspection.dashboard_panels(spark, lake, ["tiles"])["tiles"]
 
 
 def daily_quality_history(spark: SparkSession, data_dir: str) -> DataFrame:

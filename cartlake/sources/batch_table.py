@@ -67,7 +67,11 @@ class BatchTable:
 
         `matching` holds some or all key columns, and restricts the result to its values.
         """
-        return self._visible(self._combine(self._current(before), matching))
+        parts = self._current(before)
+        if matching is None:
+            return self._visible(self._combine(parts))
+        found = self._scan(parts).join(matching, matching.columns, "left_semi")
+        return self._visible(self._latest(found) if len(parts) > 1 else found)
 
     def read_batch(self, batch_id: int, with_deleted: bool = False) -> DataFrame:
         """The rows that one recent batch appended or upserted."""
@@ -142,21 +146,23 @@ class BatchTable:
                 before = part.first
         return chosen[::-1]
 
-    def _combine(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:
+    def _combine(self, parts: list[_Part]) -> DataFrame:
         """Each key's latest row. The oldest folder, which is the large one, is only filtered."""
         if not self.key or len(parts) < 2:
-            return self._scan(parts, matching)
-        base, changes = self._scan(parts[:1], matching), self._scan(parts[1:], matching)
+            return self._scan(parts)
+        base, changes = self._scan(parts[:1]), self._scan(parts[1:])
+        return base.join(changes, self.key, "left_anti").unionByName(self._latest(changes))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_BATCH)))
-        latest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-        return base.join(changes, self.key, "left_anti").unionByName(latest)
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
-    def _scan(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:
+    def _scan(self, parts: list[_Part]) -> DataFrame:
         stored = StructType(list(self.schema)).add(_BATCH, "long").add(_DELETED, "boolean")
         if not parts:
+            # The limit tells the optimizer that there are no rows, so it drops the joins with them.
             return self.spark.createDataFrame([], stored).limit(0)
-        rows = self.spark.read.schema(stored).parquet(*(f"{self._root.path}/{part.name}" for part in parts))
-        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+        return self.spark.read.schema(stored).parquet(*(f"{self._root.path}/{part.name}" for part in parts))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col(_DELETED)).select(*self.schema.names)

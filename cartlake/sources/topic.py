@@ -6,8 +6,9 @@ Both kinds deliver the columns of `schema.MESSAGE`, so no job needs to know whic
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cartlake.schema import MESSAGE
 from cartlake.sources.location import Location
@@ -81,11 +82,11 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
-        return _as_messages(spark.read.format("kafka").options(**self.source_options()).load())
+        return self._load(spark, spark.read)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages as a stream, from the earliest on."""
-        return _as_messages(spark.readStream.format("kafka").options(**self.source_options()).load())
+        return self._load(spark, spark.readStream)
 
     def publish(self, messages: DataFrame, delivery: str) -> int:
         """Send `msg_key` and `msg_value` rows, with the delivery in a header. Returns how many.
@@ -101,6 +102,12 @@ class KafkaTopic:
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
         return sent.get["messages"]
 
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """A topic has far fewer partitions than a cluster has cores, so they are split by offset."""
+        tasks = spark.sparkContext.defaultParallelism
+        records = reader.format("kafka").options(minPartitions=tasks, **self.source_options()).load()
+        return records.select(*(F.col(name.removeprefix("msg_")).alias(name) for name in MESSAGE.names))
+
 
 Topic = FolderTopic | KafkaTopic
 
@@ -113,7 +120,3 @@ def open_topic(address: str, max_per_batch: int | None = None) -> Topic:
     if not servers or not name:
         raise ValueError(f"Expected {KAFKA_SCHEME}host:port/topic, got {address}")
     return KafkaTopic(servers, name, max_per_batch)
-
-
-def _as_messages(records: DataFrame) -> DataFrame:
-    return records.select(*(F.col(name.removeprefix("msg_")).alias(name) for name in MESSAGE.names))

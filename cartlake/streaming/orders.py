@@ -81,9 +81,11 @@ class OrderAssembly:
                 F.max("last_seen").alias("last_seen"),
                 F.min("user_id").alias("user_id"),
                 F.sum("messages").alias("messages"),
-                F.array_distinct(F.sort_array(F.flatten(F.collect_list("lines")))).alias("lines"),
+                F.sort_array(F.flatten(F.collect_list("lines"))).alias("lines"),
                 F.collect_list("stored_as").alias("stored_as"),
             )
+            # Repeats are neighbours now. On structs, `array_distinct` would take quadratic time.
+            .withColumn("lines", F.filter("lines", lambda line, i: ~line.eqNullSafe(F.get("lines", i - 1))))
         )
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from cartlake.dataset import load_silver
-from cartlake.mining.centrality import CartGraph, product_centrality
+from cartlake.mining.centrality import cart_graph, product_centrality
 from cartlake.mining.families import connected_components
 from cartlake.mining.itemsets import frequent_itemsets
 from cartlake.mining.pairs import Baskets, frequent_pairs
@@ -18,7 +18,7 @@ from tests.compare import select
 
 
 def baskets_of(spark, carts):
-    return Baskets.of(frame(spark, [line for order, products in enumerate(carts) for line in cart(order, products)]))
+    return Baskets(frame(spark, [line for order, products in enumerate(carts) for line in cart(order, products)]))
 
 
 @pytest.mark.parametrize(("large_carts", "min_orders"), [(0, 2), (2, 3), (7, 3), (3, 1)])
@@ -26,7 +26,7 @@ def test_pair_counts_are_exact_with_baskets_set_aside_and_tiled(spark, large_car
     random = Random(large_carts)
     carts = [random.sample(range(40), size) for size in [4] * 80 + [30] * large_carts]
     baskets = baskets_of(spark, carts)
-    pairs = frequent_pairs(baskets.items, baskets.product_counts(), min_orders, tile_size=5)
+    pairs = frequent_pairs(baskets, baskets.product_counts(), min_orders, tile_size=5)
     counts = Counter(pair for products in carts for pair in combinations(sorted(products), 2))
     expected = sorted((*pair, count) for pair, count in counts.items() if count >= min_orders)
     assert tuples(pairs, "product_a", "product_b", "pair_orders") == expected
@@ -65,7 +65,7 @@ def solve_pagerank(lines):
 
 def check_centrality(silver, **options):
     expected = solve_pagerank(tuples(silver, "order_id", "add_to_cart_order", "product_id"))
-    actual = np.array(tuples(product_centrality(CartGraph.of(silver), **options)))
+    actual = np.array(tuples(product_centrality(cart_graph(silver), **options)))
     np.testing.assert_allclose(actual, expected, rtol=1e-6)
     assert actual[:, -1].sum() == pytest.approx(1, abs=1e-12)
 

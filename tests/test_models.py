@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlake.dataset import load, load_silver
 from cartlake.models import queries
-from cartlake.models.anomalies import score_orders
+from cartlake.models.anomalies import score_new_orders
 from cartlake.models.demand import forecast_demand
 from cartlake.models.next_order import predict_order_gaps, predict_reorders
 from cartlake.models.recommendations import recommend_products
@@ -201,7 +201,7 @@ def test_an_unusual_order_is_flagged_for_the_right_reason(spark):
         *usual(5, 99),
         *usual(100, 1),
     ]
-    scores = {row.order_id: row for row in score_orders(frame(spark, history), frame(spark, incoming)).collect()}
+    scores = {row.order_id: row for row in score_new_orders(frame(spark, history), frame(spark, incoming)).collect()}
     assert [scores[order].is_anomaly for order in (1, 2, 3, 4)] == [False, True, True, True]
     assert [scores[order].main_reason for order in (2, 3, 4)] == ["size", "timing", "product_mix"]
     assert scores[5].earlier_orders == 0 and 100 not in scores
@@ -213,7 +213,7 @@ def test_anomaly_scores_tell_a_strangers_order_from_the_customers_own(silver, hi
     neighbour = F.map_from_arrays(F.lit(regulars), F.lit(regulars[1:] + regulars[:1]))
     own = silver.where(is_last & F.col("user_id").isin(regulars))
     swapped = own.withColumns({"order_id": -F.col("order_id"), "user_id": neighbour[F.col("user_id").cast("int")]})
-    scored = score_orders(silver.where(~is_last), own.union(swapped))
+    scored = score_new_orders(silver.where(~is_last), own.union(swapped))
     orders, scores, flags = np.array(tuples(scored, "order_id", "anomaly_score", "is_anomaly")).T
     assert area_under_curve(scores, (orders < 0).astype(int)) > 0.85
     assert flags[orders > 0].mean() < 0.03
