@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.numbers import sum_or_zero
 from cartlake.operators.messages import OFFSETS_PER_BLOCK, decode_events, offset_block, payload_members
+from cartlake.operators.totals import grand_total
 from cartlake.schema import EVENT_FIELDS
+from cartlake.workspace import cut_lineage
 
 # The type of a JSON value by its first character. Anything else starts a number.
 _JSON_TYPES = {"n": "null", "t": "boolean", "f": "boolean", '"': "string", "[": "array", "{": "object"}
@@ -28,12 +30,12 @@ def offset_audit(messages: DataFrame, block_size: int = OFFSETS_PER_BLOCK) -> Da
         F.lit(0).alias("offset_gaps"),
         F.lit(0).alias("backward_timestamps"),
     )
-    partitions = _join_runs(_join_runs(singles, "msg_partition", "block"), "msg_partition")
+    partitions = cut_lineage(_join_runs(_join_runs(singles, "msg_partition", "block"), "msg_partition"))
     first, last = F.col("first.msg_offset"), F.col("last.msg_offset")
     return partitions.select(
         "msg_partition",
         "messages",
-        F.try_divide("messages", F.lit(messages.count())).alias("message_share"),
+        F.try_divide("messages", F.lit(grand_total(partitions, "messages"))).alias("message_share"),
         "value_bytes",
         first.alias("first_offset"),
         last.alias("last_offset"),

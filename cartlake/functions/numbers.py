@@ -1,4 +1,4 @@
-"""Ratios and money. Nothing here raises on a zero divisor, whether or not ANSI mode is on."""
+"""Ratios, money and checksums. Nothing here raises on a zero divisor, with or without ANSI mode."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,3 +40,8 @@ def estimated_revenue(products: str = "total_products", price: float = AVERAGE_P
 def finite_or_null(number: Column) -> Column:
     """Turn NaN and the infinities, which JSON cannot carry, into null."""
     return F.when(F.abs(number) < float("inf"), number)
+
+
+def row_checksum(*columns: str) -> Column:
+    """A row's hash in a type wide enough to sum. The sum tells tables apart in any order of their rows."""
+    return F.xxhash64(*columns).cast("decimal(38, 0)")

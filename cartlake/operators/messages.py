@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartlake.functions.numbers import finite_or_null
 from cartlake.functions.text import utf8_text
@@ -11,7 +12,14 @@ from cartlake.schema import EVENT, EVENT_FIELDS, MESSAGE_POSITION
 
 OFFSETS_PER_BLOCK = 16_384
 
-_STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Holds a payload's text if the parser met any fault in it, be it one of syntax or only of a member's type.
+_FAULTY = "_faulty_text"
+_PARSED = StructType(list(EVENT)).add(_FAULTY, "string")
+_STRICT_JSON = {
+    "columnNameOfCorruptRecord": _FAULTY,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -29,9 +37,13 @@ def decode_events(messages: DataFrame, keep: Sequence[Column | str] = ()) -> Dat
     A member that is absent, mistyped or too large is null on its own; a payload that is not a JSON
     object in UTF-8 gives nine nulls.
     """
-    event = F.from_json(utf8_text("msg_value"), EVENT, _STRICT_JSON)
+
+    def is_well_formed(parsed: Column) -> Column:
+        return parsed[_FAULTY].isNull() | F.try_parse_json(parsed[_FAULTY]).isNotNull()
+
     # A generator parses each payload once. A projection would be copied into every later filter.
-    events = messages.select(*keep, F.inline(F.array(event)))
+    parsed = F.array(F.from_json(utf8_text("msg_value"), _PARSED, _STRICT_JSON))
+    events = messages.select(*keep, F.inline_outer(F.filter(parsed, is_well_formed))).drop(_FAULTY)
     return events.withColumn("days_since_prior_order", finite_or_null(F.col("days_since_prior_order")))
 
 

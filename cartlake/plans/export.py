@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.numbers import sum_or_zero
+from cartlake.functions.numbers import row_checksum, sum_or_zero
 from cartlake.plans.lake import GOLD_TABLES, QUALITY_TABLE, Lake
 from cartlake.session import run_together
 from cartlake.sources.csv_files import CSV_DIALECT, csv_export
 from cartlake.sources.folders import union_parts
+from cartlake.sources.tables import ensure_apart
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +34,7 @@ def export_tables(spark: SparkSession, lake: Lake, export_root: str, single_file
 
 
 def _export_table(spark: SparkSession, lake: Lake, name: str, path: str, single_file: bool) -> DataFrame:
+    ensure_apart(spark, lake.report_path(name), path)
     table = lake.report_table(spark, name)
     csv_export(table, path, single_file)
     # Without `enforceSchema`, reading fails unless the header holds exactly the table's column names.
@@ -51,7 +53,7 @@ def _export_table(spark: SparkSession, lake: Lake, name: str, path: str, single_
 
 def verify_same_rows(table: DataFrame, exported: DataFrame, path: str) -> None:
     """Compare the sums of the row hashes of both sides, which needs one scan of each and no join."""
-    row_hash = F.xxhash64(*table.columns).cast("decimal(38, 0)")
+    row_hash = row_checksum(*table.columns)
     signed = table.select(row_hash.alias("hash")).union(exported.select(-row_hash))
     if signed.agg(sum_or_zero("hash")).first()[0] != 0:
         raise ExportMismatchError(f"The files in {path} differ from their table")

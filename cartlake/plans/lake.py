@@ -46,7 +46,10 @@ class Lake:
     def bronze_checkpoint(self) -> str:
         return f"{self.root}/checkpoints/bronze"
 
+    def report_path(self, name: str) -> str:
+        """Where a gold table or the quality table lies."""
+        return self.quality if name == QUALITY_TABLE else f"{self.gold}/{name}"
+
     def report_table(self, spark: SparkSession, name: str) -> DataFrame:
         """The current contents of a gold table or of the quality table."""
-        path = self.quality if name == QUALITY_TABLE else f"{self.gold}/{name}"
-        return table_scan(spark, path, self.table_format)
+        return table_scan(spark, self.report_path(name), self.table_format)

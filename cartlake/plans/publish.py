@@ -4,8 +4,8 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
+from cartlake.functions.numbers import row_checksum, sum_or_zero
 from cartlake.operators.events import export_events
 from cartlake.operators.messages import encode_events
 from cartlake.operators.totals import row_counts
@@ -42,7 +42,6 @@ def publish_exports(
 
 
 def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A hash of the names, sizes and change times of the files. Their contents are not read."""
-    files = spark.read.format("binaryFile").load(paths)
-    digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    return f"{(digest or 0) % 2**64:016x}"
+    """A hash of the files' lines, which stays the same if the files are copied, renamed or written again."""
+    digest = spark.read.text(paths).agg(sum_or_zero(row_checksum("value"))).first()[0]
+    return f"{int(digest) % 2**64:016x}"

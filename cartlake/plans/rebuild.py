@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.operators.cleaning import INGESTION_ORDER, quarantined_events, silver_clean
 from cartlake.operators.metrics import customer_metrics, hourly_metrics, product_metrics
 from cartlake.operators.quality import daily_quality, quality_metrics
-from cartlake.plans.lake import Lake
+from cartlake.plans.lake import GOLD_TABLES, Lake
 from cartlake.schema import BRONZE
 from cartlake.session import run_together
 from cartlake.sources.batch_table import BatchTable
-from cartlake.sources.tables import DEFAULT_FORMAT, table_overwrite, table_scan
+from cartlake.sources.tables import DEFAULT_FORMAT, ensure_apart, table_overwrite, table_scan
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,7 @@ def rebuild_silver(
     table_format: str = DEFAULT_FORMAT,
 ) -> int:
     """Replace silver, and optionally the table of the rows that it drops. Returns silver's row count."""
+    ensure_apart(spark, *filter(None, (bronze_path, silver_path, quarantine_path)))
     bronze = read_bronze(spark, bronze_path, table_format)
     silver = _store(silver_clean(bronze), silver_path, table_format)
     if quarantine_path:
@@ -44,6 +45,7 @@ def rebuild_gold(
     spark: SparkSession, silver_path: str, gold_path: str, table_format: str = DEFAULT_FORMAT
 ) -> None:
     """Replace the product, customer and hourly tables below `gold_path`, all from the same silver rows."""
+    ensure_apart(spark, silver_path, *(f"{gold_path}/{name}" for name in GOLD_TABLES))
     silver = table_scan(spark, silver_path, table_format)
     tables = {
         "product_metrics": product_metrics(silver),
@@ -66,6 +68,7 @@ def rebuild_quality(
     table_format: str = DEFAULT_FORMAT,
 ) -> DataFrame:
     """Replace the quality table and return it. A FAILED status is recorded, and stops nothing."""
+    ensure_apart(spark, bronze_path, silver_path, quality_path)
     bronze = read_bronze(spark, bronze_path, table_format)
     silver = table_scan(spark, silver_path, table_format)
     return _store(quality_metrics(bronze, silver), quality_path, table_format)
@@ -73,6 +76,7 @@ def rebuild_quality(
 
 def rebuild_layers(spark: SparkSession, lake: Lake, arrival: Sequence[str] = INGESTION_ORDER) -> None:
     """Replace silver, gold and quality. Quality sees the bronze rows that silver saw, even if it grows."""
+    ensure_apart(spark, lake.bronze, lake.silver, lake.gold, lake.quality)
     bronze = read_bronze(spark, lake.bronze, lake.table_format)
     silver = _store(silver_clean(bronze, arrival), lake.silver, lake.table_format)
     run_together(

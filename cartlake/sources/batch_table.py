@@ -1,5 +1,6 @@
 """Appends and upserts on plain Parquet that are safe to repeat, for streams and incremental jobs."""
 
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -18,10 +19,12 @@ class _Part(NamedTuple):
 
     first: int
     last: int
+    name: str
 
-    @property
-    def name(self) -> str:
-        return f"batches_{self.first}_{self.last}"
+    @classmethod
+    def named(cls, name: str) -> "_Part":
+        _, first, last, _ = name.split("_")
+        return cls(int(first), int(last), name)
 
 
 class BatchTable:
@@ -75,7 +78,7 @@ class BatchTable:
 
     def read_batch(self, batch_id: int, with_deleted: bool = False) -> DataFrame:
         """The rows that one recent batch appended or upserted."""
-        rows = self._scan([_Part(batch_id, batch_id)])
+        rows = self._scan([part for part in self._committed() if part.first == part.last == batch_id])
         return rows.select(*self.schema.names) if with_deleted else self._visible(rows)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
@@ -84,32 +87,34 @@ class BatchTable:
 
     def upsert(self, rows: DataFrame, batch_id: int, deleted: Column | None = None) -> None:
         """Set each key of `rows` to its one row, or remove the key where `deleted` holds for that row."""
-        self._apply(rows, _Part(batch_id, batch_id), deleted)
+        self._apply(rows, batch_id, batch_id, deleted)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make `rows` the table's whole contents."""
         first = min((part.first for part in self._committed()), default=batch_id)
-        self._apply(rows, _Part(first, batch_id))
+        self._apply(rows, first, batch_id)
 
-    def _apply(self, rows: DataFrame, part: _Part, deleted: Column | None = None) -> None:
+    def _apply(self, rows: DataFrame, first: int, batch_id: int, deleted: Column | None = None) -> None:
         last = self.last_batch()
-        if last is not None and part.last < last:
+        if last is not None and batch_id < last:
             raise ValueError(
-                f"{self._root.path} already holds batch {last}, so it cannot take batch {part.last}. "
+                f"{self._root.path} already holds batch {last}, so it cannot take batch {batch_id}. "
                 "Was its checkpoint lost or replaced?"
             )
-        if part.last == last:
+        if batch_id == last:
             # A stateful stream saves its state only when its output is consumed, also in a repeat.
             rows.write.format("noop").mode("append").save()
             return
-        flag = F.lit(False) if deleted is None else deleted
-        batch = F.lit(part.last).cast("long")
-        self._write(rows.select(*self.schema.names, batch.alias(_BATCH), flag.alias(_DELETED)), part)
+        batch = F.lit(batch_id).cast("long").alias(_BATCH)
+        flag = (F.lit(False) if deleted is None else deleted).alias(_DELETED)
+        self._write(rows.select(*self.schema.names, batch, flag), first, batch_id)
         self._merge_small_parts()
         self._remove_unused_parts()
 
-    def _write(self, rows: DataFrame, part: _Part) -> None:
-        rows.write.mode("overwrite").parquet((self._root / part.name).path)
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        """Every attempt has a new folder, so the tasks of a failed one cannot add files to the next."""
+        part = _Part.named(f"batches_{first}_{last}_{uuid.uuid4().hex[:12]}")
+        rows.write.parquet((self._root / part.name).path)
         (self._commits / part.name).touch()
         self._own_parts.add(part)
 
@@ -121,7 +126,7 @@ class BatchTable:
         sizes = [(self._root / part.name).size() for part in parts]
         start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(parts) - 2)
         merged = self._combine(parts[start:]).hint("rebalance")
-        self._write(merged, _Part(parts[start].first, parts[-1].last))
+        self._write(merged, parts[start].first, parts[-1].last)
 
     def _remove_unused_parts(self) -> None:
         batches = sorted({part.last for part in self._own_parts})
@@ -135,7 +140,7 @@ class BatchTable:
             self._own_parts.remove(part)
 
     def _committed(self) -> list[_Part]:
-        return [_Part(*map(int, name.split("_")[1:])) for name in self._commits.names()]
+        return [_Part.named(name) for name in self._commits.names() if name.startswith("batches_")]
 
     def _current(self, before: int | None = None) -> list[_Part]:
         """The fewest folders that cover all batches, oldest first."""

@@ -21,6 +21,11 @@ class Location:
         """Whether there is a file or folder here."""
         return self._storage.exists(self._target)
 
+    def overlaps(self, other: Location) -> bool:
+        """Whether the two are the same, or one lies inside the other."""
+        one, two = (f"{place._storage.makeQualified(place._target).toString()}/" for place in (self, other))
+        return one.startswith(two) or two.startswith(one)
+
     def names(self) -> list[str]:
         """The names directly inside this folder; none if it does not exist."""
         if not self.exists():

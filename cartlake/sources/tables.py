@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import combinations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -59,3 +60,10 @@ def table_overwrite(rows: DataFrame, path: str, table_format: str = DEFAULT_FORM
     if foreign:
         raise FileExistsError(f"Refusing to overwrite {path}: {foreign[0]} is not part of a table")
     rows.write.format(table_format).options(**options).mode("overwrite").save(str(path))
+
+
+def ensure_apart(spark: SparkSession, *paths: str) -> None:
+    """Refuse tables of one job that overlap, since replacing one would destroy another."""
+    for one, other in combinations([Location(spark, path) for path in paths], 2):
+        if one.overlaps(other):
+            raise FileExistsError(f"The tables at {one.path} and {other.path} overlap")

@@ -34,6 +34,7 @@ BAD_PAYLOADS = [
     b'{"order_id": 1, "user_id": 2',
     b'{"order_id": 1, "days_since_prior_order": "unkn',
     b'{"order_id": 1, "note": "\xff"}',
+    b'{"order_id": 1, "user_id": "\\u12", "reordered": 1}',
     b'{"order_id": "1", "user_id": 1.0, "product_id": true, "order_number": 3000000000, "order_dow": [1]}',
     b'{"order_id": {"order_id": 4}, "ORDER_DOW": 2, " reordered": 1, "user_id": 99999999999999999999}',
     b'{"order_id": 3, "days_since_prior_order": "7.0", "client": {"user_id": 5}, "tags": [], "": null}',

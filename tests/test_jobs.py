@@ -68,6 +68,14 @@ def test_publishing_reports_its_counts_and_honours_a_limit(spark, exports, tmp_p
     assert publish_exports(spark, *exports, FolderTopic(str(tmp_path / "two")), limit=2) == PublishReport(4, 6, 2)
 
 
+def test_exports_are_published_again_only_if_their_contents_changed(spark, exports, tmp_path):
+    topic, sent = FolderTopic(str(tmp_path / "topic")), []
+    for lines in (LINES_CSV, LINES_CSV, LINES_CSV + "4,100,1,0\n"):
+        (tmp_path / "lines.csv").write_text(lines)
+        sent.append(publish_exports(spark, *exports, topic).messages)
+    assert sent == [5, 0, 6]
+
+
 def test_the_whole_flow_can_be_stopped_and_run_again(spark, exports, lake, tmp_path, monkeypatch):
     for step in ("bronze_ingest", "rebuild_layers"):
         with monkeypatch.context() as patch, pytest.raises(Interruption):
@@ -125,6 +133,14 @@ def test_a_missing_table_stops_the_readers_with_a_clear_error(spark, lake, capsy
     assert lake.silver in capsys.readouterr().err
 
 
+def test_a_job_never_overwrites_its_own_input(spark, lake):
+    write_rows(f"{lake.bronze}/part-0.parquet", [event()], BRONZE)
+    for silver_path in (f"file:{lake.bronze}/", lake.root, f"{lake.bronze}/silver"):
+        with pytest.raises(FileExistsError, match="overlap"):
+            rebuild.rebuild_silver(spark, lake.bronze, silver_path)
+    assert rebuild.rebuild_silver(spark, lake.bronze, f"{lake.bronze}_clean") == 1
+
+
 def test_a_rebuild_replaces_every_layer(spark, lake):
     for products in (range(20), range(7)):
         write_rows(f"{lake.bronze}/events.parquet", cart(1, products), BRONZE)

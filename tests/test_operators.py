@@ -140,7 +140,7 @@ def test_a_bad_member_costs_one_field_and_a_bad_payload_all_nine(spark):
     too_large = b'{"order_id": 3, "days_since_prior_order": 1e999}'
     topic = [message(offset, payload) for offset, payload in enumerate([*BAD_PAYLOADS, too_large])]
     nothing, only_the_order = (None,) * 9, (3, *(None,) * 8)
-    assert tuples(messages.decode_events(frame(spark, topic, MESSAGE))) == [nothing] * 15 + [only_the_order] * 3
+    assert tuples(messages.decode_events(frame(spark, topic, MESSAGE))) == [nothing] * 16 + [only_the_order] * 3
 
 
 def test_the_join_multiplies_repeats_and_drops_rows_without_a_partner(spark):

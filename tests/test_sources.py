@@ -170,5 +170,5 @@ class TestBatchTable:
             assert dict(tuples(table.read(before=batch))) == expected
             expected = {key: value for key, value in (expected | change).items() if value == 0 or value % 4}
         assert dict(tuples(table.read())) == expected
-        assert (tmp_path / "batches_0_0").exists()
+        assert list(tmp_path.glob("batches_0_0_*/*.parquet"))
         assert len(list(tmp_path.glob("batches_*"))) <= 8

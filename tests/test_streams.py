@@ -162,6 +162,14 @@ def test_a_late_message_joins_two_bursts(topic):
     assert tuples(topic.run(OrderAssembly).read(), "messages", "product_ids") == [(4, [5, 9, 3])]
 
 
+def test_a_burst_of_very_many_lines_is_merged_with_its_replay(topic):
+    lines = [event(1, position % 97, position) for position in range(1, 60_001)]
+    for delivery in range(2):
+        topic.deliver([message(delivery * len(lines) + index, line) for index, line in enumerate(lines)])
+        assembly = topic.run(OrderAssembly)
+    assert tuples(assembly.read(), "messages", "line_count") == [(120_000, 60_000)]
+
+
 def test_lateness_starts_just_after_the_tolerance(topic):
     topic.deliver([message(0, None, at(seconds=600))])
     topic.run(LateMessageLog)
