@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.numbers import avg_cart_size, estimated_revenue, reorder_rate
 from cartlake.functions.rules import plausible_gap
 from cartlake.operators.metrics import measures
-from cartlake.operators.skew import running_totals
+from cartlake.operators.skew import join_summary, running_totals
 from cartlake.operators.totals import grand_total
 
 # Stands for all days or all hours in a row of totals.
@@ -15,6 +15,8 @@ ALL = -1
 NO_GAP = -1
 IMPLAUSIBLE_GAP = -2
 
+UNKNOWN_CHANNEL = "unknown"
+
 CART_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -76,6 +78,18 @@ def reorder_by_order_gap(silver: DataFrame) -> DataFrame:
     )
 
 
+def channel_metrics(silver: DataFrame, orders: DataFrame) -> DataFrame:
+    """Sales per channel, which only the order export knows. An order with none or with two is `unknown`."""
+    channel = F.nullif(F.lower(F.trim("sales_channel")), F.lit(""))
+    agreed = F.when(F.min(channel) == F.max(channel), F.min(channel))
+    return (
+        join_summary(silver, orders.groupBy("order_id").agg(agreed.alias("channel")), ["order_id"], "left")
+        .groupBy(F.coalesce("channel", F.lit(UNKNOWN_CHANNEL)).alias("sales_channel"))
+        .agg(*measures("total_orders", "unique_users", "total_products", "total_reorders"))
+        .select("*", avg_cart_size(), reorder_rate(), estimated_revenue())
+    )
+
+
 def cart_size_quantiles(silver: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Approximate median and tail cart sizes per hour of the day and overall."""
     quantiles = F.percentile_approx("cart_size", list(CART_QUANTILES.values()), round(1 / rank_error))

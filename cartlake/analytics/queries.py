@@ -28,6 +28,11 @@ def reorder_by_order_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.reorder_by_order_gap(load_silver(spark, data_dir))
 
 
+def sales_channel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales on the web, in the app and in stores."""
+    return orders.channel_metrics(load_silver(spark, data_dir), load(spark, data_dir, "source_orders"))
+
+
 def approx_cart_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail cart sizes per hour of the day, for planning picking capacity."""
     return orders.cart_size_quantiles(load_silver(spark, data_dir))

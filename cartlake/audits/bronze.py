@@ -4,9 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
+from cartlake.functions.dates import SECONDS_PER_HOUR, period_number
 from cartlake.functions.numbers import sum_or_zero
 from cartlake.functions.rules import RULES, is_valid, obeys_rules
+from cartlake.operators.skew import with_previous
 from cartlake.schema import EVENT, EVENT_ATTRIBUTES, EVENT_FIELDS, EVENT_KEY
+from cartlake.workspace import materialize
+
+HOURS_PER_WEEK = 168
 
 
 def column_profile(bronze: DataFrame) -> DataFrame:
@@ -79,3 +84,38 @@ def duplicate_conflicts(bronze: DataFrame) -> DataFrame:
         )
         .where("versions > 1")
     )
+
+
+def ingest_outages(bronze: DataFrame, min_missed_orders: float = 15, slots_per_hour: int = 12) -> DataFrame:
+    """The pauses in ingestion that are too long for their time of the week, with the backlog after each.
+
+    A quiet night is no outage: a pause counts by the orders that its wholly silent time slots would have
+    had at the table's mean rate for those hours of the week. Orders arrive independently, so a pause
+    that misses `n` of them comes about by chance with a probability of `exp(-n)`.
+    """
+    ingested, slot = F.col("ingestion_timestamp"), F.col("slot")
+    slot_of_row = period_number(ingested, SECONDS_PER_HOUR // slots_per_hour).alias("slot")
+    slots = materialize(
+        bronze.groupBy(ingested)
+        .count()
+        .groupBy(slot_of_row)
+        .agg(
+            F.min(ingested).alias("resumed_at"),
+            F.max(ingested).alias("silent_from"),
+            F.min_by("count", ingested).alias("backlog_rows"),
+        )
+    )
+    span = slots.agg(F.max(slot) - F.min(slot) + 1).first()[0]
+    hour_of_week = F.pmod(F.floor(slot / slots_per_hour), F.lit(HOURS_PER_WEEK)).alias("hour_of_week")
+    usual = bronze.groupBy("order_id").agg(F.min(slot_of_row).alias("slot")).groupBy(hour_of_week).count()
+    pause = ("silent_from", "resumed_at", "backlog_rows")
+    return (
+        with_previous(slots, [], ["slot"])
+        .where("slot > previous.slot + 1")
+        .withColumn("slot", F.explode(F.sequence(F.col("previous.slot") + 1, slot - 1)))
+        .select("previous.silent_from", "resumed_at", "backlog_rows", hour_of_week)
+        .join(usual, "hour_of_week")
+        .groupBy(*pause)
+        .agg((F.sum("count") * HOURS_PER_WEEK / F.lit(span)).alias("missed_orders"))
+        .where(F.col("missed_orders") >= min_missed_orders)
+    )

@@ -1,4 +1,4 @@
-"""Audits of the source exports, on their own and against silver."""
+"""Audits of the source exports and of the drop folders."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +7,10 @@ from cartlake.functions.numbers import sum_or_zero
 from cartlake.functions.rules import obeys_rules
 from cartlake.operators.events import join_sizes
 from cartlake.operators.skew import join_summary
-from cartlake.schema import EVENT_KEY, ORDER_LINE
+from cartlake.schema import EVENT_KEY, ORDER, ORDER_LINE
 from cartlake.sources.folders import union_parts
+from cartlake.sources.inbox import ORDER_LINES_FOLDER, ORDERS_FOLDER, split_files
+from cartlake.workspace import materialize
 
 _ORDER_VERSION = ("order_id", "user_id", "order_number", "order_dow", "order_hour_of_day")
 
@@ -67,3 +69,39 @@ def reconcile_with_silver(
         .where(in_source | in_silver)
         .select(*EVENT_KEY, status.alias("status"), versions.alias("source_versions"), "bronze_copies")
     )
+
+
+def inbox_audit(inbox: DataFrame) -> DataFrame:
+    """What becomes of each file in the drop folders, and how its header departs from the declared one.
+
+    A `resent` file has the same text as one that landed before it, so its rows are loaded twice.
+    """
+    folder = F.when(F.col("file_path").endswith(".csv"), F.col("folder"))
+    declared = F.when(folder == ORDERS_FOLDER, F.lit(ORDER.names)).when(
+        folder == ORDER_LINES_FOLDER, F.lit(ORDER_LINE.names)
+    )
+    files = materialize(
+        split_files(inbox).select(
+            "file_path",
+            "modified_at",
+            F.sha2(F.concat_ws("/", "folder", "file_text"), 256).alias("digest"),
+            F.when(declared.isNotNull(), F.size("lines")).alias("data_lines"),
+            F.array_join(F.array_except(declared, "header"), ",").alias("missing_columns"),
+            F.array_join(F.sort_array(F.array_except("header", declared)), ",").alias("extra_columns"),
+        )
+    )
+    originals = files.groupBy("digest").agg(F.expr("min_by(file_path, (modified_at, file_path)) AS original"))
+    status = (
+        F.when(F.isnull("data_lines"), "ignored")
+        .when(F.col("data_lines") == 0, "empty")
+        .when(F.col("file_path") != F.col("original"), "resent")
+        .otherwise("loaded")
+    )
+    return join_summary(files, originals, ["digest"]).select(
+        "file_path",
+        status.alias("status"),
+        "data_lines",
+        "missing_columns",
+        "extra_columns",
+        F.when(status == "resent", F.col("original")).alias("copy_of"),
+    )

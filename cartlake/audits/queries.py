@@ -21,6 +21,16 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.schema_drift(load(spark, data_dir, "order_messages"))
 
 
+def topic_replay_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated events by how long after their first message they were sent."""
+    return topic.replay_delays(load(spark, data_dir, "order_messages"))
+
+
+def inbox_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every drop-folder file as loaded, resent, empty or ignored, with its missing and extra columns."""
+    return exports.inbox_audit(load(spark, data_dir, "inbox_files"))
+
+
 def source_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that the join of the two exports loses or multiplies."""
     lines, orders = load(spark, data_dir, "source_order_lines"), load(spark, data_dir, "source_orders")
@@ -43,6 +53,16 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.duplicate_conflicts(load(spark, data_dir, "bronze_orders"))
 
 
+def bronze_ingest_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times at which the bronze stream stood still although orders were due."""
+    return bronze.ingest_outages(load(spark, data_dir, "bronze_orders"))
+
+
+def missing_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole orders that were lost, as the gaps in each customer's order numbers show."""
+    return silver.missing_order_numbers(load_silver(spark, data_dir))
+
+
 def order_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with gaps in their cart, or with lines that disagree on customer, number or time."""
     return silver.order_integrity(load_silver(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.metrics import product_sales
-from cartlake.operators.skew import join_summary
+from cartlake.operators.skew import join_summary, with_previous
 from cartlake.schema import EVENT_KEY
 
 
@@ -66,6 +66,22 @@ def wrong_reorder_flags(silver: DataFrame) -> DataFrame:
     )
 
 
+def missing_order_numbers(silver: DataFrame) -> DataFrame:
+    """The runs of order numbers, from 1 up to a customer's highest, of which silver has no line."""
+    numbers = silver.select("user_id", "order_number").distinct()
+    last_present = F.coalesce("previous.order_number", F.lit(0))
+    return (
+        with_previous(numbers, ["user_id"], ["order_number"])
+        .select(
+            "user_id",
+            (last_present + 1).alias("first_missing"),
+            (F.col("order_number") - 1).alias("last_missing"),
+            (F.col("order_number") - 1 - last_present).alias("missing_orders"),
+        )
+        .where("missing_orders > 0")
+    )
+
+
 def catalog_gaps(
     silver: DataFrame, products: DataFrame, aisles: DataFrame, departments: DataFrame
 ) -> DataFrame:

@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.numbers import sum_or_zero
+from cartlake.functions.rules import obeys_rules
 from cartlake.operators.messages import OFFSETS_PER_BLOCK, decode_events, offset_block, payload_members
+from cartlake.operators.skew import join_summary
 from cartlake.operators.totals import grand_total
-from cartlake.schema import EVENT_FIELDS
-from cartlake.workspace import cut_lineage
+from cartlake.schema import EVENT_ATTRIBUTES, EVENT_FIELDS, EVENT_KEY, SEND_ORDER
+from cartlake.workspace import cut_lineage, materialize
+
+# The longest delay in seconds of each class of replays. Anything longer is `later`.
+REPLAY_HORIZONS = {"second": 1, "minute": 60, "hour": 3600, "day": 86_400, "week": 604_800}
 
 # The type of a JSON value by its first character. Anything else starts a number.
 _JSON_TYPES = {"n": "null", "t": "boolean", "f": "boolean", '"': "string", "[": "array", "{": "object"}
@@ -96,3 +101,25 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         )
         .withColumn("declared", F.col("member_name").isin(*EVENT_FIELDS))
     )
+
+
+def replay_delays(messages: DataFrame) -> DataFrame:
+    """How long after an event's first message its repeats were sent, and how many of them differ from it.
+
+    It shows how many repeats a consumer would miss if it remembered keys for only so long.
+    """
+    events = materialize(decode_events(messages, keep=SEND_ORDER).where(obeys_rules(*EVENT_KEY)))
+    copy = F.struct(*SEND_ORDER, F.struct(*EVENT_ATTRIBUTES).alias("values"))
+    repeated = events.groupBy(*EVENT_KEY).agg(F.min(copy).alias("first"), F.count("*").alias("copies"))
+    delay = (F.unix_micros("msg_timestamp") - F.unix_micros("first.msg_timestamp")) / 1e6
+    horizons = [F.when(delay <= seconds, name) for name, seconds in REPLAY_HORIZONS.items()]
+    return (
+        join_summary(events, repeated.where("copies > 1"), EVENT_KEY)
+        .where(copy != F.col("first"))
+        .groupBy(F.coalesce(*horizons, F.lit("later")).alias("horizon"))
+        .agg(
+            F.count("*").alias("repeats"),
+            F.count_if(copy["values"] != F.col("first.values")).alias("differing_repeats"),
+            F.max(delay).alias("longest_delay_seconds"),
+        )
+    )

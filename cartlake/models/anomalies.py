@@ -21,6 +21,9 @@ PRIOR_WEIGHT = 3
 # Sizes and surprises are logarithms, so this says that a change by a tenth is never remarkable.
 MIN_DEVIATION = 0.1
 
+# The surprises within one order go together to this degree, so their mean varies more than by chance.
+WITHIN_ORDER_CORRELATION = 0.1
+
 HOURS_PER_PART_OF_DAY = 3
 
 ASPECTS = ("size", "timing", "product_mix")
@@ -71,8 +74,8 @@ def score_orders(habits: Habits, incoming: DataFrame, alert_score: float = 4.0)
         .join(habits.customer_traits, ["user_id", *_TRAIT], "left")
         .join(habits.customers, "user_id", "left")
         .fillna(0)
-        .groupBy(*ORDER_KEY, "aspect")
-        .agg(F.avg(_surprise(habits.orders)).alias("x"), F.max("earlier_orders").alias("earlier_orders"))
+        .groupBy(*ORDER_KEY, "earlier_orders", "aspect")
+        .agg(F.avg(_surprise(habits.orders)).alias("x"), F.count("*").alias("traits"))
     )
     sizes = orders.select(*ORDER_KEY, "cart_size", F.lit("size").alias("aspect"), F.log("cart_size").alias("x"))
     measured = surprises.unionByName(sizes, allowMissingColumns=True)
@@ -129,7 +132,8 @@ def _standardize(measured: DataFrame, moments: DataFrame) -> DataFrame:
         (F.col(name) + PRIOR_WEIGHT * F.col(f"shop_{name}")) / (F.col("n") + PRIOR_WEIGHT)
         for name in ("total", "squares")
     )
-    deviation = F.sqrt(F.greatest(mean_square - mean * mean, F.lit(MIN_DEVIATION**2)))
+    averaging = WITHIN_ORDER_CORRELATION + (1 - WITHIN_ORDER_CORRELATION) / F.coalesce("traits", F.lit(1))
+    deviation = F.sqrt(F.greatest((mean_square - mean * mean) * averaging, F.lit(MIN_DEVIATION**2)))
     return (
         measured.join(moments, ["user_id", "aspect"], "left")
         .fillna(0, ["n", "total", "squares"])

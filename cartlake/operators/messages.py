@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartlake.functions.cells import typed_cell
 from cartlake.functions.numbers import finite_or_null
+from cartlake.functions.rules import is_valid
 from cartlake.functions.text import utf8_text
 from cartlake.schema import EVENT, EVENT_FIELDS, MESSAGE_POSITION
 
@@ -52,6 +54,28 @@ def payload_members() -> Column:
     return F.try_parse_json(utf8_text("msg_value")).try_cast("map<string, variant>")
 
 
+def repair_events(dead_letters: DataFrame) -> DataFrame:
+    """The valid events that a lenient reading recovers from rejected messages, ready to be sent again.
+
+    It accepts an array around the one object, names in any case, numbers in quotes or with a zero
+    fraction, and true or false as the reorder flag. It never guesses a value that is not there.
+    """
+    as_objects = F.try_parse_json(utf8_text("msg_value")).try_cast("array<map<string, variant>>")
+    members = F.coalesce(payload_members(), F.when(F.array_size(as_objects) == 1, as_objects[0]))
+
+    def text_of(name: str) -> Column:
+        values = F.map_values(F.map_filter("members", lambda member, _: F.lower(member) == name))
+        return F.when(F.array_size(values) == 1, values[0].cast("string")).alias(name)
+
+    return (
+        dead_letters.withColumn("members", members)
+        .select(*MESSAGE_POSITION, F.inline(F.array(F.struct(*map(text_of, EVENT_FIELDS)))))
+        .replace({"true": "1", "false": "0"}, subset=["reordered"])
+        .withColumns({field.name: typed_cell(F.col(field.name), field.dataType) for field in EVENT})
+        .where(is_valid())
+    )
+
+
 def offset_block(size: int = OFFSETS_PER_BLOCK) -> Column:
     """The first offset of a message's block. Offsets are unique, so a block has at most `size` messages."""
     return F.col("msg_offset") - F.pmod("msg_offset", F.lit(size))

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.dataset import load, load_silver
+from cartlake.functions.rules import is_valid
 from cartlake.operators import events, messages, quality, reports
 from cartlake.operators.cleaning import silver_clean
 from cartlake.operators.metrics import customer_metrics, hourly_metrics, product_metrics
+from cartlake.schema import MESSAGE
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +87,9 @@ def limit_events(
 def message_peek(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's first ten messages as text."""
     return messages.message_peek(load(spark, data_dir, "order_messages"))
+
+
+def dead_letter_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that can be recovered from the topic's rejected messages."""
+    decoded = messages.decode_events(load(spark, data_dir, "order_messages"), keep=MESSAGE.names)
+    return messages.repair_events(decoded.where(~is_valid()))

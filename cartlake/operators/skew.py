@@ -48,6 +48,14 @@ def running_totals(
     return sliced.join(F.broadcast(carried), ["_slice", "_group"], "left").select(*rows.columns, *totals)
 
 
+def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add the group's preceding row as the struct `previous`: a `lag` that no task runs over a whole group."""
+    numbered = running_totals(rows, group, order, _place=F.lit(1))
+    this, following = (F.struct(*group, (F.col("_place") + step).alias("_place")) for step in (0, 1))
+    shifted = numbered.select(following.alias("_row"), F.struct(*rows.columns).alias("previous"))
+    return numbered.withColumn("_row", this).join(shifted, "_row", "left").select(*rows.columns, "previous")
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate that has one row per key, such that a hot key is split between tasks.
 

@@ -39,16 +39,22 @@ def csv_files_in(inbox: DataFrame, folder: str) -> DataFrame:
     return inbox.where((F.col("folder") == folder) & F.col("file_path").endswith(".csv"))
 
 
+def split_files(files: DataFrame) -> DataFrame:
+    """Add each file's `header`, as an array of names, and its data `lines`. Empty lines do not count."""
+    text, lines = F.regexp_replace("file_text", _BYTE_ORDER_MARK, ""), F.col("lines")
+    return files.withColumn("lines", F.array_remove(F.split(text, r"\r?\n"), "")).withColumns(
+        {"header": split_cells(F.get(lines, 0)), "lines": F.slice(lines, 2, F.size(lines))}
+    )
+
+
 def parse_csv_files(files: DataFrame, schema: StructType) -> DataFrame:
     """One typed row per data line, with its `file_path`. Columns are found by name in each header."""
-    text = F.regexp_replace("file_text", _BYTE_ORDER_MARK, "")
-    lines = F.col("lines")
-    header = split_cells(F.get(lines, 0))
-    positions = F.transform(F.lit(schema.names), lambda name: F.array_position(header, name).cast("int") - 1)
+    positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in schema.names))
     data_lines = (
-        files.select("file_path", F.array_remove(F.split(text, r"\r?\n"), "").alias("lines"))
-        .select("file_path", positions.alias("positions"), F.slice(lines, 2, F.size(lines)).alias("lines"))
-        .select("file_path", "positions", F.explode_outer(lines).alias("line"))
+        split_files(files)
+        .withColumn("positions", positions)
+        # For a plain `explode`, Spark would split every file a second time to filter out the empty ones.
+        .select("file_path", "positions", F.explode_outer("lines").alias("line"))
         .where(F.col("line").isNotNull())
     )
     typed = [

@@ -1,20 +1,8 @@
 -- One row per data line of a finished CSV file, with every event field that its header names.
-WITH files AS (
-    SELECT file_path, folder,
-        list_filter(
-            regexp_split_to_array(regexp_replace(file_text, '^\x{FEFF}', ''), '\r?\n'), lambda line: line <> ''
-        ) AS lines
-    FROM inbox_files
+WITH records AS (
+    SELECT file_path, folder, lines[1] AS header, unnest(lines[2:]) AS cells
+    FROM inbox_cells
     WHERE ends_with(file_path, '.csv')
-), split AS (
-    SELECT file_path, folder,
-        list_transform(lines, lambda line: list_transform(
-            regexp_extract_all(line || ',', '( *"(?:[^"]|"")*" *|[^,]*),', 1),
-            lambda cell: regexp_replace(cell, '^ *"(.*)" *$', '\1')
-        )) AS lines
-    FROM files
-), records AS (
-    SELECT file_path, folder, lines[1] AS header, unnest(lines[2:]) AS cells FROM split
 ), picked AS (
     SELECT file_path, folder,
         list_transform(

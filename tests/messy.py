@@ -113,6 +113,7 @@ def messy_files() -> list[dict]:
         inbox_file("orders/b.csv", '\n\nnote,"order_id",order_dow,order_dow\n"a, ""b"", ü",9,1,2\n"",7,n/a\n \n'),
         inbox_file("orders/c.csv", "order_id,ORDER_DOW,order_number\n10,1,3000000000\norder_id\n+7,1,7.5\n"),
         inbox_file("order_lines/b.csv", "order_id,product_id,add_to_cart_order\n9,1,1\n9,1,1\n7,2,2,extra\n,3,1\n"),
+        *(inbox_file(f"orders/{name}.csv", "order_id\n55\n") for name in ("sent", "sent-again")),
         inbox_file("orders/empty.csv", ""),
         inbox_file("orders/header.csv", "order_id,user_id\n"),
         inbox_file("orders/d.CSV", "order_id\n7\n"),

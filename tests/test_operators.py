@@ -143,6 +143,23 @@ def test_a_bad_member_costs_one_field_and_a_bad_payload_all_nine(spark):
     assert tuples(messages.decode_events(frame(spark, topic, MESSAGE))) == [nothing] * 16 + [only_the_order] * 3
 
 
+def test_repair_reads_leniently_but_never_guesses(spark):
+    sound = message(0, event(reordered=1))["msg_value"]
+    # Payloads that are corrupted on purpose; only the first three can be saved.
+    payloads = [
+        b"[" + sound + b"]",
+        sound.replace(b'"user_id": 10', b'"USER_ID": "10"').replace(b"100", b"100.0"),
+        sound.replace(b'"reordered": 1', b'"reordered": true'),
+        b"[" + sound + b"," + sound + b"]",
+        sound.replace(b'"user_id": 10', b'"User_Id": 11, "USER_ID": 10'),
+        sound.replace(b'"order_number": 1', b'"order_number": true'),
+        sound.replace(b"100", b"100.5"),
+        sound[:-1],
+    ]
+    repaired = messages.repair_events(frame(spark, [message(*entry) for entry in enumerate(payloads)], MESSAGE))
+    assert tuples(repaired) == [(0, offset, 1, 10, 100, 1, 0, 8, None, 1, 1) for offset in range(3)]
+
+
 def test_the_join_multiplies_repeats_and_drops_rows_without_a_partner(spark):
     orders = [event(1, days_since_prior_order=gap) for gap in (math.nan, -math.inf)] + [event(2), event(None)]
     lines = [event(1, 5), event(1, 5), event(3), event(None)]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cartlake.audits.topic import offset_audit
 from cartlake.dataset import load
-from cartlake.operators.skew import join_summary, repeat_rows, running_totals
+from cartlake.operators.skew import join_summary, repeat_rows, running_totals, with_previous
 from cartlake.statements import statement
 from tests.builders import tuples
 from tests.compare import assert_same_rows, run_sql
@@ -32,6 +32,13 @@ def test_running_totals_equal_a_window(skewed, group):
     assert_same_rows(running_totals(skewed, group, [F.desc("at")], n=F.lit(1), total=F.col("x")), expected)
 
 
+def test_the_previous_row_equals_a_lag(skewed):
+    lag = F.lag(F.struct(*skewed.columns)).over(Window.partitionBy("key").orderBy("at"))
+    columns = ("at", "previous.at", "previous.x")
+    expected = tuples(skewed.withColumn("previous", lag), *columns)
+    assert tuples(with_previous(skewed, ["key"], ["at"]), *columns) == expected
+
+
 def test_a_hot_key_is_split_when_joined_to_its_summary(skewed, configure):
     configure(
         {
