@@ -1,3 +1 @@
 """A bronze, silver and gold lakehouse for grocery order events, on PySpark."""
-
-__version__ = "0.1.0"

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.rules import failed_fields, is_valid, obeys_rules
@@ -23,8 +23,8 @@ def dedup_events(events: DataFrame, arrival: Sequence[str] = INGESTION_ORDER) ->
 
     Spark drops a task's later copies before the shuffle, so a flood of copies is not a hot key.
     """
-    order = [F.asc_nulls_last(name) for name in (*arrival, *EVENT_ATTRIBUTES)]
-    copy_number = F.row_number().over(Window.partitionBy(*EVENT_KEY).orderBy(*order))
+    order = ", ".join(f"{name} NULLS LAST" for name in (*arrival, *EVENT_ATTRIBUTES))
+    copy_number = F.expr(f"row_number() OVER (PARTITION BY {', '.join(EVENT_KEY)} ORDER BY {order})")
     return events.withColumn("_copy", copy_number).where("_copy = 1").drop("_copy")
 
 

@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.numbers import avg_cart_size, reorder_rate
 
+# The aggregates over silver rows, defined once so that a name means the same in every table.
+MEASURES = {
+    "total_orders": "count(DISTINCT order_id)",
+    "unique_users": "count(DISTINCT user_id)",
+    "total_products": "count(*)",
+    "total_product_events": "count(*)",
+    "total_reorders": "sum(reordered)",
+}
+
 
 def measures(*names: str) -> list[Column]:
-    """The named aggregates over silver rows, so that each name means the same in every table."""
-    definitions = {
-        "total_orders": F.count_distinct("order_id"),
-        "unique_users": F.count_distinct("user_id"),
-        "total_products": F.count("*"),
-        "total_product_events": F.count("*"),
-        "total_reorders": F.sum("reordered"),
-    }
-    return [definitions[name].alias(name) for name in names]
+    """The named aggregates."""
+    return [F.expr(f"{MEASURES[name]} AS {name}") for name in names]
 
 
 def product_sales(silver: DataFrame) -> DataFrame:

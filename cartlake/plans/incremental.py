@@ -49,11 +49,10 @@ class IncrementalSilver:
         self._merge(decode_events(messages, keep=SEND_ORDER), SEND_ORDER, "topic", None)
 
     def _merge(self, events: DataFrame, arrival: Sequence[str], origin: str, batch_id: int | None) -> None:
-        unseen = (
-            dedup_events(events.where(obeys_rules(*EVENT_KEY)), arrival)
-            .join(self.first_copies.read(), list(EVENT_KEY), "left_anti")
-            .withColumns({"origin": F.lit(origin), "arrived_at": F.col(arrival[0])})
-        )
+        firsts = dedup_events(events.where(obeys_rules(*EVENT_KEY)), arrival)
+        if self.first_copies.last_batch() is not None:
+            firsts = _not_in(firsts, self.first_copies.read(), list(EVENT_KEY))
+        unseen = firsts.withColumns({"origin": F.lit(origin), "arrived_at": F.col(arrival[0])})
         self.first_copies.append(unseen, self.first_copies.next_batch() if batch_id is None else batch_id)
 
 
@@ -92,18 +91,21 @@ class IncrementalProductMetrics:
         An order or a customer counts for a product in the month in which they first met.
         """
         silver = self.silver.first_copies.read().where(is_valid())
-        is_pending = _later_than("arrived_at", self.products.last_batch())
+        applied = self.products.last_batch()
+        is_pending = _later_than("arrived_at", applied)
+        pending = silver.where(is_pending)
 
         def newcomers(member: str, count: str) -> DataFrame:
-            met = silver.groupBy("product_id", member).agg(F.min("arrived_at").alias("arrived_at"))
+            met = pending.groupBy("product_id", member).agg(F.min("arrived_at").alias("arrived_at"))
+            if applied is not None:
+                met = _not_in(met, silver.where(~is_pending), ["product_id", member])
             return met.select("product_id", "arrived_at", F.lit(1).alias(count))
 
-        lines = silver.selectExpr(
+        lines = pending.selectExpr(
             "product_id", "arrived_at", "reordered AS total_reorders", "1 AS total_product_events"
         )
         return (
             union_parts([lines, newcomers("order_id", "total_orders"), newcomers("user_id", "unique_users")])
-            .where(is_pending)
             .groupBy("product_id", F.trunc(utc_date("arrived_at"), "month").alias("updated_month"))
             .agg(*(F.sum(name).alias(name) for name in _PRODUCT_COUNTS), F.max("arrived_at").alias("through"))
             .withColumn("inserted_month", F.col("updated_month"))
@@ -122,6 +124,16 @@ class IncrementalProductMetrics:
         self.products.upsert(changed.select("*", reorder_rate("total_product_events")), batch_id)
 
 
+def _not_in(new: DataFrame, history: DataFrame, key: list[str]) -> DataFrame:
+    """The new rows whose key the far larger history lacks.
+
+    A plain anti join would have to shuffle the history. Looking up the stored new rows in it first
+    lets Spark merely scan it, whenever they are few enough to broadcast.
+    """
+    new = materialize(new)
+    return new.join(history.join(new, key, "left_semi"), key, "left_anti")
+
+
 def _later_than(timestamp: str, epoch_micros: int | None) -> Column:
     """A condition that reaches the scan, and so skips older files."""
     return F.lit(True) if epoch_micros is None else F.col(timestamp) > F.timestamp_micros(F.lit(epoch_micros))

@@ -1,5 +1,6 @@
 """Appends and upserts on plain Parquet that are safe to repeat, for streams and incremental jobs."""
 
+import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -21,10 +22,10 @@ class _Part(NamedTuple):
     last: int
     name: str
 
-    @classmethod
-    def named(cls, name: str) -> "_Part":
-        _, first, last, _ = name.split("_")
-        return cls(int(first), int(last), name)
+
+def _parts_in(folder: Location) -> list[_Part]:
+    found = (re.fullmatch(r"batches_(-?\d+)_(-?\d+)_\w+", name) for name in folder.names())
+    return [_Part(int(match[1]), int(match[2]), match[0]) for match in found if match]
 
 
 class BatchTable:
@@ -58,7 +59,7 @@ class BatchTable:
 
     def last_batch(self) -> int | None:
         """The number of the latest batch that took effect, if any did."""
-        return max((part.last for part in self._committed()), default=None)
+        return max((part.last for part in _parts_in(self._commits)), default=None)
 
     def next_batch(self) -> int:
         """The number to use for the next batch, for a writer that has no numbering of its own."""
@@ -78,7 +79,7 @@ class BatchTable:
 
     def read_batch(self, batch_id: int, with_deleted: bool = False) -> DataFrame:
         """The rows that one recent batch appended or upserted."""
-        rows = self._scan([part for part in self._committed() if part.first == part.last == batch_id])
+        rows = self._scan([part for part in _parts_in(self._commits) if part.first == part.last == batch_id])
         return rows.select(*self.schema.names) if with_deleted else self._visible(rows)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
@@ -91,9 +92,16 @@ class BatchTable:
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make `rows` the table's whole contents."""
-        first = min((part.first for part in self._committed()), default=batch_id)
+        first = min((part.first for part in _parts_in(self._commits)), default=batch_id)
         self._apply(rows, first, batch_id)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that neither a new reader nor a repeat of the last batch needs, while no job writes."""
+        last = self.last_batch()
+        needed = {*self._current(), *self._current(before=last)}
+        unused = [part for part in _parts_in(self._root) if part not in needed and part.last != last]
+        return [f"{self._root.path}/{part.name}" for part in unused]
+
     def _apply(self, rows: DataFrame, first: int, batch_id: int, deleted: Column | None = None) -> None:
         last = self.last_batch()
         if last is not None and batch_id < last:
@@ -113,7 +121,7 @@ class BatchTable:
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         """Every attempt has a new folder, so the tasks of a failed one cannot add files to the next."""
-        part = _Part.named(f"batches_{first}_{last}_{uuid.uuid4().hex[:12]}")
+        part = _Part(first, last, f"batches_{first}_{last}_{uuid.uuid4().hex[:12]}")
         rows.write.parquet((self._root / part.name).path)
         (self._commits / part.name).touch()
         self._own_parts.add(part)
@@ -139,13 +147,10 @@ class BatchTable:
             (self._root / part.name).remove()
             self._own_parts.remove(part)
 
-    def _committed(self) -> list[_Part]:
-        return [_Part.named(name) for name in self._commits.names() if name.startswith("batches_")]
-
     def _current(self, before: int | None = None) -> list[_Part]:
         """The fewest folders that cover all batches, oldest first."""
         chosen: list[_Part] = []
-        for part in sorted(self._committed(), key=lambda part: (-part.last, part.first)):
+        for part in sorted(_parts_in(self._commits), key=lambda part: (-part.last, part.first)):
             if before is None or part.last < before:
                 chosen.append(part)
                 before = part.first

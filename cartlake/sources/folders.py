@@ -29,14 +29,14 @@ def folder_scan(spark: SparkSession, path: str, schema: StructType | None = None
     folder = Location(spark, path)
     if not folder.exists():
         raise MissingInputError(f"The folder {path} does not exist")
-    if folder.holds("*.csv"):
+    if folder.count("*.csv"):
         layouts = _files_by_header(spark, folder.path)
         if not layouts:
             raise MissingInputError(f"All CSV files in {path} are empty")
         if schema is not None:
             return union_parts(csv_scan(spark, files, schema) for files in layouts)
         return union_parts(spark.read.csv(files, inferSchema=True, **CSV_DIALECT) for files in layouts)
-    if folder.holds("*.parquet"):
+    if folder.count("*.parquet"):
         reader = spark.read.option("mergeSchema", True) if schema is None else spark.read.schema(schema)
         return reader.parquet(folder.path, pathGlobFilter="*.parquet")
     raise MissingInputError(f"The folder {path} holds neither CSV nor Parquet files")

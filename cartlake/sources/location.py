@@ -11,7 +11,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path)
         self._spark = spark
-        self._target = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._storage = self._target.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -21,6 +21,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._storage.exists(self._target)
 
+    def is_file(self) -> bool:
+        """Whether there is a file here."""
+        return self.exists() and self._storage.getFileStatus(self._target).isFile()
+
     def overlaps(self, other: Location) -> bool:
         """Whether the two are the same, or one lies inside the other."""
         one, two = (f"{place._storage.makeQualified(place._target).toString()}/" for place in (self, other))
@@ -32,9 +36,9 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._target))
 
-    def holds(self, pattern: str) -> bool:
-        """Whether anything directly inside this folder matches the glob pattern."""
-        return bool(self._storage.globStatus((self / pattern)._target))
+    def count(self, pattern: str) -> int:
+        """How many files and folders directly inside this folder match the glob pattern."""
+        return len(self._storage.globStatus((self / pattern)._target) or ())
 
     def size(self) -> int:
         """The bytes in and below this location."""

@@ -12,8 +12,8 @@ from cartlake.sources.location import Location
 
 DEFAULT_FORMAT = "parquet"
 
-# How the names of the files and folders that Spark writes into an unpartitioned table begin.
-_TABLE_ENTRY_PREFIXES = ("part-", "_", ".")
+# The names of the files and folders that Spark writes into an unpartitioned table.
+_TABLE_ENTRIES = "{part-,_,.}*"
 
 
 class MissingInputError(FileNotFoundError):
@@ -55,10 +55,9 @@ def table_stream(
 
 def table_overwrite(rows: DataFrame, path: str, table_format: str = DEFAULT_FORMAT, **options) -> None:
     """Replace a table's contents. A folder that holds anything but a table is refused, to catch typos."""
-    names = Location(rows.sparkSession, path).names()
-    foreign = [name for name in names if not name.startswith(_TABLE_ENTRY_PREFIXES)]
-    if foreign:
-        raise FileExistsError(f"Refusing to overwrite {path}: {foreign[0]} is not part of a table")
+    folder = Location(rows.sparkSession, path)
+    if folder.is_file() or folder.count("*") > folder.count(_TABLE_ENTRIES):
+        raise FileExistsError(f"Refusing to overwrite {path}, which holds something other than a table")
     rows.write.format(table_format).options(**options).mode("overwrite").save(str(path))
 
 

@@ -106,15 +106,11 @@ class LiveCustomerMetrics:
         stored = self.table.read(before=batch.id, matching=batch.changes.select("user_id").distinct())
         sent = F.col("msg_timestamp")
         sent_if_added = F.when(F.col("change") > 0, sent)
-
-        # A maximum cannot be subtracted from. It is looked up again for those who lost their latest event.
-        withdrawn = batch.changes.where("change < 0").select("user_id", sent.alias("last_seen"))
-        outdated = stored.join(withdrawn, ["user_id", "last_seen"], "left_semi")
         parts = [
             stored,
             batch.changes.select("user_id", *_signed_sales(), sent_if_added.alias("last_seen")),
             self._orders.distinct_change(batch.id, "total_orders"),
-            batch.silver.join(outdated, "user_id", "left_semi").select("user_id", sent.alias("looked_up")),
+            self._events_to_look_up(batch, stored).select("user_id", sent.alias("looked_up")),
         ]
         customers = (
             union_parts(parts)
@@ -131,6 +127,13 @@ class LiveCustomerMetrics:
         """One row per customer who has a kept event."""
         return self.table.read()
 
+    @staticmethod
+    def _events_to_look_up(batch: SilverBatch, stored: DataFrame) -> DataFrame:
+        """A maximum cannot be subtracted from, so it is found anew for customers who lost their latest event."""
+        withdrawn = batch.changes.where("change < 0").selectExpr("user_id", "msg_timestamp AS last_seen")
+        outdated = stored.join(withdrawn, withdrawn.columns, "left_semi")
+        return batch.silver.limit(0) if outdated.isEmpty() else batch.silver.join(outdated, "user_id", "left_semi")
+
 
 class LiveDepartmentSales:
     """Sales per UTC day and catalog department."""

@@ -5,6 +5,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cartlake.session import is_local
+from cartlake.sources.tables import DEFAULT_FORMAT
+
 # Keyword arguments of `DataStreamWriter.trigger`.
 Trigger = Mapping[str, str | bool]
 
@@ -26,7 +29,7 @@ def stream_append(
     path: str,
     checkpoint: str,
     trigger: Trigger = EVERY_TEN_SECONDS,
-    table_format: str = "parquet",
+    table_format: str = DEFAULT_FORMAT,
     large_state: bool = False,
 ) -> StreamingQuery:
     """Append a stream to a table. The sink's own log makes every batch count exactly once."""
@@ -49,10 +52,14 @@ def stream_batches(
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger, large_state: bool
 ) -> StreamingQuery:
-    """A stream copies the session's settings when it starts, so ours are set for that moment only."""
-    unset = [name for name in LARGE_STATE if large_state and spark.conf.get(name, None) is None]
+    """Fill in the settings that the session leaves open, for the moment in which the stream copies them."""
+    defaults = dict(LARGE_STATE) if large_state else {}
+    if is_local(spark):
+        # Every partition has a state store of its own, and Spark's default of 200 swamps one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, LARGE_STATE[name])
+        spark.conf.set(name, defaults[name])
     try:
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     finally:

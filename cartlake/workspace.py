@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.session import is_local
 from cartlake.sources.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -15,7 +16,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         root = tempfile.mkdtemp(prefix="cartlake-")
     if not context.getCheckpointDir():

@@ -21,4 +21,5 @@ def test_every_inbox_file_gets_a_verdict(spark, messy_dir):
     assert files["order_lines/a.csv"] == ("loaded", 3, "add_to_cart_order", "", None)
     assert files["orders/sent.csv"][::4] == ("resent", "orders/sent-again.csv")
     assert files["orders/c.csv"][3] == "ORDER_DOW"
-    assert [files[f"orders/{name}"][0] for name in ("empty.csv", "header.csv", "d.CSV")] == ["empty", "empty", "ignored"]
+    assert files["orders/empty.csv"][0] == files["orders/header.csv"][0] == "empty"
+    assert files["orders/d.CSV"] == ("ignored", None, None, None, None)

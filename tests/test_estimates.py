@@ -23,7 +23,8 @@ def assert_close(actual, expected, estimated):
 
 
 def test_product_metrics(spark, folder):
-    assert_close(analytics.approx_product_metrics(spark, folder), select(folder, "SELECT * FROM product_metrics"), "approx")
+    exact = select(folder, "SELECT * FROM product_metrics")
+    assert_close(analytics.approx_product_metrics(spark, folder), exact, "approx")
 
 
 def test_rolling_customers(spark, folder):
@@ -54,7 +55,8 @@ def test_cart_size_quantiles(spark, folder):
         GROUP BY ROLLUP (first_hour)
     """
     rows = tuples(analytics.approx_cart_size_quantiles(spark, folder))
-    for (hour, orders, *quantiles, largest), (exact_hour, sizes) in zip(rows, sorted(select(folder, exact)), strict=True):
+    groups = sorted(select(folder, exact))
+    for (hour, orders, *quantiles, largest), (exact_hour, sizes) in zip(rows, groups, strict=True):
         assert (hour, orders, largest) == (exact_hour, len(sizes), sizes[-1])
         for size, share in zip(quantiles, (0.5, 0.9, 0.99), strict=True):
             assert size in sizes

@@ -14,7 +14,6 @@ from cartlake.mining.itemsets import frequent_itemsets
 from cartlake.mining.pairs import Baskets, frequent_pairs
 from cartlake.mining.similarity import banding, similar_customers
 from tests.builders import cart, event, frame, tuples
-from tests.compare import select
 
 
 def baskets_of(spark, carts):

@@ -34,8 +34,10 @@ def test_an_overwrite_leaves_no_old_rows(spark, tmp_path):
 
 
 def test_a_folder_that_is_not_a_table_is_never_overwritten(spark, tmp_path):
-    with pytest.raises(FileExistsError, match="thesis.txt"):
-        table_overwrite(spark.range(1), write_files(tmp_path, {"thesis.txt": "draft"}))
+    folder = write_files(tmp_path, {"thesis.txt": "draft"})
+    for path in (folder, f"{folder}/thesis.txt"):
+        with pytest.raises(FileExistsError, match="other than a table"):
+            table_overwrite(spark.range(1), path)
     assert (tmp_path / "thesis.txt").exists()
 
 
@@ -172,3 +174,9 @@ class TestBatchTable:
         assert dict(tuples(table.read())) == expected
         assert list(tmp_path.glob("batches_0_0_*/*.parquet"))
         assert len(list(tmp_path.glob("batches_*"))) <= 8
+
+    def test_folders_that_no_reader_needs_are_named(self, spark, tmp_path):
+        table = BatchTable(spark, str(tmp_path), self.SCHEMA)
+        for batch in range(3):
+            table.replace(self.rows(spark, {1: batch}), batch)
+        assert table.unused_folders() == [str(path) for path in tmp_path.glob("batches_0_0_*")]
