@@ -12,6 +12,9 @@ from cartlake.models.linear import fit_linear
 from cartlake.operators.skew import join_summary
 from cartlake.workspace import materialize
 
+# The typical gap of all customers counts as this many of a customer's own gaps.
+PRIOR_GAPS = 0.5
+
 
 def _log_odds(hits: Column, trials: Column) -> Column:
     return F.log((hits + 0.5) / (trials - hits + 0.5))
@@ -35,7 +38,7 @@ def predict_reorders(silver: DataFrame) -> DataFrame:
         _log_odds(F.col("product_repeats"), F.col("product_items")),
     ]
     training = _reorder_examples(pairs, customers, BEFORE_LAST)
-    fitted = fit_linear(LogisticRegression(regParam=1e-3, tol=1e-5), training, "bought", features, 0.25)
+    fitted = fit_linear(LogisticRegression(regParam=1e-3, tol=1e-5), training, "bought", features, resolution=0.25)
     probability = 1 / (1 + F.exp(-(regularity if fitted is None else fitted)))
     return _reorder_examples(pairs, customers, LAST).select(
         "user_id", "product_id", "earlier_orders", "bought", probability.alias("probability")
@@ -101,11 +104,12 @@ def predict_order_gaps(silver: DataFrame, min_earlier_orders: int = 2) -> DataFr
     )
     is_last = target == LAST
     typical = examples.where(is_last).agg(F.avg(F.try_divide("gap_sum", "gaps"))).first()[0]
-    prior_days, prior_weight = MAX_GAP_DAYS / 2 if typical is None else typical, 0.5
-    usual_gap = (F.col("gap_sum") + prior_weight * prior_days) / (F.col("gaps") + prior_weight)
+    prior_days = MAX_GAP_DAYS / 2 if typical is None else typical
+    usual_gap = (F.col("gap_sum") + PRIOR_GAPS * prior_days) / (F.col("gaps") + PRIOR_GAPS)
 
     known = examples.where(F.col("actual_days").isNotNull() & (F.col("earlier_orders") >= min_earlier_orders))
     features = [usual_gap, 1 / F.col("earlier_orders")]
-    fitted = fit_linear(LinearRegression(regParam=0.01), known.where(~is_last), "actual_days", features, 0.05)
+    training = known.where(~is_last)
+    fitted = fit_linear(LinearRegression(regParam=0.01), training, "actual_days", features, resolution=0.05)
     days = F.least(F.greatest(usual_gap if fitted is None else fitted, F.lit(0)), F.lit(MAX_GAP_DAYS))
     return known.where(is_last).select("user_id", "earlier_orders", "actual_days", days.alias("predicted_days"))

@@ -38,17 +38,16 @@ def recommend_products(
     suggested = (
         owned.join(customers, "user_id")
         .join(materialize(_companions(items, chart, companions)), "product_id")
-        .select("user_id", F.col("companion").alias("product_id"), F.floor(pull / SCORE_UNIT).alias("pull"))
+        .select("user_id", "companion.*", F.floor(pull / SCORE_UNIT).alias("pull"))
     )
     popular = _popular_candidates(owned, chart, size).withColumn("pull", F.lit(0))
     score = F.col("pull") * SCORE_UNIT + popularity_weight * F.try_divide("buyers", F.lit(customers.count()))
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "place")
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
         union_parts([suggested, popular, owned])
         .groupBy("user_id", "product_id")
-        .agg(F.sum("pull").alias("pull"), F.count("times").alias("owned"))
+        .agg(F.sum("pull").alias("pull"), F.max("buyers").alias("buyers"), F.count("times").alias("owned"))
         .where("owned = 0")
-        .join(chart, "product_id")
         .withColumn("score", score)
         .select("user_id", F.row_number().over(best_first).alias("list_rank"), "product_id", "score")
         .where(F.col("list_rank") <= size)
@@ -70,12 +69,13 @@ def _companions(items: DataFrame, chart: DataFrame, count: int) -> DataFrame:
     )
     # One customer is no evidence, and the constant keeps rarely bought products from looking certain.
     tie = (F.col("customers") - 1) / (F.col("buyers") + 5)
-    strongest_first = Window.partitionBy("product_id").orderBy(F.desc("customers"), "companion")
+    strongest_first = Window.partitionBy("product_id").orderBy(F.desc("customers"), "other")
     return (
-        pairs.select("customers", F.stack(F.lit(2), "low", "high", "high", "low").alias("product_id", "companion"))
+        pairs.select("customers", F.stack(F.lit(2), "low", "high", "high", "low").alias("product_id", "other"))
         .withColumn("strength_rank", F.row_number().over(strongest_first))
         .where(F.col("strength_rank") <= count)
         .join(chart, "product_id")
+        .join(chart.selectExpr("product_id AS other", "(product_id, buyers) AS companion"), "other")
         .select("product_id", "companion", tie.alias("tie"))
     )
 
@@ -84,4 +84,4 @@ def _popular_candidates(owned: DataFrame, chart: DataFrame, size: int) -> DataFr
     """For each customer, enough of the top of the chart to hold `size` products that they do not own."""
     needed = owned.groupBy("user_id").agg((F.count("*") + size).alias("places"))
     places = needed.select("user_id", F.explode(F.sequence(F.lit(1), "places")).alias("place"))
-    return places.join(chart, "place").select("user_id", "product_id")
+    return places.join(chart, "place").select("user_id", "product_id", "buyers")

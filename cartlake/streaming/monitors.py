@@ -64,13 +64,13 @@ class VolumeAlerts:
         """Count the stream of messages, going on from the checkpoint."""
         hour = period_number("msg_timestamp", SECONDS_PER_HOUR).alias("hour")
         volume = messages.groupBy(hour).agg(F.count("*").alias("messages"))
-        return stream_batches(volume, self._judge, self._checkpoint, trigger)
+        return stream_batches(volume, self._refresh, self._checkpoint, trigger)
 
     def read(self) -> DataFrame:
         """One row per hour with a spike or a drop."""
         return self.table.read()
 
-    def _judge(self, changed_hours: DataFrame, batch_id: int) -> None:
+    def _refresh(self, changed_hours: DataFrame, batch_id: int) -> None:
         self._volume.upsert(changed_hours, batch_id)
         self.table.replace(self._alerts(self._volume.read()), batch_id)
 

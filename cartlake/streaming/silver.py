@@ -33,8 +33,10 @@ class SilverBatch(NamedTuple):
 class SilverFollower(Protocol):
     """A table that is maintained from silver's changes."""
 
+    table: BatchTable
+
     def apply(self, batch: SilverBatch) -> None:
-        """Take in one batch. After a failure the same batch comes again."""
+        """Take in one batch, and write `table` last. After a failure the same batch comes again."""
 
 
 class LiveSilver:
@@ -42,7 +44,8 @@ class LiveSilver:
 
     The earliest copy so far is streaming state, so a batch costs one lookup per key that it holds, and
     copies are combined before the shuffle. A replay may come at any time, so the state never expires.
-    One stream feeds any number of `followers`, which thus share that state.
+    One stream feeds any number of `followers`, which thus share that state. A follower that joins
+    later starts from all of silver.
     """
 
     def __init__(self, spark: SparkSession, root: str, followers: Sequence[SilverFollower] = ()):
@@ -66,7 +69,16 @@ class LiveSilver:
         withdrawn = self._overtaken_rows(batch_id).select(*_VISIBLE, F.lit(-1).alias("change"))
         batch = SilverBatch(batch_id, added.unionByName(withdrawn), self.read())
         for follower in self._followers:
-            follower.apply(batch)
+            applied = follower.table.last_batch()
+            if applied is None:
+                follower.apply(batch._replace(changes=batch.silver.withColumn("change", F.lit(1))))
+            elif applied == batch_id - 1:
+                follower.apply(batch)
+            elif applied != batch_id:
+                raise ValueError(
+                    f"{type(follower).__name__} stopped at batch {applied} and cannot go on at batch {batch_id}. "
+                    "Give it a new folder, and it will start from all of silver."
+                )
 
     def _overtaken_rows(self, batch_id: int) -> DataFrame:
         """The stored rows that lost to an earlier-sent copy in this batch.

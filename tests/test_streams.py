@@ -120,6 +120,19 @@ def test_an_earlier_copy_that_arrives_later_takes_everything_back(topic):
     assert tuples(tables["stream_hourly_metrics"].read(), "order_hour_of_day", "unique_users") == [(8, 2)]
 
 
+def test_a_follower_may_join_late_but_not_skip_batches(spark, topic, deliveries):
+    velocity = gold.LiveProductVelocity(spark, topic.root)
+    for messages, followers in zip(deliveries, ([], [velocity])):
+        topic.deliver(messages)
+        topic.run(LiveSilver, followers)
+    topic.check(stream_product_velocity=velocity)
+    topic.deliver(deliveries[2][:1])
+    topic.run(LiveSilver)
+    topic.deliver(deliveries[2][1:])
+    with pytest.raises(StreamingQueryException, match="stopped at batch 1"):
+        topic.run(LiveSilver, [velocity])
+
+
 @pytest.mark.parametrize(
     ("name", "job_type", "last_table"),
     [
