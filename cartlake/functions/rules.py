@@ -40,6 +40,6 @@ def plausible_gap() -> Column:
     return F.when(gap.between(0, MAX_GAP_DAYS), gap)
 
 
-def status_of(good_rows: str, null_order_ids: str = "null_order_id_count") -> Column:
+def quality_status(good_rows: str, null_order_ids: str = "null_order_id_count") -> Column:
     """SUCCESS if some rows were good and every row named its order, otherwise FAILED."""
     return F.when((F.col(good_rows) > 0) & (F.col(null_order_ids) == 0), "SUCCESS").otherwise("FAILED")

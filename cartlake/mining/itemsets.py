@@ -1,7 +1,10 @@
 """Frequent product sets of any size, and the rules that follow from them.
 
-Sets grow by one product per pass. MLlib's FP-growth is not used because it serializes its trees
-recursively, and so a single very long basket overflows an executor's stack.
+Sets grow by one product per pass. A row stands for a frequent `prefix` in one basket, with the `rest`
+of the basket that could still extend it.
+
+MLlib's FP-growth is not used because it serializes its trees recursively, and so a single very long
+basket overflows an executor's stack.
 """
 
 from functools import reduce

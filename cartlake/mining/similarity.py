@@ -97,6 +97,7 @@ def _candidates(buckets: DataFrame, threshold: float, tile_size: int) -> DataFra
     rows = join_summary(buckets, shared, ["bucket"])
     dealt = rows.select("bucket", F.pmod(F.xxhash64("user_id"), tiles), "user_id", "size")
     copied = rows.select("bucket", F.explode(F.sequence(F.lit(0), tiles - 1)), "user_id", "size")
+    # Only a shuffled join deals the tiles over the cluster, hence the hint.
     return (
         dealt.toDF("bucket", "tile", "leader_a", "size_a")
         .join(copied.toDF("bucket", "tile", "leader_b", "size_b").hint("merge"), ["bucket", "tile"])

@@ -51,35 +51,43 @@ def forecast_demand(silver: DataFrame, products: DataFrame, horizon: int = 14) -
 
 def _forecast(demand: DataFrame, first_day: int, start: int, horizon: int, candidates: list[Smoothing]) -> DataFrame:
     """Each candidate's forecast for the days from `start` on, made from the days before it."""
-    days_back = start - 1 - F.col("day")
-    weeks_back = F.floor(days_back / WEEK)
-    history = demand.where(days_back >= 0).withColumn("weekday", F.pmod(F.col("day") - start, F.lit(WEEK)))
-    quiet_days = history.select("department_id").distinct().withColumn("weekday", F.explode(F.lit([*range(WEEK)])))
-    settings = F.array(*(F.struct(*map(F.lit, candidate)) for candidate in candidates))
-
-    # A weighted mean over all weeks since the first day, of which those without sales have no row.
-    decay, own_pattern = F.col("smoothing.col1"), F.col("smoothing.col2")
-    weeks_known = F.floor((start + F.col("weekday") - first_day) / WEEK)
-    total_weight = (1 - F.pow(decay, weeks_known)) / (1 - decay)
-    weekdays = (
-        history.unionByName(quiet_days, allowMissingColumns=True)
-        .select("*", F.posexplode(settings).alias("candidate", "smoothing"))
-        .groupBy("candidate", "smoothing", "department_id", "weekday")
-        .agg(
-            ratio_or_zero(F.sum(F.col("count") * F.pow(decay, weeks_back)), total_weight).alias("usual"),
-            sum_or_zero(F.when(weeks_back == 0, F.col("count"))).alias("naive_products"),
-        )
-    )
+    usual, own_pattern = F.col("usual"), F.col("smoothing.own_pattern")
 
     def usual_total(*group: str) -> Column:
-        return F.sum("usual").over(Window.partitionBy("candidate", *group))
+        return F.sum(usual).over(Window.partitionBy("candidate", *group))
 
     by_shop_pattern = usual_total("department_id") * ratio_or_zero(usual_total("weekday"), usual_total())
-    days = F.explode(F.sequence(start + F.col("weekday"), F.lit(start + horizon + WEEK), F.lit(WEEK)))
+    same_weekdays = F.sequence(start + F.col("weekday"), F.lit(start + horizon + WEEK), F.lit(WEEK))
     return (
-        weekdays.withColumn("forecast_products", own_pattern * F.col("usual") + (1 - own_pattern) * by_shop_pattern)
-        .withColumn("day", days)
+        _usual_week(demand, first_day, start, candidates)
+        .withColumn("forecast_products", own_pattern * usual + (1 - own_pattern) * by_shop_pattern)
+        .withColumn("day", F.explode(same_weekdays))
         .where(F.col("day") < start + horizon)
         .join(demand.withColumnRenamed("count", "actual_products"), ["department_id", "day"], "left")
         .fillna({"actual_products": 0})
     )
+
+
+def _usual_week(demand: DataFrame, first_day: int, start: int, candidates: list[Smoothing]) -> DataFrame:
+    """Seven rows per candidate and department: each weekday's `usual` and latest demand before `start`.
+
+    Weekdays count from that of `start`. The usual demand is a weighted mean over all weeks since the
+    first day, including those without sales, which have no row.
+    """
+    history = demand.where(F.col("day") < start).withColumn("weekday", F.pmod(F.col("day") - start, F.lit(WEEK)))
+    all_weekdays = history.select("department_id", F.explode(F.lit(list(range(WEEK)))).alias("weekday")).distinct()
+    settings = [F.struct(*(F.lit(value).alias(name) for name, value in each._asdict().items())) for each in candidates]
+
+    decay = F.col("smoothing.decay")
+    weeks_back = F.floor((start - 1 - F.col("day")) / WEEK)
+    weeks_known = F.floor((start + F.col("weekday") - first_day) / WEEK)
+    total_weight = (1 - F.pow(decay, weeks_known)) / (1 - decay)
+    return (
+        history.unionByName(all_weekdays, allowMissingColumns=True)
+        .select("*", F.posexplode(F.array(settings)).alias("candidate", "smoothing"))
+        .groupBy("candidate", "smoothing", "department_id", "weekday")
+        .agg(
+            ratio_or_zero(F.sum(F.col("count") * F.pow(decay, weeks_back)), total_weight).alias("usual"),
+            sum_or_zero(F.when(weeks_back == 0, F.col("count"))).alias("naive_products"),
+        )
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.dates import utc_date
 from cartlake.functions.numbers import ratio_or_zero, sum_or_zero
-from cartlake.functions.rules import is_valid, status_of
+from cartlake.functions.rules import is_valid, quality_status
 from cartlake.functions.text import format_run_time
 from cartlake.operators.cleaning import stamp
 from cartlake.operators.totals import side_by_side
@@ -37,7 +37,7 @@ def layer_reconciliation(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     )
     dropped = F.col("bronze_record_count") - F.col("silver_record_count")
     return counts.withColumn("duplicate_record_count", dropped).select(
-        *METRIC_NAMES, status_of("silver_record_count").alias("quality_status")
+        *METRIC_NAMES, quality_status("silver_record_count").alias("quality_status")
     )
 
 
@@ -94,7 +94,7 @@ def daily_quality(bronze: DataFrame, silver: DataFrame) -> DataFrame:
         F.expr("bronze_record_count - silver_record_count - invalid_record_count AS repeated_record_count"),
         *NULL_METRICS,
         ratio_or_zero("silver_record_count", "bronze_record_count").alias("valid_rate"),
-        status_of("silver_record_count").alias("quality_status"),
+        quality_status("silver_record_count").alias("quality_status"),
     )
 
 

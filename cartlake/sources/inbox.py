@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from cartlake.functions.cells import split_cells, typed_cell
 from cartlake.sources.location import Location
-from cartlake.sources.tables import MissingInputError
+from cartlake.sources.tables import FILES_OF_ANY_AGE, MissingInputError
 
 ORDERS_FOLDER = "orders"
 ORDER_LINES_FOLDER = "order_lines"
@@ -23,7 +23,7 @@ def inbox_scan(spark: SparkSession, root: str, streaming: bool = False) -> DataF
     """The files in the folders directly below `root`, one row each."""
     if not Location(spark, root).exists():
         raise MissingInputError(f"The inbox {root} does not exist")
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.options(**FILES_OF_ANY_AGE) if streaming else spark.read
     files = reader.format("binaryFile").schema(_BINARY_FILE).load(f"{root}/*/*")
     file_path = F.substring_index("path", "/", -2)
     return files.select(

@@ -12,6 +12,9 @@ from cartlake.sources.location import Location
 
 DEFAULT_FORMAT = "parquet"
 
+# By default a file stream silently skips files that are a week older than the newest one it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 # The names of the files and folders that Spark writes into an unpartitioned table.
 _TABLE_ENTRIES = "{part-,_,.}*"
 
@@ -46,7 +49,7 @@ def table_stream(
     spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files at or below `path` as a stream that delivers each file once, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **FILES_OF_ANY_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     with expecting("file or folder", path):

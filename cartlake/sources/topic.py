@@ -14,6 +14,7 @@ from cartlake.schema import MESSAGE
 from cartlake.sources.location import Location
 from cartlake.sources.tables import expecting, table_stream
 
+KAFKA_CONNECTOR = "kafka"
 KAFKA_SCHEME = "kafka://"
 
 
@@ -98,14 +99,14 @@ class KafkaTopic:
         records = messages.select(
             F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), F.array(header).alias("headers")
         )
-        writer = records.observe(sent, F.count("*").alias("messages")).write.format("kafka").mode("append")
+        writer = records.observe(sent, F.count("*").alias("messages")).write.format(KAFKA_CONNECTOR).mode("append")
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
         return sent.get["messages"]
 
     def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """A topic has far fewer partitions than a cluster has cores, so they are split by offset."""
         tasks = spark.sparkContext.defaultParallelism
-        records = reader.format("kafka").options(minPartitions=tasks, **self.source_options()).load()
+        records = reader.format(KAFKA_CONNECTOR).options(minPartitions=tasks, **self.source_options()).load()
         return records.select(*(F.col(name.removeprefix("msg_")).alias(name) for name in MESSAGE.names))
 
 

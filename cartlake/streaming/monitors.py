@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.dates import SECONDS_PER_HOUR, period_number, utc_hour
 from cartlake.functions.numbers import ratio_or_zero, sum_or_zero
-from cartlake.functions.rules import is_valid, status_of
+from cartlake.functions.rules import is_valid, quality_status
 from cartlake.operators.messages import OFFSETS_PER_BLOCK, decode_events, offset_block
 from cartlake.operators.quality import null_id_counts
 from cartlake.schema import SEND_ORDER
@@ -35,7 +35,7 @@ class QualityMonitor:
             .groupBy(utc_hour("msg_timestamp").alias("window_start"))
             .agg(F.count("*").alias("messages"), F.count_if(is_valid()).alias("valid_events"), *null_id_counts())
             .withColumn("valid_rate", ratio_or_zero("valid_events", "messages"))
-            .withColumn("quality_status", status_of("valid_events"))
+            .withColumn("quality_status", quality_status("valid_events"))
         )
         return stream_batches(hours, self.table.upsert, self._checkpoint, trigger)
 

@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.dates import period_number
 from cartlake.functions.rules import is_valid
+from cartlake.operators.events import join_order_lines
 from cartlake.operators.messages import decode_events
-from cartlake.schema import EVENT, EVENT_FIELDS, ORDER, ORDER_LINE
+from cartlake.schema import EVENT, ORDER, ORDER_LINE
 from cartlake.sources.batch_table import BatchTable
 from cartlake.sources.inbox import ORDER_LINES_FOLDER, ORDERS_FOLDER, csv_files_in, parse_csv_files
-from cartlake.sources.tables import table_scan
-from cartlake.streaming.runtime import EVERY_TEN_SECONDS, Trigger, stream_append, stream_batches
+from cartlake.streaming.runtime import EVERY_TEN_SECONDS, Trigger, stream_batches
 
 
 class OrderAssembly:
@@ -56,6 +56,8 @@ class OrderAssembly:
             .persist()
         )
         try:
+            # Once Spark knows the size of the pieces, it can look them up without shuffling the table.
+            pieces.count()
             stored = self.table.read(before=batch_id, matching=pieces.select("order_id"))
             known = stored.withColumn("stored_as", F.col("first_seen"))
             bursts = self._join_pieces(pieces.unionByName(known, allowMissingColumns=True))
@@ -92,26 +94,33 @@ class OrderAssembly:
 class InboxJoin:
     """Joins order and order-line files as they land, whichever comes first and however far apart.
 
-    Both sides stay in Spark's join state without a time limit. That state cannot be split at run time,
-    so an order's lines are dealt over `shards` tasks, each of which gets a copy of the order.
-    Like all state layout, `shards` must stay the same for the life of the checkpoint.
+    Every row may meet a partner at any later time. Spark's stream-stream join would hold them all in
+    state, with all lines of an order in one task. Here both sides are stored as tables, and a batch's
+    rows meet them in ordinary joins, in which Spark broadcasts a small batch or splits a hot order.
     """
 
-    def __init__(self, spark: SparkSession, root: str, shards: int = 4):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, root: str):
         self._checkpoint = f"{root}/checkpoint"
-        self._events = f"{root}/events"
-        self._shards = shards
+        self._orders = BatchTable(spark, f"{root}/orders", ORDER)
+        self._lines = BatchTable(spark, f"{root}/order_lines", ORDER_LINE)
+        self.table = BatchTable(spark, f"{root}/events", EVENT)
 
     def start(self, inbox: DataFrame, trigger: Trigger = EVERY_TEN_SECONDS) -> StreamingQuery:
         """Join the stream of files, going on from the checkpoint."""
-        lines = parse_csv_files(csv_files_in(inbox, ORDER_LINES_FOLDER), ORDER_LINE)
-        orders = parse_csv_files(csv_files_in(inbox, ORDERS_FOLDER), ORDER)
-        dealt = lines.withColumn("shard", F.pmod(F.hash(*lines.columns), F.lit(self._shards)))
-        copied = orders.withColumn("shard", F.explode(F.lit(list(range(self._shards)))))
-        events = dealt.join(copied, ["order_id", "shard"]).select(*EVENT_FIELDS)
-        return stream_append(events, self._events, self._checkpoint, trigger, large_state=True)
+        return stream_batches(inbox, self._join, self._checkpoint, trigger)
 
     def read(self) -> DataFrame:
         """One event per pair of a line and an order."""
-        return table_scan(self._spark, self._events, schema=EVENT)
+        return self.table.read()
+
+    def _join(self, landed: DataFrame, batch_id: int) -> None:
+        # Files are few rows but much parsing, so they are dealt over all cores.
+        files = landed.repartition(self.table.spark.sparkContext.defaultParallelism, "file_path").persist()
+        try:
+            for folder, side in ((ORDERS_FOLDER, self._orders), (ORDER_LINES_FOLDER, self._lines)):
+                side.append(parse_csv_files(csv_files_in(files, folder), side.schema), batch_id)
+        finally:
+            files.unpersist()
+        of_new_lines = join_order_lines(self._lines.read_batch(batch_id), self._orders.read())
+        of_new_orders = join_order_lines(self._lines.read(before=batch_id), self._orders.read_batch(batch_id))
+        self.table.append(of_new_lines.unionByName(of_new_orders), batch_id)

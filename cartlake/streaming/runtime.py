@@ -30,11 +30,10 @@ def stream_append(
     checkpoint: str,
     trigger: Trigger = EVERY_TEN_SECONDS,
     table_format: str = DEFAULT_FORMAT,
-    large_state: bool = False,
 ) -> StreamingQuery:
     """Append a stream to a table. The sink's own log makes every batch count exactly once."""
     writer = rows.writeStream.format(table_format).outputMode("append").option("path", path)
-    return _start(rows.sparkSession, writer, checkpoint, trigger, large_state)
+    return _start(rows.sparkSession, writer, checkpoint, trigger, large_state=False)
 
 
 def stream_batches(

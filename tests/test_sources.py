@@ -1,13 +1,15 @@
 """Tables, CSV files, folders, topics and scratch space."""
 
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
-from cartlake.schema import ORDER, ORDER_LINE
+from cartlake.schema import MESSAGE, ORDER, ORDER_LINE
 from cartlake.sources.batch_table import BatchTable
 from cartlake.sources.csv_files import csv_export, csv_scan
 from cartlake.sources.folders import folder_scan
@@ -119,6 +121,44 @@ def test_topic_addresses():
         open_topic("kafka://one:9092")
 
 
+def test_a_kafka_topic_speaks_the_connectors_columns(spark, tmp_path, monkeypatch):
+    """The connector is made up for the test: it has the real one's columns and needs no broker."""
+
+    class Reader(DataSourceReader):
+        def read(self, partition):
+            yield b"7", b"{}", "orders", 3, 41, datetime(2025, 1, 1), 0
+
+    class Writer(DataSourceWriter):
+        def write(self, records):
+            for key, value, (header,) in records:
+                (tmp_path / f"{header.value.decode()}-{key.decode()}").write_bytes(value)
+            return WriterCommitMessage()
+
+    class Connector(DataSource):
+        @classmethod
+        def name(cls):
+            return "stand_in"
+
+        def schema(self):
+            return "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, kind int"
+
+        def reader(self, schema):
+            assert self.options["subscribe"] == "orders"
+            return Reader()
+
+        def writer(self, schema, overwrite):
+            assert self.options["topic"] == "orders" and schema.names == ["key", "value", "headers"]
+            return Writer()
+
+    spark.dataSource.register(Connector)
+    monkeypatch.setattr("cartlake.sources.topic.KAFKA_CONNECTOR", Connector.name())
+    topic = KafkaTopic("broker:9092", "orders")
+    assert topic.read(spark).dtypes == frame(spark, [], MESSAGE).dtypes
+    assert topic.read(spark).first()[:4] == (b"7", b"{}", 3, 41)
+    assert topic.publish(topic.read(spark), "again") == 1
+    assert (tmp_path / "again-7").read_bytes() == b"{}"
+
+
 def test_scratch_folders_are_new_and_lie_under_the_shared_root(spark):
     one, other = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert one != other and one.startswith(shared_root(spark))

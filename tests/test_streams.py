@@ -1,5 +1,6 @@
 """Streams give the result of their SQL statement across batches, restarts and failures."""
 
+import os
 from random import Random
 
 import pytest
@@ -246,14 +247,23 @@ def test_a_running_stream_picks_up_new_messages_and_leaves_the_session_as_it_was
     topic.check(stream_silver_upsert=silver)
 
 
-def test_inbox_files_find_their_partners_across_restarts(spark, messy_dir, tmp_path):
+def test_inbox_files_find_their_partners_across_restarts_and_a_failure(spark, messy_dir, tmp_path, monkeypatch):
+    def run():
+        join = InboxJoin(spark, str(tmp_path / "job"))
+        join.start(inbox_scan(spark, str(tmp_path / "inbox"), streaming=True), CATCH_UP).awaitTermination()
+        return join.read()
+
     files = messy_files()
-    for landing in (files[:1], files[1:3], files[3:]):
+    for number, landing in enumerate((files[:1], files[1:3], files[3:])):
         for file in landing:
             path = tmp_path / "inbox" / file["file_path"]
             path.parent.mkdir(parents=True, exist_ok=True)
             path.write_bytes(file["file_text"].encode())
-        join = InboxJoin(spark, str(tmp_path / "job"))
-        join.start(inbox_scan(spark, str(tmp_path / "inbox"), streaming=True), CATCH_UP).awaitTermination()
-    assert join.read().count() == 7
-    assert_same_rows(join.read(), run_sql(messy_dir, statement("stream_inbox_join")))
+            if number == 2:
+                # Copying tools may keep a file's old change time.
+                os.utime(path, (0, at().timestamp()))
+        if number == 1:
+            fail_to_commit(monkeypatch, run, "events")
+        events = run()
+    assert events.count() == 7
+    assert_same_rows(events, run_sql(messy_dir, statement("stream_inbox_join")))
