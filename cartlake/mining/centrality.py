@@ -14,6 +14,8 @@ from cartlake.workspace import cut_lineage, materialize
 # Up to this many products their scores, two numbers each, are broadcast; beyond it they are shuffled.
 MAX_BROADCAST_PRODUCTS = 2_000_000
 
+EDGES_PER_TASK = 5_000_000
+
 # A multiple of two and of three, so that a walker in a short loop is back in place at every check.
 STEPS_PER_CHECK = 6
 MAX_CHECKS = 100
@@ -108,7 +110,8 @@ class _Walk:
         self._broadcast = broadcast
         # A weightless edge to itself keeps every product in the walk, and tells it its `out_weight`.
         loops = graph.nodes.selectExpr("product_id", "product_id AS target", "0 AS weight", "out_weight")
-        self.edges = union_parts([graph.edges, loops]).repartition("target" if broadcast else "product_id")
+        tasks = max(loops.sparkSession.sparkContext.defaultParallelism, graph.edges.count() // EDGES_PER_TASK)
+        self.edges = union_parts([graph.edges, loops]).repartition(tasks, "target" if broadcast else "product_id")
         self.edges.persist().count()
 
     def step(self, scores: DataFrame) -> DataFrame:
