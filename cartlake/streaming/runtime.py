@@ -1,11 +1,12 @@
 """Triggers, checkpoints and state settings that all streams share."""
 
+import threading
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cartlake.session import is_local
+from cartlake.session import is_local, session_settings
 from cartlake.sources.tables import DEFAULT_FORMAT
 
 # Keyword arguments of `DataStreamWriter.trigger`.
@@ -23,6 +24,9 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Keeps a stream that starts in another thread from picking up this one's settings.
+_STARTING = threading.Lock()
+
 
 def stream_append(
     rows: DataFrame,
@@ -56,11 +60,7 @@ def _start(
     if is_local(spark):
         # Every partition has a state store of its own, and Spark's default of 200 swamps one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    with _STARTING:
+        unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+        with session_settings(spark, unset):
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

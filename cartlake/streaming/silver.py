@@ -1,6 +1,7 @@
 """Silver kept current straight from the topic, and the change feed that live gold tables follow."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from cartlake.functions.rules import is_valid, obeys_rules
 from cartlake.operators.cleaning import stamp
 from cartlake.operators.messages import decode_events
 from cartlake.schema import EVENT, EVENT_ATTRIBUTES, EVENT_FIELDS, EVENT_KEY, SEND_ORDER
+from cartlake.session import run_together
 from cartlake.sources.batch_table import BatchTable
 from cartlake.streaming.runtime import EVERY_TEN_SECONDS, Trigger, stream_batches
 
@@ -68,17 +70,7 @@ class LiveSilver:
         added = self.table.read_batch(batch_id).select(*_VISIBLE, F.lit(1).alias("change"))
         withdrawn = self._overtaken_rows(batch_id).select(*_VISIBLE, F.lit(-1).alias("change"))
         batch = SilverBatch(batch_id, added.unionByName(withdrawn), self.read())
-        for follower in self._followers:
-            applied = follower.table.last_batch()
-            if applied is None:
-                follower.apply(batch._replace(changes=batch.silver.withColumn("change", F.lit(1))))
-            elif applied == batch_id - 1:
-                follower.apply(batch)
-            elif applied != batch_id:
-                raise ValueError(
-                    f"{type(follower).__name__} stopped at batch {applied} and cannot go on at batch {batch_id}. "
-                    "Give it a new folder, and it will start from all of silver."
-                )
+        run_together(self.table.spark, *(partial(_feed, follower, batch) for follower in self._followers))
 
     def _overtaken_rows(self, batch_id: int) -> DataFrame:
         """The stored rows that lost to an earlier-sent copy in this batch.
@@ -94,6 +86,19 @@ class LiveSilver:
         return stored.where(F.col("merged_at") >= F.timestamp_micros(F.lit(since)))
 
 
+def _feed(follower: SilverFollower, batch: SilverBatch) -> None:
+    applied = follower.table.last_batch()
+    if applied is None:
+        follower.apply(batch._replace(changes=batch.silver.withColumn("change", F.lit(1))))
+    elif applied == batch.id - 1:
+        follower.apply(batch)
+    elif applied != batch.id:
+        raise ValueError(
+            f"{type(follower).__name__} stopped at batch {applied} and cannot go on at batch {batch.id}. "
+            "Give it a new folder, and it will start from all of silver."
+        )
+
+
 def _new_winners(messages: DataFrame) -> DataFrame:
     """The stream of copies that are the earliest of their key so far. `known_since` is null for a new key.
 

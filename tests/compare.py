@@ -11,6 +11,12 @@ from pyspark.sql import DataFrame
 from cartlake.dataset import TABLE_SCHEMAS, table_path
 from cartlake.statements import self_contained
 
+# Plans small inputs as large ones are planned: with many partitions and no automatic broadcast.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def data_dir(scale: str) -> str:
     """The folder of the test tables at one scale."""

@@ -1,10 +1,13 @@
 """One Spark session and a few data folders for all tests."""
 
+from contextlib import ExitStack
+
 import pytest
 from pyspark.sql import SparkSession
 
+from cartlake.session import session_settings
 from tests.builders import write_dataset
-from tests.compare import data_dir
+from tests.compare import LIKE_A_CLUSTER, data_dir
 from tests.messy import messy_tables
 
 
@@ -28,27 +31,13 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    previous = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            previous.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in previous.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Plan small inputs as large ones are planned: with many partitions and no automatic broadcast."""
-    configure(
-        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    )
+    configure(LIKE_A_CLUSTER)
 
 
 @pytest.fixture(scope="session")

@@ -1,11 +1,14 @@
 """Every query against its SQL statement, on realistic, on messy and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cartlake.registry import all_queries
+from cartlake.session import session_settings
 from cartlake.sources.tables import MissingInputError
 from cartlake.statements import has_statement, statement
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import LIKE_A_CLUSTER, assert_same_rows, run_sql
 
 QUERIES = all_queries()
 EXACT = [name for name in QUERIES if has_statement(name)]
@@ -26,21 +29,45 @@ def check(spark, name, folder):
     return result
 
 
+def check_selected(request, spark, folder):
+    """Run the checks of all selected tests of a fixture side by side, since small queries mostly wait."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        names = (test.callspec.params["name"] for test in tests)
+        return {name: pool.submit(check, spark, name, folder) for name in names}
+
+
+@pytest.fixture(scope="module")
+def realistic_checks(request, spark, small_dir):
+    return check_selected(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def messy_checks(request, spark, messy_dir):
+    with session_settings(spark, LIKE_A_CLUSTER):
+        return check_selected(request, spark, messy_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_checks(request, spark, empty_dir):
+    return check_selected(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_realistic_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
+def test_realistic_tables(realistic_checks, name):
+    realistic_checks[name].result()
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_messy_tables_spread_over_many_partitions(spark, like_a_cluster, messy_dir, name, capsys):
-    check(spark, name, messy_dir).explain()
+def test_messy_tables_spread_over_many_partitions(messy_checks, name, capsys):
+    messy_checks[name].result().explain()
     plan = capsys.readouterr().out
     assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
 
 
 @pytest.mark.parametrize("name", [name for name in EXACT if name != "csv_folder_scan"])
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_empty_tables(empty_checks, name):
+    empty_checks[name].result()
 
 
 def test_an_empty_inbox_is_an_error(spark, empty_dir):
