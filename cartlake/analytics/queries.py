@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.analytics import customers, orders, products, trends
 from cartlake.dataset import load, load_silver
-from cartlake.sources.tables import table_overwrite, table_scan
 from cartlake.workspace import scratch_folder
 
 
@@ -96,6 +95,6 @@ def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active customers over 1, 7 and 28 days, estimated from one stored sketch per day."""
-    path = scratch_folder(spark, "sketches")
-    table_overwrite(trends.daily_customer_sketches(load_silver(spark, data_dir)), path)
-    return trends.rolling_customers(table_scan(spark, path))
+    sketches = trends.DailyCustomerSketches(spark, scratch_folder(spark, "sketches"))
+    sketches.update(load_silver(spark, data_dir))
+    return sketches.rolling_customers()

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.analytics.products import SKETCH_PRECISION
 from cartlake.functions.dates import utc_date, utc_week
 from cartlake.functions.numbers import estimated_revenue
 from cartlake.operators.metrics import measures
+from cartlake.sources.batch_table import BatchTable
 
 _GROWTH = {
     "orders_growth": "total_orders",
@@ -53,24 +54,34 @@ def cohort_retention(silver: DataFrame) -> DataFrame:
     )
 
 
-def daily_customer_sketches(silver: DataFrame, precision: int = SKETCH_PRECISION) -> DataFrame:
-    """One row of bounded size per day: its products, and a HyperLogLog sketch of its customers."""
-    return silver.groupBy(utc_date("ingestion_timestamp").alias("activity_date")).agg(
-        *measures("total_products"), F.hll_sketch_agg("user_id", precision).alias("customers")
-    )
+class DailyCustomerSketches:
+    """A stored HyperLogLog sketch of each day's customers, from which any period can be estimated."""
 
+    _SCHEMA = "activity_date date, total_products bigint, customers binary"
 
-def rolling_customers(sketches: DataFrame, periods: Sequence[int] = (1, 7, 28)) -> DataFrame:
-    """Estimated active customers over the periods of days that end on each day, from the sketches alone."""
-    age = F.col("age")
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = BatchTable(spark, path, self._SCHEMA, key=["activity_date"])
 
-    def active_within(days: int) -> Column:
-        united = F.hll_union_agg(F.when(age < days, F.col("customers")))
-        return F.hll_sketch_estimate(united).alias(f"customers_{days}d")
+    def update(self, silver: DataFrame) -> None:
+        """Store the days that `silver` covers, which must be whole, and keep all others."""
+        days = silver.groupBy(utc_date("ingestion_timestamp").alias("activity_date")).agg(
+            *measures("total_products"), F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("customers")
+        )
+        self.table.upsert(days, self.table.next_batch())
 
-    return (
-        sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(periods) - 1))))
-        .groupBy(F.date_add("activity_date", age).alias("activity_date"))
-        .agg(F.sum(F.when(age == 0, F.col("total_products"))).alias("total_products"), *map(active_within, periods))
-        .where(F.col("total_products").isNotNull())
-    )
+    def rolling_customers(self, periods: Sequence[int] = (1, 7, 28)) -> DataFrame:
+        """Per stored day, the estimated active customers in the periods of days that end on it."""
+        age = F.col("age")
+
+        def active_within(days: int) -> Column:
+            united = F.hll_union_agg(F.when(age < days, F.col("customers")))
+            return F.hll_sketch_estimate(united).alias(f"customers_{days}d")
+
+        own_products = F.sum(F.when(age == 0, F.col("total_products"))).alias("total_products")
+        return (
+            self.table.read()
+            .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(periods) - 1))))
+            .groupBy(F.date_add("activity_date", age).alias("activity_date"))
+            .agg(own_products, *map(active_within, periods))
+            .where(F.col("total_products").isNotNull())
+        )

@@ -5,6 +5,7 @@ the negative log of the share of the customer's orders that have it.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from cartlake.functions.numbers import ratio_or_zero
 from cartlake.models.holdout import ORDER_KEY
 from cartlake.operators.skew import join_summary
 from cartlake.operators.totals import grand_total
-from cartlake.workspace import materialize
+from cartlake.session import run_together
+from cartlake.workspace import materialize, materialize_all
 
 # A customer's habits start from those of the whole shop, which count as this many observations.
 PRIOR_WEIGHT = 3
@@ -45,8 +47,10 @@ class Habits:
 def learn_habits(history: DataFrame) -> Habits:
     """Count every customer's traits, and sum up the sizes and surprises of their own past orders."""
     orders, traits = _orders_and_traits(history)
-    customers = materialize(orders.groupBy("user_id").agg(F.count("*").alias("earlier_orders")))
-    own = materialize(traits.groupBy("user_id", *_TRAIT).agg(F.count("*").alias("own")))
+    customers, own = materialize_all(
+        orders.groupBy("user_id").agg(F.count("*").alias("earlier_orders")),
+        traits.groupBy("user_id", *_TRAIT).agg(F.count("*").alias("own")),
+    )
     shop = materialize(own.groupBy(_TRAIT).agg(F.sum("own").alias("anyone")))
     total = grand_total(customers, "earlier_orders")
 
@@ -100,7 +104,8 @@ def score_new_orders(history: DataFrame, incoming: DataFrame) -> DataFrame:
     """Learn from `history` and score the orders in `incoming` that are not replays of it."""
     history = materialize(history.select(*ORDER_KEY, "product_id", "order_dow", "order_hour_of_day"))
     new = join_summary(incoming, history.select("order_id").distinct(), ["order_id"], "left_anti")
-    return score_orders(learn_habits(history), materialize(new.select(history.columns)))
+    steps = partial(learn_habits, history), partial(materialize, new.select(history.columns))
+    return score_orders(*run_together(history.sparkSession, *steps))
 
 
 def _orders_and_traits(events: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -25,8 +25,8 @@ class Smoothing(NamedTuple):
 CANDIDATES = [Smoothing(*values) for values in product((0.85, 0.95, 0.7, 0.4, 0.05), (0.5, 0.0, 1.0))]
 
 
-def forecast_demand(silver: DataFrame, products: DataFrame, horizon: int = 14) -> DataFrame:
-    """Forecast silver's last `horizon` days from the days before, beside the actual and the naive demand.
+def forecast_demand(silver: DataFrame, products: DataFrame, horizon: int = 14, backtest: bool = True) -> DataFrame:
+    """Forecast `horizon` days from the days before: silver's last in a `backtest`, otherwise the coming ones.
 
     The smoothing is the candidate that would have done best on the `horizon` days before those.
     The naive forecast repeats the last known week.
@@ -34,7 +34,7 @@ def forecast_demand(silver: DataFrame, products: DataFrame, horizon: int = 14) -
     day = F.unix_date(utc_date("ingestion_timestamp")).alias("day")
     demand = materialize(with_catalog(silver, products, "department_id").groupBy("department_id", day).count())
     first_day, last_day = demand.agg(F.min("day"), F.max("day")).fillna(0).first()
-    start = last_day - horizon + 1
+    start = last_day + 1 - (horizon if backtest else 0)
 
     trial = _forecast(demand, first_day, start - horizon, horizon, CANDIDATES)
     error = F.round(F.sum(F.abs(F.col("forecast_products") - F.col("actual_products"))), 6).alias("error")
@@ -43,7 +43,7 @@ def forecast_demand(silver: DataFrame, products: DataFrame, horizon: int = 14) -
     return _forecast(demand, first_day, start, horizon, [CANDIDATES[best.candidate if best else 0]]).select(
         "department_id",
         F.date_from_unix_date("day").alias("forecast_date"),
-        "actual_products",
+        F.when(F.col("day") <= last_day, F.col("actual_products")).alias("actual_products"),
         "naive_products",
         "forecast_products",
     )

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from cartlake.workspace import materialize
 
-# Values of `age`. Models are fitted to the order before the last, and then predict the last.
+# Values of `age`. A model is fitted to the order before its target: to test it the target is the last
+# order, which it then never sees, and to use it the target is the next order, which is still to come.
+NEXT = -1
 LAST = 0
 BEFORE_LAST = 1
 EARLIER = 2

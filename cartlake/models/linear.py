@@ -15,16 +15,21 @@ MIN_EXAMPLES_PER_FEATURE = 20
 def fit_linear(
     estimator: Estimator, examples: DataFrame, label: str, features: Sequence[Column], resolution: float
 ) -> Column | None:
-    """The fitted linear predictor, or None if the examples are too few or all have the same label.
+    """The fitted linear predictor, or None if the examples are too few or too alike to learn from.
 
     Examples are first merged on a grid of the given `resolution`, and weighted by their number. The
     optimizer's many passes thus run over a table whose size levels off however many examples there are.
     """
-    point = F.array(*(F.rint(feature / resolution) * resolution for feature in features))
-    grid = materialize(examples.groupBy(F.col(label).cast("double").alias("label"), point.alias("point")).count())
-    rows, lowest, highest = grid.agg(F.sum("count"), F.min("label"), F.max("label")).first()
-    if lowest == highest or rows < MIN_EXAMPLES_PER_FEATURE * len(features):
+    named = {f"x{index}": feature for index, feature in enumerate(features)}
+    point = [(F.rint(feature / resolution) * resolution).alias(name) for name, feature in named.items()]
+    grid = materialize(examples.groupBy(F.col(label).cast("double").alias("label"), *point).count())
+    varies = grid.selectExpr(
+        "sum(count) AS examples", *(f"min({name}) < max({name}) AS {name}" for name in ("label", *named))
+    ).first()
+    # The solver would give a constant feature an arbitrary weight, out of rounding noise.
+    useful = [name for name in named if varies[name]]
+    if not (useful and varies.label) or varies.examples < MIN_EXAMPLES_PER_FEATURE * len(features):
         return None
-    model = estimator.setWeightCol("count").fit(grid.withColumn("features", array_to_vector("point")))
-    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray()))
+    model = estimator.setWeightCol("count").fit(grid.withColumn("features", array_to_vector(F.array(useful))))
+    terms = (named[name] * float(weight) for name, weight in zip(useful, model.coefficients.toArray()))
     return sum(terms, F.lit(model.intercept))

@@ -1,16 +1,15 @@
 """What a customer's next order will hold, and when it will come."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.numbers import sum_or_zero
 from cartlake.functions.rules import MAX_GAP_DAYS, plausible_gap
-from cartlake.models.holdout import BEFORE_LAST, EARLIER, LAST, ORDER_KEY, with_age
+from cartlake.models.holdout import BEFORE_LAST, EARLIER, LAST, NEXT, ORDER_KEY, with_age
 from cartlake.models.linear import fit_linear
 from cartlake.operators.skew import join_summary
-from cartlake.workspace import materialize
+from cartlake.workspace import materialize, materialize_all
 
 # The typical gap of all customers counts as this many of a customer's own gaps.
 PRIOR_GAPS = 0.5
@@ -20,14 +19,14 @@ def _log_odds(hits: Column, trials: Column) -> Column:
     return F.log((hits + 0.5) / (trials - hits + 0.5))
 
 
-def predict_reorders(silver: DataFrame) -> DataFrame:
-    """For each product that a customer bought before their last order, the chance that it holds it too.
+def predict_reorders(silver: DataFrame, target: int = LAST) -> DataFrame:
+    """For each product that a customer bought before the `target` order, the chance that it holds it too.
 
     A logistic regression weighs how regularly and how recently the customer bought the product, and
-    how much the customer and the product incline to repeats in general. `bought` is the outcome.
+    how much the customer and the product incline to repeats in general. `bought` is the outcome, if known.
     """
     lines = with_age(materialize(silver.select(*ORDER_KEY, "product_id", "order_number")))
-    pairs, customers = (materialize(_count_orders(lines, key)) for key in (["user_id", "product_id"], ["user_id"]))
+    pairs, customers = materialize_all(_count_orders(lines, "user_id", "product_id"), _count_orders(lines, "user_id"))
     regularity = _log_odds(F.col("earlier_orders"), F.col("orders") + 1)
     features = [
         regularity,
@@ -37,21 +36,22 @@ def predict_reorders(silver: DataFrame) -> DataFrame:
         _log_odds(F.col("user_repeats"), F.col("user_items")),
         _log_odds(F.col("product_repeats"), F.col("product_items")),
     ]
-    training = _reorder_examples(pairs, customers, BEFORE_LAST)
-    fitted = fit_linear(LogisticRegression(regParam=1e-3, tol=1e-5), training, "bought", features, resolution=0.25)
+    training = _reorder_examples(pairs, customers, target + 1)
+    logistic = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-4)
+    fitted = fit_linear(logistic, training, "bought", features, resolution=0.25)
     probability = 1 / (1 + F.exp(-(regularity if fitted is None else fitted)))
-    return _reorder_examples(pairs, customers, LAST).select(
+    return _reorder_examples(pairs, customers, target).select(
         "user_id", "product_id", "earlier_orders", "bought", probability.alias("probability")
     )
 
 
-def _count_orders(lines: DataFrame, key: list[str]) -> DataFrame:
+def _count_orders(lines: DataFrame, *key: str) -> DataFrame:
     """Per key, arrays by age of its `orders` that are at least that old and of their `latest` number."""
     old_enough = [F.col("age") >= age for age in (LAST, BEFORE_LAST, EARLIER)]
     return (
         lines.groupBy(*key, "order_id", "age")
         .agg(F.max("order_number").alias("number"))
-        .groupBy(key)
+        .groupBy(*key)
         .agg(
             F.array(*map(F.count_if, old_enough)).alias("orders"),
             F.array(*(F.max(F.when(old, F.col("number"))) for old in old_enough)).alias("latest"),
@@ -62,12 +62,13 @@ def _count_orders(lines: DataFrame, key: list[str]) -> DataFrame:
 def _reorder_examples(pairs: DataFrame, customers: DataFrame, age: int) -> DataFrame:
     """What was known of each customer and product before the order of an `age`, and if it was `bought` then."""
     before, latest = F.col("orders")[age + 1], F.col("latest")[age + 1]
+    bought = F.lit(None) if age == NEXT else F.col("orders")[age] - before
     known = pairs.where(before > 0).select(
         "user_id",
         "product_id",
         before.alias("earlier_orders"),
         latest.alias("last_bought"),
-        (F.col("orders")[age] - before).cast("int").alias("bought"),
+        bought.cast("int").alias("bought"),
     )
 
     def repeats(subject: str) -> DataFrame:
@@ -81,8 +82,8 @@ def _reorder_examples(pairs: DataFrame, customers: DataFrame, age: int) -> DataF
     return join_summary(with_customer, repeats("product"), ["product_id"])
 
 
-def predict_order_gaps(silver: DataFrame, min_earlier_orders: int = 2) -> DataFrame:
-    """The days that each customer waited before their last order, predicted from the orders before it.
+def predict_order_gaps(silver: DataFrame, target: int = LAST, min_earlier_orders: int = 2) -> DataFrame:
+    """The days that each customer waits before the `target` order, predicted from the orders before it.
 
     A linear regression corrects the customer's mean gap, which is drawn towards that of all customers
     while it rests on few orders.
@@ -90,26 +91,31 @@ def predict_order_gaps(silver: DataFrame, min_earlier_orders: int = 2) -> DataFr
     orders = silver.groupBy(ORDER_KEY).agg(
         F.max("order_number").alias("order_number"), F.min(plausible_gap()).alias("gap")
     )
-    age, target, gap = F.col("age"), F.col("target"), F.col("gap")
-    examples = materialize(
-        with_age(materialize(orders))
-        .withColumn("target", F.explode(F.lit([LAST, BEFORE_LAST])))
-        .groupBy("target", "user_id")
-        .agg(
-            F.count_if(age > target).alias("earlier_orders"),
-            F.count(F.when(age > target, gap)).alias("gaps"),
-            sum_or_zero(F.when(age > target, gap)).alias("gap_sum"),
-            F.max(F.when(age == target, gap)).alias("actual_days"),
-        )
-    )
-    is_last = target == LAST
-    typical = examples.where(is_last).agg(F.avg(F.try_divide("gap_sum", "gaps"))).first()[0]
+    examples = materialize(_gap_examples(with_age(materialize(orders)), [target, target + 1]))
+    is_target, has_outcome = F.col("about") == target, F.col("actual_days").isNotNull()
+    typical = examples.where(is_target).agg(F.avg(F.try_divide("gap_sum", "gaps"))).first()[0]
     prior_days = MAX_GAP_DAYS / 2 if typical is None else typical
     usual_gap = (F.col("gap_sum") + PRIOR_GAPS * prior_days) / (F.col("gaps") + PRIOR_GAPS)
 
-    known = examples.where(F.col("actual_days").isNotNull() & (F.col("earlier_orders") >= min_earlier_orders))
+    regulars = examples.where(F.col("earlier_orders") >= min_earlier_orders)
     features = [usual_gap, 1 / F.col("earlier_orders")]
-    training = known.where(~is_last)
+    training = regulars.where(~is_target & has_outcome)
     fitted = fit_linear(LinearRegression(regParam=0.01), training, "actual_days", features, resolution=0.05)
     days = F.least(F.greatest(usual_gap if fitted is None else fitted, F.lit(0)), F.lit(MAX_GAP_DAYS))
-    return known.where(is_last).select("user_id", "earlier_orders", "actual_days", days.alias("predicted_days"))
+    asked = regulars.where(is_target if target == NEXT else is_target & has_outcome)
+    return asked.select("user_id", "earlier_orders", "actual_days", days.alias("predicted_days"))
+
+
+def _gap_examples(orders: DataFrame, ages: list[int]) -> DataFrame:
+    """Per customer and age that it is `about`: the gaps before that order, and the order's own."""
+    age, about, gap = F.col("age"), F.col("about"), F.col("gap")
+    return (
+        orders.withColumn("about", F.explode(F.lit(ages)))
+        .groupBy("about", "user_id")
+        .agg(
+            F.count_if(age > about).alias("earlier_orders"),
+            F.count(F.when(age > about, gap)).alias("gaps"),
+            sum_or_zero(F.when(age > about, gap)).alias("gap_sum"),
+            F.max(F.when(age == about, gap)).alias("actual_days"),
+        )
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartlake.models.holdout import LAST, ORDER_KEY, with_age
 from cartlake.operators.skew import running_totals
 from cartlake.sources.folders import union_parts
-from cartlake.workspace import materialize
+from cartlake.workspace import materialize, materialize_all
 
 # Products count as companions if they lie within this many places of each other in a cart.
 CART_REACH = 3
@@ -16,9 +16,9 @@ SCORE_UNIT = 1e-10
 
 
 def recommend_products(
-    silver: DataFrame, size: int = 10, companions: int = 5, popularity_weight: float = 0.03
+    silver: DataFrame, target: int = LAST, size: int = 10, companions: int = 5, popularity_weight: float = 0.03
 ) -> DataFrame:
-    """Each customer's `size` best new products, learned from all orders but everybody's last.
+    """Each customer's `size` best new products, learned from everybody's orders before their `target` order.
 
     The model gives every product its strongest `companions`. A candidate scores for each product of
     the customer that it is a companion of, by the strength of that tie and of the customer's habit,
@@ -28,9 +28,11 @@ def recommend_products(
     items = silver.groupBy(*ORDER_KEY, "product_id").agg(
         F.max("order_number").alias("order_number"), F.min("add_to_cart_order").alias("position")
     )
-    items = with_age(materialize(items)).where(F.col("age") > LAST)
-    owned = materialize(items.groupBy("user_id", "product_id").agg(F.count("*").alias("times")))
-    customers = materialize(items.groupBy("user_id").agg(F.count_distinct("order_id").alias("orders")))
+    items = with_age(materialize(items)).where(F.col("age") > target)
+    owned, customers = materialize_all(
+        items.groupBy("user_id", "product_id").agg(F.count("*").alias("times")),
+        items.groupBy("user_id").agg(F.count_distinct("order_id").alias("orders")),
+    )
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     chart = materialize(running_totals(buyers, [], [F.desc("buyers"), "product_id"], place=F.lit(1)))
 

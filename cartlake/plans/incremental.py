@@ -60,7 +60,8 @@ class IncrementalProductMetrics:
     """The gold product table, kept current from bronze in increments of one UTC calendar month.
 
     A batch is numbered by its latest ingestion time, so each table's last batch records how far that
-    table has got. A month that was still open at one refresh is continued at the next.
+    table has got. A month that was still open at one refresh is continued at the next. Bronze must
+    grow in order of ingestion time, as it does when one stream appends to it.
     """
 
     def __init__(self, spark: SparkSession, root: str):

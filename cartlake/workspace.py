@@ -2,10 +2,11 @@
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.session import is_local
+from cartlake.session import is_local, run_together
 from cartlake.sources.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -42,6 +43,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*results: DataFrame) -> list[DataFrame]:
+    """Materialize results that do not depend on each other, side by side."""
+    return run_together(results[0].sparkSession, *(partial(materialize, rows) for rows in results))
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` to shared storage. It suits narrow results in loops, having less fixed cost."""
     shared_root(rows.sparkSession)

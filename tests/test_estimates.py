@@ -5,8 +5,9 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from cartlake.analytics import queries as analytics
+from cartlake.analytics.trends import DailyCustomerSketches
 from cartlake.streaming import queries as streaming
-from tests.builders import tuples
+from tests.builders import at, event, frame, tuples
 from tests.compare import select
 
 
@@ -40,6 +41,13 @@ def test_rolling_customers(spark, folder):
     assert_close(analytics.approx_rolling_customers(spark, folder), select(folder, exact), "customers")
 
 
+def test_sketches_are_updated_day_by_day(spark, tmp_path):
+    sketches = DailyCustomerSketches(spark, str(tmp_path))
+    for day, users in ((0, [1, 2]), (2, [9]), (2, [2, 3])):
+        sketches.update(frame(spark, [event(user_id=user, ingestion_timestamp=at(days=day)) for user in users]))
+    assert [row[1:] for row in tuples(sketches.rolling_customers(periods=(2, 3)))] == [(2, 2, 2), (2, 2, 3)]
+
+
 def test_daily_reach(spark, folder):
     exact = """
         SELECT sent_utc::DATE, count(*), count(DISTINCT order_id), count(DISTINCT user_id), count(DISTINCT product_id)

@@ -13,13 +13,14 @@ from cartlake.dataset import load, load_silver
 from cartlake.models import queries
 from cartlake.models.anomalies import score_new_orders
 from cartlake.models.demand import forecast_demand
+from cartlake.models.holdout import NEXT
 from cartlake.models.next_order import predict_order_gaps, predict_reorders
 from cartlake.models.recommendations import recommend_products
 from cartlake.models.segments import customer_segments
 from cartlake.schema import PRODUCT
 from cartlake.workspace import materialize
 from tests.builders import at, cart, event, frame, tuples
-from tests.compare import select
+from tests.compare import assert_same_rows, select
 
 ORDERS = """(
     SELECT user_id, order_id, list(DISTINCT product_id) AS products,
@@ -43,8 +44,11 @@ class Histories:
                 self.earlier_gaps += [] if gap is None else [gap]
         self.times = {user: Counter(sum(orders, [])) for user, orders in self.earlier.items()}
 
+    def is_last(self):
+        return F.concat_ws(" ", "user_id", "order_id").isin(self.last_ids)
+
     def with_other_last_orders(self, silver):
-        is_last = F.concat_ws(" ", "user_id", "order_id").isin(self.last_ids)
+        is_last = self.is_last()
         other = {"product_id": F.col("product_id") % 7, "days_since_prior_order": F.col("days_since_prior_order") * 0}
         other |= {"ingestion_timestamp": F.lit(at(days=900)), "order_dow": F.lit(3), "reordered": F.lit(0)}
         return silver.withColumns({name: F.when(is_last, new).otherwise(F.col(name)) for name, new in other.items()})
@@ -126,6 +130,14 @@ def test_recommendations_beat_the_best_sellers(silver, histories):
     assert tuples(recommend_products(histories.with_other_last_orders(silver))) == rows
 
 
+def test_predicting_the_next_order_is_what_the_held_out_test_measures(silver, histories):
+    before_last = materialize(silver.where(~histories.is_last()))
+    assert_same_rows(recommend_products(before_last, NEXT), recommend_products(silver))
+    for predict, key in ((predict_reorders, 2), (predict_order_gaps, 1)):
+        ahead = {row[:key]: row[-2:] for row in tuples(predict(before_last, NEXT))}
+        assert all(ahead[row[:key]] == (None, pytest.approx(row[-1])) for row in tuples(predict(silver)))
+
+
 def test_recommendations_where_customers_own_most_of_the_catalog(spark, like_a_cluster, messy_dir):
     check_lists(tuples(queries.product_recommendations(spark, messy_dir)), Histories(messy_dir))
 
@@ -155,6 +167,8 @@ def test_a_steady_weekly_pattern_is_forecast_exactly(spark):
     sales = [event(day, n, ingestion_timestamp=at(days=day)) for day in range(3, 50) for n in range(day % 7 + 1)]
     rows = forecast_demand(frame(spark, sales), frame(spark, [], PRODUCT)).collect()
     assert len(rows) == 14 and all(row.forecast_products == pytest.approx(row.actual_products) for row in rows)
+    coming = tuples(forecast_demand(frame(spark, sales), frame(spark, [], PRODUCT), horizon=2, backtest=False))
+    assert coming == [(-1, at(days=day).date(), None, day % 7 + 1, pytest.approx(day % 7 + 1)) for day in (50, 51)]
 
 
 def test_segments_are_settled_and_tighter_than_any_even_split(silver):
@@ -188,6 +202,17 @@ def test_models_fall_back_to_the_customers_own_history_if_there_is_nothing_to_fi
     assert tuples(recommend_products(silver)) == []
 
 
+def test_models_cope_with_constant_features_and_a_certain_outcome(spark):
+    orders = [
+        cart(user * 10 + n, [1, n + 1], user_id=user, order_number=n, days_since_prior_order=user % 2 + 6.0)
+        for user in range(60)
+        for n in range(1, 6)
+    ]
+    silver = frame(spark, sum(orders, []))
+    assert all(abs(chance - bought) < 0.1 for *_, bought, chance in tuples(predict_reorders(silver)))
+    assert all(abs(days - actual) < 0.1 for *_, actual, days in tuples(predict_order_gaps(silver)))
+
+
 def test_an_unusual_order_is_flagged_for_the_right_reason(spark):
     def usual(order, user, **changes):
         return cart(order, changes.pop("products", range(user * 10, user * 10 + 6)), user_id=user, **changes)
@@ -208,7 +233,7 @@ def test_an_unusual_order_is_flagged_for_the_right_reason(spark):
 
 
 def test_anomaly_scores_tell_a_strangers_order_from_the_customers_own(silver, histories):
-    is_last = F.concat_ws(" ", "user_id", "order_id").isin(histories.last_ids)
+    is_last = histories.is_last()
     regulars = sorted(user for user, orders in histories.earlier.items() if len(orders) >= 5)
     neighbour = F.map_from_arrays(F.lit(regulars), F.lit(regulars[1:] + regulars[:1]))
     own = silver.where(is_last & F.col("user_id").isin(regulars))
