@@ -116,6 +116,9 @@ class _Walk:
 
     def step(self, scores: DataFrame) -> DataFrame:
         amounts = scores.selectExpr("product_id", "score / greatest(out_weight, 1) AS amount")
+        if self._hubs:
+            # They are read twice then, which would double the plan with every step.
+            amounts = cut_lineage(amounts)
         if self._broadcast:
             amounts = F.broadcast(amounts)
         inflows = self.edges.join(amounts, "product_id").selectExpr(
@@ -133,14 +136,16 @@ def _converge(walk: _Walk, nodes: DataFrame, tolerance: float) -> DataFrame:
 
     A check rescales the scores so that as many walkers jump off as land. An error that is trapped in a
     closed loop fades only by the damping; once that is all that is left, it is extrapolated away
-    (Haveliwala et al., "Computing PageRank using Power Extrapolation", 2003).
+    (Haveliwala et al., "Computing PageRank using Power Extrapolation", 2003). On a long chain the error
+    fades at that rate too, but moves on, so extrapolation is given up as soon as it fails to help.
     """
     score, moved = F.col("score"), F.col("score") - F.col("before")
     jumping = F.when(F.col("out_weight") > 0, (1 - walk.damping) * score).otherwise(score)
     figures = (F.sum(score), F.avg(jumping), F.sum(F.abs(moved)), F.max(F.abs(moved / score)))
     slowest = walk.damping**STEPS_PER_CHECK
 
-    scores, last_change = nodes.withColumn("score", F.lit(1 / (1 - walk.damping))), math.inf
+    scores = nodes.withColumn("score", F.lit(1 / (1 - walk.damping)))
+    last_change, ahead, remainder = math.inf, 0.0, slowest / (1 - slowest)
     for _ in range(MAX_CHECKS):
         start = scores.selectExpr("product_id", "score AS before")
         for _ in range(STEPS_PER_CHECK):
@@ -149,7 +154,10 @@ def _converge(walk: _Walk, nodes: DataFrame, tolerance: float) -> DataFrame:
         total, jumpers, change, worst = scores.agg(*figures).first()
         if worst <= tolerance:
             return scores.select("product_id", (score / total).alias("score"))
-        ahead = slowest / (1 - slowest) if math.isclose(change / last_change, slowest, rel_tol=0.1) else 0
+        is_slow = change > 0.9 * slowest * last_change
+        if is_slow and ahead:
+            remainder = 0.0
+        ahead = remainder if is_slow else 0.0
         scores = scores.withColumn("score", (score + ahead * moved) / (jumpers + ahead * (jumpers - 1)))
         last_change = change
     raise RuntimeError(f"PageRank did not converge in {MAX_CHECKS * STEPS_PER_CHECK} steps")

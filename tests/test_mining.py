@@ -79,6 +79,10 @@ def test_centrality_with_crowded_positions_a_closed_loop_and_shuffled_scores(spa
     check_centrality(frame(spark, crowded + others), max_broadcast_products=0)
 
 
+def test_centrality_along_one_long_cart(spark):
+    check_centrality(frame(spark, cart(1, range(400))))
+
+
 def test_centrality_without_edges_is_uniform(spark):
     check_centrality(frame(spark, [event(1, 1), event(2, 2)]))
 
