@@ -38,7 +38,8 @@ def product_families(silver: DataFrame, min_customers: int = 3, one_in: int = 20
 def _bought_by_enough(pairs: DataFrame, items: DataFrame, min_customers: int) -> DataFrame:
     """Drop the pairs that owe their strength to the habits of a few customers."""
     basket = ["user_id", "order_id"]
-    items = items.select(*basket, "product_id")
+    paired = pairs.select(F.explode(F.array(*pairs.columns)).alias("product_id"))
+    items = items.join(paired, "product_id", "left_semi").select(*basket, "product_id")
     return (
         pairs.join(items.toDF(*basket, "product_a"), "product_a")
         .join(items.toDF(*basket, "product_b"), [*basket, "product_b"])

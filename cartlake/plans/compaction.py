@@ -62,7 +62,7 @@ class CompactedBronze:
 
     def _scan(self, generations: dict[date, str]) -> DataFrame:
         if not generations:
-            return self._spark.createDataFrame([], COMPACTED)
+            return self._spark.createDataFrame([], COMPACTED).limit(0)
         folders = {f"{self._files}/generation={generation}" for generation in generations.values()}
         current = [f"{generation} {day}" for day, generation in generations.items()]
         files = self._spark.read.schema(COMPACTED).option("basePath", self._files).parquet(*sorted(folders))
