@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.mining.pairs import Baskets, frequent_pairs
+from cartlake.operators.graph import connected_components
 from cartlake.operators.skew import join_summary
-from cartlake.workspace import cut_lineage, materialize
+from cartlake.workspace import materialize
 
 
 def product_families(silver: DataFrame, min_customers: int = 3, one_in: int = 20) -> DataFrame:
@@ -48,31 +49,3 @@ def _bought_by_enough(pairs: DataFrame, items: DataFrame, min_customers: int) ->
         .where(F.col("customers") >= min_customers)
         .drop("customers")
     )
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Pair every `node` of an undirected graph, except the lowest of each component, with that `root`.
-
-    Two steps alternate until only stars are left (Kiveris et al., "Connected Components in MapReduce
-    and Beyond", 2014). The edges never become more, and a long chain shrinks by half in each pass.
-    """
-    links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("neighbour"))
-    links = links.where("node > neighbour")
-    while not _only_stars(links):
-        both_ways = links.union(links.select("neighbour", "node"))
-        large_star = _with_lowest(both_ways).where("neighbour > node").select("neighbour", "lowest")
-        small_star = _with_lowest(large_star.toDF(*links.columns)).select(F.explode(F.array(*links.columns)), "lowest")
-        links = cut_lineage(small_star.toDF(*links.columns).where("node > neighbour").distinct())
-    return links.toDF("node", "root")
-
-
-def _with_lowest(links: DataFrame) -> DataFrame:
-    lowest = links.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("lowest"))
-    return join_summary(links, lowest, ["node"])
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node that links to a lower one has no other link."""
-    ends = links.select(F.posexplode(F.array("neighbour", "node")).alias("is_upper", "id"))
-    nodes = ends.groupBy("id").agg(F.max("is_upper").alias("is_upper"), F.count("*").alias("links"))
-    return nodes.where("is_upper = 1 AND links > 1").isEmpty()

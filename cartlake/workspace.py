@@ -3,23 +3,31 @@
 import tempfile
 import uuid
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.session import is_local, run_together
+from cartlake.session import is_local, run_together, session_settings
 from cartlake.sources.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# By default, shuffle files stay on the executors' disks until a garbage collection happens to find them unused.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a local session may do without one."""
+    """The folder that the cluster names for checkpoints.
+
+    Only a local session may do without one. It gets a temporary folder that ends with the application.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        root = tempfile.mkdtemp(prefix="cartlake-")
+        root = _new_folder(spark, tempfile.gettempdir(), "session")
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root
@@ -27,20 +35,27 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under the shared root. It is removed when the application ends."""
-    folder = Location(spark, shared_root(spark)) / f"cartlake-{purpose}-{uuid.uuid4().hex}"
+    return _new_folder(spark, shared_root(spark), purpose)
+
+
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    folder = Location(spark, parent) / f"cartlake-{purpose}-{uuid.uuid4().hex}"
     folder.make_temporary_folder()
     return folder.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table, for a result that several steps read.
+def materialize(rows: DataFrame, *more_rows: DataFrame) -> DataFrame:
+    """Compute `rows`, and then any more, once into a scratch table, for a result that several steps read.
 
     The readers get column pruning, and Spark learns the true size before it plans a join.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    for part in (rows, *more_rows):
+        part.write.mode("append").parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _SCRATCH_TABLES[table] = path
+    return table
 
 
 def materialize_all(*results: DataFrame) -> list[DataFrame]:
@@ -48,6 +63,18 @@ def materialize_all(*results: DataFrame) -> list[DataFrame]:
     return run_together(results[0].sparkSession, *(partial(materialize, rows) for rows in results))
 
 
+def materialize_in_turn(*parts: DataFrame) -> DataFrame:
+    """Materialize heavy parts into one table, freeing the disk space of each one's shuffles before the next."""
+    with session_settings(parts[0].sparkSession, FREE_SHUFFLE_FILES):
+        return materialize(*parts)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that `materialize` returned, once their last reader has run."""
+    for table in tables:
+        Location(table.sparkSession, _SCRATCH_TABLES.pop(table)).remove()
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` to shared storage. It suits narrow results in loops, having less fixed cost."""
     shared_root(rows.sparkSession)

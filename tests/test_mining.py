@@ -9,10 +9,10 @@ import pytest
 
 from cartlake.dataset import load_silver
 from cartlake.mining.centrality import cart_graph, product_centrality
-from cartlake.mining.families import connected_components
 from cartlake.mining.itemsets import frequent_itemsets
 from cartlake.mining.pairs import Baskets, frequent_pairs
 from cartlake.mining.similarity import banding, similar_customers
+from cartlake.operators.graph import connected_components
 from tests.builders import cart, event, frame, tuples
 
 
