@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder, handled through the session's Hadoop file system. It touches metadata only."""
+    """A file or folder, handled through the session's Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path)
@@ -44,6 +44,14 @@ class Location:
         """The bytes in and below this location."""
         return self._storage.getContentSummary(self._target).getLength()
 
+    def read_bytes(self) -> bytes:
+        """The contents of a small file."""
+        stream = self._storage.open(self._target)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def touch(self) -> None:
         """Create an empty file, and its parent folders."""
         self._storage.create(self._target, False).close()
