@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartlake.llm import mixing, neighbours, toxicity
 from cartlake.llm.corpus import load
 from cartlake.llm.decontamination import find_contamination
+from cartlake.llm.line_dedup import line_dedup_report
 from cartlake.llm.simhash import near_duplicate_groups
 from cartlake.llm.spans import covered
 from cartlake.llm.substring_dedup import remove_repeated_windows
@@ -80,6 +81,11 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that the corpus already had, exactly or nearly, and how many those were."""
+    return line_dedup_report(load(spark, data_dir, "documents"), min_similarity=0.8)
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes of each document, at three epochs or fewer."""
     plan = source_mix(load(spark, data_dir, "documents"))
