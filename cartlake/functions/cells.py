@@ -31,7 +31,9 @@ def typed_cell(cell: Column, kind: DataType) -> Column:
     if isinstance(kind, StringType):
         return cell
     if isinstance(kind, IntegralType):
-        return F.when(cell.rlike(_INTEGER), F.substring_index(cell, ".", 1).try_cast(kind))
+        # Nearly all cells are plain digits, which a cast there and back confirms without the pattern.
+        plain = F.when(cell.try_cast(kind).cast("string") == cell, cell.try_cast(kind))
+        return plain.when(cell.rlike(_INTEGER), F.substring_index(cell, ".", 1).try_cast(kind))
     if isinstance(kind, DoubleType):
         return F.when(cell.rlike(_DECIMAL), finite_or_null(cell.try_cast(kind)))
     return cell.try_cast(kind)

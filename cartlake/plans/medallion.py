@@ -6,22 +6,31 @@ from cartlake.plans.export import export_tables
 from cartlake.plans.lake import Lake
 from cartlake.plans.publish import publish_exports
 from cartlake.plans.rebuild import rebuild_layers
-from cartlake.sources.topic import FolderTopic
+from cartlake.sources.topic import open_topic
 from cartlake.streaming.bronze import bronze_ingest
 from cartlake.streaming.runtime import CATCH_UP
 
 
-def run_medallion(spark: SparkSession, orders_path: str, lines_path: str, lake: Lake) -> DataFrame:
+def run_medallion(
+    spark: SparkSession,
+    orders_path: str,
+    lines_path: str,
+    lake: Lake,
+    topic_address: str | None = None,
+    single_file: bool = True,
+) -> DataFrame:
     """Take the exports all the way to the CSV reports, and return the reports' receipts.
 
-    It can be stopped anywhere and run again: the topic takes the same exports only once, the
-    checkpoint lets bronze take each message only once, and all later steps replace their output.
+    The topic is the lake's own unless one is named, and then bronze takes other producers' messages too.
+    The job can be stopped anywhere and run again: a folder topic takes the same exports only once, the
+    checkpoint lets bronze take each message only once, and all later steps replace their output. Where
+    copies of an event disagree the lowest values win, so a corrected export needs a new lake and topic.
     """
-    topic = FolderTopic(lake.topic)
+    topic = open_topic(topic_address or lake.topic)
     publish_exports(spark, orders_path, lines_path, topic)
     bronze_ingest(
         topic.stream(spark), lake.bronze, lake.bronze_checkpoint, CATCH_UP, table_format=lake.table_format
     ).awaitTermination()
     # An export has no order, so the batch that a copy happened to land in must not decide which one wins.
     rebuild_layers(spark, lake, arrival=())
-    return export_tables(spark, lake, lake.exports)
+    return export_tables(spark, lake, lake.exports, single_file)

@@ -3,12 +3,12 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlake.functions.numbers import row_checksum, sum_or_zero
 from cartlake.operators.events import export_events
 from cartlake.operators.messages import encode_events
-from cartlake.operators.totals import row_counts
 from cartlake.schema import ORDER, ORDER_LINE
 from cartlake.sources.csv_files import csv_scan
 from cartlake.sources.topic import Topic
@@ -31,17 +31,25 @@ def publish_exports(
     """Join the exports and send their events, or the first `limit` of them. Nothing is validated.
 
     A folder topic recognizes exports that it has already received, and takes nothing from them again.
+    Exports that differ in any line are a new delivery and are sent whole; silver removes the repeats.
     """
     orders, lines = csv_scan(spark, orders_path, ORDER), csv_scan(spark, lines_path, ORDER_LINE)
-    delivery = f"exports-{_fingerprint(spark, [orders_path, lines_path])}-{limit or 'all'}"
-    sent = topic.publish(encode_events(export_events(lines, orders, limit)), delivery)
-    sizes = dict(row_counts({"orders": orders, "order_lines": lines}).collect())
-    report = PublishReport(**sizes, messages=sent)
+    order_rows, line_rows, digest = _measure(spark, orders_path, lines_path)
+    sent = topic.publish(encode_events(export_events(lines, orders, limit)), f"exports-{digest}-{limit or 'all'}")
+    report = PublishReport(order_rows, line_rows, sent)
     log.info("Published %s", report)
     return report
 
 
-def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A hash of the files' lines, which stays the same if the files are copied, renamed or written again."""
-    digest = spark.read.text(paths).agg(sum_or_zero(row_checksum("value"))).first()[0]
-    return f"{int(digest) % 2**64:016x}"
+def _measure(spark: SparkSession, orders_path: str, lines_path: str) -> tuple[int, int, str]:
+    """The rows of each export, and a hash of their lines that survives copying and renaming, without parsing them."""
+
+    def files(path: str, is_orders: bool) -> DataFrame:
+        lines = spark.read.text(path).groupBy("_metadata.file_path")
+        rows = F.greatest(F.count_if(F.trim("value") != "") - 1, F.lit(0)).alias("rows")
+        return lines.agg(F.lit(is_orders).alias("is_orders"), rows, F.sum(row_checksum("value")).alias("hash"))
+
+    both = files(orders_path, True).union(files(lines_path, False))
+    order_rows = sum_or_zero(F.when(F.col("is_orders"), F.col("rows")))
+    orders, total, digest = both.agg(order_rows, sum_or_zero("rows"), sum_or_zero("hash")).first()
+    return orders, total - orders, f"{int(digest) % 2**64:016x}"

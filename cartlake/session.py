@@ -10,19 +10,29 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# The default encoding, INT96, has no statistics, so time filters could not skip any file.
+SKIPPABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The default encoding, INT96, has no statistics, so time filters could not skip any file.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **SKIPPABLE_TIMESTAMPS,
     # Streams and loops repeat more plans than the default of 100 holds, and would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
+# What a table format's connector needs beyond being on the class path. It cannot be set on a running session.
+FORMAT_SETTINGS = {
+    "delta": {
+        "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+        "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+    },
+}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; the master and sizes come from `spark-submit`."""

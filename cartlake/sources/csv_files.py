@@ -1,11 +1,15 @@
 """Headered CSV files in and out. Large files are split between tasks, so no cell may span lines."""
 
+import csv
+import io
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cartlake.functions.cells import typed_cell
-from cartlake.sources.tables import expecting, table_overwrite
+from cartlake.sources.location import Location
+from cartlake.sources.tables import expecting, replacing, staging_folder
 
 # Quotes inside a quoted cell are doubled, as in RFC 4180; Spark's own default is a backslash.
 CSV_DIALECT = {"header": True, "escape": '"'}
@@ -28,10 +32,18 @@ def csv_scan(spark: SparkSession, path: str | list[str], schema: StructType) ->
 
 
 def csv_export(rows: DataFrame, path: str, single_file: bool = True) -> None:
-    """Replace a folder's contents with headered CSV.
+    """Replace a folder's contents with headered CSV. If the write fails, the old export stays as it was.
 
-    One file is what a spreadsheet needs, but one task has to write it. Pass `single_file=False`
-    for a table that is too large for that.
+    One file is what a spreadsheet needs. All tasks format their parts, and the storage joins them. Where
+    it cannot, as on object stores, one task has to write the file; pass `single_file=False` for large tables.
     """
-    keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    table_overwrite(rows.coalesce(1) if single_file else rows, path, "csv", **CSV_DIALECT, **keep_spaces)
+    options = {**CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    with replacing(Location(rows.sparkSession, path)) as staging:
+        if single_file and staging.can_concatenate():
+            header = io.StringIO()
+            csv.writer(header, lineterminator="\n").writerow(rows.columns)
+            with staging_folder(staging) as parts:
+                rows.write.options(**options).csv(parts.path, header=False)
+                (staging / "part-00000.csv").concatenate(header.getvalue().encode(), parts)
+        else:
+            (rows.coalesce(1) if single_file else rows).write.options(**options).csv(staging.path)

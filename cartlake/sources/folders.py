@@ -1,57 +1,129 @@
-"""Plain folders of CSV or Parquet files that do not all have the same columns."""
+"""Plain folders of CSV or Parquet files that do not all have the same columns or types."""
 
+import csv
 import re
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, NullType, NumericType, StringType, StructType
 
-from cartlake.sources.csv_files import CSV_DIALECT, csv_scan
+from cartlake.functions.cells import typed_cell
+from cartlake.sources.csv_files import CSV_DIALECT
 from cartlake.sources.location import Location
 from cartlake.sources.tables import MissingInputError
+from cartlake.workspace import materialize
+
+# What spreadsheets and scripts write, in any case, for a value that is missing.
+PLACEHOLDERS = ("", "#n/a", "n/a", "na", "nan", "none", "null")
 
 _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 
 def union_parts(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, aligned by column name; a column that a part lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    """All rows of all parts, aligned by column name; a column that a part lacks is null there.
+
+    Where the parts differ in a column's type, numbers take the widest, and anything else becomes text.
+    """
+    parts, kinds = list(parts), defaultdict(set)
+    for field in (field for part in parts for field in part.schema if field.dataType != NullType()):
+        kinds[field.name].add(NumericType if isinstance(field.dataType, NumericType) else type(field.dataType))
+
+    def widened(part: DataFrame) -> DataFrame:
+        as_text = {name: _column(name).cast("string") for name in part.columns if len(kinds[name]) > 1}
+        return part.withColumns(as_text) if as_text else part
+
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(widened, parts))
 
 
 def folder_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a folder's `*.csv` files if it has any, otherwise its `*.parquet` files, by column name.
 
-    Without a `schema` the result has every column of every file, and CSV types are inferred.
+    Without a `schema` the result has every column of every file, in a type that holds all its values.
+    In a CSV column of numbers or truth values, placeholders such as `n/a` are null.
     """
     folder = Location(spark, path)
     if not folder.exists():
         raise MissingInputError(f"The folder {path} does not exist")
     if folder.count("*.csv"):
-        layouts = _files_by_header(spark, folder.path)
-        if not layouts:
-            raise MissingInputError(f"All CSV files in {path} are empty")
-        if schema is not None:
-            return union_parts(csv_scan(spark, files, schema) for files in layouts)
-        return union_parts(spark.read.csv(files, inferSchema=True, **CSV_DIALECT) for files in layouts)
-    if folder.count("*.parquet"):
-        reader = spark.read.option("mergeSchema", True) if schema is None else spark.read.schema(schema)
-        return reader.parquet(folder.path, pathGlobFilter="*.parquet")
-    raise MissingInputError(f"The folder {path} holds neither CSV nor Parquet files")
-
-
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The folder's CSV file names, grouped by their first line. Only the names are collected."""
+        cells = _csv_cells(spark, folder.path)
+        fields = _infer_types(cells) if schema is None else schema
+        absent = {name: F.lit(None).cast("string") for name in fields.names if name not in cells.columns}
+        typed = (typed_cell(_column(field.name), field.dataType).alias(field.name) for field in fields)
+        return cells.withColumns(absent).select(*typed)
+    if not folder.count("*.parquet"):
+        raise MissingInputError(f"The folder {path} holds neither CSV nor Parquet files")
+    if schema is not None:
+        return spark.read.schema(schema).parquet(folder.path, pathGlobFilter="*.parquet")
+    return _parquet_union(spark, folder)
+
+
+def _column(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
+def _csv_cells(spark: SparkSession, path: str) -> DataFrame:
+    """All cells as text, under the names that their own file gives them. Only the different headers are collected."""
     lines = (
         spark.read.text(path, pathGlobFilter="*.csv")
         .where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
         .select("value", "_metadata.file_name", F.monotonically_increasing_id().alias("position"))
     )
-    headers = lines.groupBy("file_name").agg(F.min_by("value", "position").alias("header"))
-    layouts: dict[str, list[str]] = {}
-    for file_name, header in sorted(headers.collect()):
-        literal_name = _GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file_name))
-        layouts.setdefault(header, []).append(f"{path}/{literal_name}")
-    return list(layouts.values())
+    files = materialize(lines.groupBy("file_name").agg(F.min_by("value", "position").alias("header")))
+    headers = files.groupBy("header").agg(F.min("file_name").alias("first")).orderBy("first").collect()
+    layouts = {header: next(csv.reader([header])) for header, _ in headers}
+    if not layouts:
+        raise MissingInputError(f"All CSV files in {path} are empty")
+
+    places = defaultdict(list)
+    for header, names in layouts.items():
+        for place, name in enumerate(names):
+            places[name].append(F.when(F.col("header") == header, F.col(f"cell{place}")))
+    by_place = ", ".join(f"cell{place} string" for place in range(max(map(len, layouts.values()))))
+    rows = spark.read.csv(path, by_place, pathGlobFilter="*.csv", **CSV_DIALECT).select("*", "_metadata.file_name")
+    return rows.join(files, "file_name").select(*(F.coalesce(*cells).alias(name) for name, cells in places.items()))
+
+
+def _infer_types(cells: DataFrame) -> StructType:
+    """The narrowest type of each column that loses nothing but placeholders."""
+    kinds: list[DataType] = [LongType(), DoubleType(), BooleanType()]
+
+    def fits(name: str, kind: DataType) -> Column:
+        word = F.lower(F.trim(_column(name)))
+        holds = word.isin("true", "false") if kind == BooleanType() else typed_cell(_column(name), kind).isNotNull()
+        return F.count_if(~word.isin(*PLACEHOLDERS) & ~holds) == 0
+
+    verdicts = cells.agg(*(F.array(*(fits(name, kind) for kind in kinds)) for name in cells.columns)).first()
+    schema = StructType()
+    for name, fitting in zip(cells.columns, verdicts):
+        schema.add(name, kinds[fitting.index(True)] if any(fitting) else StringType())
+    return schema
+
+
+def _parquet_union(spark: SparkSession, folder: Location) -> DataFrame:
+    """One scan if Spark can merge all schemas, and otherwise one for each group of files that it can."""
+
+    def merged(*paths: str) -> DataFrame | None:
+        try:
+            return spark.read.parquet(*paths, mergeSchema=True, pathGlobFilter="*.parquet")
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE" not in str(error):
+                raise
+            return None
+
+    def mergeable_groups(paths: list[str]) -> Iterator[tuple[StructType, list[str]]]:
+        for half in (paths[: len(paths) // 2], paths[len(paths) // 2 :]):
+            rows = merged(*half)
+            yield from mergeable_groups(half) if rows is None else [(rows.schema, half)]
+
+    if (everything := merged(folder.path)) is not None:
+        return everything
+    # The files of one write differ only in their part number, and share a schema.
+    names = sorted(folder.names("[!_.]*.parquet"), key=lambda name: re.sub(r"^part-\d+", "", name))
+    layouts = defaultdict(list)
+    for schema, paths in mergeable_groups([(folder / _GLOB_CHARACTER.sub(r"\\\g<0>", name)).path for name in names]):
+        layouts[schema] += paths
+    return union_parts(spark.read.schema(schema).parquet(*paths) for schema, paths in layouts.items())

@@ -11,12 +11,20 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path)
         self._spark = spark
-        self._target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._target = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._storage = self._target.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._target.getName()
+
+    @property
+    def parent(self) -> Location:
+        return Location(self._spark, self._storage.makeQualified(self._target).getParent().toString())
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._storage.exists(self._target)
@@ -30,15 +38,20 @@ class Location:
         one, two = (f"{place._storage.makeQualified(place._target).toString()}/" for place in (self, other))
         return one.startswith(two) or two.startswith(one)
 
-    def names(self) -> list[str]:
-        """The names directly inside this folder; none if it does not exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The paths below this folder that match a glob pattern, relative to it; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._target))
+        found = self._storage.listStatus(self._target) if pattern == "*" else self._glob(pattern)
+        # One text for all paths, since every call into the JVM is a trip over a socket.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        prefix = self._storage.makeQualified(self._target).toString().rstrip("/")
+        return sorted(f",{listing}".split(f",{prefix}/")[1:])
 
     def count(self, pattern: str) -> int:
         """How many files and folders directly inside this folder match the glob pattern."""
-        return len(self._storage.globStatus((self / pattern)._target) or ())
+        return len(self._glob(pattern) or ())
 
     def size(self) -> int:
         """The bytes in and below this location."""
@@ -52,6 +65,26 @@ class Location:
         finally:
             stream.close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file that must not exist yet."""
+        _create(self._storage, self._target, content)
+
+    def can_concatenate(self) -> bool:
+        """Whether the storage here joins files by itself, as HDFS and local disks do."""
+        return self._unchecked_storage().hasPathCapability(self._target, "fs.capability.paths.concat")
+
+    def concatenate(self, head: bytes, folder: Location) -> None:
+        """Create this file from `head` and the part files of a staging folder, which may be used up."""
+        storage, joined = self._unchecked_storage(), folder / "joined"
+        _create(storage, (folder / "body-")._target, head)
+        for name in folder.names("part-*"):
+            # HDFS refuses to join an empty file.
+            if (folder / name).size():
+                (folder / name).move_to(folder / f"body-{name}")
+        _create(storage, joined._target, b"")
+        storage.concat(joined._target, self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(folder._glob("body-*")))
+        joined.move_to(self)
+
     def touch(self) -> None:
         """Create an empty file, and its parent folders."""
         self._storage.create(self._target, False).close()
@@ -64,9 +97,29 @@ class Location:
 
     def move_to(self, other: Location) -> None:
         """Rename this location to one that does not exist yet."""
+        self._storage.mkdirs(other.parent._target)
         if other.exists() or not self._storage.rename(self._target, other._target):
             raise OSError(f"Cannot move {self.path} to {other.path}")
 
     def remove(self) -> None:
         """Delete this location. Callers may do so only with what they created in the same run."""
         self._storage.delete(self._target, True)
+
+    def _glob(self, pattern: str):
+        return self._storage.globStatus((self / pattern)._target)
+
+    def _unchecked_storage(self):
+        """The file system without the checksum files that Hadoop keeps beside local ones."""
+        is_local = self._storage.getUri().getScheme() == "file"
+        return self._storage.getRawFileSystem() if is_local else self._storage
+
+    def _java(self, name: str):
+        return getattr(self._spark._jvm, name)
+
+
+def _create(storage, path, content: bytes) -> None:
+    stream = storage.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()

@@ -1,5 +1,7 @@
 """Tables that are read and replaced as a whole. The format is any that Spark has a connector for."""
 
+import time
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import combinations
@@ -12,6 +14,13 @@ from cartlake.sources.location import Location
 
 DEFAULT_FORMAT = "parquet"
 
+# Formats that are just files in a folder. Any other, such as Delta, replaces a table safely by itself.
+FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet")
+
+# Beside a table, the folder that holds its earlier versions. Spark's readers skip names like this.
+VERSIONS = "_replaced"
+_OUTGOING = "_outgoing"
+
 # By default a file stream silently skips files that are a week older than the newest one it has seen.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
@@ -42,7 +51,13 @@ def table_scan(
     if schema is not None and table_format == DEFAULT_FORMAT:
         reader = reader.schema(schema)
     with expecting(f"{table_format} table", path):
-        return reader.load(str(path))
+        try:
+            return reader.load(str(path))
+        except AnalysisException:
+            outgoing = versions_of(Location(spark, path)) / _OUTGOING
+            if not outgoing.exists():
+                raise
+            return reader.load(f"{outgoing.path}/part-*")
 
 
 def table_stream(
@@ -57,11 +72,57 @@ def table_stream(
 
 
 def table_overwrite(rows: DataFrame, path: str, table_format: str = DEFAULT_FORMAT, **options) -> None:
-    """Replace a table's contents. A folder that holds anything but a table is refused, to catch typos."""
-    folder = Location(rows.sparkSession, path)
-    if folder.is_file() or folder.count("*") > folder.count(_TABLE_ENTRIES):
-        raise FileExistsError(f"Refusing to overwrite {path}, which holds something other than a table")
-    rows.write.format(table_format).options(**options).mode("overwrite").save(str(path))
+    """Replace a table's contents. If the write fails, the old table stays as it was."""
+    writer = rows.write.format(table_format).options(**options)
+    if table_format in FILE_FORMATS:
+        with replacing(Location(rows.sparkSession, path)) as staging:
+            writer.save(staging.path)
+    else:
+        writer.mode("overwrite").save(str(path))
+
+
+@contextmanager
+def replacing(table: Location) -> Iterator[Location]:
+    """Give a new folder to write into, which takes the table's place if the block succeeds.
+
+    A folder that holds anything but a table is refused, to catch typos.
+    """
+    if table.is_file() or table.count("*") > table.count(_TABLE_ENTRIES):
+        raise FileExistsError(f"Refusing to overwrite {table.path}, which holds something other than a table")
+    with staging_folder(table.parent) as staging:
+        yield staging
+        swap_in(staging, table)
+
+
+@contextmanager
+def staging_folder(parent: Location) -> Iterator[Location]:
+    """Name a new folder that readers of `parent` do not see. What the block leaves of it is removed."""
+    staging = parent / f"_writing-{uuid.uuid4().hex}"
+    try:
+        yield staging
+    finally:
+        staging.remove()
+
+
+def swap_in(new: Location, table: Location) -> None:
+    """Put a finished folder in a table's place. The old one is kept among its versions; nothing is deleted."""
+    finish_swap(table)
+    if table.exists():
+        table.move_to(versions_of(table) / _OUTGOING)
+    new.move_to(table)
+    finish_swap(table)
+
+
+def finish_swap(table: Location) -> None:
+    """File away the folder that a swap displaced, or put it back if the swap stopped half way."""
+    versions = versions_of(table)
+    if (outgoing := versions / _OUTGOING).exists():
+        outgoing.move_to(versions / str(time.time_ns()) if table.exists() else table)
+
+
+def versions_of(table: Location) -> Location:
+    """The folder of a table's earlier versions, which stay until their owner removes them."""
+    return table.parent / f"{VERSIONS}/{table.name}"
 
 
 def ensure_apart(spark: SparkSession, *paths: str) -> None:

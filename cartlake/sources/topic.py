@@ -3,20 +3,25 @@
 Both kinds deliver the columns of `schema.MESSAGE`, so no job needs to know which one it has.
 """
 
-import uuid
+import re
+from collections import Counter
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cartlake.schema import MESSAGE
 from cartlake.sources.location import Location
-from cartlake.sources.tables import expecting, table_stream
+from cartlake.sources.tables import expecting, staging_folder, table_stream
+from cartlake.workspace import materialize, release
 
 KAFKA_CONNECTOR = "kafka"
 KAFKA_SCHEME = "kafka://"
 
+_SHIFTS = pa.schema({"msg_partition": pa.int32(), "task": pa.int32(), "shift": pa.int64()})
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -38,28 +43,49 @@ class FolderTopic:
     def publish(self, messages: DataFrame, delivery: str) -> int:
         """Send `msg_key` and `msg_value` rows, unless this delivery was sent before. Returns how many.
 
-        The partition follows from the key, and offsets rise but may skip, so no shuffle is needed.
+        The partition follows from the key, and its offsets go on without a gap from where they ended.
         The files appear by one rename, so a consumer never sees half a delivery.
         """
         spark = messages.sparkSession
         root = Location(spark, self.path)
         if (root / delivery).exists():
             return 0
-        staging = root / f"_sending-{uuid.uuid4().hex}"
-        messages.select(
-            "msg_key",
-            "msg_value",
-            F.pmod(F.hash("msg_key"), F.lit(self.partitions)).alias("msg_partition"),
-            (F.monotonically_increasing_id() + self._next_offset(spark)).alias("msg_offset"),
-            F.current_timestamp().alias("msg_timestamp"),
-        ).write.parquet(staging.path)
-        staging.move_to(root / delivery)
-        return spark.read.schema(MESSAGE).parquet((root / delivery).path).count()
-
-    def _next_offset(self, spark: SparkSession) -> int:
-        if not Location(spark, self.path).exists():
-            return 0
-        return self.read(spark).agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+        # Each task numbers its own messages, partition by partition. Such a run then only has to be shifted,
+        # so no message is shuffled, and there are no more shifts to broadcast than tasks times partitions.
+        partition = F.pmod(F.hash("msg_key"), F.lit(self.partitions)).alias("msg_partition")
+        numbers = {"task": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+        ordered = messages.select("msg_key", "msg_value", partition).sortWithinPartitions("msg_partition")
+        numbered = materialize(ordered.withColumns(numbers))
+        runs = numbered.groupBy("msg_partition", "task").agg(F.min("number"), F.count("*")).collect()
+
+        ends, shifts = self._ends(spark), []
+        for partition_id, task, first, count in sorted(runs):
+            shifts.append({"msg_partition": partition_id, "task": task, "shift": ends[partition_id] - first})
+            ends[partition_id] += count
+        shifts = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(shifts, _SHIFTS)))
+        placed = {"msg_offset": F.col("number") + F.col("shift"), "msg_timestamp": F.current_timestamp()}
+        with staging_folder(root) as staging:
+            sent = numbered.join(shifts, ["msg_partition", "task"]).withColumns(placed)
+            sent.select(*MESSAGE.names).write.parquet(staging.path)
+            for partition_id, end in ends.items():
+                (staging / f"_end_{partition_id}_{end}").touch()
+            staging.move_to(root / delivery)
+        release(numbered)
+        return sum(run[-1] for run in runs)
+
+    def _ends(self, spark: SparkSession) -> Counter[int]:
+        """Each partition's next offset. Deliveries name theirs, so only other producers' files have to be read."""
+        root, ends = Location(spark, self.path), Counter()
+        foreign = {name for name in root.names() if not name.startswith(("_", "."))}
+        for marker in root.names("[!_]*/_end_*"):
+            delivery, partition_id, end = re.fullmatch(r"(.*)/_end_(-?\d+)_(\d+)", marker).groups()
+            ends |= {int(partition_id): int(end)}
+            foreign.discard(delivery)
+        if foreign:
+            files = (f"{self.path}/{name}" for name in foreign)
+            others = spark.read.schema(MESSAGE).parquet(*files, recursiveFileLookup=True)
+            ends |= dict(others.groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect())
+        return ends
 
 
 @dataclass(frozen=True)

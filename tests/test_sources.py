@@ -14,9 +14,10 @@ from cartlake.sources.batch_table import BatchTable
 from cartlake.sources.csv_files import csv_export, csv_scan
 from cartlake.sources.folders import folder_scan
 from cartlake.sources.inbox import drop_folder_scan, inbox_scan
+from cartlake.sources.location import Location
 from cartlake.sources.tables import MissingInputError, table_overwrite, table_scan
 from cartlake.sources.topic import FolderTopic, KafkaTopic, open_topic
-from cartlake.workspace import scratch_folder, shared_root
+from cartlake.workspace import materialize, release, scratch_folder, shared_root
 from tests.builders import event, frame, tuples, write_rows
 
 
@@ -35,6 +36,24 @@ def test_an_overwrite_leaves_no_old_rows(spark, tmp_path):
         assert tuples(table_scan(spark, path, table_format)) == [(0,), (1,)]
 
 
+def test_an_overwrite_that_stops_between_its_two_renames_still_shows_the_old_table(spark, tmp_path, monkeypatch):
+    path, move = str(tmp_path / "table"), Location.move_to
+    table_overwrite(spark.range(1), path)
+
+    def move_only_aside(folder, target):
+        if target.path == path:
+            raise OSError("made up")
+        move(folder, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(Location, "move_to", move_only_aside)
+        table_overwrite(spark.range(2), path)
+    assert table_scan(spark, path).count() == 1
+    table_overwrite(spark.range(3), path)
+    (version,) = tmp_path.glob("_replaced/table/*")
+    assert (table_scan(spark, path).count(), table_scan(spark, version).count()) == (3, 1)
+
+
 def test_a_folder_that_is_not_a_table_is_never_overwritten(spark, tmp_path):
     folder = write_files(tmp_path, {"thesis.txt": "draft"})
     for path in (folder, f"{folder}/thesis.txt"):
@@ -74,6 +93,20 @@ def test_a_folder_is_read_from_its_parquet_files_until_it_has_csv_files(spark, t
         assert tuples(rows, "order_id", "product_id", "reordered") == [(1, 2, None), (3, None, 0)]
 
 
+def test_csv_files_that_disagree_on_a_type_are_read_in_one_that_holds_all(spark, tmp_path):
+    files = {"a.csv": "id,gap,code,new.flag\n1,2,7,true\n", "b.csv": "gap,id,code\nn/a,5000000000,x\n.5,N/A,n/a\n"}
+    rows = folder_scan(spark, write_files(tmp_path, files))
+    assert rows.dtypes == [("id", "bigint"), ("gap", "double"), ("code", "string"), ("new.flag", "boolean")]
+    assert tuples(rows) == [(None, 0.5, "n/a", None), (1, 2.0, "7", True), (5000000000, None, "x", None)]
+
+
+def test_parquet_files_that_disagree_on_a_type_are_read_in_one_that_holds_all(spark, tmp_path):
+    layouts = {"id int, code int": {"id": 1, "code": 7}, "code string, id long": {"id": 2**40, "code": "n/a"}}
+    for number, (schema, row) in enumerate(list(layouts.items()) * 2):
+        write_rows(tmp_path / f"[{number}].parquet", [row], StructType.fromDDL(schema))
+    assert tuples(folder_scan(spark, str(tmp_path)), "id", "code") == [(1, "7")] * 2 + [(2**40, "n/a")] * 2
+
+
 def test_missing_inputs_are_named(spark, tmp_path):
     absent = str(tmp_path / "absent")
     reads = [
@@ -98,7 +131,7 @@ def test_a_drop_folder_on_disk(spark, tmp_path):
     assert tuples(orders, "file_path", "order_id", "user_id") == [("orders/a.csv", 2, 1)]
 
 
-def test_a_folder_topic_takes_each_delivery_once_and_keeps_keys_together(spark, tmp_path):
+def test_a_folder_topic_takes_each_delivery_once_keeps_keys_together_and_skips_no_offset(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"), partitions=3)
 
     def send(delivery):
@@ -107,7 +140,10 @@ def test_a_folder_topic_takes_each_delivery_once_and_keeps_keys_together(spark,
 
     assert [send("a"), send("b"), send("a")] == [100, 100, 0]
     stored = topic.read(spark)
-    assert [value for _, value in tuples(stored, "msg_offset", "msg_value")] == [b"a"] * 100 + [b"b"] * 100
+    for partition in range(3):
+        offsets, values = zip(*tuples(stored.where(stored.msg_partition == partition), "msg_offset", "msg_value"))
+        assert list(offsets) == list(range(len(offsets)))
+        assert list(values) == [b"a"] * (len(values) // 2) + [b"b"] * (len(values) // 2)
     assert len(set(tuples(stored, "msg_partition", "msg_offset"))) == 200
     assert len(set(tuples(stored, "msg_key", "msg_partition"))) == 20
 
@@ -164,6 +200,17 @@ def test_scratch_folders_are_new_and_lie_under_the_shared_root(spark):
     assert one != other and one.startswith(shared_root(spark))
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    table = materialize(spark.range(2), spark.range(2, 3))
+    files = [Location(spark, file) for file in table.inputFiles()]
+    assert tuples(table) == [(0,), (1,), (2,)]
+    release(table)
+    assert not any(file.exists() for file in files)
+    table_overwrite(spark.range(1), str(tmp_path / "kept"))
+    with pytest.raises(KeyError):
+        release(table_scan(spark, tmp_path / "kept"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
