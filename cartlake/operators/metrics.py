@@ -4,10 +4,13 @@ Spark counts distinct values by first grouping on the value too, so a hot group
 values that it counts.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.numbers import avg_cart_size, reorder_rate
+from cartlake.sources.folders import union_parts
 
 # The aggregates over silver rows, defined once so that a name means the same in every table.
 MEASURES = {
@@ -17,6 +20,7 @@ MEASURES = {
     "total_product_events": "count(*)",
     "total_reorders": "sum(reordered)",
 }
+GOLD_FIGURES = ("total_orders", "unique_users", "total_products", "total_reorders", "avg_cart_size", "reorder_rate")
 
 
 def measures(*names: str) -> list[Column]:
@@ -55,3 +59,12 @@ def hourly_metrics(silver: DataFrame) -> DataFrame:
         .select("*", reorder_rate())
         .orderBy("order_hour_of_day")
     )
+
+
+def stack_gold(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The three gold tables as one, by `table_name` and `group_id`. A figure that a table lacks is null."""
+    labelled = (
+        table.withColumns({"table_name": F.lit(name), "group_id": table[0].cast("long")}) for name, table in tables.items()
+    )
+    stacked = union_parts(table.withColumnRenamed("total_product_events", "total_products") for table in labelled)
+    return stacked.select("table_name", "group_id", *GOLD_FIGURES)

@@ -66,16 +66,20 @@ class BatchTable:
         last = self.last_batch()
         return 0 if last is None else last + 1
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, recent: Column | None = None
+    ) -> DataFrame:
         """The current rows, or those that were current just `before` a batch.
 
-        `matching` holds some or all key columns, and restricts the result to its values.
+        `matching` holds some or all key columns, and restricts the result to its values. If all versions
+        of those rows are known to be `recent`, that condition lets the scan skip older files.
         """
         parts = self._current(before)
         if matching is None:
             return self._visible(self._combine(parts))
-        found = self._scan(parts).join(matching, matching.columns, "left_semi")
-        return self._visible(self._latest(found) if len(parts) > 1 else found)
+        scanned = self._scan(parts) if recent is None else self._scan(parts).where(recent)
+        found = scanned.join(matching, matching.columns, "left_semi")
+        return self._visible(self._latest(found) if self.key and len(parts) > 1 else found)
 
     def read_batch(self, batch_id: int, with_deleted: bool = False) -> DataFrame:
         """The rows that one recent batch appended or upserted."""

@@ -1,22 +1,31 @@
 """Gold tables that follow `LiveSilver`.
 
-Each adds a batch's signed changes to the rows that the batch touches and stores only those rows.
+Each adds a batch's signed changes to the rows that the batch touches and stores only those rows. Whatever
+grows with the orders or the customers is kept in Spark's state store, and only small tables are looked up.
 All reads are of the state before the batch, so a repeated batch gives the same result.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from cartlake.functions.dates import SECONDS_PER_HOUR, utc_date
+from cartlake.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, utc_date
 from cartlake.functions.numbers import avg_cart_size, estimated_revenue, reorder_rate
 from cartlake.operators.catalog import with_catalog
-from cartlake.session import run_together
 from cartlake.sources.batch_table import BatchTable
 from cartlake.sources.folders import union_parts
-from cartlake.streaming.silver import SilverBatch
+from cartlake.streaming.runtime import Trigger, stream_batches
+from cartlake.streaming.silver import LiveSilver, SilverBatch, SilverChanges
+from cartlake.streaming.state import Feed
+from cartlake.workspace import materialize, release
+
+LOOK_BACK_DAYS = (1, 32)
+_SALES = ("total_products", "total_reorders")
 
 
 def _signed_sales() -> list[Column]:
@@ -24,42 +33,82 @@ def _signed_sales() -> list[Column]:
     return [change.alias("total_products"), (change * F.col("reordered")).alias("total_reorders")]
 
 
-def _add_up(table: BatchTable, amounts: DataFrame, batch_id: int) -> DataFrame:
-    """The new totals of the keys in `amounts`: its other columns, added to those that `table` holds."""
+def _add_up(table: BatchTable, amounts: DataFrame, batch_id: int, among: Column | None = None) -> DataFrame:
+    """The new totals of the keys in `amounts`: its other columns, added to those of a small table or a part of one."""
     sums = [F.sum(name).alias(name) for name in amounts.columns if name not in table.key]
-    stored = table.read(before=batch_id, matching=amounts.select(*table.key).distinct())
-    return amounts.unionByName(stored.select(*amounts.columns)).groupBy(*table.key).agg(*sums)
+    stored = table.read(before=batch_id).where(F.lit(True) if among is None else among).select(*amounts.columns)
+    both = union_parts([amounts.withColumn("touched", F.lit(True)), stored])
+    return both.groupBy(*table.key).agg(*sums, F.bool_or("touched").alias("touched")).where("touched").drop("touched")
 
 
-class EventCounts:
-    """The number of kept events per combination of some columns.
+class _Counting:
+    """A stream that turns silver's changes into changes of each group's sums and distinct counts.
 
-    It is what keeps distinct counts exact when events are withdrawn: a value leaves only with its last event.
+    Its state is the number of kept events per group and counted value. That keeps a distinct count exact
+    when events are withdrawn: a value leaves only with its last event.
     """
 
-    def __init__(self, spark: SparkSession, path: str, **key_types: str):
-        columns = "".join(f"{name} {kind}, " for name, kind in key_types.items())
-        self.table = BatchTable(spark, path, f"{columns}events bigint, events_before bigint", key=key_types)
-
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Add one batch of silver's changes."""
-        key = self.table.key
-        moved = changes.groupBy(*key).agg(F.sum("change").alias("change"))
-        stored = self.table.read(before=batch_id, matching=moved.select(*key))
-        before = F.coalesce("events", F.lit(0))
-        counts = moved.join(stored, key, "left").select(
-            *key, (before + F.col("change")).alias("events"), before.alias("events_before")
+    def __init__(self, spark: SparkSession, root: str, group: str, **counted: str):
+        self._changes, self._group, self._counted = SilverChanges(spark, root).table, group, counted
+
+    def start(self, handle: Callable[[DataFrame, int], None], checkpoint: str, trigger: Trigger) -> StreamingQuery:
+        """Pass `handle` a row per touched group, with its `latest_added` and `latest_withdrawn` send times too."""
+        values = F.create_map(*(part for name, column in self._counted.items() for part in (F.lit(name), column)))
+        sent, is_added = F.col("msg_timestamp"), F.col("change") > 0
+        moves = self._changes.stream().select(
+            self._group,
+            F.explode(values).alias("measure", "value"),
+            *_signed_sales(),
+            F.when(is_added, sent).alias("latest_added"),
+            F.when(~is_added, sent).alias("latest_withdrawn"),
         )
-        self.table.upsert(counts, batch_id, deleted=F.col("events") == 0)
+        events = moves.groupBy(self._group, "measure", "value").agg(F.sum("total_products").alias("events"))
+
+        def by_group(rows: DataFrame, batch_id: int) -> None:
+            handle(self._by_group(rows), batch_id)
+
+        rows = moves.unionByName(events, allowMissingColumns=True)
+        return stream_batches(rows, by_group, checkpoint, trigger, large_state=True)
+
+    def _by_group(self, rows: DataFrame) -> DataFrame:
+        values = rows.groupBy(self._group, "measure", "value").agg(*_totals("events", *_SALES))
+        step = (F.sign("events") - F.sign(F.col("events") - F.col("total_products"))).cast("long")
+        # Every event comes once for each measure, so the plain sums are taken from the first alone.
+        amounts = {name: (name, step) for name in self._counted}
+        amounts |= {name: (next(iter(self._counted)), F.col(name)) for name in _SALES}
+        own = {name: F.when(F.col("measure") == of, amount).otherwise(0) for name, (of, amount) in amounts.items()}
+        return values.withColumns(own).groupBy(self._group).agg(*_totals(*amounts))
 
-    def distinct_change(self, batch_id: int, name: str) -> DataFrame:
-        """The first key column, with 1 for each combination that the batch added and -1 for each it ended."""
-        step = (F.sign("events") - F.sign("events_before")).cast("long")
-        return self.table.read_batch(batch_id, with_deleted=True).select(self.table.key[0], step.alias(name))
 
+def _totals(*amounts: str) -> list[Column]:
+    times = [F.max(name).alias(name) for name in ("latest_added", "latest_withdrawn")]
+    return [*(F.sum(name).alias(name) for name in amounts), *times]
 
-class LiveHourlyMetrics:
-    """The hour-of-day gold table, with exact numbers of orders and customers."""
+
+class _LiveGroupMetrics:
+    """A gold table with exact numbers of orders and customers, for groups that do not grow with the history."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: str):
+        group = schema.split()[0]
+        self.table = BatchTable(spark, f"{root}/{name}", schema, key=[group])
+        self._counting = _Counting(spark, root, group, total_orders="order_id", unique_users="user_id")
+        self._checkpoint = f"{root}/checkpoints/{name}"
+
+    def streams(self) -> list[Callable[[Trigger], StreamingQuery]]:
+        """The function that starts the table's stream."""
+        return [partial(self._counting.start, self._add, self._checkpoint)]
+
+    def read(self) -> DataFrame:
+        """One row per group that has a kept event."""
+        return self.table.read()
+
+    def _add(self, changes: DataFrame, batch_id: int) -> None:
+        groups = _add_up(self.table, changes.drop("latest_added", "latest_withdrawn"), batch_id)
+        self.table.upsert(groups.select("*", reorder_rate()), batch_id, deleted=F.col("total_products") == 0)
+
+
+class LiveHourlyMetrics(_LiveGroupMetrics):
+    """The gold table per hour of the day."""
 
     _SCHEMA = """
         order_hour_of_day int, total_orders bigint, total_products bigint, total_reorders bigint,
@@ -67,72 +116,83 @@ class LiveHourlyMetrics:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = BatchTable(spark, f"{root}/hourly_metrics", self._SCHEMA, key=["order_hour_of_day"])
-        self._orders = EventCounts(spark, f"{root}/hourly_orders", order_hour_of_day="int", order_id="bigint")
-        self._users = EventCounts(spark, f"{root}/hourly_users", order_hour_of_day="int", user_id="bigint")
+        super().__init__(spark, root, "hourly_metrics", self._SCHEMA)
 
-    def apply(self, batch: SilverBatch) -> None:
-        """Update the hours that the batch touches."""
-        counters = (self._orders, self._users)
-        run_together(self.table.spark, *(partial(counter.apply, batch.changes, batch.id) for counter in counters))
-        amounts = [
-            batch.changes.select("order_hour_of_day", *_signed_sales()),
-            self._orders.distinct_change(batch.id, "total_orders"),
-            self._users.distinct_change(batch.id, "unique_users"),
-        ]
-        hours = _add_up(self.table, union_parts(amounts), batch.id)
-        self.table.upsert(hours.select("*", reorder_rate()), batch.id, deleted=F.col("total_products") == 0)
+
+class LiveProductMetrics(_LiveGroupMetrics):
+    """The gold table per product."""
+
+    _SCHEMA = """
+        product_id bigint, total_orders bigint, unique_users bigint, total_reorders bigint,
+        total_products bigint, reorder_rate double
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, "product_metrics", self._SCHEMA)
 
     def read(self) -> DataFrame:
-        """One row per hour of the day that has a kept event."""
-        return self.table.read()
+        """One row per product that has a kept event."""
+        return super().read().withColumnRenamed("total_products", "total_product_events")
 
 
 class LiveCustomerMetrics:
-    """The customer gold table, with the send time of each customer's latest kept event."""
+    """The customer gold table, with the send time of each customer's latest kept event.
+
+    Customers are many, so their totals are the state of a second stream rather than looked up in the table.
+    """
 
     _SCHEMA = """
         user_id bigint, total_orders bigint, total_products bigint, total_reorders bigint,
         avg_cart_size double, reorder_rate double, last_seen timestamp
     """
+    _CHANGES = """
+        user_id bigint, total_orders bigint, total_products bigint, total_reorders bigint,
+        latest_added timestamp, latest_withdrawn timestamp
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = BatchTable(spark, f"{root}/customer_metrics", self._SCHEMA, key=["user_id"])
-        self._orders = EventCounts(spark, f"{root}/customer_orders", user_id="bigint", order_id="bigint")
+        self._counting = _Counting(spark, root, "user_id", total_orders="order_id")
+        self._changes = Feed(spark, f"{root}/customer_changes", StructType.fromDDL(self._CHANGES))
+        self._silver, self._checkpoints = LiveSilver(spark, root), f"{root}/checkpoints"
 
-    def apply(self, batch: SilverBatch) -> None:
-        """Update the customers that the batch touches."""
-        self._orders.apply(batch.changes, batch.id)
-        stored = self.table.read(before=batch.id, matching=batch.changes.select("user_id").distinct())
-        sent = F.col("msg_timestamp")
-        sent_if_added = F.when(F.col("change") > 0, sent)
-        parts = [
-            stored,
-            batch.changes.select("user_id", *_signed_sales(), sent_if_added.alias("last_seen")),
-            self._orders.distinct_change(batch.id, "total_orders"),
-            self._events_to_look_up(batch, stored).select("user_id", sent.alias("looked_up")),
-        ]
-        customers = (
-            union_parts(parts)
-            .groupBy("user_id")
-            .agg(
-                *(F.sum(name).alias(name) for name in ("total_orders", "total_products", "total_reorders")),
-                F.coalesce(F.max("looked_up"), F.max("last_seen")).alias("last_seen"),
-            )
-            .select("*", avg_cart_size(), reorder_rate())
-        )
-        self.table.upsert(customers, batch.id, deleted=F.col("total_products") == 0)
+    def streams(self) -> list[Callable[[Trigger], StreamingQuery]]:
+        """The functions that start the table's two streams."""
+        counting = partial(self._counting.start, self._changes.append, f"{self._checkpoints}/customer_changes")
+        return [counting, self._start_totals]
 
     def read(self) -> DataFrame:
         """One row per customer who has a kept event."""
         return self.table.read()
 
-    @staticmethod
-    def _events_to_look_up(batch: SilverBatch, stored: DataFrame) -> DataFrame:
-        """A maximum cannot be subtracted from, so it is found anew for customers who lost their latest event."""
-        withdrawn = batch.changes.where("change < 0").selectExpr("user_id", "msg_timestamp AS last_seen")
-        outdated = stored.join(withdrawn, withdrawn.columns, "left_semi")
-        return batch.silver.limit(0) if outdated.isEmpty() else batch.silver.join(outdated, "user_id", "left_semi")
+    def _start_totals(self, trigger: Trigger) -> StreamingQuery:
+        totals = self._changes.stream().groupBy("user_id").agg(*_totals("total_orders", *_SALES))
+        return stream_batches(totals, self._store, f"{self._checkpoints}/customer_metrics", trigger, large_state=True)
+
+    def _store(self, totals: DataFrame, batch_id: int) -> None:
+        totals = materialize(totals)
+        doubtful = totals.where("total_products > 0 AND latest_withdrawn >= latest_added")
+        customers = totals.join(self._latest_events(doubtful), "user_id", "left").select(
+            "*", avg_cart_size(), reorder_rate(), F.coalesce("latest_kept", "latest_added").alias("last_seen")
+        )
+        self.table.upsert(customers, batch_id, deleted=F.col("total_products") == 0)
+        release(totals)
+
+    def _latest_events(self, customers: DataFrame) -> DataFrame:
+        """A maximum cannot be subtracted from, so it is found anew for customers who lost their latest event.
+
+        Silver is searched backwards from that event in growing steps, and mostly the first finds them all.
+        """
+        wanted, lost_at = customers.agg(F.count("*"), F.unix_seconds(F.min("latest_added"))).first()
+        if not wanted:
+            return customers.selectExpr("user_id", "latest_added AS latest_kept").limit(0)
+        events = self._silver.read().join(customers, "user_id", "left_semi")
+        for days in LOOK_BACK_DAYS:
+            recent = events.where(F.col("msg_timestamp") >= F.timestamp_seconds(F.lit(lost_at - days * SECONDS_PER_DAY)))
+            if recent.select("user_id").distinct().count() == wanted:
+                events = recent
+                break
+        return events.groupBy("user_id").agg(F.max("msg_timestamp").alias("latest_kept"))
 
 
 class LiveDepartmentSales:
@@ -195,17 +255,18 @@ class LiveTrendingProducts:
 
     def __init__(self, spark: SparkSession, root: str, size: int = 5):
         self._size = size
-        self._sales = EventCounts(spark, f"{root}/daily_product_sales", sales_date="date", product_id="bigint")
+        sales = "sales_date date, product_id bigint, events bigint"
+        self._sales = BatchTable(spark, f"{root}/daily_product_sales", sales, key=["sales_date", "product_id"])
         self.table = BatchTable(spark, f"{root}/trending_products", self._SCHEMA)
 
     def apply(self, batch: SilverBatch) -> None:
         """Rank the days that the batch touches anew, and the days after them, which quote their counts."""
         day = F.col("sales_date")
-        self._sales.apply(batch.changes.withColumn("sales_date", utc_date("msg_timestamp")), batch.id)
-        touched = self._sales.table.read_batch(batch.id, with_deleted=True)
-        due = [row[0] for row in touched.select(F.explode(F.array(day, day + 1))).distinct().collect()]
+        moved = batch.changes.select(utc_date("msg_timestamp"), "product_id", "change").toDF(*self._sales.schema.names)
+        due = [row[0] for row in moved.select(F.explode(F.array(day, day + 1))).distinct().collect()]
+        self._sales.upsert(_add_up(self._sales, moved, batch.id, day.isin(due)), batch.id, F.col("events") == 0)
 
-        sales = self._sales.table.read()
+        sales = self._sales.read()
         rank = F.row_number().over(Window.partitionBy(day).orderBy(F.desc("events"), "product_id"))
         leaders = sales.where(day.isin(due)).select(
             day, rank.alias("sales_rank"), "product_id", F.col("events").alias("total_product_events")

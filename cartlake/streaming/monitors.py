@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cartlake.functions.dates import SECONDS_PER_HOUR, period_number, utc_hour
 from cartlake.functions.numbers import ratio_or_zero, sum_or_zero
 from cartlake.functions.rules import is_valid, quality_status
 from cartlake.operators.messages import OFFSETS_PER_BLOCK, decode_events, offset_block
 from cartlake.operators.quality import null_id_counts
-from cartlake.schema import SEND_ORDER
+from cartlake.schema import MESSAGE, MESSAGE_POSITION, SEND_ORDER
 from cartlake.sources.batch_table import BatchTable
 from cartlake.streaming.runtime import EVERY_TEN_SECONDS, Trigger, stream_batches
 
@@ -105,7 +106,9 @@ class LateMessageLog:
 
     A topic has few partitions, so none is given to a single task. A batch is cut into blocks of
     offsets; each block learns the clock at its start from the blocks' maxima, and then runs it on.
-    Batches must deliver each partition in offset order, as a topic does.
+
+    A broker delivers each partition in offset order, but a folder's files may come in any. So all
+    positions are kept, and a partition that goes back to a lower offset is judged again as a whole.
     """
 
     _SCHEMA = """
@@ -119,24 +122,35 @@ class LateMessageLog:
         self._checkpoint = f"{root}/checkpoint"
         self._tolerance_seconds = tolerance_seconds
         self._block_size = block_size
-        self._clocks = BatchTable(spark, f"{root}/clocks", "msg_partition int, clock timestamp")
-        self.table = BatchTable(spark, f"{root}/late_messages", self._SCHEMA)
+        self._clocks = BatchTable(spark, f"{root}/clocks", "msg_partition int, clock timestamp, last_offset bigint")
+        self._positions = BatchTable(spark, f"{root}/positions", StructType([MESSAGE[name] for name in SEND_ORDER]))
+        self.table = BatchTable(spark, f"{root}/late_messages", self._SCHEMA, key=MESSAGE_POSITION)
 
     def start(self, messages: DataFrame, trigger: Trigger = EVERY_TEN_SECONDS) -> StreamingQuery:
         """Check the stream of messages, going on from the checkpoint."""
-        blocked = messages.select(*SEND_ORDER, offset_block(self._block_size).alias("block"))
-        return stream_batches(blocked, self._log, self._checkpoint, trigger)
+        return stream_batches(messages.select(*SEND_ORDER), self._log, self._checkpoint, trigger)
 
     def read(self) -> DataFrame:
         """One row per late message, with the clock that it met and its delay in whole seconds."""
         return self.table.read()
 
-    def _log(self, messages: DataFrame, batch_id: int) -> None:
+    def _log(self, arrived: DataFrame, batch_id: int) -> None:
+        self._positions.append(arrived, batch_id)
+        messages, stored_clocks = self._positions.read_batch(batch_id), self._clocks.read(before=batch_id)
+        firsts = messages.groupBy("msg_partition").agg(F.min("msg_offset").alias("first_offset"))
+        went_back = firsts.join(stored_clocks, "msg_partition").where("first_offset < last_offset").collect()
+        if went_back:
+            again = F.col("msg_partition").isin([row.msg_partition for row in went_back])
+            messages = messages.union(self._positions.read(before=batch_id).where(again))
+            stored_clocks = stored_clocks.where(~again)
+        self._judge(messages.withColumn("block", offset_block(self._block_size)), stored_clocks, batch_id)
+
+    def _judge(self, messages: DataFrame, stored_clocks: DataFrame, batch_id: int) -> None:
         # A stored clock has no block, and so sorts before all blocks of its partition.
         clocks = (
             messages.groupBy("msg_partition", "block")
-            .agg(F.max("msg_timestamp").alias("clock"))
-            .unionByName(self._clocks.read(before=batch_id), allowMissingColumns=True)
+            .agg(F.max("msg_timestamp").alias("clock"), F.max("msg_offset").alias("last_offset"))
+            .unionByName(stored_clocks, allowMissingColumns=True)
         )
         preceding = (Window.unboundedPreceding, -1)
         earlier_blocks = Window.partitionBy("msg_partition").orderBy("block").rowsBetween(*preceding)
@@ -149,5 +163,6 @@ class LateMessageLog:
             .where(F.col("delay") > self._tolerance_seconds * MICROS_PER_SECOND)
             .withColumn("late_seconds", F.expr(f"delay DIV {MICROS_PER_SECOND}"))
         )
-        self.table.append(late, batch_id)
-        self._clocks.replace(clocks.groupBy("msg_partition").agg(F.max("clock").alias("clock")), batch_id)
+        self.table.upsert(late, batch_id)
+        reached = clocks.groupBy("msg_partition").agg(*(F.max(name).alias(name) for name in ("clock", "last_offset")))
+        self._clocks.replace(reached, batch_id)

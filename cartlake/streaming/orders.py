@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cartlake.functions.dates import period_number
 from cartlake.functions.rules import is_valid
@@ -10,8 +11,11 @@ from cartlake.operators.events import join_order_lines
 from cartlake.operators.messages import decode_events
 from cartlake.schema import EVENT, ORDER, ORDER_LINE
 from cartlake.sources.batch_table import BatchTable
+from cartlake.sources.folders import union_parts
 from cartlake.sources.inbox import ORDER_LINES_FOLDER, ORDERS_FOLDER, csv_files_in, parse_csv_files
 from cartlake.streaming.runtime import EVERY_TEN_SECONDS, Trigger, stream_batches
+from cartlake.streaming.state import stored_rows, with_known_keys
+from cartlake.workspace import materialize, release
 
 
 class OrderAssembly:
@@ -19,11 +23,12 @@ class OrderAssembly:
 
     Spark's session windows close at a watermark, whereas here a message of any age may extend a burst
     or join two. So the bursts live in a table, and each batch merges into those of its own orders.
+    Spark's state tells which of those orders came before, and since when, so that only they are looked up.
     """
 
     _SCHEMA = """
         order_id bigint, first_seen timestamp, last_seen timestamp, user_id bigint, messages bigint,
-        lines array<struct<add_to_cart_order: int, product_id: bigint>>
+        lines array<struct<add_to_cart_order: int, product_id: bigint>>, arrived_at timestamp
     """
 
     def __init__(self, spark: SparkSession, root: str, gap_seconds: int = 1800):
@@ -34,17 +39,20 @@ class OrderAssembly:
     def start(self, messages: DataFrame, trigger: Trigger = EVERY_TEN_SECONDS) -> StreamingQuery:
         """Assemble the stream of messages, going on from the checkpoint."""
         events = decode_events(messages, keep=["msg_timestamp"]).where(is_valid())
-        return stream_batches(events, self._merge, self._checkpoint, trigger)
+        rows = with_known_keys(events, "order_id")
+        return stream_batches(rows, self._merge, self._checkpoint, trigger, large_state=True)
 
     def read(self) -> DataFrame:
         """One row per burst, with the products of its distinct lines in cart order."""
         listed = {"line_count": F.size("lines").cast("long"), "product_ids": F.col("lines.product_id")}
-        return self.table.read().withColumns(listed).drop("lines")
+        return self.table.read().withColumns(listed).drop("lines", "arrived_at")
 
-    def _merge(self, events: DataFrame, batch_id: int) -> None:
+    def _merge(self, rows: DataFrame, batch_id: int) -> None:
+        rows = materialize(rows)
         # Events in one period as long as the gap always share a burst, so they are combined up front.
         pieces = (
-            events.groupBy("order_id", period_number("msg_timestamp", self._gap_seconds).alias("period"))
+            rows.where(F.col("known_since").isNull())
+            .groupBy("order_id", "arrived_at", period_number("msg_timestamp", self._gap_seconds).alias("period"))
             .agg(
                 F.min("msg_timestamp").alias("first_seen"),
                 F.max("msg_timestamp").alias("last_seen"),
@@ -53,22 +61,16 @@ class OrderAssembly:
                 F.collect_set(F.struct("add_to_cart_order", "product_id")).alias("lines"),
             )
             .drop("period")
-            .persist()
         )
-        try:
-            # Once Spark knows the size of the pieces, it can look them up without shuffling the table.
-            pieces.count()
-            stored = self.table.read(before=batch_id, matching=pieces.select("order_id"))
-            known = stored.withColumn("stored_as", F.col("first_seen"))
-            bursts = self._join_pieces(pieces.unionByName(known, allowMissingColumns=True))
-            # A stored burst whose start has moved, or that another has absorbed, loses its old key.
-            keys = bursts.withColumn("start", F.explode(F.array_union("stored_as", F.array("first_seen"))))
-            changes = keys.withColumns(
-                {"first_seen": F.col("start"), "lines": F.when(keys.start == keys.first_seen, F.col("lines"))}
-            )
-            self.table.upsert(changes, batch_id, deleted=F.col("lines").isNull())
-        finally:
-            pieces.unpersist()
+        stored = stored_rows(self.table, rows, ["order_id"], batch_id, "arrived_at")
+        bursts = self._join_pieces(union_parts([pieces, stored.withColumn("stored_as", F.col("first_seen"))]))
+        # A stored burst whose start has moved, or that another has absorbed, loses its old key.
+        keys = bursts.withColumn("start", F.explode(F.array_union("stored_as", F.array("first_seen"))))
+        changes = keys.withColumns(
+            {"first_seen": F.col("start"), "lines": F.when(keys.start == keys.first_seen, F.col("lines"))}
+        )
+        self.table.upsert(changes, batch_id, deleted=F.col("lines").isNull())
+        release(rows)
 
     def _join_pieces(self, pieces: DataFrame) -> DataFrame:
         by_start = Window.partitionBy("order_id").orderBy("first_seen")
@@ -85,6 +87,7 @@ class OrderAssembly:
                 F.sum("messages").alias("messages"),
                 F.sort_array(F.flatten(F.collect_list("lines"))).alias("lines"),
                 F.collect_list("stored_as").alias("stored_as"),
+                F.max("arrived_at").alias("arrived_at"),
             )
             # Repeats are neighbours now. On structs, `array_distinct` would take quadratic time.
             .withColumn("lines", F.filter("lines", lambda line, i: ~line.eqNullSafe(F.get("lines", i - 1))))
@@ -97,30 +100,42 @@ class InboxJoin:
     Every row may meet a partner at any later time. Spark's stream-stream join would hold them all in
     state, with all lines of an order in one task. Here both sides are stored as tables, and a batch's
     rows meet them in ordinary joins, in which Spark broadcasts a small batch or splits a hot order.
+    The state only tells which of a batch's orders came before, and since when, so that only they are looked up.
     """
 
+    _SIDES = {ORDERS_FOLDER: ORDER, ORDER_LINES_FOLDER: ORDER_LINE}
+
     def __init__(self, spark: SparkSession, root: str):
         self._checkpoint = f"{root}/checkpoint"
-        self._orders = BatchTable(spark, f"{root}/orders", ORDER)
-        self._lines = BatchTable(spark, f"{root}/order_lines", ORDER_LINE)
+        landed = StructType(list(EVENT)).add("folder", "string").add("arrived_at", "timestamp")
+        self._landed = BatchTable(spark, f"{root}/landed_rows", landed)
         self.table = BatchTable(spark, f"{root}/events", EVENT)
 
     def start(self, inbox: DataFrame, trigger: Trigger = EVERY_TEN_SECONDS) -> StreamingQuery:
         """Join the stream of files, going on from the checkpoint."""
-        return stream_batches(inbox, self._join, self._checkpoint, trigger)
+        # Files are few rows but much parsing, so they are dealt over all cores.
+        files = inbox.repartition(self.table.spark.sparkContext.defaultParallelism, "file_path")
+        sides = union_parts(
+            parse_csv_files(csv_files_in(files, folder), schema).withColumn("folder", F.lit(folder))
+            for folder, schema in self._SIDES.items()
+        )
+        rows = with_known_keys(sides.where(F.col("order_id").isNotNull()), "order_id")
+        return stream_batches(rows, self._join, self._checkpoint, trigger, large_state=True)
 
     def read(self) -> DataFrame:
         """One event per pair of a line and an order."""
         return self.table.read()
 
-    def _join(self, landed: DataFrame, batch_id: int) -> None:
-        # Files are few rows but much parsing, so they are dealt over all cores.
-        files = landed.repartition(self.table.spark.sparkContext.defaultParallelism, "file_path").persist()
-        try:
-            for folder, side in ((ORDERS_FOLDER, self._orders), (ORDER_LINES_FOLDER, self._lines)):
-                side.append(parse_csv_files(csv_files_in(files, folder), side.schema), batch_id)
-        finally:
-            files.unpersist()
-        of_new_lines = join_order_lines(self._lines.read_batch(batch_id), self._orders.read())
-        of_new_orders = join_order_lines(self._lines.read(before=batch_id), self._orders.read_batch(batch_id))
-        self.table.append(of_new_lines.unionByName(of_new_orders), batch_id)
+    def _join(self, rows: DataFrame, batch_id: int) -> None:
+        rows = materialize(rows)
+        new = rows.where(F.col("known_since").isNull()).select(*self._landed.schema.names)
+        old = stored_rows(self._landed, rows, ["order_id"], batch_id, "arrived_at")
+        self._landed.append(new, batch_id)
+        self.table.append(self._events(new, new.union(old)).unionByName(self._events(old, new)), batch_id)
+        release(rows)
+
+    def _events(self, with_lines: DataFrame, with_orders: DataFrame) -> DataFrame:
+        def side(rows: DataFrame, folder: str) -> DataFrame:
+            return rows.where(F.col("folder") == folder).select(*self._SIDES[folder].names)
+
+        return join_order_lines(side(with_lines, ORDER_LINES_FOLDER), side(with_orders, ORDERS_FOLDER))

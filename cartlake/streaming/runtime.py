@@ -1,12 +1,12 @@
 """Triggers, checkpoints and state settings that all streams share."""
 
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cartlake.session import is_local, session_settings
+from cartlake.session import SKIPPABLE_TIMESTAMPS, is_local, session_settings
 from cartlake.sources.tables import DEFAULT_FORMAT
 
 # Keyword arguments of `DataStreamWriter.trigger`.
@@ -52,11 +52,44 @@ def stream_batches(
     return _start(rows.sparkSession, writer, checkpoint, trigger, large_state)
 
 
+class Chain:
+    """Streams of which each reads what an earlier one writes, handled like one `StreamingQuery`.
+
+    Endless streams run side by side. To catch up, each is started only when the one before it has ended.
+    """
+
+    def __init__(self, starts: Sequence[Callable[[Trigger], StreamingQuery]], trigger: Trigger):
+        self._unstarted = (start(trigger) for start in starts)
+        self.queries = [next(self._unstarted)] if trigger.get("availableNow") else list(self._unstarted)
+
+    def awaitTermination(self) -> None:
+        """Wait until all have ended. If one fails, the others are stopped and its error is raised."""
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                continue
+            for query in self._unstarted:
+                self.queries.append(query)
+                query.awaitTermination()
+        finally:
+            self.stop()
+
+    def processAllAvailable(self) -> None:
+        """Wait until what has arrived so far has passed through all running streams."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        """Stop them all."""
+        self._unstarted.close()
+        for query in self.queries:
+            query.stop()
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger, large_state: bool
 ) -> StreamingQuery:
     """Fill in the settings that the session leaves open, for the moment in which the stream copies them."""
-    defaults = dict(LARGE_STATE) if large_state else {}
+    defaults = SKIPPABLE_TIMESTAMPS | (LARGE_STATE if large_state else {})
     if is_local(spark):
         # Every partition has a state store of its own, and Spark's default of 200 swamps one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -1,8 +1,8 @@
 """Silver kept current straight from the topic, and the change feed that live gold tables follow."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
-from typing import NamedTuple, Protocol
+from typing import NamedTuple, Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from cartlake.operators.messages import decode_events
 from cartlake.schema import EVENT, EVENT_ATTRIBUTES, EVENT_FIELDS, EVENT_KEY, SEND_ORDER
 from cartlake.session import run_together
 from cartlake.sources.batch_table import BatchTable
-from cartlake.streaming.runtime import EVERY_TEN_SECONDS, Trigger, stream_batches
+from cartlake.streaming.runtime import EVERY_TEN_SECONDS, Chain, Trigger, stream_batches
+from cartlake.streaming.state import Feed, stored_rows
 
 _VISIBLE = (*EVENT_FIELDS, "msg_timestamp")
 
@@ -33,31 +34,56 @@ class SilverBatch(NamedTuple):
 
 
 class SilverFollower(Protocol):
-    """A table that is maintained from silver's changes."""
+    """A small table to which silver's own stream applies each batch."""
 
-    table: BatchTable
+    table: BatchTable | Feed
 
     def apply(self, batch: SilverBatch) -> None:
         """Take in one batch, and write `table` last. After a failure the same batch comes again."""
 
 
+@runtime_checkable
+class ChangeReader(Protocol):
+    """A table with large state, which is kept by streams of its own that read the `SilverChanges`."""
+
+    def streams(self) -> list[Callable[[Trigger], StreamingQuery]]:
+        """Functions that start the streams, in the order in which the data flows."""
+
+
+class SilverChanges:
+    """The feed of all rows that live silver has added or withdrawn."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        schema = StructType([_STORED[name] for name in _VISIBLE]).add("change", "integer")
+        self.table = Feed(spark, f"{root}/changes", schema)
+
+    def apply(self, batch: SilverBatch) -> None:
+        """Add one batch."""
+        self.table.append(batch.changes, batch.id)
+
+
 class LiveSilver:
     """Keeps the earliest sent copy of every event if it is valid, in whatever order the copies arrive.
 
     The earliest copy so far is streaming state, so a batch costs one lookup per key that it holds, and
     copies are combined before the shuffle. A replay may come at any time, so the state never expires.
     One stream feeds any number of `followers`, which thus share that state. A follower that joins
-    later starts from all of silver.
+    later starts from all of silver. Once there has been a `ChangeReader`, the changes are always kept,
+    so it may be left out of a run and catch up later.
     """
 
-    def __init__(self, spark: SparkSession, root: str, followers: Sequence[SilverFollower] = ()):
+    def __init__(self, spark: SparkSession, root: str, followers: Sequence[SilverFollower | ChangeReader] = ()):
         self._checkpoint = f"{root}/checkpoint"
-        self._followers = followers
+        self._readers = [follower for follower in followers if isinstance(follower, ChangeReader)]
+        self._followers = [follower for follower in followers if follower not in self._readers]
+        if (changes := SilverChanges(spark, root)).table.exists() or self._readers:
+            self._followers.append(changes)
         self.table = BatchTable(spark, f"{root}/silver", _STORED, key=EVENT_KEY)
 
-    def start(self, messages: DataFrame, trigger: Trigger = EVERY_TEN_SECONDS) -> StreamingQuery:
-        """Merge the stream of messages, going on from the checkpoint."""
-        return stream_batches(_new_winners(messages), self._merge, self._checkpoint, trigger, large_state=True)
+    def start(self, messages: DataFrame, trigger: Trigger = EVERY_TEN_SECONDS) -> Chain:
+        """Merge the stream of messages, going on from the checkpoints."""
+        own = partial(stream_batches, _new_winners(messages), self._merge, self._checkpoint, large_state=True)
+        return Chain([own, *(start for reader in self._readers for start in reader.streams())], trigger)
 
     def read(self) -> DataFrame:
         """The kept events, each with the time at which it was sent."""
@@ -67,24 +93,13 @@ class LiveSilver:
         self.table.upsert(winners, batch_id, deleted=~is_valid())
         if not self._followers:
             return
-        added = self.table.read_batch(batch_id).select(*_VISIBLE, F.lit(1).alias("change"))
-        withdrawn = self._overtaken_rows(batch_id).select(*_VISIBLE, F.lit(-1).alias("change"))
+        stored_winners = self.table.read_batch(batch_id, with_deleted=True)
+        overtaken = stored_rows(self.table, stored_winners, list(EVENT_KEY), batch_id, "merged_at")
+        added = stored_winners.where(is_valid()).select(*_VISIBLE, F.lit(1).alias("change"))
+        withdrawn = overtaken.select(*_VISIBLE, F.lit(-1).alias("change"))
         batch = SilverBatch(batch_id, added.unionByName(withdrawn), self.read())
         run_together(self.table.spark, *(partial(_feed, follower, batch) for follower in self._followers))
 
-    def _overtaken_rows(self, batch_id: int) -> DataFrame:
-        """The stored rows that lost to an earlier-sent copy in this batch.
-
-        The table is searched only if there are any, and only as far back as their keys have been known.
-        """
-        winners = self.table.read_batch(batch_id, with_deleted=True)
-        overtakers = winners.where(F.col("known_since").isNotNull())
-        since = overtakers.agg(F.unix_micros(F.min("known_since"))).first()[0]
-        if since is None:
-            return winners.limit(0)
-        stored = self.table.read(before=batch_id, matching=overtakers.select(*EVENT_KEY))
-        return stored.where(F.col("merged_at") >= F.timestamp_micros(F.lit(since)))
-
 
 def _feed(follower: SilverFollower, batch: SilverBatch) -> None:
     applied = follower.table.last_batch()

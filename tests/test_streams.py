@@ -5,15 +5,18 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cartlake.dataset import TABLE_SCHEMAS, load, load_stream, table_path
 from cartlake.schema import EVENT_FIELDS, MESSAGE_POSITION
 from cartlake.sources.inbox import inbox_scan
 from cartlake.sources.location import Location
 from cartlake.sources.tables import table_scan
+from cartlake.sources.topic import FolderTopic
 from cartlake.statements import statement
 from cartlake.streaming import gold
 from cartlake.streaming.bronze import DeadLetterRouter, bronze_ingest
+from cartlake.streaming.consistency import LIVE_GOLD, check_live_gold
 from cartlake.streaming.monitors import LateMessageLog, QualityMonitor, VolumeAlerts
 from cartlake.streaming.orders import InboxJoin, OrderAssembly
 from cartlake.streaming.runtime import CATCH_UP, LARGE_STATE
@@ -191,6 +194,73 @@ def test_lateness_starts_just_after_the_tolerance(topic):
     assert tuples(topic.run(LateMessageLog).read(), "msg_offset", "late_seconds") == [(2, 600)]
 
 
+def test_lateness_does_not_depend_on_the_order_in_which_files_arrive(topic):
+    hours = {4: 3, 3: 5, 0: 0, 2: 1, 1: 9}
+    for offset, hour in hours.items():
+        topic.deliver([message(offset, None, at(hours=hour))])
+    log = LateMessageLog(topic.spark, topic.root)
+    one_by_one = FolderTopic(table_path(topic.folder, "order_messages"), max_per_batch=1).stream(topic.spark)
+    log.start(one_by_one, CATCH_UP).awaitTermination()
+    assert tuples(log.read(), "msg_offset", "late_seconds") == [(2, 8 * 3600), (3, 4 * 3600), (4, 6 * 3600)]
+
+
+def test_a_batch_of_new_keys_reads_none_of_the_stored_history(spark, topic, tmp_path):
+    def take_order(order: int) -> list:
+        topic.deliver([message(order, event(order, user_id=order))])
+        for folder in ("orders", "order_lines"):
+            (tmp_path / "inbox" / folder).mkdir(parents=True, exist_ok=True)
+            (tmp_path / "inbox" / folder / f"{order}.csv").write_text(f"order_id\n{order}\n")
+        live = [gold.LiveHourlyMetrics(spark, topic.root), gold.LiveCustomerMetrics(spark, topic.root)]
+        assembly, join = OrderAssembly(spark, f"{topic.root}/a"), InboxJoin(spark, f"{topic.root}/b")
+        files = inbox_scan(spark, str(tmp_path / "inbox"), streaming=True)
+        running = [assembly.start(topic.stream(), CATCH_UP), join.start(files, CATCH_UP)]
+        topic.run(LiveSilver, live)
+        for query in running:
+            query.awaitTermination()
+        return [*live, assembly, join]
+
+    take_order(1)
+    # All stored files but those of the 24 hours are corrupted on purpose, so that reading any would fail.
+    for file in (tmp_path / "job").rglob("*.parquet"):
+        if "hourly_metrics" not in file.parts:
+            file.write_bytes(b"unreadable")
+    hourly, *others = take_order(2)
+    assert tuples(hourly.read(), "total_orders", "unique_users") == [(2, 2)]
+    assert [job.table.read_batch(1).count() for job in others] == [1, 1, 1]
+
+
+def test_the_consistency_check_finds_lag_and_planted_differences(spark, topic):
+    live = products, customers, hourly = [table(spark, topic.root) for table, _ in LIVE_GOLD.values()]
+
+    def differences() -> list[tuple]:
+        return tuples(check_live_gold(spark, topic.root, topic.root))
+
+    topic.deliver([message(0, event(1))])
+    running = LiveSilver(spark, topic.root, live).start(topic.stream(), {"processingTime": "200 milliseconds"})
+    try:
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    topic.deliver([message(1, event(1, 101, 2))])
+    topic.run(LiveSilver)
+    assert differences() == [
+        ("customer_metrics", 10, "changed", "total_products,avg_cart_size", 1, 2),
+        ("hourly_metrics", 8, "changed", "total_products", 1, 2),
+        ("product_metrics", 101, "missing", "", None, 1),
+    ]
+    topic.run(LiveSilver, live)
+    assert differences() == []
+
+    hourly.table.upsert(hourly.read().withColumn("unique_users", F.lit(None).cast("long")), 9)
+    customers.table.upsert(customers.read().withColumn("user_id", F.col("user_id") + 1), 9)
+    products.table.upsert(products.table.read(), 9, deleted=F.col("product_id") == 100)
+    assert differences() == [
+        ("customer_metrics", 11, "unexpected", "", 2, None),
+        ("hourly_metrics", 8, "changed", "unique_users", 2, 2),
+        ("product_metrics", 100, "missing", "", None, 1),
+    ]
+
+
 def test_heavy_hitters_keep_their_bounds_with_few_counters(topic, monkeypatch):
     options = {"share": 0.1, "error": 0.02}
     batches = [[1] * 60 + [*range(100, 400)], [2] * 60 + [*range(400, 700)], [1] * 45 + [3] * 120 + [*range(700, 815)]]
