@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.mining.pairs import Baskets, frequent_pairs
+from cartlake.mining.pairs import Baskets, shared_pairs
 from cartlake.operators.graph import connected_components
 from cartlake.operators.skew import join_summary
 from cartlake.workspace import materialize
@@ -18,9 +18,8 @@ def product_families(silver: DataFrame, min_customers: int = 3, one_in: int = 20
     baskets = Baskets(silver, ["user_id", "order_id"])
     products = baskets.product_counts()
     either = F.col("orders_a") + F.col("orders_b") - F.col("pair_orders")
-    pairs = frequent_pairs(baskets, products, min_customers)
-    strong = materialize(pairs.where(F.col("pair_orders") * one_in >= either).select("product_a", "product_b"))
-    links = materialize(_bought_by_enough(strong, baskets.items, min_customers))
+    pairs = shared_pairs(baskets, min_customers, max_ratio=one_in)
+    links = materialize(pairs.where(F.col("pair_orders") * one_in >= either).select("product_a", "product_b"))
 
     link_counts = links.select(F.explode(F.array(*links.columns)).alias("product_id")).groupBy("product_id").count()
     members = (
@@ -34,18 +33,3 @@ def product_families(silver: DataFrame, min_customers: int = 3, one_in: int = 20
     )
     sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
     return join_summary(members, sizes, ["family_id"]).select("product_id", "family_id", "family_size", "link_count")
-
-
-def _bought_by_enough(pairs: DataFrame, items: DataFrame, min_customers: int) -> DataFrame:
-    """Drop the pairs that owe their strength to the habits of a few customers."""
-    basket = ["user_id", "order_id"]
-    paired = pairs.select(F.explode(F.array(*pairs.columns)).alias("product_id"))
-    items = items.join(paired, "product_id", "left_semi").select(*basket, "product_id")
-    return (
-        pairs.join(items.toDF(*basket, "product_a"), "product_a")
-        .join(items.toDF(*basket, "product_b"), [*basket, "product_b"])
-        .groupBy(*pairs.columns)
-        .agg(F.count_distinct("user_id").alias("customers"))
-        .where(F.col("customers") >= min_customers)
-        .drop("customers")
-    )

@@ -1,7 +1,8 @@
 """Frequent product sets of any size, and the rules that follow from them.
 
-Sets grow by one product per pass. A row stands for a frequent `prefix` in one basket, with the `rest`
-of the basket that could still extend it.
+Sets grow by one product per pass, from their rarest product to their commonest, since few products are
+commoner than a given one and also go with it. A row stands for one set in one basket, so no row or task
+ever holds a whole basket.
 
 MLlib's FP-growth is not used because it serializes its trees recursively, and so a single very long
 basket overflows an executor's stack.
@@ -12,61 +13,51 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.mining.pairs import Baskets, after, frequent_pairs
-from cartlake.operators.skew import join_summary
-from cartlake.workspace import cut_lineage, materialize
+from cartlake.mining.pairs import Baskets, frequent_pairs
+from cartlake.workspace import materialize
 
 
 def frequent_itemsets(baskets: Baskets, at_least: int = 10, one_in: int = 1000) -> DataFrame:
     """Every set of products that is in `at_least` baskets and in `one_in` of all baskets."""
     min_orders = baskets.threshold(at_least, one_in)
     products = baskets.product_counts(min_orders)
-    pairs = frequent_pairs(baskets, products, min_orders)
+    a_is_rarer = F.col("orders_a") <= F.col("orders_b")
+    in_order = F.when(a_is_rarer, F.array("product_a", "product_b")).otherwise(F.array("product_b", "product_a"))
     columns = ("product_ids", "order_count")
     levels = [
         products.select(F.array("product_id"), "orders").toDF(*columns),
-        materialize(pairs.select(F.array("product_a", "product_b"), "pair_orders").toDF(*columns)),
+        materialize(frequent_pairs(baskets, products, min_orders).select(in_order, "pair_orders").toDF(*columns)),
     ]
 
-    paired = levels[-1].select(F.explode("product_ids").alias("product_id"))
-    growing = _grow(
-        baskets.items.join(paired, "product_id", "left_semi")
-        .groupBy(baskets.key)
-        .agg(F.sort_array(F.collect_list("product_id")).alias("rest"))
-        .withColumn("prefix", F.array().cast("array<bigint>"))
-    )
-    while not levels[-1].isEmpty():
-        growing = _grow(cut_lineage(_keep_frequent(growing, levels[-1])))
-        larger = growing.select("prefix", F.explode("rest").alias("last")).groupBy("prefix", "last").count()
-        frequent = larger.where(F.col("count") >= min_orders).select(F.array_append("prefix", F.col("last")), "count")
-        levels.append(materialize(frequent.toDF(*columns)))
+    steps = levels[1].select(F.col("product_ids")[0].alias("last"), F.col("product_ids")[1].alias("product_id"))
+    singles = baskets.items.select(*baskets.key, F.array("product_id").alias("product_ids"))
+    occurrences = _extend(singles, steps.select(F.array("last").alias("product_ids"), "product_id"), baskets)
+    while not (candidates := materialize(_candidates(levels[-1], steps))).isEmpty():
+        occurrences = materialize(_extend(occurrences, candidates, baskets))
+        counted = occurrences.groupBy("product_ids").count().toDF(*columns)
+        levels.append(materialize(counted.where(F.col("order_count") >= min_orders)))
 
     return reduce(DataFrame.union, levels).select(
-        "product_ids",
+        F.sort_array("product_ids").alias("product_ids"),
         F.size("product_ids").alias("item_count"),
         "order_count",
         F.try_divide("order_count", F.lit(baskets.count)).alias("support"),
     )
 
 
-def _grow(occurrences: DataFrame) -> DataFrame:
-    """Move each product of a basket's `rest` into its `prefix` in turn; the later ones remain."""
-    picked = occurrences.select("prefix", "rest", F.posexplode("rest").alias("index", "product_id"))
-    return picked.where(F.col("index") + 1 < F.size("rest")).select(
-        F.array_append("prefix", F.col("product_id")).alias("prefix"), after("rest", F.col("index")).alias("rest")
-    )
+def _candidates(frequent: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each frequent set with every `product_id` that often follows its last product, and could also replace it."""
+    sets = frequent.select("product_ids")
+    longer = sets.withColumn("last", F.element_at("product_ids", -1)).join(steps, "last")
+    sibling = F.array_append(F.array_remove("product_ids", F.col("last")), F.col("product_id"))
+    plausible = longer.withColumn("sibling", sibling).join(sets.toDF("sibling"), "sibling", "left_semi")
+    return plausible.select("product_ids", "product_id")
 
 
-def _keep_frequent(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Narrow each `rest` to the products that make a frequent set with the `prefix`."""
-    last = F.element_at("product_ids", -1)
-    prefix = F.array_remove("product_ids", last).alias("prefix")
-    extensions = frequent.groupBy(prefix).agg(F.collect_list(last).alias("extensions"))
-    return (
-        join_summary(occurrences.where(F.size("rest") > 1), extensions, ["prefix"])
-        .select("prefix", F.sort_array(F.array_intersect("extensions", "rest")).alias("rest"))
-        .where(F.size("rest") > 1)
-    )
+def _extend(occurrences: DataFrame, candidates: DataFrame, baskets: Baskets) -> DataFrame:
+    """Add to each occurrence of a set, in turn, the candidate products that its basket holds."""
+    held = occurrences.join(candidates, "product_ids").join(baskets.items, [*baskets.key, "product_id"], "left_semi")
+    return held.select(*baskets.key, F.array_append("product_ids", F.col("product_id")).alias("product_ids"))
 
 
 def association_rules(itemsets: DataFrame, basket_count: int, min_confidence: float = 0.25) -> DataFrame:

@@ -37,11 +37,6 @@ class Baskets:
         return materialize(counts.where(F.col("orders") >= min_orders))
 
 
-def after(elements: str, index: Column) -> Column:
-    """The elements of an array that follow the one at a zero-based index."""
-    return F.slice(elements, index + 2, F.size(elements))
-
-
 def frequent_pairs(
     baskets: Baskets, products: DataFrame, min_orders: int, tile_size: int = TILE_SIZE
 ) -> DataFrame:
@@ -63,12 +58,9 @@ def frequent_pairs(
     set_aside = F.broadcast(large.orderBy(F.desc("count"), *key).limit(aside_count))
 
     small = items.join(large, key, "left_anti") if large_count else items
-    candidates = _pairs_within(small.groupBy(key).agg(_listed()))
+    candidates = _pairs_within(small.groupBy(key).agg(_listed()), key)
     if large_count > aside_count:
-        tiled = large.join(set_aside, key, "left_anti").withColumn("tiles", F.ceil(F.col("count") / tile_size))
-        tile = F.pmod(F.xxhash64("product_id"), "tiles").alias("tile")
-        tiles = items.join(tiled, key).groupBy(*key, "tiles", tile).agg(_listed())
-        candidates = candidates.union(_pairs_within(tiles)).union(_pairs_between(tiles, key))
+        candidates = candidates.union(_tiled_pairs(items, large.join(set_aside, key, "left_anti"), key, tile_size))
     counted = candidates.groupBy("product_a", "product_b").count()
 
     aside = items.join(set_aside, key, "left_semi").groupBy("product_id").agg(F.collect_list(F.struct(key)))
@@ -84,13 +76,58 @@ def frequent_pairs(
     )
 
 
+def shared_pairs(
+    baskets: Baskets, min_customers: int, max_ratio: int | None = None, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """The pairs that `min_customers` have had in one basket: their `customers`, and the baskets of each and of both.
+
+    The baskets' key must hold `user_id`. With a `max_ratio`, pairs in which one product has more than
+    that many times the baskets of the other are left out. No other pair is lost by these shortcuts:
+
+    * Products that too few customers buy are dropped first.
+    * The large baskets of the heaviest customers, fewer than `min_customers`, propose nothing, however
+      many they are. They only add to the counts of the pairs that were found elsewhere.
+    * Any further large basket is cut into tiles, whose combinations are dealt over the cluster.
+    """
+    key, pair = baskets.key, ["product_a", "product_b"]
+    counts = F.count("*").alias("orders"), F.count_distinct("user_id").alias("customers")
+    products = baskets.items.groupBy("product_id").agg(*counts).where(F.col("customers") >= min_customers)
+    products = materialize(products.drop("customers"))
+    items = baskets.items.join(products, "product_id", "left_semi").select(*key, "product_id")
+
+    def comparable(pairs: DataFrame) -> DataFrame:
+        for end in "ab":
+            pairs = pairs.join(products.toDF(f"product_{end}", f"orders_{end}"), f"product_{end}")
+        orders = "orders_a", "orders_b"
+        return pairs.where(F.greatest(*orders) <= max_ratio * F.least(*orders)) if max_ratio else pairs
+
+    large = materialize(items.groupBy(key).count().where(F.col("count") > tile_size))
+    found = comparable(_pairs_within(items.join(large, key, "left_anti").groupBy(key).agg(_listed()), key))
+    if not large.isEmpty():
+        work = large.groupBy("user_id").agg(F.sum(F.pow("count", 2)).alias("work")).orderBy(F.desc("work"), "user_id")
+        is_aside = F.col("user_id").isin([row.user_id for row in work.take(min_customers - 1)])
+        found = materialize(found.unionByName(comparable(_tiled_pairs(items, large.where(~is_aside), key, tile_size))))
+        aside = items.join(large.where(is_aside), key, "left_semi")
+        with_first = found.drop(*key).distinct().join(aside.toDF(*key, "product_a"), "product_a")
+        found = found.unionByName(with_first.join(aside.toDF(*key, "product_b"), [*key, "product_b"], "left_semi"))
+    shared = found.groupBy(*pair, "orders_a", "orders_b").agg(*counts).withColumnRenamed("orders", "pair_orders")
+    return shared.where(F.col("customers") >= min_customers)
+
+
 def _listed() -> Column:
     return F.sort_array(F.collect_list("product_id")).alias("products")
 
 
-def _pairs_within(tiles: DataFrame) -> DataFrame:
-    firsts = tiles.select("products", F.posexplode("products").alias("index", "product_a"))
-    return firsts.select("product_a", F.explode(after("products", F.col("index"))).alias("product_b"))
+def _tiled_pairs(items: DataFrame, large: DataFrame, key: list[str], tile_size: int) -> DataFrame:
+    tiled = items.join(large.withColumn("tiles", F.ceil(F.col("count") / tile_size)), key)
+    tiles = tiled.groupBy(*key, "tiles", F.pmod(F.xxhash64("product_id"), "tiles").alias("tile")).agg(_listed())
+    return _pairs_within(tiles, key).union(_pairs_between(tiles, key))
+
+
+def _pairs_within(tiles: DataFrame, key: list[str]) -> DataFrame:
+    firsts = tiles.select(*key, "products", F.posexplode("products").alias("index", "product_a"))
+    later = F.slice("products", F.col("index") + 2, F.size("products"))
+    return firsts.select(*key, "product_a", F.explode(later).alias("product_b"))
 
 
 def _pairs_between(tiles: DataFrame, key: list[str]) -> DataFrame:
@@ -102,9 +139,9 @@ def _pairs_between(tiles: DataFrame, key: list[str]) -> DataFrame:
         .select(*key, later_tile, F.col("products").alias("others"))
         .join(tiles, [*key, "tile"])
         .repartition(tasks, *key, "tile", "others")
-        .select(F.explode("products").alias("one"), "others")
-        .select("one", F.explode("others").alias("other"))
-        .select(F.least("one", "other"), F.greatest("one", "other"))
+        .select(*key, F.explode("products").alias("one"), "others")
+        .select(*key, "one", F.explode("others").alias("other"))
+        .select(*key, F.least("one", "other"), F.greatest("one", "other"))
     )
 
 

@@ -14,15 +14,9 @@ _BLOCK_BITS = 15
 CUSTOMERS_PER_TILE = 1000
 
 
-def banding(customers: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """The number of bands, and of hashes per band, with which a pair at `threshold` is missed that rarely.
-
-    Chance meetings grow with the square of the customers, so each tenfold gets one more hash per band.
-    """
-    hashes = max(3, math.ceil(math.log10(max(customers, 1))) - 1)
-    if threshold >= 1:
-        return 1, hashes
-    return math.ceil(math.log(miss_rate) / math.log(1 - threshold**hashes)), hashes
+def band_count(hashes_per_band: int, threshold: float, miss_rate: float) -> int:
+    """The number of bands with which a pair at `threshold` is missed that rarely."""
+    return 1 if threshold >= 1 else math.ceil(math.log(miss_rate) / math.log(1 - threshold**hashes_per_band))
 
 
 def similar_customers(
@@ -30,12 +24,16 @@ def similar_customers(
     threshold: float = 0.5,
     min_products: int = 5,
     miss_rate: float = 0.01,
+    hashes_per_band: int = 4,
     tile_size: int = CUSTOMERS_PER_TILE,
 ) -> DataFrame:
     """Pairs of customers whose ranges of distinct products have a Jaccard similarity of `threshold` or more.
 
     All figures are exact, but a pair is missed with a chance of up to `miss_rate`. Customers with
     equal ranges are searched for once, through their lowest id, and always find each other.
+
+    Whether a pair is found does not depend on any other customer. Each further hash per band doubles
+    the bands, and cuts the chance meetings, which grow with the square of the customers, about tenfold.
     """
     block = F.shiftright("product_id", _BLOCK_BITS).alias("block")
     blocks = materialize(
@@ -44,7 +42,8 @@ def similar_customers(
     members = materialize(_group_equal_ranges(blocks, min_products))
     leaders = members.where("user_id = leader").select("user_id", "size")
 
-    buckets = materialize(_buckets(blocks.join(leaders, "user_id"), *banding(leaders.count(), threshold, miss_rate)))
+    bands = band_count(hashes_per_band, threshold, miss_rate)
+    buckets = materialize(_buckets(blocks.join(leaders, "user_id"), bands, hashes_per_band))
     matches = _overlaps(_candidates(buckets, threshold, tile_size), blocks).where(F.col("jaccard") >= threshold)
     with_twins = members.where("user_id != leader").select("leader", "leader", "size", F.lit(1.0))
     followers = members.select("leader", "user_id")

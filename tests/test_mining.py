@@ -9,9 +9,10 @@ import pytest
 
 from cartlake.dataset import load_silver
 from cartlake.mining.centrality import cart_graph, product_centrality
+from cartlake.mining.families import product_families
 from cartlake.mining.itemsets import frequent_itemsets
-from cartlake.mining.pairs import Baskets, frequent_pairs
-from cartlake.mining.similarity import banding, similar_customers
+from cartlake.mining.pairs import Baskets, frequent_pairs, shared_pairs
+from cartlake.mining.similarity import band_count, similar_customers
 from cartlake.operators.graph import connected_components
 from tests.builders import cart, event, frame, tuples
 
@@ -31,6 +32,31 @@ def test_pair_counts_are_exact_with_baskets_set_aside_and_tiled(spark, large_car
     assert tuples(pairs, "product_a", "product_b", "pair_orders") == expected
 
 
+@pytest.mark.parametrize(("heavy_users", "max_ratio"), [(0, None), (2, 2), (5, None)])
+def test_pairs_of_customers_are_exact_with_heavy_customers_set_aside(spark, heavy_users, max_ratio):
+    random = Random(heavy_users)
+    carts = [(random.randrange(9), random.sample(range(25), 4)) for _ in range(90)]
+    carts += [(user, random.sample(range(30), 20)) for user in range(heavy_users) for _ in range(user + 1)]
+    lines = [line for order, (user, products) in enumerate(carts) for line in cart(order, products, user_id=user)]
+    pairs = shared_pairs(Baskets(frame(spark, lines), ["user_id", "order_id"]), 3, max_ratio, tile_size=5)
+
+    orders, buyers = Counter(line["product_id"] for line in lines), defaultdict(list)
+    for user, products in carts:
+        for a, b in combinations(sorted(products), 2):
+            if not max_ratio or max(orders[a], orders[b]) <= max_ratio * min(orders[a], orders[b]):
+                buyers[a, b, orders[a], orders[b]].append(user)
+    expected = [(*pair, len(users), len(set(users))) for pair, users in buyers.items() if len(set(users)) >= 3]
+    assert tuples(pairs) == sorted(expected) != []
+
+
+def test_the_giant_carts_of_one_customer_propose_no_link(spark):
+    giants = [line for order in range(3) for line in cart(order, range(20_000), user_id=7)]
+    singles = [event(10 + product, product, user_id=user) for product in range(20_000) for user in (1, 2)]
+    together = [line for user in (1, 2) for line in cart(-1, [5, 6], user_id=user)]
+    families = product_families(frame(spark, giants + singles + together))
+    assert tuples(families.where("family_size > 1")) == [(5, 5, 2, 1), (6, 5, 2, 1)]
+
+
 def test_item_sets_of_any_size_are_found_beside_a_giant_basket(spark):
     singles = [[product] for product in range(10, 3000) for _ in range(2)]
     baskets = baskets_of(spark, [range(3000), range(6), range(6), *singles])
@@ -109,7 +135,6 @@ def test_equal_ranges_crowded_buckets_and_far_apart_ids(spark, like_a_cluster):
     assert tuples(similar_customers(silver, tile_size=3)) == sorted(similar_pairs(silver))
 
 
-@pytest.mark.parametrize("customers", [0, 10**4, 10**9])
-def test_banding_meets_the_miss_rate_at_any_size(customers):
-    bands, hashes = banding(customers, threshold=0.5, miss_rate=0.01)
-    assert (1 - 0.5**hashes) ** bands <= 0.01
+@pytest.mark.parametrize("hashes", [3, 4, 8])
+def test_the_bands_meet_the_miss_rate_however_many_hashes_each_has(hashes):
+    assert (1 - 0.5**hashes) ** band_count(hashes, threshold=0.5, miss_rate=0.01) <= 0.01
