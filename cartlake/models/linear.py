@@ -4,32 +4,34 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.workspace import materialize
+from cartlake.workspace import materialize, release
 
-MIN_EXAMPLES_PER_FEATURE = 20
 
+def fit_linear(estimator: Estimator, examples: DataFrame, label: str, features: Sequence[Column]) -> Column | None:
+    """The linear predictor fitted to all examples; None if there are none, or their label or features never vary.
 
-def fit_linear(
-    estimator: Estimator, examples: DataFrame, label: str, features: Sequence[Column], resolution: float
-) -> Column | None:
-    """The fitted linear predictor, or None if the examples are too few or too alike to learn from.
-
-    Examples are first merged on a grid of the given `resolution`, and weighted by their number. The
-    optimizer's many passes thus run over a table whose size levels off however many examples there are.
+    The ridge penalty weighs as much as one example, so it steadies a fit to few and fades with many.
     """
-    named = {f"x{index}": feature for index, feature in enumerate(features)}
-    point = [(F.rint(feature / resolution) * resolution).alias(name) for name, feature in named.items()]
-    grid = materialize(examples.groupBy(F.col(label).cast("double").alias("label"), *point).count())
-    varies = grid.selectExpr(
-        "sum(count) AS examples", *(f"min({name}) < max({name}) AS {name}" for name in ("label", *named))
-    ).first()
+    named = {f"x{index}": feature.cast("double") for index, feature in enumerate(features)}
+    table = materialize(examples.select(F.col(label).cast("double"), *named.values()).toDF("label", *named))
+    varies = table.selectExpr("count(*) AS examples", *(f"min({name}) < max({name}) AS {name}" for name in table.columns))
+    varies = varies.first()
     # The solver would give a constant feature an arbitrary weight, out of rounding noise.
-    useful = [name for name in named if varies[name]]
-    if not (useful and varies.label) or varies.examples < MIN_EXAMPLES_PER_FEATURE * len(features):
-        return None
-    model = estimator.setWeightCol("count").fit(grid.withColumn("features", array_to_vector(F.array(useful))))
-    terms = (named[name] * float(weight) for name, weight in zip(useful, model.coefficients.toArray()))
-    return sum(terms, F.lit(model.intercept))
+    useful, predictor = [name for name in named if varies[name]], None
+    if useful and varies.label:
+        vectors = table.withColumn("features", array_to_vector(F.array(useful)))
+        model = estimator.setRegParam(1 / varies.examples).fit(vectors)
+        terms = (named[name] * float(weight) for name, weight in zip(useful, model.coefficients.toArray()))
+        predictor = sum(terms, F.lit(model.intercept))
+    release(table)
+    return predictor
+
+
+def fit_probability(examples: DataFrame, label: str, features: Sequence[Column], otherwise: Column) -> Column:
+    """A logistic regression's chance of the label, or that of the log-odds `otherwise` if nothing can be fitted."""
+    fitted = fit_linear(GeneralizedLinearRegression(family="binomial", tol=1e-4), examples, label, features)
+    return 1 / (1 + F.exp(-(otherwise if fitted is None else fitted)))

@@ -1,19 +1,16 @@
 """What a customer's next order will hold, and when it will come."""
 
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.numbers import sum_or_zero
 from cartlake.functions.rules import MAX_GAP_DAYS, plausible_gap
 from cartlake.models.holdout import BEFORE_LAST, EARLIER, LAST, NEXT, ORDER_KEY, with_age
-from cartlake.models.linear import fit_linear
+from cartlake.models.linear import fit_linear, fit_probability
 from cartlake.operators.skew import join_summary
 from cartlake.workspace import materialize, materialize_all
 
-# The typical gap of all customers counts as this many of a customer's own gaps.
-PRIOR_GAPS = 0.5
-
 
 def _log_odds(hits: Column, trials: Column) -> Column:
     return F.log((hits + 0.5) / (trials - hits + 0.5))
@@ -36,10 +33,7 @@ def predict_reorders(silver: DataFrame, target: int = LAST) -> DataFrame:
         _log_odds(F.col("user_repeats"), F.col("user_items")),
         _log_odds(F.col("product_repeats"), F.col("product_items")),
     ]
-    training = _reorder_examples(pairs, customers, target + 1)
-    logistic = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-4)
-    fitted = fit_linear(logistic, training, "bought", features, resolution=0.25)
-    probability = 1 / (1 + F.exp(-(regularity if fitted is None else fitted)))
+    probability = fit_probability(_reorder_examples(pairs, customers, target + 1), "bought", features, regularity)
     return _reorder_examples(pairs, customers, target).select(
         "user_id", "product_id", "earlier_orders", "bought", probability.alias("probability")
     )
@@ -85,8 +79,8 @@ def _reorder_examples(pairs: DataFrame, customers: DataFrame, age: int) -> DataF
 def predict_order_gaps(silver: DataFrame, target: int = LAST, min_earlier_orders: int = 2) -> DataFrame:
     """The days that each customer waits before the `target` order, predicted from the orders before it.
 
-    A linear regression corrects the customer's mean gap, which is drawn towards that of all customers
-    while it rests on few orders.
+    A linear regression corrects the customer's mean gap, and learns how far to draw it towards that of
+    all customers while it rests on few orders.
     """
     orders = silver.groupBy(ORDER_KEY).agg(
         F.max("order_number").alias("order_number"), F.min(plausible_gap()).alias("gap")
@@ -94,14 +88,16 @@ def predict_order_gaps(silver: DataFrame, target: int = LAST, min_earlier_orders
     examples = materialize(_gap_examples(with_age(materialize(orders)), [target, target + 1]))
     is_target, has_outcome = F.col("about") == target, F.col("actual_days").isNotNull()
     typical = examples.where(is_target).agg(F.avg(F.try_divide("gap_sum", "gaps"))).first()[0]
-    prior_days = MAX_GAP_DAYS / 2 if typical is None else typical
-    usual_gap = (F.col("gap_sum") + PRIOR_GAPS * prior_days) / (F.col("gaps") + PRIOR_GAPS)
+    typical = MAX_GAP_DAYS / 2 if typical is None else typical
+    usual_gap = F.coalesce(F.try_divide("gap_sum", "gaps"), F.lit(typical))
+    oddity, doubt = usual_gap - typical, 1 / (F.col("gaps") + 1)
 
     regulars = examples.where(F.col("earlier_orders") >= min_earlier_orders)
-    features = [usual_gap, 1 / F.col("earlier_orders")]
-    training = regulars.where(~is_target & has_outcome)
-    fitted = fit_linear(LinearRegression(regParam=0.01), training, "actual_days", features, resolution=0.05)
-    days = F.least(F.greatest(usual_gap if fitted is None else fitted, F.lit(0)), F.lit(MAX_GAP_DAYS))
+    training = regulars.where(~is_target & has_outcome).withColumn("error", F.col("actual_days") - usual_gap)
+    correction = fit_linear(LinearRegression(), training, "error", [oddity, doubt, oddity * doubt])
+    if correction is None:
+        correction = training.agg(F.avg("error")).first()[0] or 0.0
+    days = F.least(F.greatest(usual_gap + correction, F.lit(0)), F.lit(MAX_GAP_DAYS))
     asked = regulars.where(is_target if target == NEXT else is_target & has_outcome)
     return asked.select("user_id", "earlier_orders", "actual_days", days.alias("predicted_days"))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.dataset import load, load_silver
-from cartlake.models import anomalies, demand, next_order, recommendations, segments
+from cartlake.models import anomalies, churn, demand, next_order, recommendations, segments
 from cartlake.operators.cleaning import silver_clean
 from cartlake.operators.messages import decode_events
 from cartlake.schema import SEND_ORDER
@@ -24,6 +24,11 @@ def next_order_gap_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return next_order.predict_order_gaps(load_silver(spark, data_dir))
 
 
+def customer_churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each customer orders nothing in the last four weeks, and whether they did."""
+    return churn.predict_churn(load_silver(spark, data_dir))
+
+
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for each customer that they have not bought yet."""
     return recommendations.recommend_products(load_silver(spark, data_dir))

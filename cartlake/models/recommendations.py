@@ -3,47 +3,47 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlake.mining.pairs import Baskets, shared_pairs
 from cartlake.models.holdout import LAST, ORDER_KEY, with_age
 from cartlake.operators.skew import running_totals
 from cartlake.sources.folders import union_parts
 from cartlake.workspace import materialize, materialize_all
 
-# Products count as companions if they lie within this many places of each other in a cart.
-CART_REACH = 3
+# A tie is a share of a product's buyers and this many more, so that rarely bought products do not look certain.
+PRIOR_BUYERS = 5
 
 # Scores are added up as whole multiples of this, so that the order of summation cannot break a tie.
 SCORE_UNIT = 1e-10
 
 
 def recommend_products(
-    silver: DataFrame, target: int = LAST, size: int = 10, companions: int = 5, popularity_weight: float = 0.03
+    silver: DataFrame, target: int = LAST, size: int = 10, popularity_weight: float = 0.2
 ) -> DataFrame:
     """Each customer's `size` best new products, learned from everybody's orders before their `target` order.
 
-    The model gives every product its strongest `companions`. A candidate scores for each product of
-    the customer that it is a companion of, by the strength of that tie and of the customer's habit,
-    plus `popularity_weight` times the share of all customers who buy it. The list is the exact top of
-    the whole catalog by that score.
+    Two products are tied as far as more customers have had both in one cart than chance explains. A
+    candidate scores for each product of the customer that it is tied to, by the strength of that tie and
+    of the customer's habit, plus `popularity_weight` times the share of all customers who buy it. The
+    list is the exact top of the whole catalog by that score.
     """
-    items = silver.groupBy(*ORDER_KEY, "product_id").agg(
-        F.max("order_number").alias("order_number"), F.min("add_to_cart_order").alias("position")
-    )
-    items = with_age(materialize(items)).where(F.col("age") > target)
+    items = silver.groupBy(*ORDER_KEY, "product_id").agg(F.max("order_number").alias("order_number"))
+    baskets = Baskets(with_age(materialize(items)).where(F.col("age") > target), ORDER_KEY)
     owned, customers = materialize_all(
-        items.groupBy("user_id", "product_id").agg(F.count("*").alias("times")),
-        items.groupBy("user_id").agg(F.count_distinct("order_id").alias("orders")),
+        baskets.items.groupBy("user_id", "product_id").agg(F.count("*").alias("times")),
+        baskets.items.groupBy("user_id").agg(F.count_distinct("order_id").alias("orders")),
     )
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     chart = materialize(running_totals(buyers, [], [F.desc("buyers"), "product_id"], place=F.lit(1)))
 
-    pull = F.col("tie") ** 2 * F.col("times") / (F.col("orders") + 1)
+    customer_count = customers.count()
+    pull = F.col("tie") * F.col("times") / (F.col("orders") + 1)
     suggested = (
         owned.join(customers, "user_id")
-        .join(materialize(_companions(items, chart, companions)), "product_id")
+        .join(materialize(_ties(baskets, chart, customer_count)), "product_id")
         .select("user_id", "companion.*", F.floor(pull / SCORE_UNIT).alias("pull"))
     )
     popular = _popular_candidates(owned, chart, size).withColumn("pull", F.lit(0))
-    score = F.col("pull") * SCORE_UNIT + popularity_weight * F.try_divide("buyers", F.lit(customers.count()))
+    score = F.col("pull") * SCORE_UNIT + popularity_weight * F.try_divide("buyers", F.lit(customer_count))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
         union_parts([suggested, popular, owned])
@@ -56,29 +56,21 @@ def recommend_products(
     )
 
 
-def _companions(items: DataFrame, chart: DataFrame, count: int) -> DataFrame:
-    """Per product, the companions that most of its buyers have had, with that share as the `tie`."""
-    cart = Window.partitionBy(*ORDER_KEY).orderBy("position", "product_id")
-    following = F.array(*(F.lead("product_id", places).over(cart) for places in range(1, CART_REACH + 1)))
-    ends = ("product_id", "next")
-    pairs = (
-        items.withColumn("following", following)
-        .select("user_id", "product_id", F.explode("following").alias("next"))
-        .where(F.col("next").isNotNull())
-        .groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
-        .agg(F.count_distinct("user_id").alias("customers"))
-        .where("customers > 1")
-    )
-    # One customer is no evidence, and the constant keeps rarely bought products from looking certain.
-    tie = (F.col("customers") - 1) / (F.col("buyers") + 5)
-    strongest_first = Window.partitionBy("product_id").orderBy(F.desc("customers"), "other")
+def _ties(baskets: Baskets, chart: DataFrame, customer_count: int) -> DataFrame:
+    """For each product and `companion`, the share of its buyers who have had both in a cart beyond chance.
+
+    Chance is the customers expected to buy both, one standard deviation more, and one, who is no evidence.
+    """
+    ends = F.stack(F.lit(2), "product_a", "product_b", "product_b", "product_a").alias("product_id", "other")
+    expected = F.try_divide(F.col("buyers").cast("double") * F.col("companion.buyers"), F.lit(customer_count))
+    tie = (F.col("customers") - 1 - expected - F.sqrt(expected)) / (F.col("buyers") + PRIOR_BUYERS)
     return (
-        pairs.select("customers", F.stack(F.lit(2), "low", "high", "high", "low").alias("product_id", "other"))
-        .withColumn("strength_rank", F.row_number().over(strongest_first))
-        .where(F.col("strength_rank") <= count)
+        shared_pairs(baskets, min_customers=2)
+        .select("customers", ends)
         .join(chart, "product_id")
         .join(chart.selectExpr("product_id AS other", "(product_id, buyers) AS companion"), "other")
         .select("product_id", "companion", tie.alias("tie"))
+        .where("tie > 0")
     )
 
 

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import UTC, datetime, time, timedelta
 from itertools import islice
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from cartlake.dataset import load, load_silver
 from cartlake.models import queries
 from cartlake.models.anomalies import score_new_orders
+from cartlake.models.churn import predict_churn
 from cartlake.models.demand import forecast_demand
 from cartlake.models.holdout import NEXT
 from cartlake.models.next_order import predict_order_gaps, predict_reorders
@@ -138,6 +140,42 @@ def test_predicting_the_next_order_is_what_the_held_out_test_measures(silver, hi
         assert all(ahead[row[:key]] == (None, pytest.approx(row[-1])) for row in tuples(predict(silver)))
 
 
+def test_a_product_that_is_always_bought_ten_places_away_is_recommended(spark):
+    carts = {user: [1, *range(100 * user, 100 * user + 9), 2] for user in range(1, 7)}
+    # Eleven other products have more buyers, so popularity alone would not even list it.
+    carts |= {user: [10 + user % 11] for user in range(7, 95)} | {99: [1]}
+    silver = frame(spark, [line for user, products in carts.items() for line in cart(user, products, user_id=user)])
+    assert recommend_products(silver, NEXT).where("user_id = 99 AND list_rank = 1").first().product_id == 2
+
+
+def test_a_gap_model_is_fitted_to_as_few_as_thirty_customers(spark):
+    # Gaps grow in proportion to their size, which neither a customer's mean nor a fixed addition foresees.
+    gaps = [(user, number, user / 6 * number) for user in range(30) for number in range(1, 6)]
+    rows = [event(user * 10 + n, user_id=user, order_number=n, days_since_prior_order=gap) for user, n, gap in gaps]
+    errors = [abs(days - actual) for *_, actual, days in tuples(predict_order_gaps(frame(spark, rows)))]
+    assert len(errors) == 30 and np.mean(errors) < 0.5
+
+
+def test_churn_probabilities_beat_the_idle_days(silver, medium_dir):
+    expected = """
+        SELECT user_id, count(DISTINCT order_id) FILTER (ingestion_date < start),
+            start - max(ingestion_date) FILTER (ingestion_date < start), (max(ingestion_date) < start)::INT, start
+        FROM (SELECT *, max(ingestion_date) OVER () - 27 AS start FROM silver_events)
+        GROUP BY user_id, start HAVING min(ingestion_date) < start ORDER BY user_id
+    """
+    rows, expected = tuples(predict_churn(silver)), select(medium_dir, expected)
+    assert [row[:4] for row in rows] == [row[:4] for row in expected]
+    idle, churned, probability = np.array(rows)[:, 2:].T
+    assert area_under_curve(probability, churned) > area_under_curve(idle, churned)
+    assert np.mean((probability - churned) ** 2) < 0.6 * churned.var()
+
+    # Of the held-out days, only one made-up row on the last is left.
+    start = datetime.combine(expected[0][4], time(), UTC)
+    last_day = silver.limit(1).withColumn("ingestion_timestamp", F.lit(start + timedelta(days=27)))
+    blind = predict_churn(silver.where(F.col("ingestion_timestamp") < start).union(last_day))
+    np.testing.assert_allclose([row[-1] for row in tuples(blind)], probability, atol=1e-9)
+
+
 def test_recommendations_where_customers_own_most_of_the_catalog(spark, like_a_cluster, messy_dir):
     check_lists(tuples(queries.product_recommendations(spark, messy_dir)), Histories(messy_dir))
 
@@ -250,6 +288,7 @@ def test_anomaly_scores_tell_a_strangers_order_from_the_customers_own(silver, hi
         queries.customer_segments,
         queries.reorder_prediction,
         queries.next_order_gap_prediction,
+        queries.customer_churn_prediction,
         queries.demand_forecast,
         queries.order_anomaly_scores,
     ],
