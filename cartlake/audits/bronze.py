@@ -1,5 +1,8 @@
 """Audits of the raw events."""
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
@@ -86,36 +89,58 @@ def duplicate_conflicts(bronze: DataFrame) -> DataFrame:
     )
 
 
-def ingest_outages(bronze: DataFrame, min_missed_orders: float = 15, slots_per_hour: int = 12) -> DataFrame:
-    """The pauses in ingestion that are too long for their time of the week, with the backlog after each.
+def ingest_outages(
+    bronze: DataFrame, slot_seconds: int = 300, batch_seconds: int = 10, false_alarms: float = 0.01
+) -> DataFrame:
+    """Every pause in ingestion that spans a whole time slot, and whether it `is_outage`.
 
-    A quiet night is no outage: a pause counts by the orders that its wholly silent time slots would have
-    had at the table's mean rate for those hours of the week. Orders arrive independently, so a pause
-    that misses `n` of them comes about by chance with a probability of `exp(-n)`.
+    A quiet night is no outage. Orders arrive independently, so two things speak against chance: the
+    `expected_orders` of the pause, at the median week's rate for those hours of the week, and the
+    `backlog_orders` that one batch then brought. Their `surprise` is minus the logarithm of that chance.
+    The bar is such that a stream which never stood still raises `false_alarms` in all, however long it ran.
     """
-    ingested, slot = F.col("ingestion_timestamp"), F.col("slot")
-    slot_of_row = period_number(ingested, SECONDS_PER_HOUR // slots_per_hour).alias("slot")
-    slots = materialize(
-        bronze.groupBy(ingested)
-        .count()
-        .groupBy(slot_of_row)
-        .agg(
-            F.min(ingested).alias("resumed_at"),
-            F.max(ingested).alias("silent_from"),
-            F.min_by("count", ingested).alias("backlog_rows"),
-        )
+    ingested, week_seconds = F.col("ingestion_timestamp"), HOURS_PER_WEEK * SECONDS_PER_HOUR
+    arrivals = bronze.groupBy("order_id").agg(F.min(ingested).alias("ingestion_timestamp"))
+    both = bronze.select(ingested, F.lit(False).alias("is_order")).union(arrivals.select(ingested, F.lit(True)))
+    counts = F.count_if(~F.col("is_order")).alias("rows"), F.count_if("is_order").alias("orders")
+    batches = materialize(both.groupBy(ingested).agg(*counts))
+    slots = batches.groupBy(period_number(ingested, slot_seconds).alias("slot")).agg(
+        F.min(ingested).alias("resumed_at"),
+        F.max(ingested).alias("silent_from"),
+        F.min_by("rows", ingested).alias("backlog_rows"),
+        F.min_by("orders", ingested).alias("backlog_orders"),
     )
-    span = slots.agg(F.max(slot) - F.min(slot) + 1).first()[0]
-    hour_of_week = F.pmod(F.floor(slot / slots_per_hour), F.lit(HOURS_PER_WEEK)).alias("hour_of_week")
-    usual = bronze.groupBy("order_id").agg(F.min(slot_of_row).alias("slot")).groupBy(hour_of_week).count()
-    pause = ("silent_from", "resumed_at", "backlog_rows")
-    return (
-        with_previous(slots, [], ["slot"])
-        .where("slot > previous.slot + 1")
-        .withColumn("slot", F.explode(F.sequence(F.col("previous.slot") + 1, slot - 1)))
-        .select("previous.silent_from", "resumed_at", "backlog_rows", hour_of_week)
-        .join(usual, "hour_of_week")
-        .groupBy(*pause)
-        .agg((F.sum("count") * HOURS_PER_WEEK / F.lit(span)).alias("missed_orders"))
-        .where(F.col("missed_orders") >= min_missed_orders)
+    pauses = materialize(with_previous(slots, [], ["slot"]).where("slot > previous.slot + 1"))
+
+    def hour_of_week(time: Column) -> Column:
+        return F.pmod(period_number(time, SECONDS_PER_HOUR), F.lit(HOURS_PER_WEEK)).cast("int")
+
+    by_hour = dict(batches.groupBy(hour_of_week(ingested)).sum("orders").collect())
+    profile = [by_hour.get(hour, 0) for hour in range(HOURS_PER_WEEK)]
+    weeks = batches.groupBy(period_number(ingested, week_seconds)).agg(F.sum("orders").alias("orders"))
+    median_week = weeks.where("orders > 0").agg(F.median("orders")).first()[0]
+    scale = median_week / sum(profile) / SECONDS_PER_HOUR if median_week else 0.0
+
+    def rate(time: Column) -> Column:
+        return F.lit(profile).cast("array<long>")[hour_of_week(time)]
+
+    def accrued(time: Column) -> Column:
+        """The integral of the rate from the epoch on, which measures a pause of any length in one step."""
+        this_week = F.lit([0, *accumulate(profile)]).cast("array<long>")[hour_of_week(time)]
+        hours = period_number(time, week_seconds) * sum(profile) + this_week
+        return hours * SECONDS_PER_HOUR + rate(time) * F.pmod(F.unix_seconds(time), F.lit(SECONDS_PER_HOUR))
+
+    stopped, resumed = F.col("previous.silent_from"), F.col("resumed_at")
+    expected = (accrued(resumed) - accrued(stopped)) * scale
+    # One order ends any pause. For the others, this is the Chernoff bound on a Poisson count.
+    crowd, usual = F.col("backlog_orders") - 1, (rate(resumed) + 1) * batch_seconds * scale
+    surprise = expected + F.when(crowd > usual, crowd * F.log(F.try_divide(crowd, usual)) - crowd + usual).otherwise(0)
+    return pauses.select(
+        stopped,
+        resumed,
+        "backlog_rows",
+        "backlog_orders",
+        expected.alias("expected_orders"),
+        surprise.alias("surprise"),
+        (surprise > math.log(max(pauses.count(), 1) / false_alarms)).alias("is_outage"),
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.audits import bronze, exports, silver, topic
+from cartlake.audits import bronze, drift, exports, silver, topic
 from cartlake.dataset import load, load_silver
 
 
@@ -54,7 +54,7 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_ingest_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times at which the bronze stream stood still although orders were due."""
+    """The pauses of the bronze stream, and in which of them it stood still although orders were due."""
     return bronze.ingest_outages(load(spark, data_dir, "bronze_orders"))
 
 
@@ -77,3 +77,8 @@ def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that are missing from the catalog, misplaced in it, or never sold."""
     catalog = (load(spark, data_dir, name) for name in ("products", "aisles", "departments"))
     return silver.catalog_gaps(load_silver(spark, data_dir), *catalog)
+
+
+def event_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each week of the topic departs from bronze in products, timing, cart positions and reorders."""
+    return drift.value_drift(load(spark, data_dir, "bronze_orders"), load(spark, data_dir, "order_messages"))

@@ -14,8 +14,8 @@ from cartlake.workspace import cut_lineage, materialize
 # The longest delay in seconds of each class of replays. Anything longer is `later`.
 REPLAY_HORIZONS = {"second": 1, "minute": 60, "hour": 3600, "day": 86_400, "week": 604_800}
 
-# The type of a JSON value by its first character. Anything else starts a number.
-_JSON_TYPES = {"n": "null", "t": "boolean", "f": "boolean", '"': "string", "[": "array", "{": "object"}
+# The type of a JSON value by Spark's name for it. All other names are those of numbers.
+_JSON_TYPES = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
 
 
 def offset_audit(messages: DataFrame, block_size: int = OFFSETS_PER_BLOCK) -> DataFrame:
@@ -90,7 +90,8 @@ def key_audit(messages: DataFrame) -> DataFrame:
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Every outermost member and JSON type that producers send, since when, and whether it is declared."""
     types = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
-    json_type = F.coalesce(F.try_element_at(types, F.left(F.to_json("value"), F.lit(1))), F.lit("number"))
+    type_name = F.substring_index(F.schema_of_variant("value"), "<", 1)
+    json_type = F.coalesce(F.try_element_at(types, type_name), F.lit("number"))
     return (
         messages.select("msg_timestamp", F.explode(payload_members()).alias("member_name", "value"))
         .groupBy("member_name", json_type.alias("json_type"))

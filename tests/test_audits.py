@@ -1,19 +1,42 @@
 """Audits whose findings rest on a judgement, on tables in which the truth is known."""
 
+import pytest
+
 from cartlake.audits.bronze import ingest_outages
+from cartlake.audits.drift import value_drift
 from cartlake.audits.exports import inbox_audit
+from cartlake.audits.topic import schema_drift
 from cartlake.dataset import load
-from tests.builders import at, event, frame, tuples
+from cartlake.schema import MESSAGE
+from tests.builders import at, event, frame, message, tuples
 
 
-def test_a_standstill_by_day_is_an_outage_and_the_nights_are_not(spark):
+@pytest.mark.parametrize(("minutes_apart", "strays"), [(5, []), (5, [at(days=-1800)]), (60, [])])
+def test_a_standstill_by_day_is_an_outage_and_the_nights_are_not(spark, minutes_apart, strays):
     stop, restart = at(days=9, hours=10), at(days=9, hours=14)
-    due = [at(days=day, hours=8, minutes=5 * step) for day in range(21) for step in range(120)]
-    ingested = [restart if stop < time < restart else time for time in due]
+    due = [at(days=day, hours=8, minutes=minute) for day in range(21) for minute in range(0, 600, minutes_apart)]
+    ingested = [restart if stop < time < restart else time for time in due] + strays
     bronze = frame(spark, [event(order, ingestion_timestamp=time) for order, time in enumerate(ingested)])
-    (outage,) = ingest_outages(bronze).collect()
+    pauses = [pause for pause in ingest_outages(bronze).collect() if pause.silent_from.year == stop.year]
+    (outage,) = [pause for pause in pauses if pause.is_outage]
     assert (outage.silent_from.timestamp(), outage.resumed_at.timestamp()) == (stop.timestamp(), restart.timestamp())
-    assert outage.backlog_rows == 48
+    assert outage.backlog_rows == 240 // minutes_apart and len(pauses) > 20
+
+
+def test_a_number_too_large_for_a_double_is_still_a_number(spark):
+    messages = frame(spark, [message(0, b'{"gap": 1e999, "note": "1e999", "tags": [1e999]}')], MESSAGE)
+    found = tuples(schema_drift(messages), "member_name", "json_type")
+    assert found == [("gap", "number"), ("note", "string"), ("tags", "array")]
+
+
+def test_drift_of_a_hand_worked_week(spark):
+    history = frame(spark, [event(product_id=product) for product in (1, 1, 1, 2, 3, 3)] + [event(order_dow=9)])
+    week = [event(product_id=product) for product in (1, 2, 2, 2, 9, 9)] + [event(user_id=None)]
+    messages = frame(spark, [message(offset, row, at(days=6, hours=23)) for offset, row in enumerate(week)], MESSAGE)
+    found = {name: rest for _, name, *rest in value_drift(history, messages).collect()}
+    # Products 2 and 9 each gain a third; the tie goes to the lower.
+    assert found["product_id"] == [6, 2, pytest.approx(2 / 3), 2] and found["order_hour_of_day"] == [6, 0, 0, 8]
+    assert value_drift(history.limit(0), messages).collect() == []
 
 
 def test_every_inbox_file_gets_a_verdict(spark, messy_dir):
