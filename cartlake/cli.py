@@ -5,26 +5,33 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.dataset import load
 from cartlake.functions.numbers import AVERAGE_PRICE
+from cartlake.operators.cleaning import INGESTION_ORDER
 from cartlake.operators.messages import message_peek
 from cartlake.plans import inspection, rebuild
 from cartlake.plans.compaction import CompactedBronze
+from cartlake.plans.erasure import erase_customers
 from cartlake.plans.export import export_tables
+from cartlake.plans.history import CustomerHistory
 from cartlake.plans.incremental import IncrementalProductMetrics, IncrementalSilver
 from cartlake.plans.lake import Lake
 from cartlake.plans.medallion import run_medallion
 from cartlake.plans.publish import publish_exports
+from cartlake.plans.star import SalesStar
 from cartlake.registry import all_queries
 from cartlake.schema import MESSAGE_POSITION
-from cartlake.session import build_session
+from cartlake.session import FORMAT_SETTINGS, build_session
 from cartlake.sources.inbox import inbox_scan
 from cartlake.sources.tables import DEFAULT_FORMAT, MissingInputError, table_overwrite, table_scan
 from cartlake.sources.topic import open_topic
 from cartlake.streaming import gold as live
 from cartlake.streaming.bronze import DeadLetterRouter, bronze_ingest
+from cartlake.streaming.consistency import check_live_gold
 from cartlake.streaming.monitors import LateMessageLog, QualityMonitor, VolumeAlerts
 from cartlake.streaming.orders import InboxJoin, OrderAssembly
 from cartlake.streaming.runtime import CATCH_UP, EVERY_TEN_SECONDS, Trigger
@@ -45,6 +52,7 @@ TOPIC_STREAMS = {
 LIVE_TABLES = {
     "hourly": live.LiveHourlyMetrics,
     "customers": live.LiveCustomerMetrics,
+    "products": live.LiveProductMetrics,
     "velocity": live.LiveProductVelocity,
     "trending": live.LiveTrendingProducts,
 }
@@ -62,9 +70,15 @@ _ARGUMENTS = {
     "target": {"help": "where the job keeps its output"},
     "checkpoint": {"help": "the folder in which the stream records its progress"},
     "data_dir": {"help": "a folder with the input tables as NAME.parquet"},
+    "requests": {"help": "a table with the user_id of every customer to erase"},
+    "live_silver": {"help": "the folder in which `live` keeps silver"},
+    "live_gold": {"help": "the folder in which `live` keeps the gold tables"},
     "job": {"choices": TOPIC_STREAMS},
     "query": {"choices": all_queries(), "metavar": "query", "help": "one of: %(choices)s"},
     "--format": {"dest": "table_format", "default": DEFAULT_FORMAT, "help": "the tables' format, such as delta"},
+    "--topic": {"help": "use this topic, kafka://host:port/name or a folder, instead of the lake's own"},
+    "--as-of": {"type": date.fromisoformat, "help": "show the customer table as of this date"},
+    "--from-exports": {"action": "store_true", "help": "the lake is kept by `run`, where the lowest copy wins"},
     "--limit": {"type": int, "help": "send only this many events"},
     "--count": {"type": int, "default": 10, "help": "how many messages to show"},
     "--price": {"type": float, "default": AVERAGE_PRICE, "help": "the average price of a product"},
@@ -106,10 +120,10 @@ def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_topic(args.topic, args.max_per_batch).stream(spark)
 
 
-@_command("run", "orders", "lines", "lake", "--format")
+@_command("run", "orders", "lines", "lake", "--topic", "--many-files", "--format")
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Take the exports through topic, bronze, silver, gold and quality to CSV reports."""
-    return run_medallion(spark, args.orders, args.lines, _lake(args))
+    return run_medallion(spark, args.orders, args.lines, _lake(args), args.topic, not args.many_files)
 
 
 @_command("publish", "orders", "lines", "topic", "--limit")
@@ -182,7 +196,7 @@ def _history(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("compact", "bronze", "target", "--format")
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite bronze's new and grown days into a few large files each."""
+    """Merge bronze's new small files into a table with a few large files per day."""
     CompactedBronze(spark, args.target).compact(rebuild.read_bronze(spark, args.bronze, args.table_format))
 
 
@@ -198,11 +212,40 @@ def _merge_silver(spark: SparkSession, args: Namespace) -> None:
 
 @_command("refresh-products", "bronze", "target", "--format")
 def _refresh_products(spark: SparkSession, args: Namespace) -> None:
-    """Apply the bronze rows since the last refresh to an incremental product table."""
+    """Apply the new and changed months of bronze to an incremental product table."""
     bronze = rebuild.read_bronze(spark, args.bronze, args.table_format)
     IncrementalProductMetrics(spark, args.target).refresh(bronze)
 
 
+@_command("customer-history", "target", "--from-bronze", "--as-of", "--format")
+def _customer_history(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Load bronze into the daily versions of the customer table, or show that table as of a date."""
+    history = CustomerHistory(spark, args.target)
+    if args.from_bronze:
+        history.load(rebuild.read_bronze(spark, args.from_bronze, args.table_format))
+    return history.as_of(args.as_of) if args.as_of else None
+
+
+@_command("star", "silver", "data_dir", "target", "--format")
+def _star(spark: SparkSession, args: Namespace) -> None:
+    """Load silver and a data folder's catalog into a fact table with three dimensions."""
+    catalog = (load(spark, args.data_dir, name) for name in ("products", "aisles", "departments"))
+    SalesStar(spark, args.target).load(table_scan(spark, args.silver, args.table_format), *catalog)
+
+
+@_command("erase", "lake", "requests", "--from-exports")
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase the requesting customers from bronze, silver and gold. Stop the lake's streams first."""
+    arrival = () if args.from_exports else INGESTION_ORDER
+    erase_customers(spark, Lake(args.lake), table_scan(spark, args.requests), arrival)
+
+
+@_command("check-live", "live_silver", "live_gold")
+def _check_live(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the rows in which the live gold tables differ from a rebuild from live silver."""
+    return check_live_gold(spark, args.live_silver, args.live_gold)
+
+
 @_command("live", "topic", "target", "--tables", "--catalog", *_STREAM_OPTIONS)
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Keep silver and gold tables current straight from the topic."""
@@ -252,7 +295,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cartlake").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"cartlake {args.command}")
+    settings = FORMAT_SETTINGS.get(getattr(args, "table_format", DEFAULT_FORMAT))
+    spark = SparkSession.getActiveSession() or build_session(f"cartlake {args.command}", settings)
     try:
         result = args.run(spark, args)
     except (MissingInputError, FileExistsError) as error:

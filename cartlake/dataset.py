@@ -18,6 +18,7 @@ TABLE_SCHEMAS = {
     "products": schema.PRODUCT,
     "aisles": schema.AISLE,
     "departments": schema.DEPARTMENT,
+    "erasure_requests": schema.ERASURE_REQUEST,
 }
 
 

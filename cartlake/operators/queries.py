@@ -1,13 +1,15 @@
 """Dashboard figures and export checks, computed straight from a data folder (see `cartlake.dataset`)."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlake.dataset import load, load_silver
 from cartlake.functions.rules import is_valid
 from cartlake.operators import events, messages, quality, reports
 from cartlake.operators.cleaning import silver_clean
-from cartlake.operators.metrics import customer_metrics, hourly_metrics, product_metrics
+from cartlake.operators.metrics import customer_metrics, hourly_metrics, product_metrics, product_sales
 from cartlake.schema import MESSAGE
+from cartlake.workspace import materialize
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +49,10 @@ def peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 25 most ordered products."""
-    return reports.top_products(product_metrics(load_silver(spark, data_dir)))
+    """The 25 most ordered products. They are found by plain counts, and only theirs need distinct ones."""
+    silver = materialize(load_silver(spark, data_dir).select("product_id", "order_id", "user_id", "reordered"))
+    leaders = reports.top_products(product_sales(silver))
+    return reports.top_products(product_metrics(silver.join(F.broadcast(leaders), "product_id", "left_semi")))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Rewrite the small files that the bronze stream leaves into a few large files per ingestion day."""
 
 import logging
-import uuid
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +9,14 @@ from pyspark.sql.types import StructType
 
 from cartlake.functions.dates import utc_date
 from cartlake.schema import BRONZE
-from cartlake.sources.batch_table import BatchTable
+from cartlake.sources.location import Location
+from cartlake.sources.tables import VERSIONS, finish_swap, staging_folder, swap_in
+from cartlake.workspace import materialize, release
 
 log = logging.getLogger(__name__)
 
-COMPACTED = StructType(list(BRONZE)).add("ingestion_date", "date")
+_STORED = StructType(list(BRONZE)).add("source_file", "string").add("ingestion_date", "date")
+_ORIGIN = ["ingestion_date", "source_file"]
 
 
 class CompactionError(RuntimeError):
@@ -22,53 +24,54 @@ class CompactionError(RuntimeError):
 
 
 class CompactedBronze:
-    """Bronze partitioned by `ingestion_date`, with an index that names each day's current generation.
+    """Bronze as a plain Parquet table partitioned by `ingestion_date`, which every job that takes bronze can read.
 
-    New files take the place of old ones by a single commit to the index, after their rows are counted.
-    A run that stops earlier has changed nothing. No file is deleted, here or in the source.
+    Each row names the small file that it came from. So a day itself records what it has absorbed, and
+    absorbed files may stay in the source or be removed from it. A day's new files take the place of its
+    old ones only after their rows are counted.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
-        self._files = f"{root}/files"
-        self._index = BatchTable(
-            spark, f"{root}/days", "ingestion_date date, row_count bigint, generation string", ["ingestion_date"]
-        )
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._root = spark, Location(spark, path)
 
     def read(self) -> DataFrame:
         """All compacted rows. A filter on `ingestion_date` skips the files of other days."""
-        return self._scan({day.ingestion_date: day.generation for day in self._index.read().collect()})
+        return self._scan(self._root).drop("source_file")
 
     def compact(self, bronze: DataFrame) -> list[date]:
-        """Rewrite the days that are new or have grown since the last run, and return them."""
-        dated = bronze.select(*BRONZE.names, utc_date("ingestion_timestamp").alias("ingestion_date"))
-        done = dict(self._index.read().select("ingestion_date", "row_count").collect())
-        due = {day: rows for day, rows in _rows_per_day(dated).collect() if rows > done.get(day, 0)}
-        if not due:
-            return []
-
-        generation = f"g{uuid.uuid4().hex}"
-        recent = dated.where(F.col("ingestion_timestamp") >= datetime.combine(min(due), time(), UTC))
-        # Rebalancing gathers a small day in one task and splits a large day between several.
-        rewritten = recent.where(F.col("ingestion_date").isin(list(due))).hint("rebalance", "ingestion_date")
-        rewritten.write.partitionBy("ingestion_date").parquet(f"{self._files}/generation={generation}")
-
-        written = _rows_per_day(self._scan(dict.fromkeys(due, generation)))
-        if dict(written.collect()) != due:
-            raise CompactionError(f"Generation {generation} lost or repeated rows and is left unused")
-        self._index.upsert(written.withColumn("generation", F.lit(generation)), self._index.next_batch())
-        log.info("Compacted %d days into %s", len(due), self._files)
-        return sorted(due)
-
-    def _scan(self, generations: dict[date, str]) -> DataFrame:
-        if not generations:
-            return self._spark.createDataFrame([], COMPACTED).limit(0)
-        folders = {f"{self._files}/generation={generation}" for generation in generations.values()}
-        current = [f"{generation} {day}" for day, generation in generations.items()]
-        files = self._spark.read.schema(COMPACTED).option("basePath", self._files).parquet(*sorted(folders))
-        in_use = F.concat_ws(" ", "generation", "ingestion_date").isin(current)
-        return files.where(in_use).select(*COMPACTED.names)
-
-
-def _rows_per_day(dated: DataFrame) -> DataFrame:
-    return dated.groupBy("ingestion_date").agg(F.count("*").alias("row_count"))
+        """Merge the files of a scanned table that are not absorbed yet into their days, and return those days."""
+        for displaced in (self._root / VERSIONS).names("*/_*"):
+            finish_swap(self._root / displaced.partition("/")[0])
+        file = F.concat_ws("@", "_metadata.file_path", F.unix_millis("_metadata.file_modification_time"))
+        day = F.col("ingestion_date")
+        dated = bronze.select(*BRONZE.names, file, utc_date("ingestion_timestamp")).toDF(*_STORED.names)
+        compacted = self._scan(self._root)
+
+        absorbed = compacted.select(_ORIGIN).distinct()
+        new_files = materialize(dated.groupBy(_ORIGIN).count().join(absorbed, _ORIGIN, "left_anti"))
+        expected = dict(new_files.groupBy(day).sum("count").collect())
+        due = sorted(expected)
+        if due:
+            recent = dated.where(F.col("ingestion_timestamp") >= datetime.combine(due[0], time(), UTC))
+            added, held = recent.join(new_files, _ORIGIN, "left_semi"), compacted.where(day.isin(due))
+            for held_day, count in held.groupBy(day).count().collect():
+                expected[held_day] += count
+            self._replace_days(held.unionByName(added), expected)
+            log.info("Compacted %d days into %s", len(due), self._root.path)
+        release(new_files)
+        return due
+
+    def _replace_days(self, rows: DataFrame, expected: dict[date, int]) -> None:
+        with staging_folder(self._root) as staging:
+            written = staging / "days"
+            # Rebalancing gathers a small day in one task and splits a large day between several.
+            rows.hint("rebalance", "ingestion_date").write.partitionBy("ingestion_date").parquet(written.path)
+            if dict(self._scan(written).groupBy("ingestion_date").count().collect()) != expected:
+                raise CompactionError("The new files lost or repeated rows, and replace nothing")
+            for name in (f"ingestion_date={day}" for day in sorted(expected)):
+                swap_in(written / name, self._root / name)
+
+    def _scan(self, folder: Location) -> DataFrame:
+        if not folder.count("ingestion_date=*"):
+            return self._spark.createDataFrame([], _STORED).limit(0)
+        return self._spark.read.schema(_STORED).parquet(folder.path)

@@ -2,27 +2,32 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.functions.dates import utc_date
-from cartlake.functions.numbers import reorder_rate
+from cartlake.functions.numbers import reorder_rate, row_checksum
 from cartlake.functions.rules import is_valid, obeys_rules
 from cartlake.operators.cleaning import INGESTION_ORDER, dedup_events
 from cartlake.operators.messages import decode_events
-from cartlake.schema import EVENT, EVENT_FIELDS, EVENT_KEY, SEND_ORDER
+from cartlake.schema import BRONZE, EVENT, EVENT_FIELDS, EVENT_KEY, SEND_ORDER
 from cartlake.sources.batch_table import BatchTable
 from cartlake.sources.folders import union_parts
-from cartlake.workspace import materialize
+from cartlake.sources.location import Location
+from cartlake.workspace import materialize, release
 
 log = logging.getLogger(__name__)
 
 _PRODUCT_COUNTS = ("total_orders", "unique_users", "total_reorders", "total_product_events")
 _PRODUCT_TABLE = """
     product_id bigint, total_orders bigint, unique_users bigint, total_reorders bigint,
-    total_product_events bigint, reorder_rate double, inserted_month date, updated_month date
+    total_product_events bigint, reorder_rate double, inserted_month date, updated_month date,
+    increments array<struct<
+        month: date, total_orders: bigint, unique_users: bigint, total_reorders: bigint, total_product_events: bigint
+    >>
 """
 
 
@@ -40,89 +45,148 @@ class IncrementalSilver:
         """The valid events, each with its `origin`: bronze or topic."""
         return self.first_copies.read().where(is_valid()).select(*EVENT_FIELDS, "origin")
 
-    def merge_bronze(self, bronze: DataFrame, batch_id: int | None = None) -> None:
+    def merge_bronze(self, bronze: DataFrame) -> None:
         """Insert the earliest ingested copy of each key that the table has not seen."""
-        self._merge(bronze, INGESTION_ORDER, "bronze", batch_id)
+        self._merge(bronze, INGESTION_ORDER, "bronze")
 
     def merge_messages(self, messages: DataFrame) -> None:
         """Insert the earliest sent copy of each key that the table has not seen."""
-        self._merge(decode_events(messages, keep=SEND_ORDER), SEND_ORDER, "topic", None)
+        self._merge(decode_events(messages, keep=SEND_ORDER), SEND_ORDER, "topic")
 
-    def _merge(self, events: DataFrame, arrival: Sequence[str], origin: str, batch_id: int | None) -> None:
+    def _merge(self, events: DataFrame, arrival: Sequence[str], origin: str) -> None:
         firsts = dedup_events(events.where(obeys_rules(*EVENT_KEY)), arrival)
         if self.first_copies.last_batch() is not None:
             firsts = _not_in(firsts, self.first_copies.read(), list(EVENT_KEY))
         unseen = firsts.withColumns({"origin": F.lit(origin), "arrived_at": F.col(arrival[0])})
-        self.first_copies.append(unseen, self.first_copies.next_batch() if batch_id is None else batch_id)
+        self.first_copies.append(unseen, self.first_copies.next_batch())
+
+
+class FirstCopies:
+    """The earliest ingested copy of every event, valid or not, in whatever order bronze's rows are offered."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = BatchTable(spark, path, BRONZE, key=EVENT_KEY)
+
+    def silver(self) -> DataFrame:
+        """The first copies that are valid."""
+        return self._table.read().where(is_valid())
+
+    def offer(self, bronze: DataFrame) -> None:
+        """Store the rows whose key is new, or that come before its stored copy. Offering them again changes nothing."""
+        firsts = dedup_events(bronze.select(*BRONZE.names).where(obeys_rules(*EVENT_KEY)))
+        if self._table.last_batch() is not None:
+            firsts = materialize(firsts)
+            stored = materialize(self._table.read(matching=firsts.select(*EVENT_KEY)))
+            firsts = dedup_events(firsts.union(stored)).subtract(stored)
+        self._table.upsert(firsts, self._table.next_batch())
+
+
+class AppliedMonths:
+    """A ledger of the UTC months of bronze that a job has applied, each with a digest of its rows at the time."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Location(spark, path)
+
+    def pending(self, bronze: DataFrame) -> dict[date, str]:
+        """The months to apply with their digests, in order: the first that is new or has changed, and all after it.
+
+        Rows that tie with or lie before applied ones are thus noticed too. A month that has left bronze stays applied.
+        """
+        checksum = F.hex(F.xxhash64(F.count("*"), F.sum(row_checksum(*BRONZE.names))))
+        entries = (name.split("_") for name in self._folder.names("[0-9]*"))
+        applied = {date.fromisoformat(month): (int(number), digest) for number, month, digest in entries}
+        digests = {month: digest for month, (_, digest) in applied.items()}
+        months = sorted((digests | dict(bronze.groupBy(ingestion_month()).agg(checksum).collect())).items())
+        previous = -1
+        for place, (month, current) in enumerate(months):
+            number, recorded = applied.get(month, (-1, None))
+            if recorded != current or number < previous:
+                return dict(months[place:])
+            previous = number
+        return {}
+
+    def record(self, month: date, digest: str) -> None:
+        """Note that a month has been applied."""
+        (self._folder / f"{self._folder.count('[0-9]*'):08}_{month}_{digest}").touch()
+
+
+def ingestion_month() -> Column:
+    """The first day of the UTC month in which a row was ingested."""
+    return F.trunc(utc_date("ingestion_timestamp"), "month").alias("month")
+
+
+def ingested_since(day: date) -> Column:
+    """A condition that reaches the scan, and so skips older files."""
+    return F.col("ingestion_timestamp") >= datetime.combine(day, time(), UTC)
+
+
+def first_meetings(silver: DataFrame, since: date, key: list[str]) -> DataFrame:
+    """The values of `key` that silver has had only `since` a day, each with its first `ingestion_timestamp`."""
+    first = F.min("ingestion_timestamp").alias("ingestion_timestamp")
+    recent, earlier = silver.where(ingested_since(since)).groupBy(key).agg(first), silver.where(~ingested_since(since))
+    return recent if earlier.isEmpty() else _not_in(recent, earlier, key)
 
 
 class IncrementalProductMetrics:
     """The gold product table, kept current from bronze in increments of one UTC calendar month.
 
-    A batch is numbered by its latest ingestion time, so each table's last batch records how far that
-    table has got. A month that was still open at one refresh is continued at the next. Bronze must
-    grow in order of ingestion time, as it does when one stream appends to it.
+    A product's row remembers what each month added to it. So a month can be applied again, as it is
+    when it has grown or an earlier one has changed, and the table always ends up as a rebuild would.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.silver = IncrementalSilver(spark, f"{root}/silver")
+        self._first_copies = FirstCopies(spark, f"{root}/first_copies")
+        self._months = AppliedMonths(spark, f"{root}/applied_months")
         self.products = BatchTable(spark, f"{root}/product_metrics", _PRODUCT_TABLE, key=["product_id"])
 
     def read(self) -> DataFrame:
         """The product metrics, with the months in which each row was inserted and last updated."""
-        return self.products.read()
+        return self.products.read().drop("increments")
 
     def refresh(self, bronze: DataFrame) -> int:
-        """Apply the bronze rows that were ingested since the last refresh. Returns how many increments."""
-        arrived = bronze.where(_later_than("ingestion_timestamp", self.silver.first_copies.last_batch()))
-        latest = arrived.agg(F.unix_micros(F.max("ingestion_timestamp"))).first()[0]
-        if latest is not None:
-            self.silver.merge_bronze(arrived, batch_id=latest)
-
-        changes = materialize(self._pending_changes())
-        increments = sorted(changes.groupBy("updated_month").agg(F.unix_micros(F.max("through"))).collect())
-        for month, batch_id in increments:
-            self._upsert(changes.where(F.col("updated_month") == month), batch_id)
-        log.info("Applied %d increments", len(increments))
-        return len(increments)
-
-    def _pending_changes(self) -> DataFrame:
-        """What each month that is not applied yet adds to each product. A backlog takes one pass as well.
-
-        An order or a customer counts for a product in the month in which they first met.
-        """
-        silver = self.silver.first_copies.read().where(is_valid())
-        applied = self.products.last_batch()
-        is_pending = _later_than("arrived_at", applied)
-        pending = silver.where(is_pending)
-
-        def newcomers(member: str, count: str) -> DataFrame:
-            met = pending.groupBy("product_id", member).agg(F.min("arrived_at").alias("arrived_at"))
-            if applied is not None:
-                met = _not_in(met, silver.where(~is_pending), ["product_id", member])
-            return met.select("product_id", "arrived_at", F.lit(1).alias(count))
-
-        lines = pending.selectExpr(
-            "product_id", "arrived_at", "reordered AS total_reorders", "1 AS total_product_events"
+        """Apply the months of bronze that are new or have changed. Returns how many increments."""
+        pending = self._months.pending(bronze)
+        if pending:
+            self._first_copies.offer(bronze.where(ingested_since(min(pending))))
+            increments = materialize(self._increments(min(pending)))
+            for month, digest in pending.items():
+                self._apply(increments.where(F.col("month") == month), month)
+                self._months.record(month, digest)
+            release(increments)
+        log.info("Applied %d increments", len(pending))
+        return len(pending)
+
+    def _increments(self, since: date) -> DataFrame:
+        """What each month adds to each product. An order or a customer counts in the month in which they first met."""
+        silver = self._first_copies.silver()
+        lines = silver.where(ingested_since(since)).selectExpr(
+            "product_id", "ingestion_timestamp", "reordered AS total_reorders", "1 AS total_product_events"
         )
-        return (
-            union_parts([lines, newcomers("order_id", "total_orders"), newcomers("user_id", "unique_users")])
-            .groupBy("product_id", F.trunc(utc_date("arrived_at"), "month").alias("updated_month"))
-            .agg(*(F.sum(name).alias(name) for name in _PRODUCT_COUNTS), F.max("arrived_at").alias("through"))
-            .withColumn("inserted_month", F.col("updated_month"))
-        )
-
-    def _upsert(self, changes: DataFrame, batch_id: int) -> None:
+        orders = first_meetings(silver, since, ["product_id", "order_id"]).withColumn("total_orders", F.lit(1))
+        users = first_meetings(silver, since, ["product_id", "user_id"]).withColumn("unique_users", F.lit(1))
+        by_month = union_parts([lines, orders, users]).groupBy("product_id", ingestion_month())
+        return by_month.agg(*(F.sum(name).alias(name) for name in _PRODUCT_COUNTS))
+
+    def _apply(self, increment: DataFrame, month: date) -> None:
+        """Put one month's increment in the place of what that month added before, if anything."""
+        stored = self.products.read().select("product_id", F.inline("increments"))
+        is_month = F.col("month") == month
+        withdrawn = stored.where(is_month).select("product_id", "month")
+        counted = F.when(F.col("total_product_events") > 0, F.struct("month", *_PRODUCT_COUNTS))
         changed = (
-            union_parts([changes, self.products.read(matching=changes.select("product_id"))])
+            union_parts([increment, withdrawn, stored.where(~is_month)])
             .groupBy("product_id")
             .agg(
                 *(F.sum(name).alias(name) for name in _PRODUCT_COUNTS),
-                F.min("inserted_month").alias("inserted_month"),
-                F.max("updated_month").alias("updated_month"),
+                F.min(counted["month"]).alias("inserted_month"),
+                F.max(counted["month"]).alias("updated_month"),
+                F.collect_list(counted).alias("increments"),
+                F.bool_or(is_month).alias("is_changed"),
             )
+            .where("is_changed")
+            .select("*", reorder_rate("total_product_events"))
         )
-        self.products.upsert(changed.select("*", reorder_rate("total_product_events")), batch_id)
+        self.products.upsert(changed, self.products.next_batch(), deleted=F.size("increments") == 0)
 
 
 def _not_in(new: DataFrame, history: DataFrame, key: list[str]) -> DataFrame:
@@ -133,8 +197,3 @@ def _not_in(new: DataFrame, history: DataFrame, key: list[str]) -> DataFrame:
     """
     new = materialize(new)
     return new.join(history.join(new, key, "left_semi"), key, "left_anti")
-
-
-def _later_than(timestamp: str, epoch_micros: int | None) -> Column:
-    """A condition that reaches the scan, and so skips older files."""
-    return F.lit(True) if epoch_micros is None else F.col(timestamp) > F.timestamp_micros(F.lit(epoch_micros))

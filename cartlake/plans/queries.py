@@ -6,14 +6,17 @@ The tables go to a scratch folder that lasts as long as the Spark application.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.dataset import load, table_path
+from cartlake.dataset import load, load_silver, table_path
+from cartlake.operators.metrics import stack_gold
 from cartlake.plans import inspection, rebuild
 from cartlake.plans.compaction import CompactedBronze
+from cartlake.plans.erasure import erase_customers
 from cartlake.plans.export import export_tables
+from cartlake.plans.history import CustomerHistory
 from cartlake.plans.incremental import IncrementalProductMetrics, IncrementalSilver
 from cartlake.plans.lake import GOLD_TABLES, Lake
-from cartlake.sources.folders import union_parts
-from cartlake.sources.tables import table_scan
+from cartlake.plans.star import SalesStar
+from cartlake.sources.tables import table_overwrite, table_scan
 from cartlake.workspace import scratch_folder
 
 
@@ -41,21 +44,11 @@ def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _scratch_lake(spark, data_dir)
     rebuild.rebuild_silver(spark, lake.bronze, lake.silver)
     rebuild.rebuild_gold(spark, lake.silver, lake.gold)
+    return _stored_gold(spark, lake)
 
-    def labelled(name: str) -> DataFrame:
-        table = lake.report_table(spark, name).withColumnRenamed("total_product_events", "total_products")
-        return table.withColumns({"table_name": F.lit(name), "group_id": table[0].cast("long")})
 
-    return union_parts(map(labelled, GOLD_TABLES)).select(
-        "table_name",
-        "group_id",
-        "total_orders",
-        "unique_users",
-        "total_products",
-        "total_reorders",
-        "avg_cart_size",
-        "reorder_rate",
-    )
+def _stored_gold(spark: SparkSession, lake: Lake) -> DataFrame:
+    return stack_gold({name: lake.report_table(spark, name) for name in GOLD_TABLES})
 
 
 def quality_metrics_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,3 +106,34 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     compacted = CompactedBronze(spark, scratch_folder(spark, "compacted"))
     compacted.compact(load(spark, data_dir, "bronze_orders"))
     return compacted.read()
+
+
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold tables, and the rows left in the layers, after the requesting customers were erased from a lake."""
+    lake = Lake(scratch_folder(spark, "lake"))
+    table_overwrite(load(spark, data_dir, "bronze_orders"), lake.bronze)
+    rebuild.rebuild_silver(spark, lake.bronze, lake.silver)
+    rebuild.rebuild_gold(spark, lake.silver, lake.gold)
+    erase_customers(spark, lake, load(spark, data_dir, "erasure_requests"))
+    layers = {"bronze_record_count": lake.bronze, "silver_record_count": lake.silver}
+    counts = {name: F.lit(table_scan(spark, path).count()).cast("long") for name, path in layers.items()}
+    return _stored_gold(spark, lake).withColumns(counts)
+
+
+def customer_metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day's version of each customer's metrics, after bronze was loaded month by month."""
+    history = CustomerHistory(spark, scratch_folder(spark, "history"))
+    history.load(load(spark, data_dir, "bronze_orders"))
+    return history.read()
+
+
+def sales_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sales facts, joined to their product, customer and date dimensions."""
+    star = SalesStar(spark, scratch_folder(spark, "star"))
+    catalog = (load(spark, data_dir, name) for name in ("products", "aisles", "departments"))
+    star.load(load_silver(spark, data_dir), *catalog)
+    columns = """
+        order_id product_id add_to_cart_order user_id order_hour_of_day reordered product_key customer_key
+        sales_date week_start first_sales_date in_catalog product_name aisle department
+    """
+    return star.read().select(columns.split())

@@ -63,3 +63,5 @@ PRODUCT = _struct(
 )
 AISLE = _struct(aisle_id=LongType(), aisle=StringType())
 DEPARTMENT = _struct(department_id=LongType(), department=StringType())
+
+ERASURE_REQUEST = _struct(request_id=LongType(), user_id=LongType(), requested_at=TimestampType())

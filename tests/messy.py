@@ -1,6 +1,7 @@
 """Tiny tables that are dense in ties, conflicts, nulls and extremes. All of it is made up for the tests."""
 
 import math
+from itertools import cycle
 from random import Random
 
 from tests.builders import at, event, inbox_file, message
@@ -49,10 +50,11 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
     for row in random.sample(bronze, 12):
         row["days_since_prior_order"] = random.choice([math.nan, math.inf])
     headers = list({row["order_id"]: row for row in bronze}.values())
+    channels = cycle([" Web", "web", "APP ", None, "store", "", "web"])
     return {
         "bronze_orders": bronze,
         "order_messages": messy_messages(random),
-        "source_orders": [row | {"sales_channel": " Web"} for row in headers[5:] + random.sample(bronze, 25)],
+        "source_orders": [row | {"sales_channel": next(channels)} for row in headers[5:] + random.sample(bronze, 25)],
         "source_order_lines": [_damaged(random, row) for row in random.sample(bronze, len(bronze) * 3 // 4)],
         "inbox_files": messy_files(),
         "products": [
@@ -66,6 +68,7 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
         ],
         "aisles": [{"aisle_id": 1, "aisle": "tea"}, {"aisle_id": 2, "aisle": None}],
         "departments": [{"department_id": number, "department": "pantry"} for number in (1, 2, 3)],
+        "erasure_requests": [{"request_id": n, "user_id": user} for n, user in enumerate([7, 7, None, 999, 3, HUGE_ID])],
     }
 
 

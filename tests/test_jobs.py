@@ -3,23 +3,29 @@
 import csv
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
+from cartlake.audits.topic import offset_audit
 from cartlake.cli import main
-from cartlake.dataset import load, table_path
-from cartlake.plans import compaction, medallion, rebuild
-from cartlake.plans.export import ExportMismatchError, verify_same_rows
-from cartlake.plans.incremental import IncrementalProductMetrics, IncrementalSilver
+from cartlake.dataset import load, load_silver, table_path
+from cartlake.operators.cleaning import silver_clean
+from cartlake.operators.metrics import customer_metrics
+from cartlake.plans import compaction, export, medallion, rebuild
+from cartlake.plans.export import ExportMismatchError, export_tables, verify_same_rows
+from cartlake.plans.history import CustomerHistory
+from cartlake.plans.incremental import AppliedMonths, IncrementalProductMetrics, IncrementalSilver
 from cartlake.plans.inspection import dashboard_panels, validate_layers
-from cartlake.plans.lake import Lake
+from cartlake.plans.lake import GOLD_TABLES, Lake
 from cartlake.plans.publish import PublishReport, publish_exports
-from cartlake.schema import BRONZE
-from cartlake.sources.batch_table import BatchTable
-from cartlake.sources.tables import MissingInputError, table_scan
+from cartlake.plans.star import BrokenStarError, SalesStar
+from cartlake.schema import BRONZE, MESSAGE
+from cartlake.sources.location import Location
+from cartlake.sources.tables import MissingInputError, table_overwrite, table_scan
 from cartlake.sources.topic import FolderTopic
 from cartlake.statements import statement
-from tests.builders import at, cart, event, frame, tuples, write_rows
+from tests.builders import at, cart, event, frame, message, tuples, write_dataset, write_rows
 from tests.compare import assert_same_rows, run_sql
 
 ORDERS_CSV = """order_id,user_id,channel,order_number,order_dow,order_hour_of_day,days_since_prior_order
@@ -116,6 +122,8 @@ def test_the_command_line_runs_the_incremental_jobs(spark, exports, lake, tmp_pa
         "compact": [lake.bronze, ...],
         "merge-silver": [..., "--from-bronze", lake.bronze, "--from-topic", lake.topic],
         "refresh-products": [lake.bronze, ...],
+        "customer-history": [..., "--from-bronze", lake.bronze, "--as-of", "2025-03-02"],
+        "star": [lake.silver, small_dir, ...],
         "live": [lake.topic, ..., "--once", "--tables", "velocity", "--catalog", *catalog],
         "watch": ["quality", lake.topic, ..., "--once"],
         "query": ["peak_hour", small_dir, "--output", ...],
@@ -123,6 +131,7 @@ def test_the_command_line_runs_the_incremental_jobs(spark, exports, lake, tmp_pa
     for name, arguments in commands.items():
         assert main([name, *(str(tmp_path / name) if value is ... else value for value in arguments)]) == 0
         assert list((tmp_path / name).rglob("*.parquet"))
+    assert main(["check-live", *[str(tmp_path / "live")] * 2]) == 0
 
 
 def test_a_missing_table_stops_the_readers_with_a_clear_error(spark, lake, capsys):
@@ -206,24 +215,135 @@ def test_the_product_refresh_resumes_after_a_stop_and_in_mid_month(spark, messy_
     assert_same_rows(resumed.read(), run_sql(messy_dir, statement("gold_incremental_refresh")))
 
 
-def test_compaction_rewrites_only_changed_days_and_never_half(spark, tmp_path, monkeypatch):
-    old = frame(spark, [event(i, ingestion_timestamp=at(days=i % 2)) for i in range(40)]).repartition(10)
-    grown = old.union(frame(spark, [event(ingestion_timestamp=at(days=day)) for day in (1, 2, 2)]))
-    table = compaction.CompactedBronze(spark, str(tmp_path))
-    assert len(table.compact(old)) == len(list(tmp_path.glob("files/*/ingestion_date=*/*.parquet"))) == 2
-
+def test_a_refresh_after_tied_and_back_dated_rows_equals_a_rebuild(spark, tmp_path):
+    arrivals = [
+        [event(1), event(5, 101, ingestion_timestamp=at(days=40)), event(6, 102, ingestion_timestamp=at(days=40))],
+        [event(2), event(1, user_id=3)],
+        [event(5, 101, reordered=9, ingestion_timestamp=at(days=-9)), event(7, 102, ingestion_timestamp=at(days=-9))],
+    ]
+    rows = []
+    for arrived, months in zip(arrivals, (2, 2, 3)):
+        rows += arrived
+        folder = write_dataset(tmp_path / f"data-{len(rows)}", bronze_orders=rows)
+        products, history = IncrementalProductMetrics(spark, tmp_path / "a"), CustomerHistory(spark, tmp_path / "b")
+        assert products.refresh(frame(spark, rows)) == history.load(frame(spark, rows)) == months
+        assert_same_rows(products.read(), run_sql(folder, statement("gold_incremental_refresh")))
+        assert_same_rows(history.read(), run_sql(folder, statement("customer_metrics_history")))
+    assert products.refresh(frame(spark, rows[1:3])) == history.load(frame(spark, rows)) == 0
+
+
+def test_the_customer_history_resumes_and_reproduces_any_day(spark, messy_dir, tmp_path, monkeypatch):
+    bronze, history = load(spark, messy_dir, "bronze_orders"), CustomerHistory(spark, str(tmp_path))
     with monkeypatch.context() as patch, pytest.raises(Interruption):
-        patch.setattr(BatchTable, "upsert", interrupt)
-        table.compact(grown)
-    scan = table._scan
-    with monkeypatch.context() as patch, pytest.raises(compaction.CompactionError):
-        patch.setattr(table, "_scan", lambda generations: scan(generations).distinct())
-        table.compact(grown)
-    assert_same_rows(table.read().drop("ingestion_date"), old)
-
-    assert table.compact(grown) == [date(2025, 3, 3), date(2025, 3, 4)]
-    assert table.compact(grown) == []
-    assert_same_rows(table.read().drop("ingestion_date"), grown)
+        patch.setattr(AppliedMonths, "record", interrupt)
+        history.load(bronze)
+    assert history.load(bronze) > 1
+    for day in (-30, 0, 29, 500):
+        known_then = silver_clean(bronze.where(bronze.ingestion_timestamp < at(days=day + 1)))
+        assert_same_rows(history.as_of(at(days=day).date()), customer_metrics(known_then))
+
+
+class TestCompaction:
+    OLD = [[event(order, ingestion_timestamp=at(days=day)) for day in (0, 1)] for order in range(5)]
+    LATE = [event(9, ingestion_timestamp=at(days=day)) for day in (1, 2, 2)]
+
+    @pytest.fixture
+    def table(self, spark, tmp_path):
+        for number, rows in enumerate(self.OLD):
+            write_rows(tmp_path / "old" / f"{number}.parquet", rows, BRONZE)
+        write_rows(tmp_path / "pruned" / "late.parquet", self.LATE, BRONZE)
+        table = compaction.CompactedBronze(spark, str(tmp_path / "days"))
+        assert len(table.compact(rebuild.read_bronze(spark, tmp_path / "old"))) == 2
+        return table
+
+    def test_late_rows_join_their_day_after_the_source_was_pruned(self, spark, table, tmp_path):
+        pruned = rebuild.read_bronze(spark, tmp_path / "pruned")
+        assert table.compact(pruned) == [date(2025, 3, 3), date(2025, 3, 4)]
+        assert table.compact(pruned) == table.compact(rebuild.read_bronze(spark, tmp_path / "old")) == []
+        assert len(list(tmp_path.glob("days/ingestion_date=*/*.parquet"))) == 3
+        assert_same_rows(rebuild.read_bronze(spark, tmp_path / "days"), frame(spark, sum(self.OLD, self.LATE)))
+        assert rebuild.rebuild_silver(spark, tmp_path / "days", tmp_path / "silver") == 6
+
+    def test_a_miscount_or_a_stop_between_two_renames_loses_nothing(self, spark, table, tmp_path, monkeypatch):
+        pruned, scan, move = rebuild.read_bronze(spark, tmp_path / "pruned"), table._scan, Location.move_to
+        with monkeypatch.context() as patch, pytest.raises(compaction.CompactionError):
+            patch.setattr(table, "_scan", lambda folder: scan(folder).distinct())
+            table.compact(pruned)
+        assert_same_rows(table.read().drop("ingestion_date"), frame(spark, sum(self.OLD, [])))
+        with monkeypatch.context() as patch, pytest.raises(Interruption):
+            patch.setattr(Location, "move_to", lambda old, new: interrupt() if "_writing" in old.path else move(old, new))
+            table.compact(pruned)
+        table.compact(pruned)
+        assert_same_rows(table.read().drop("ingestion_date"), frame(spark, sum(self.OLD, self.LATE)))
+
+
+def test_a_rebuild_that_fails_in_mid_write_leaves_every_old_table_and_export(spark, lake, monkeypatch):
+    def stored():
+        folders = [lake.silver, *map(lake.report_path, GOLD_TABLES)]
+        exported = [spark.read.text(f"{lake.exports}/{name}") for name in GOLD_TABLES]
+        return list(map(tuples, [*(spark.read.parquet(folder) for folder in folders), *exported]))
+
+    def with_a_failing_task(write):
+        failing = spark.range(1).where("assert_true(id < 0, 'made up') IS NULL").drop("id")
+        return lambda rows, *arguments: write(rows.unionByName(failing, allowMissingColumns=True), *arguments)
+
+    write_rows(f"{lake.bronze}/old.parquet", cart(1, range(3)), BRONZE)
+    rebuild.rebuild_layers(spark, lake)
+    export_tables(spark, lake, lake.exports)
+    before = stored()
+    write_rows(f"{lake.bronze}/new.parquet", cart(2, range(9)), BRONZE)
+    with monkeypatch.context() as patch:
+        for module, name in ((rebuild, "table_overwrite"), (export, "csv_export")):
+            patch.setattr(module, name, with_a_failing_task(getattr(module, name)))
+        jobs = [(rebuild.rebuild_layers, lake), (rebuild.rebuild_gold, lake.silver, lake.gold)]
+        for job, *arguments in [*jobs, (export_tables, lake, lake.exports)]:
+            with pytest.raises(Exception, match="made up"):
+                job(spark, *arguments)
+    assert stored() == before and not list(Path(lake.root).rglob("_writing*/**/part-*"))
+    rebuild.rebuild_layers(spark, lake)
+    assert table_scan(spark, lake.silver).count() == 12
+
+
+def test_the_flow_over_a_shared_topic_continues_its_offsets(spark, exports, lake, tmp_path):
+    topic = str(tmp_path / "shared")
+    others = [message(40 + partition, event(77) if partition else b"{", partition=partition) for partition in range(12)]
+    write_rows(f"{topic}/others.parquet", others, MESSAGE)
+    for _ in range(2):
+        assert main(["run", *exports, lake.root, "--topic", topic, "--many-files"]) == 0
+    assert set(tuples(offset_audit(FolderTopic(topic).read(spark)), "missing_offsets")) == {(0,)}
+    assert table_scan(spark, lake.bronze).count() == 17 and table_scan(spark, lake.silver).count() == 4
+    assert table_scan(spark, lake.quality).first().quality_status == "FAILED"
+
+
+def test_the_command_line_starts_its_session_with_the_format_s_settings(lake, monkeypatch):
+    def build_session(name, settings):
+        raise Interruption(settings)
+
+    monkeypatch.setattr("cartlake.cli.SparkSession.getActiveSession", lambda: None)
+    monkeypatch.setattr("cartlake.cli.build_session", build_session)
+    with pytest.raises(Interruption, match="DeltaSparkSessionExtension.*DeltaCatalog"):
+        main(["validate", lake.root, "--format", "delta"])
+
+
+def test_a_later_load_of_the_star_keeps_its_keys_and_repeats_no_fact(spark, messy_dir, tmp_path):
+    silver, star = load_silver(spark, messy_dir), SalesStar(spark, str(tmp_path))
+    catalog = [load(spark, messy_dir, name) for name in ("products", "aisles", "departments")]
+
+    def keys():
+        return [{row[:2] for row in star.table(name).collect()} for name in ("dim_product", "dim_customer")]
+
+    star.load(silver.where("user_id > 5 AND product_id > 3"), *catalog)
+    given = keys()
+    star.load(silver, *catalog)
+    assert all(old < new and len(dict(new)) == len(new) for old, new in zip(given, keys()))
+    expected = run_sql(messy_dir, statement("sales_star_schema"))
+    assert_same_rows(star.read().select(expected.column_names), expected)
+    days = [day.toordinal() for day, in tuples(star.table("dim_date"), "sales_date")]
+    assert days == list(range(days[0], days[-1] + 1))
+
+    table_overwrite(star.table("dim_customer").where("user_id != 7"), tmp_path / "dim_customer")
+    with pytest.raises(BrokenStarError, match="dim_customer has 0 rows"):
+        star.check()
 
 
 def test_an_export_that_differs_from_its_table_is_caught(spark):

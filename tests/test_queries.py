@@ -14,12 +14,13 @@ QUERIES = all_queries()
 EXACT = [name for name in QUERIES if has_statement(name)]
 LEARNED_OR_ESTIMATED = [name for name in QUERIES if name not in EXACT]
 
-# Columns that hold the time of the run or a free sample. The tests of their jobs cover them.
+# Columns that hold the time of the run, a free sample or a free key. The tests of their jobs cover them.
 UNSTATED = {
     "silver_rebuild": ["silver_processed_timestamp"],
     "quality_metrics_run": ["created_at"],
     "validate_layers": ["schema_text", "sample_rows"],
     "bronze_stream_ingest": ["ingestion_timestamp"],
+    "sales_star_schema": ["product_key", "customer_key"],
 }
 
 
