@@ -8,7 +8,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cartlake.dataset import TABLE_SCHEMAS, table_path
 from cartlake.statements import self_contained
 
 # Plans small inputs as large ones are planned: with many partitions and no automatic broadcast.
@@ -28,11 +27,10 @@ def data_dir(scale: str) -> str:
 def run_sql(folder: str, query: str) -> pa.Table:
     """The result of a complete query over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(table_path(folder, name))
-            if path.exists():
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in query:
                 files = path / "**" / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(query))
 
 
