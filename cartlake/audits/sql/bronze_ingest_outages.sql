@@ -5,7 +5,8 @@ WITH arrivals AS (
 ), profile AS (
     SELECT hour % 168 AS hour_of_week, count(*) AS orders FROM arrivals GROUP BY ALL
 ), typical AS (
-    SELECT median(orders) / sum(orders) / 3600 AS scale FROM (SELECT count(*) AS orders FROM arrivals GROUP BY hour // 168)
+    SELECT median(orders) / sum(orders) / 3600 AS scale
+    FROM (SELECT count(*) AS orders FROM arrivals GROUP BY hour // 168)
 ), pauses AS (
     SELECT lag(resumed_at) OVER (ORDER BY resumed_at) AS silent_from, resumed_at, backlog_rows
     FROM (SELECT ingestion_timestamp AS resumed_at, count(*) AS backlog_rows FROM bronze_orders GROUP BY ALL)

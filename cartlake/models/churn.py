@@ -20,7 +20,7 @@ def predict_churn(silver: DataFrame, horizon: int = 28, backtest: bool = True) -
     start = (visits.agg(F.max("day")).first()[0] or 0) + 1 - (horizon if backtest else 0)
 
     overdue = F.col("idle_days") / (F.col("usual_gap") + 1)
-    features = [F.log("idle_days"), F.log("earlier_orders"), F.log("known_days"), F.log1p("usual_gap"), F.log1p(overdue)]
+    features = [*map(F.log, ("idle_days", "earlier_orders", "known_days")), F.log1p("usual_gap"), F.log1p(overdue)]
     probability = fit_probability(_examples(visits, start - horizon, horizon), "churned", features, F.log(overdue / 2))
     churned = F.when(F.lit(backtest), F.col("churned")).alias("churned")
     asked = _examples(visits, start, horizon)

@@ -18,8 +18,8 @@ def fit_linear(estimator: Estimator, examples: DataFrame, label: str, features:
     """
     named = {f"x{index}": feature.cast("double") for index, feature in enumerate(features)}
     table = materialize(examples.select(F.col(label).cast("double"), *named.values()).toDF("label", *named))
-    varies = table.selectExpr("count(*) AS examples", *(f"min({name}) < max({name}) AS {name}" for name in table.columns))
-    varies = varies.first()
+    spreads = (f"min({name}) < max({name}) AS {name}" for name in table.columns)
+    varies = table.selectExpr("count(*) AS examples", *spreads).first()
     # The solver would give a constant feature an arbitrary weight, out of rounding noise.
     useful, predictor = [name for name in named if varies[name]], None
     if useful and varies.label:

@@ -63,8 +63,9 @@ def hourly_metrics(silver: DataFrame) -> DataFrame:
 
 def stack_gold(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The three gold tables as one, by `table_name` and `group_id`. A figure that a table lacks is null."""
-    labelled = (
-        table.withColumns({"table_name": F.lit(name), "group_id": table[0].cast("long")}) for name, table in tables.items()
-    )
-    stacked = union_parts(table.withColumnRenamed("total_product_events", "total_products") for table in labelled)
-    return stacked.select("table_name", "group_id", *GOLD_FIGURES)
+
+    def labelled(name: str, table: DataFrame) -> DataFrame:
+        labels = {"table_name": F.lit(name), "group_id": table[0].cast("long")}
+        return table.withColumns(labels).withColumnRenamed("total_product_events", "total_products")
+
+    return union_parts(map(labelled, tables, tables.values())).select("table_name", "group_id", *GOLD_FIGURES)

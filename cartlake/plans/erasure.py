@@ -126,7 +126,8 @@ def _restore_sink_log(spark: SparkSession, table: Location, batches: list[str])
     files = spark.read.parquet(table.path).select("_metadata.*").dropDuplicates(["file_path"])
     entries = [row[0] for row in files.selectExpr(entry).collect()]
     for name in batches:
-        (table / f"{_SINK_LOG}/{name}").write_bytes("\n".join(["v1", *(entries if name == batches[-1] else [])]).encode())
+        lines = ["v1", *entries] if name == batches[-1] else ["v1"]
+        (table / f"{_SINK_LOG}/{name}").write_bytes("\n".join(lines).encode())
 
 
 def _batch_number(name: str) -> int:

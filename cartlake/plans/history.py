@@ -73,7 +73,7 @@ class CustomerHistory:
         in_time, is_gone = Window.partitionBy("user_id").orderBy("valid_from"), F.col("total_products").isNull()
         valid_to = F.min(F.when(~is_gone, F.col("valid_from"))).over(in_time.rowsBetween(1, Window.unboundedFollowing))
         totals = {name: F.sum(name).over(in_time) for name in _COUNTS}
-        versions = days.withColumns({"is_gone": is_gone, "valid_to": valid_to, "is_current": valid_to.isNull(), **totals})
+        versions = days.withColumns(dict(totals, is_gone=is_gone, valid_to=valid_to, is_current=valid_to.isNull()))
         changed = versions.where(~is_start | ~F.col("valid_to").eqNullSafe(F.col("stored_end")))
         self.versions.upsert(
             changed.select("*", avg_cart_size(), reorder_rate()), self.versions.next_batch(), deleted=F.col("is_gone")

@@ -188,7 +188,8 @@ class LiveCustomerMetrics:
             return customers.selectExpr("user_id", "latest_added AS latest_kept").limit(0)
         events = self._silver.read().join(customers, "user_id", "left_semi")
         for days in LOOK_BACK_DAYS:
-            recent = events.where(F.col("msg_timestamp") >= F.timestamp_seconds(F.lit(lost_at - days * SECONDS_PER_DAY)))
+            since = F.timestamp_seconds(F.lit(lost_at - days * SECONDS_PER_DAY))
+            recent = events.where(F.col("msg_timestamp") >= since)
             if recent.select("user_id").distinct().count() == wanted:
                 events = recent
                 break

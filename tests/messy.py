@@ -68,7 +68,9 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
         ],
         "aisles": [{"aisle_id": 1, "aisle": "tea"}, {"aisle_id": 2, "aisle": None}],
         "departments": [{"department_id": number, "department": "pantry"} for number in (1, 2, 3)],
-        "erasure_requests": [{"request_id": n, "user_id": user} for n, user in enumerate([7, 7, None, 999, 3, HUGE_ID])],
+        "erasure_requests": [
+            {"request_id": number, "user_id": user} for number, user in enumerate([7, 7, None, 999, 3, HUGE_ID])
+        ],
     }
 
 

@@ -91,7 +91,10 @@ EXPECTED = {
         "product_id issue total_product_events",
         [(101, "unknown_aisle", 2), (102, "not_in_catalog", 1), (103, "never_sold", 0), (104, "unknown_department", 0)],
     ),
-    "duplicate_conflicts": ("order_id copies versions valid_copies differing_fields", [(1, 2, 2, 1, "order_dow,reordered")]),
+    "duplicate_conflicts": (
+        "order_id copies versions valid_copies differing_fields",
+        [(1, 2, 2, 1, "order_dow,reordered")],
+    ),
     "source_join_losses": (
         "*",
         [(None, "null_order_id", 0, 1, 0), (1, "repeated_order", 2, 3, 6), (2, "order_without_lines", 2, 0, 0)]

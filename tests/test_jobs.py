@@ -270,8 +270,12 @@ class TestCompaction:
             patch.setattr(table, "_scan", lambda folder: scan(folder).distinct())
             table.compact(pruned)
         assert_same_rows(table.read().drop("ingestion_date"), frame(spark, sum(self.OLD, [])))
+
+        def move_only_aside(folder, target):
+            return interrupt() if "_writing" in folder.path else move(folder, target)
+
         with monkeypatch.context() as patch, pytest.raises(Interruption):
-            patch.setattr(Location, "move_to", lambda old, new: interrupt() if "_writing" in old.path else move(old, new))
+            patch.setattr(Location, "move_to", move_only_aside)
             table.compact(pruned)
         table.compact(pruned)
         assert_same_rows(table.read().drop("ingestion_date"), frame(spark, sum(self.OLD, self.LATE)))
