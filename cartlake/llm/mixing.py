@@ -14,7 +14,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Each `source` with a `weight` from the repeating `cycle`, in order of code points and with null last."""
-    sources = documents(docs.select("doc_id", "text", "source")).select("source").distinct()
+    sources = texts(docs, "source").select("source").distinct()
     numbered = running_totals(sources, [], [F.col("source").asc_nulls_last()], number=F.lit(1))
     weight = F.get(F.lit([float(value) for value in cycle]), ((F.col("number") - 1) % len(cycle)).cast("int"))
     return numbered.select("source", weight.alias("weight"))

@@ -14,6 +14,7 @@ from cartlake.llm.suffix_dedup import remove_repeated_bytes
 
 SOURCE_WEIGHTS = (5, 2, 1)
 LABEL_FOLDS = 5
+DEFAULT_TOXIC_SHARE = 0.05
 VECTORS_PER_QUERY = 100
 
 
@@ -43,10 +44,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    """Train on the toxic labels outside the held-out fifth. The harmless ones only tell the class prior."""
+    """Train on the toxic labels outside the held-out fifth. Of repeated labels the toxic one counts; nulls do not.
+
+    The harmless labels only tell the class prior. Unless there are both kinds, it is DEFAULT_TOXIC_SHARE.
+    """
     usable = labels.where(~_is_held_out() & F.col("toxic").isin(0, 1))
     verdicts = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return toxicity.train(docs, verdicts.where("toxic = 1"), verdicts.agg(F.avg("toxic")).first()[0] or 0.0)
+    share = verdicts.agg(F.avg("toxic")).first()[0]
+    return toxicity.train(docs, verdicts.where("toxic = 1"), DEFAULT_TOXIC_SHARE if share in (None, 0, 1) else share)
 
 
 def _is_held_out() -> Column:

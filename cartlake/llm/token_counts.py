@@ -30,14 +30,14 @@ TOTALS = "source string, lang string, tokenizer string, n_documents long, n_toke
 MAX_VOCABULARY_BYTES = 64 << 20
 # How byte-level BPE splits text into the pieces that it merges within.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+\z|\s+(?!\S)|\s+"
-# That look-ahead overflows on a million blanks. A piece ends before the last blank of a run, so a text may be cut there.
+# That look-ahead overflows on a million blanks. A piece ends before the last of a run, so texts can be cut there.
 _LONG_BLANK_END = re.compile(r"(?=[^\S\x1c-\x1f][\S\x1c-\x1f])(?<=[^\S\x1c-\x1f]{1000})")
 _SAFE_LENGTH = 100_000
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The contents of a tokenizer's file: BPE ranks (`.tiktoken`), `tokenizers` (`.json`) or SentencePiece (`.model`)."""
+    """A tokenizer's file: BPE ranks (`.tiktoken`), `tokenizers` (`.json`) or SentencePiece (`.model`)."""
 
     name: str
     content: bytes = field(repr=False)

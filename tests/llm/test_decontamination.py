@@ -57,7 +57,8 @@ def test_contamination_equals_a_scan_on_odd_rows(spark):
     long = prose(random, 30_000)
     pairs.append((5000, long))
     items = [(number, ", ".join(pairs[number][1].split()[3 : 3 + number])) for number in range(1, 25)]
-    items += [items[12], (13, pairs[30][1]), (None, pairs[31][1]), (40, None), (41, ""), (42, "A a!"), (43, long[-300:])]
+    items += [items[12], (13, pairs[30][1]), (None, pairs[31][1])]
+    items += [(40, None), (41, ""), (42, "A a!"), (43, long[-300:])]
 
     expected = {}
     for doc_id, text in as_read(pairs).items():

@@ -29,9 +29,10 @@ def folder(spark, tmp_path_factory) -> str:
         207: "",
         208: prose(random, 60_000),
     }
-    docs = corpus(spark, [*texts.items(), (1, texts[1]), (None, "nameless")]).withColumn("n_chars", F.length("text"))
+    docs = corpus(spark, [*texts.items(), (1, texts[1]), (None, "nameless")])
     source = F.when(F.col("doc_id") > 150, "books").when(F.col("doc_id") > 9, "web")
-    docs.withColumns({"source": source, "n_chars": docs.n_chars.cast("long")}).write.parquet(f"{path}/documents.parquet")
+    docs = docs.withColumns({"source": source, "n_chars": F.length("text").cast("long")})
+    docs.write.parquet(f"{path}/documents.parquet")
     labels = [(doc_id, int(doc_id in TOXIC)) for doc_id in range(120)] + [(1, None), (None, 1), (5, 1)]
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{path}/labels.parquet")
     spark.createDataFrame([(1, exam)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")

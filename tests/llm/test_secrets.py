@@ -34,7 +34,8 @@ def findings(spark, seed: int):
             (key * 9, "app/main.py", 'token = "', '"', False),
             ("-".join(noise(string.digits, 4) for _ in range(6)), "app/main.py", 'token = "', '"', False),
         ]
-    return with_clashes(spark.createDataFrame([*rows, (None, None, None, None, False), (KEY, "", "", "", None)], FINDINGS))
+    rows += [(None, None, None, None, False), (KEY, "", "", "", None)]
+    return with_clashes(spark.createDataFrame(rows, FINDINGS))
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +54,8 @@ def test_training_ignores_the_partitioning(spark, forest):
 
 def test_features_of_a_hand_worked_finding(spark):
     finding = spark.createDataFrame([("getUser_42x", "docs/a.md", "Key: ", " (sample)", None)], FINDINGS)
-    assert tuple(finding.select(features()).first()) == pytest.approx((11, 2 / 11, 1 / 11, 2 / 11, 7 / 11, 0, 1, 1, 1, 1))
+    expected = 11, 2 / 11, 1 / 11, 2 / 11, 7 / 11, 0, 1, 1, 1, 1
+    assert tuple(finding.select(features()).first()) == pytest.approx(expected)
 
 
 def test_candidates_come_with_their_place_and_their_line_s_context(spark):

@@ -8,7 +8,16 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
-from cartlake.llm.token_counts import TokenRollup, Vocabulary, count_tokens, deleted, inserted, revised, token_counter
+from cartlake.llm.token_counts import (
+    GROUP,
+    TokenRollup,
+    Vocabulary,
+    count_tokens,
+    deleted,
+    inserted,
+    revised,
+    token_counter,
+)
 from tests.builders import tuples
 from tests.llm.corpora import DOCUMENTS, as_read, corpus, overlapping_texts
 
@@ -75,7 +84,7 @@ def test_totals_after_inserts_deletes_revisions_and_replays_equal_a_recount(spar
 
 
 def test_a_commit_that_fails_changes_nothing_and_can_be_repeated(spark, tmp_path):
-    counts = spark.range(4).selectExpr("'a' AS source", "'b' AS lang", "'c' AS tokenizer", "id AS n_tokens", "1 AS n_bytes")
+    counts = spark.range(4).selectExpr("'a'", "'b'", "'c'", "id", "1").toDF(*GROUP, "n_tokens", "n_bytes")
     broken = counts.withColumn("n_bytes", F.when(F.col("n_tokens") == 3, F.raise_error("lost")).otherwise(1))
     rollup = TokenRollup(spark, tmp_path)
     with pytest.raises(Exception, match="lost"):
