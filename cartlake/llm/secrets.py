@@ -107,6 +107,8 @@ def features(dictionary: Sequence[str] = DICTIONARY) -> list[Column]:
     length = F.greatest(F.length(candidate), F.lit(1))
     classes = F.translate(candidate, string.ascii_letters + string.digits, "a" * 26 + "A" * 26 + "0" * 10)
     known_words = "|".join(re.escape(word.lower()) for word in sorted(dictionary, key=len, reverse=True))
+    # A secret is not excused by part of a longer word, or by a host such as example.com.
+    harmless_word = rf"(?<![a-z])(?:{HARMLESS_WORDS})(?!\.?[a-z])"
 
     def rate(transition: str) -> Column:
         return F.regexp_count(classes, F.lit(transition)) / length
@@ -120,7 +122,7 @@ def features(dictionary: Sequence[str] = DICTIONARY) -> list[Column]:
         "secret_path": F.lower(path).rlike(SECRET_PATHS),
         "harmless_path": F.lower(path).rlike(HARMLESS_PATHS),
         "secret_word": F.lower(before).rlike(SECRET_WORDS),
-        "harmless_word": F.lower(F.concat_ws(" ", before, after)).rlike(HARMLESS_WORDS),
+        "harmless_word": F.lower(F.concat_ws(" ", before, after)).rlike(harmless_word),
         "assigned": before.rlike(r"[=:]\W*$"),
     }
     return [value.cast("double").alias(name) for name, value in values.items()]

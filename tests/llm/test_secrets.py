@@ -58,6 +58,12 @@ def test_features_of_a_hand_worked_finding(spark):
     assert tuple(finding.select(features()).first()) == pytest.approx(expected)
 
 
+def test_only_a_harmless_word_on_its_own_excuses_a_finding(spark):
+    afters = [" an example.", " to ann@mail.example.com", " with Betageuze"]
+    found = spark.createDataFrame([(KEY, None, None, after, None) for after in afters], FINDINGS).select(features())
+    assert [row.harmless_word for row in found.collect()] == [1, 0, 0]
+
+
 def test_candidates_come_with_their_place_and_their_line_s_context(spark):
     text = f"né\nurl?pwd=hunter2222&x 😀 key: 'a!b@c#d$' short words\n{KEY}== end"
     found = sorted(tuples(find_candidates(corpus(spark, {1: text})), "start", "candidate", "before", "after"))
