@@ -98,6 +98,7 @@ def ingest_outages(
     `expected_orders` of the pause, at the median week's rate for those hours of the week, and the
     `backlog_orders` that one batch then brought. Their `surprise` is minus the logarithm of that chance.
     The bar is such that a stream which never stood still raises `false_alarms` in all, however long it ran.
+    A pause without a backlog is a lull in the shop rather than in the stream, and is not flagged.
     """
     ingested, week_seconds = F.col("ingestion_timestamp"), HOURS_PER_WEEK * SECONDS_PER_HOUR
     arrivals = bronze.groupBy("order_id").agg(F.min(ingested).alias("ingestion_timestamp"))
@@ -142,5 +143,5 @@ def ingest_outages(
         "backlog_orders",
         expected.alias("expected_orders"),
         surprise.alias("surprise"),
-        (surprise > math.log(max(pauses.count(), 1) / false_alarms)).alias("is_outage"),
+        ((surprise > math.log(max(pauses.count(), 1) / false_alarms)) & (crowd > 0)).alias("is_outage"),
     )

@@ -25,5 +25,5 @@ WITH arrivals AS (
 )
 SELECT * EXCLUDE (usual, crowd),
     expected_orders + if(crowd > usual, crowd * ln(crowd / usual) - crowd + usual, 0) AS surprise,
-    surprise > ln(count(*) OVER () / 0.01) AS is_outage
+    surprise > ln(count(*) OVER () / 0.01) AND crowd > 0 AS is_outage
 FROM (SELECT *, backlog_orders - 1 AS crowd FROM measured)

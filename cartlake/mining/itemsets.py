@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.mining.pairs import Baskets, frequent_pairs
-from cartlake.workspace import materialize
+from cartlake.workspace import materialize, release
 
 
 def frequent_itemsets(baskets: Baskets, at_least: int = 10, one_in: int = 1000) -> DataFrame:
@@ -32,10 +32,14 @@ def frequent_itemsets(baskets: Baskets, at_least: int = 10, one_in: int = 1000)
     steps = levels[1].select(F.col("product_ids")[0].alias("last"), F.col("product_ids")[1].alias("product_id"))
     singles = baskets.items.select(*baskets.key, F.array("product_id").alias("product_ids"))
     occurrences = _extend(singles, steps.select(F.array("last").alias("product_ids"), "product_id"), baskets)
+    used_up = []
     while not (candidates := materialize(_candidates(levels[-1], steps))).isEmpty():
         occurrences = materialize(_extend(occurrences, candidates, baskets))
+        release(candidates, *used_up)
+        used_up = [occurrences]
         counted = occurrences.groupBy("product_ids").count().toDF(*columns)
         levels.append(materialize(counted.where(F.col("order_count") >= min_orders)))
+    release(candidates, *used_up)
 
     return reduce(DataFrame.union, levels).select(
         F.sort_array("product_ids").alias("product_ids"),

@@ -49,7 +49,7 @@ def erase_customers(
     count = erased.count()
     if count or not lost.isEmpty():
         remaining, kept = _without(bronze, users), _without(silver, users)
-        contested = remaining.join(erased, list(EVENT_KEY), "left_semi")
+        contested = remaining.join(erased.select(*EVENT_KEY).distinct(), list(EVENT_KEY), "left_semi")
         heirs = silver_clean(contested, arrival).join(kept, list(EVENT_KEY), "left_anti")
         heirs = materialize(heirs.select(silver.columns))
         changes = union_parts([heirs.withColumn("change", F.lit(1)), lost.withColumn("change", F.lit(-1))])
@@ -82,13 +82,14 @@ def _corrected(gold: DataFrame, changes: DataFrame, unchanged: DataFrame) -> Dat
     counted = {name: value for name, value in _DISTINCT_COUNTS.items() if name in gold.columns}
     for name, value in counted.items():
         steps = changes.groupBy(group, value).agg(F.expr(f"(min(change) + max(change)) DIV 2 AS {name}"))
-        parts.append(steps.join(unchanged.join(changes, [group, value], "left_semi"), [group, value], "left_anti"))
+        parts.append(steps.join(unchanged.join(steps, [group, value], "left_semi"), [group, value], "left_anti"))
 
-    affected = union_parts([gold.join(changes, group, "left_semi"), *parts]).groupBy(group)
+    touched = changes.select(group).distinct()
+    affected = union_parts([gold.join(touched, group, "left_semi"), *parts]).groupBy(group)
     totals = affected.agg(*(F.sum(name).alias(name) for name in (lines, "total_reorders", *counted)))
     ratios = [reorder_rate(lines), avg_cart_size()] if "avg_cart_size" in gold.columns else [reorder_rate(lines)]
     updated = totals.where(F.col(lines) > 0).select("*", *ratios).select(gold.columns)
-    return gold.join(changes, group, "left_anti").union(updated)
+    return gold.join(touched, group, "left_anti").union(updated)
 
 
 def _write(rows: DataFrame, folder: Location, mode: str) -> None:

@@ -1,7 +1,7 @@
 """Triggers, checkpoints and state settings that all streams share."""
 
 import threading
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -53,23 +53,24 @@ def stream_batches(
 
 
 class Chain:
-    """Streams of which each reads what an earlier one writes, handled like one `StreamingQuery`.
+    """Stages of streams, each reading what an earlier stage writes, handled like one `StreamingQuery`.
 
-    Endless streams run side by side. To catch up, each is started only when the one before it has ended.
+    Endless streams all run side by side. To catch up, a stage is started only when the one before it has ended.
     """
 
-    def __init__(self, starts: Sequence[Callable[[Trigger], StreamingQuery]], trigger: Trigger):
-        self._unstarted = (start(trigger) for start in starts)
-        self.queries = [next(self._unstarted)] if trigger.get("availableNow") else list(self._unstarted)
+    def __init__(self, stages: Iterable[Iterable[Callable[[Trigger], StreamingQuery]]], trigger: Trigger):
+        self._waiting, self._trigger = list(stages), trigger
+        self.queries: list[StreamingQuery] = []
+        self._start_stage()
+        while self._waiting and not trigger.get("availableNow"):
+            self._start_stage()
 
     def awaitTermination(self) -> None:
         """Wait until all have ended. If one fails, the others are stopped and its error is raised."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                continue
-            for query in self._unstarted:
-                self.queries.append(query)
-                query.awaitTermination()
+            while (running := [query for query in self.queries if not query.awaitTermination(1)]) or self._waiting:
+                if not running:
+                    self._start_stage()
         finally:
             self.stop()
 
@@ -80,10 +81,14 @@ class Chain:
 
     def stop(self) -> None:
         """Stop them all."""
-        self._unstarted.close()
+        self._waiting.clear()
         for query in self.queries:
             query.stop()
 
+    def _start_stage(self) -> None:
+        for start in self._waiting.pop(0):
+            self.queries.append(start(self._trigger))
+
 
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger, large_state: bool

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import zip_longest
 from typing import NamedTuple, Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,7 +84,8 @@ class LiveSilver:
     def start(self, messages: DataFrame, trigger: Trigger = EVERY_TEN_SECONDS) -> Chain:
         """Merge the stream of messages, going on from the checkpoints."""
         own = partial(stream_batches, _new_winners(messages), self._merge, self._checkpoint, large_state=True)
-        return Chain([own, *(start for reader in self._readers for start in reader.streams())], trigger)
+        later = zip_longest(*(reader.streams() for reader in self._readers))
+        return Chain([[own], *(filter(None, stage) for stage in later)], trigger)
 
     def read(self) -> DataFrame:
         """The kept events, each with the time at which it was sent."""
