@@ -7,9 +7,6 @@ share a block and their edit similarity in words is high enough. Of each connect
 occurrence stays.
 """
 
-import re
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +14,7 @@ from cartlake.llm.corpus import documents, texts
 from cartlake.operators.graph import connected_components
 from cartlake.workspace import materialize, materialize_in_turn, release
 
-# ASCII white space, digits and punctuation, then the usual marks of Latin typography.
-SEPARATORS = string.whitespace + string.digits + string.punctuation + "\xa0¡«»¿©®·–—‘’“”„•…"
+WORD = r"\p{IsAlphabetic}+"
 FINGERPRINT_HALVES = ("high", "low")
 # Bit votes are added in the 4-bit and then the 16-bit lanes of signed longs, which hold this many.
 WORDS_PER_STEP, MAX_FEATURES = 7, 32_767
@@ -121,7 +117,7 @@ def _lines(text: Column) -> Column:
 
 
 def _word_hashes(line: Column) -> Column:
-    words = F.regexp_extract_all(F.lower(line), F.lit(f"[^{re.escape(SEPARATORS)}]+"), 0)
+    words = F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
     return F.transform(words, lambda word: F.xxhash64(word))
 
 

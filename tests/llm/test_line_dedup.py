@@ -9,13 +9,13 @@ from xxhash import xxh64_intdigest
 
 from cartlake.llm import line_dedup
 from cartlake.llm.corpus import texts
-from cartlake.llm.line_dedup import MAX_FEATURES, SEPARATORS, dedup_lines, line_dedup_report, line_fingerprints
+from cartlake.llm.line_dedup import MAX_FEATURES, dedup_lines, line_dedup_report, line_fingerprints
 from tests.builders import tuples
 from tests.llm.corpora import as_read, components, corpus, overlapping_texts, prose
 
 
 def words_of(line: str) -> tuple[str, ...]:
-    return tuple(re.findall(f"[^{re.escape(SEPARATORS)}]+", line.lower()))
+    return tuple(re.findall(r"[^\W\d_]+", line.lower()))
 
 
 @cache
