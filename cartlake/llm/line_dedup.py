@@ -19,6 +19,7 @@ FINGERPRINT_HALVES = ("high", "low")
 # Bit votes are added in the 4-bit and then the 16-bit lanes of signed longs, which hold this many.
 WORDS_PER_STEP, MAX_FEATURES = 7, 32_767
 SMALL_BUCKET, MAX_LEADERS, LINES_PER_TILE = 16, 8, 256
+STRETCH_WORDS = 500
 _LANES = 0x0001000100010001
 
 
@@ -164,9 +165,9 @@ def _links(members: DataFrame, min_similarity: float) -> DataFrame:
             .when(_is_similar(*spellings, fringe_similarity), "fringe")
             .otherwise("apart")
         )
-        judged = remaining.join(leaders, "bucket", "left").withColumns({"role": role, "leader": F.col("leader.line")})
-        judged = materialize(judged).withColumn("pool", F.lit(pool))
-        led.append(judged.where("role = 'follower'").select("line", "leader"))
+        judged = remaining.join(leaders, "bucket", "left").withColumns({"role": role, "other": F.col("leader.line")})
+        judged = materialize(judged.drop("leader")).withColumn("pool", F.lit(pool))
+        led.append(judged.where("role = 'follower'").select("line", "other"))
         sought.append(judged.where("role = 'follower'").select(*members.columns, "pool"))
         seekers.append(judged.where("role = 'fringe'").select(*members.columns, "pool"))
         remaining = judged.where("role != 'follower'").select(members.columns)
@@ -190,5 +191,13 @@ def _edits_allowed(words: Column, similarity: float) -> Column:
 
 
 def _is_similar(one: Column, other: Column, similarity: float) -> Column:
-    allowed = _edits_allowed(F.greatest(F.length(one), F.length(other)), similarity)
-    return F.call_function("levenshtein", one, other, allowed) >= 0
+    """The exact distance takes quadratic time. A sum over stretches can only overstate it, and is tried first."""
+
+    def add_stretch(edits: Column, start: Column) -> Column:
+        return edits + F.levenshtein(F.substring(one, start, STRETCH_WORDS), F.substring(other, start, STRETCH_WORDS))
+
+    longer = F.greatest(F.length(one), F.length(other))
+    allowed = _edits_allowed(longer, similarity)
+    at_most = F.aggregate(F.sequence(F.lit(1), longer, F.lit(STRETCH_WORDS)), F.lit(0), add_stretch)
+    is_clearly_similar = (longer > 4 * STRETCH_WORDS) & (at_most <= allowed)
+    return is_clearly_similar | (F.call_function("levenshtein", one, other, allowed) >= 0)

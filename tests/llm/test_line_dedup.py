@@ -109,5 +109,12 @@ def test_removal_equals_brute_force_with_crowded_buckets_and_odd_rows(spark, mon
     assert 9 <= sum(count - removed for doc_id, count, removed, _ in expected if 2000 <= doc_id < 3000) < 25
 
 
+def test_a_very_long_line_with_a_few_edits_goes(spark):
+    words = prose(Random(2), 3000).split() * 100
+    edited = [word for place, word in enumerate(words) if place % 50_000]
+    report = line_dedup_report(corpus(spark, {1: " ".join(words), 2: " ".join(edited)}))
+    assert tuples(report, "doc_id", "n_removed") == [(1, 0), (2, 1)]
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(corpus(spark, {})).collect() == []
