@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.arrays import hash_pairs, run_starts, sort_order
 
-BUCKET_BYTES = 24 << 20
+MIN_BUCKET_BYTES, BUCKET_BYTES = 2 << 20, 24 << 20
 
 
 def bucket_count(spark: SparkSession, record_count: float, layout: np.dtype) -> int:
-    """Enough buckets for each to fit into a task's memory, and no fewer than the session's shuffle partitions."""
-    needed = math.ceil(record_count * layout.itemsize / BUCKET_BYTES)
-    return max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """The session's shuffle partitions; more if a bucket would outgrow a task, fewer if its blocks would be crumbs."""
+    size, preferred = record_count * layout.itemsize, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return math.ceil(max(1, size / BUCKET_BYTES, min(preferred, size / MIN_BUCKET_BYTES)))
 
 
 def block_schema(layout: np.dtype) -> str:
