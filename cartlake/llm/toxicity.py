@@ -27,6 +27,7 @@ from cartlake.llm.corpus import BATCH_BYTES, in_blocks, text_batches, texts
 from cartlake.workspace import materialize, release
 
 STEM_LENGTHS = (4, 5, 6, 7)
+MIN_ODDS_RATIO = 3
 _WORD = re.compile(r"\w+")
 
 
@@ -123,7 +124,7 @@ def train(
     candidates = commonest.limit(max_terms).toArrow().sort_by("term")
     terms, hits = candidates["term"].combine_chunks(), candidates["documents"].to_numpy()
     seen = _document_counts(corpus, terms).toArrow().sort_by("term")["documents"].to_numpy()
-    terms = terms.filter(is_telling(hits, positives.count(), seen, corpus.count()))
+    terms = terms.filter(is_telling(hits, positives.count(), seen, corpus.count(), prior))
 
     unlabelled = _draw(corpus, corpus.select("doc_id"), max_examples)
     bias, weights = fit_weights(_collect_features(positives, terms), _collect_features(unlabelled, terms), prior)
@@ -131,12 +132,18 @@ def train(
     return ToxicityModel(bias, terms.filter(weights > 0), weights[weights > 0])
 
 
-def is_telling(hits: np.ndarray, positives: int, seen: np.ndarray, documents: int) -> np.ndarray:
-    """Whether terms, `seen` in so many documents, have more `hits` among the positives than chance explains."""
+def is_telling(hits: np.ndarray, positives: int, seen: np.ndarray, documents: int, prior: float) -> np.ndarray:
+    """Whether terms, `seen` in so many documents, have more `hits` among the positives than chance explains.
+
+    They must also multiply the odds of toxicity by MIN_ODDS_RATIO. In a large corpus, even the slight
+    excess that longer or much-copied examples give to common words would otherwise pass.
+    """
     expected = seen * positives / max(documents, positives + 1)
     misses = np.maximum(seen - hits, 1e-9)
     log_likelihood_ratio = hits * np.log(hits / expected) + misses * np.log(misses / (seen - expected))
-    return (hits > expected) & (2 * log_likelihood_ratio > math.log(len(hits) + 1))
+    toxic_share = prior * hits / expected
+    is_strong = toxic_share * (1 - prior) > MIN_ODDS_RATIO * prior * (1 - toxic_share)
+    return is_strong & (2 * log_likelihood_ratio > math.log(len(hits) + 1))
 
 
 def fit_weights(
@@ -200,10 +207,11 @@ def _collect_features(sample: DataFrame, vocabulary: pa.Array) -> Features:
         for ids, batch in text_batches(batches):
             found = Terms(batch).features(vocabulary)
             offsets = np.searchsorted(found.rows, np.arange(len(ids) + 1)).astype(np.int32)
-            lists = (pa.ListArray.from_arrays(offsets, entries) for entries in (found.columns, found.values))
+            narrow = found.columns.astype(np.int32), found.values.astype(np.float32)
+            lists = (pa.ListArray.from_arrays(offsets, entries) for entries in narrow)
             yield pa.record_batch([ids, *lists], ["doc_id", "columns", "values"])
 
-    encoded = sample.mapInArrow(encode, "doc_id long, columns array<long>, values array<double>")
+    encoded = sample.mapInArrow(encode, "doc_id long, columns array<int>, values array<float>")
     table = encoded.toArrow().sort_by("doc_id")
     columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
     entries = pc.list_parent_indices(columns), columns.flatten(), values.flatten()
