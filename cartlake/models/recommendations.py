@@ -1,19 +1,19 @@
 """Products that a customer has not bought yet, suggested by those that they have."""
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cartlake.mining.pairs import Baskets, shared_pairs
 from cartlake.models.holdout import LAST, ORDER_KEY, with_age
-from cartlake.operators.skew import running_totals
-from cartlake.sources.folders import union_parts
-from cartlake.workspace import materialize, materialize_all
+from cartlake.workspace import materialize, materialize_all, release
 
 # A tie is a share of a product's buyers and this many more, so that rarely bought products do not look certain.
 PRIOR_BUYERS = 5
 
-# Scores are added up as whole multiples of this, so that the order of summation cannot break a tie.
-SCORE_UNIT = 1e-10
+# About how many habits, and how many ties, one task holds while it scores.
+ROWS_PER_BLOCK = 2_000_000
 
 
 def recommend_products(
@@ -26,56 +26,93 @@ def recommend_products(
     of the customer's habit, plus `popularity_weight` times the share of all customers who buy it. The
     list is the exact top of the whole catalog by that score.
     """
-    items = silver.groupBy(*ORDER_KEY, "product_id").agg(F.max("order_number").alias("order_number"))
-    baskets = Baskets(with_age(materialize(items)).where(F.col("age") > target), ORDER_KEY)
+    items = materialize(silver.groupBy(*ORDER_KEY, "product_id").agg(F.max("order_number").alias("order_number")))
+    baskets = Baskets(with_age(items).where(F.col("age") > target), ORDER_KEY)
     owned, customers = materialize_all(
         baskets.items.groupBy("user_id", "product_id").agg(F.count("*").alias("times")),
         baskets.items.groupBy("user_id").agg(F.count_distinct("order_id").alias("orders")),
     )
-    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    chart = materialize(running_totals(buyers, [], [F.desc("buyers"), "product_id"], place=F.lit(1)))
-
+    buyers = materialize(owned.groupBy("product_id").agg(F.count("*").alias("buyers")))
     customer_count = customers.count()
-    pull = F.col("tie") * F.col("times") / (F.col("orders") + 1)
-    suggested = (
-        owned.join(customers, "user_id")
-        .join(materialize(_ties(baskets, chart, customer_count)), "product_id")
-        .select("user_id", "companion.*", F.floor(pull / SCORE_UNIT).alias("pull"))
-    )
-    popular = _popular_candidates(owned, chart, size).withColumn("pull", F.lit(0))
-    score = F.col("pull") * SCORE_UNIT + popularity_weight * F.try_divide("buyers", F.lit(customer_count))
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
-    return (
-        union_parts([suggested, popular, owned])
-        .groupBy("user_id", "product_id")
-        .agg(F.sum("pull").alias("pull"), F.max("buyers").alias("buyers"), F.count("times").alias("owned"))
-        .where("owned = 0")
-        .withColumn("score", score)
-        .select("user_id", F.row_number().over(best_first).alias("list_rank"), "product_id", "score")
-        .where(F.col("list_rank") <= size)
+    habits, ties = materialize_all(
+        owned.join(customers, "user_id").selectExpr("user_id", "product_id", "times / (orders + 1) AS habit"),
+        _ties(baskets, buyers, customer_count),
     )
+    release(items, baskets.items, owned, customers)
+    appeal = popularity_weight * F.try_divide("buyers", F.lit(customer_count))
+    return best_candidates(habits, ties, buyers.select("product_id", appeal).toDF("candidate", "appeal"), size)
 
 
-def _ties(baskets: Baskets, chart: DataFrame, customer_count: int) -> DataFrame:
-    """For each product and `companion`, the share of its buyers who have had both in a cart beyond chance.
+def _ties(baskets: Baskets, buyers: DataFrame, customer_count: int) -> DataFrame:
+    """For each product and `candidate`, the share of its buyers who have had both in a cart beyond chance.
 
     Chance is the customers expected to buy both, one standard deviation more, and one, who is no evidence.
     """
-    ends = F.stack(F.lit(2), "product_a", "product_b", "product_b", "product_a").alias("product_id", "other")
-    expected = F.try_divide(F.col("buyers").cast("double") * F.col("companion.buyers"), F.lit(customer_count))
+    ends = F.stack(F.lit(2), "product_a", "product_b", "product_b", "product_a").alias("product_id", "candidate")
+    expected = F.try_divide(F.col("buyers").cast("double") * F.col("candidate_buyers"), F.lit(customer_count))
     tie = (F.col("customers") - 1 - expected - F.sqrt(expected)) / (F.col("buyers") + PRIOR_BUYERS)
     return (
         shared_pairs(baskets, min_customers=2)
         .select("customers", ends)
-        .join(chart, "product_id")
-        .join(chart.selectExpr("product_id AS other", "(product_id, buyers) AS companion"), "other")
-        .select("product_id", "companion", tie.alias("tie"))
+        .join(buyers, "product_id")
+        .join(buyers.toDF("candidate", "candidate_buyers"), "candidate")
+        .select("product_id", "candidate", tie.alias("tie"))
         .where("tie > 0")
     )
 
 
-def _popular_candidates(owned: DataFrame, chart: DataFrame, size: int) -> DataFrame:
-    """For each customer, enough of the top of the chart to hold `size` products that they do not own."""
-    needed = owned.groupBy("user_id").agg((F.count("*") + size).alias("places"))
-    places = needed.select("user_id", F.explode(F.sequence(F.lit(1), "places")).alias("place"))
-    return places.join(chart, "place").select("user_id", "product_id", "buyers")
+def best_candidates(
+    habits: DataFrame, ties: DataFrame, appeals: DataFrame, size: int, rows_per_block: int = ROWS_PER_BLOCK
+) -> DataFrame:
+    """Each customer's `size` best candidates that they have no habit of. Equal scores go to the lower id.
+
+    A `candidate` scores its `appeal`, plus `habit` times `tie` for each `product_id` of the customer. That
+    is a product of two sparse matrices, which as a join would shuffle a row per multiplication. So
+    customers and candidates are cut into blocks, each task multiplies one block by one other, and only
+    its best leave it. No customer or candidate has more rows than the catalog, however hot it is.
+    """
+    candidate_blocks = (ties.count() + appeals.count()) // rows_per_block + 1
+    cores = habits.sparkSession.sparkContext.defaultParallelism
+    customer_blocks = max(habits.count() // rows_per_block + 1, cores // candidate_blocks)
+
+    def own_block(key: str, blocks: int) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(blocks))
+
+    def every_block(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    def by_task(rows: DataFrame, customer_block: Column, candidate_block: Column) -> GroupedData:
+        placed = rows.withColumn("down", customer_block).withColumn("across", candidate_block)
+        task = (F.col("down") * candidate_blocks + F.col("across")).cast("int").alias("task")
+        dealt = placed.select(*rows.columns, task).repartitionById(customer_blocks * candidate_blocks, "task")
+        return dealt.groupBy("task")
+
+    def multiply(customers: pa.Table, offers: pa.Table) -> pa.Table:
+        catalog = offers.select(["candidate", "appeal"]).drop_null().sort_by("candidate")
+        tied = offers.select(["product_id", "candidate", "tie"]).drop_null().sort_by("product_id")
+        candidates, appeal, sources, targets, strengths = map(np.asarray, catalog.columns + tied.columns)
+        places = np.searchsorted(candidates, targets)
+        # Sums run in the order of the products, so that their rounding does not depend on the blocks.
+        in_order = customers.sort_by([("user_id", "ascending"), ("product_id", "ascending")])
+        users, products, weights = (np.asarray(in_order[name]) for name in ("user_id", "product_id", "habit"))
+        starts, ends = (np.searchsorted(sources, products, side) for side in ("left", "right"))
+
+        best = []
+        for user, first, count in zip(*np.unique(users, return_index=True, return_counts=True)):
+            own, scores = slice(first, first + count), appeal.copy()
+            for start, end, weight in zip(starts[own], ends[own], weights[own]):
+                scores[places[start:end]] += weight * strengths[start:end]
+            new = np.flatnonzero(~np.isin(candidates, products[own]))
+            if len(new) > size:
+                new = new[scores[new] >= np.partition(scores[new], -size)[-size]]
+            top = new[np.argsort(-scores[new], stable=True)[:size]]
+            best += [{"user_id": user, "product_id": candidates[place], "score": scores[place]} for place in top]
+        return pa.Table.from_pylist(best, pa.schema({"user_id": "int64", "product_id": "int64", "score": "double"}))
+
+    offers = ties.unionByName(appeals, allowMissingColumns=True)
+    left = by_task(habits, own_block("user_id", customer_blocks), every_block(candidate_blocks))
+    right = by_task(offers, every_block(customer_blocks), own_block("candidate", candidate_blocks))
+    shortlists = left.cogroup(right).applyInArrow(multiply, "user_id long, product_id long, score double")
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id"))
+    ranked = shortlists.select("user_id", rank.alias("list_rank"), "product_id", "score")
+    return ranked.where(F.col("list_rank") <= size)

@@ -17,7 +17,7 @@ from cartlake.models.churn import predict_churn
 from cartlake.models.demand import forecast_demand
 from cartlake.models.holdout import NEXT
 from cartlake.models.next_order import predict_order_gaps, predict_reorders
-from cartlake.models.recommendations import recommend_products
+from cartlake.models.recommendations import best_candidates, recommend_products
 from cartlake.models.segments import customer_segments
 from cartlake.schema import PRODUCT
 from cartlake.workspace import materialize
@@ -148,6 +148,33 @@ def test_a_product_that_is_always_bought_ten_places_away_is_recommended(spark):
     assert recommend_products(silver, NEXT).where("user_id = 99 AND list_rank = 1").first().product_id == 2
 
 
+@pytest.mark.parametrize("rows_per_block", [50, 10_000])
+def test_scoring_in_blocks_equals_scoring_every_candidate(spark, rows_per_block):
+    # Quarters add up exactly, and give many equal scores. Customer 0 already buys everything.
+    random, catalog = np.random.default_rng(3), range(2**60, 2**60 + 20)
+    pairs = [(user, product) for user in range(15) for product in catalog if not user or random.random() < 0.4]
+    habits = {pair: int(random.integers(1, 4)) / 4 for pair in pairs}
+    ties = {(one, other): 0.25 for one in catalog for other in catalog if one != other and random.random() < 0.3}
+    appeals = {product: product % 2 / 4 for product in catalog}
+
+    expected = []
+    for user in sorted({user for user, _ in habits}):
+        scores = {
+            new: appeals[new] + sum(habits.get((user, own), 0) * ties.get((own, new), 0) for own in catalog)
+            for new in catalog
+            if (user, new) not in habits
+        }
+        best = sorted(scores, key=lambda product: (-scores[product], product))[:4]
+        expected += [(user, rank, product, scores[product]) for rank, product in enumerate(best, 1)]
+
+    tables = (
+        spark.createDataFrame([(*pair, habit) for pair, habit in habits.items()], ["user_id", "product_id", "habit"]),
+        spark.createDataFrame([(*pair, tie) for pair, tie in ties.items()], ["product_id", "candidate", "tie"]),
+        spark.createDataFrame(list(appeals.items()), ["candidate", "appeal"]),
+    )
+    assert sorted(tuples(best_candidates(*tables, size=4, rows_per_block=rows_per_block))) == expected
+
+
 def test_a_gap_model_is_fitted_to_as_few_as_thirty_customers(spark):
     # Gaps grow in proportion to their size, which neither a customer's mean nor a fixed addition foresees.
     gaps = [(user, number, user / 6 * number) for user in range(30) for number in range(1, 6)]
