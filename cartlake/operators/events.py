@@ -33,16 +33,20 @@ def limit_events(events: DataFrame, limit: int | None = DEFAULT_EVENT_LIMIT) ->
 def export_events(lines: DataFrame, orders: DataFrame, limit: int | None = None) -> DataFrame:
     """The events of the two exports, or only the first `limit` of them.
 
-    For a limit, counts per order show which order reaches it. The scans then skip all later orders,
-    so neither the join nor the sort grows with the exports.
+    For a limit, counts per order show which order reaches it. The scans skip all later orders and pass
+    the earlier ones through in parallel. Only that one order is sorted and cut, however large the limit.
     """
-    if limit:
-        sizes = join_sizes(lines, orders).where("joined_events > 0").select("order_id", "joined_events")
-        progress = running_totals(sizes, [], ["order_id"], events_so_far=F.col("joined_events"))
-        last_order = progress.where(F.col("events_so_far") >= limit).agg(F.min("order_id")).first()[0]
-        if last_order is not None:
-            lines = lines.where(F.col("order_id") <= last_order)
-    return limit_events(project_events(join_order_lines(lines, orders)), limit)
+    events = project_events(join_order_lines(lines, orders))
+    if not limit:
+        return events
+    sizes = join_sizes(lines, orders).where("joined_events > 0").select("order_id", "joined_events")
+    progress = running_totals(sizes, [], ["order_id"], events_so_far=F.col("joined_events"))
+    last = progress.where(F.col("events_so_far") >= limit).orderBy("order_id").first()
+    if last is None:
+        return events
+    room = limit - (last.events_so_far - last.joined_events)
+    cut_order = limit_events(events.where(F.col("order_id") == last.order_id), room)
+    return events.where(F.col("order_id") < last.order_id).union(cut_order)
 
 
 def join_sizes(lines: DataFrame, orders: DataFrame) -> DataFrame:
