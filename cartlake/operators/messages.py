@@ -22,6 +22,10 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
+# The JSON parser gives up on a whole payload when it meets a number of more characters than this.
+_LONGEST_NUMBER = 1000
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
+_OVERLONG_NUMBER = rf"(?<=[:,\[\s])(?=[-+.\deE]{{{_LONGEST_NUMBER + 1}}}){_JSON_NUMBER}"
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -43,8 +47,10 @@ def decode_events(messages: DataFrame, keep: Sequence[Column | str] = ()) -> Dat
     def is_well_formed(parsed: Column) -> Column:
         return parsed[_FAULTY].isNull() | F.try_parse_json(parsed[_FAULTY]).isNotNull()
 
+    text, is_long = utf8_text("msg_value"), F.octet_length("msg_value") > _LONGEST_NUMBER
+    readable = F.when(is_long, F.regexp_replace(text, _OVERLONG_NUMBER, "null")).otherwise(text)
     # A generator parses each payload once. A projection would be copied into every later filter.
-    parsed = F.array(F.from_json(utf8_text("msg_value"), _PARSED, _STRICT_JSON))
+    parsed = F.array(F.from_json(readable, _PARSED, _STRICT_JSON))
     events = messages.select(*keep, F.inline_outer(F.filter(parsed, is_well_formed))).drop(_FAULTY)
     return events.withColumn("days_since_prior_order", finite_or_null(F.col("days_since_prior_order")))
 

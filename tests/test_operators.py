@@ -143,6 +143,15 @@ def test_a_bad_member_costs_one_field_and_a_bad_payload_all_nine(spark):
     assert tuples(messages.decode_events(frame(spark, topic, MESSAGE))) == [nothing] * 16 + [only_the_order] * 3
 
 
+def test_a_number_of_over_a_thousand_digits_costs_only_its_own_field(spark):
+    # Payloads that are corrupted on purpose. The last is no JSON, because of its leading zero.
+    digits = b"7" * 1200
+    members = [b'"user_id": %b' % digits, b'"extra": [-1.%b]' % digits, b'"note": "\\u%b %b"' % (digits, digits)]
+    payloads = [b'{"order_id": 3, ' + member + b"}" for member in (*members, b'"user_id": 0' + digits)]
+    decoded = messages.decode_events(frame(spark, [message(*numbered) for numbered in enumerate(payloads)], MESSAGE))
+    assert tuples(decoded) == [(None,) * 9] + [(3, *(None,) * 8)] * 3
+
+
 def test_repair_reads_leniently_but_never_guesses(spark):
     sound = message(0, event(reordered=1))["msg_value"]
     # Payloads that are corrupted on purpose; only the first three can be saved.
