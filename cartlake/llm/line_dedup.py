@@ -1,12 +1,14 @@
 """Removing lines that the corpus already holds in nearly the same words, with built-in Spark functions only.
 
 A line is normalised to its lower-cased words; digits, punctuation and spacing only separate them. Each
-different line gets a 128-bit SimHash of its set of words, cut into four blocks. Lines within three bits of
-each other must share a block, and many that are a little further apart do. Two lines are *linked* if they
-share a block and their edit similarity in words is high enough. Of each connected group of lines, the first
-occurrence stays.
+different line gets a 128-bit SimHash of its set of words, in two halves of four blocks each. Lines share a
+*bucket* if they agree in two blocks of one half. By the pigeonhole principle, those within five bits of each
+other must, and many that are further apart do. Two lines are *linked* if they share a bucket and their edit
+similarity in words is high enough. Of each connected group of lines, the first occurrence stays.
 """
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from cartlake.workspace import materialize, materialize_in_turn, release
 
 WORD = r"\p{IsAlphabetic}+"
 FINGERPRINT_HALVES = ("high", "low")
+BLOCK_BITS = 16
 # Bit votes are added in the 4-bit and then the 16-bit lanes of signed longs, which hold this many.
 WORDS_PER_STEP, MAX_FEATURES = 7, 32_767
 SMALL_BUCKET, MAX_LEADERS, LINES_PER_TILE = 16, 8, 256
@@ -59,7 +62,7 @@ def kept_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     by_wording = line_fingerprints(corpus).groupBy("wording", "n_words", *FINGERPRINT_HALVES)
     firsts = materialize_in_turn(by_wording.agg(F.min(F.struct("doc_id", "number")).alias("line")).drop("wording"))
 
-    members = materialize_in_turn(_bucket_members(firsts, min_similarity))
+    members = _bucket_members(firsts, min_similarity)
     spelled = materialize_in_turn(members.join(_spellings(corpus, members), "line"))
     links = materialize(_links(spelled, min_similarity))
     release(members, spelled)
@@ -122,14 +125,29 @@ def _word_hashes(line: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
+def _buckets() -> Column:
+    """A line's buckets: each is two blocks of one half, after a number that says which they are."""
+    blocks = [f"({{half}} >> {shift} & {(1 << BLOCK_BITS) - 1})" for shift in range(0, 64, BLOCK_BITS)]
+    pairs = [f"{one} << {BLOCK_BITS} | {other}" for one, other in combinations(blocks, 2)]
+    keys = [pair.format(half=half) for half in FINGERPRINT_HALVES for pair in pairs]
+    return F.array(*(F.expr(f"{key} | {number << 2 * BLOCK_BITS}") for number, key in enumerate(keys)))
+
+
 def _bucket_members(firsts: DataFrame, min_similarity: float) -> DataFrame:
-    """Each `bucket` that several lines share, with its `size` and each such `line`. Too short lines allow no edit."""
-    blocks = [f"{half} >> {shift} & {0xFFFFFFFF}" for half in FINGERPRINT_HALVES for shift in (0, 32)]
-    buckets = F.array(*(F.expr(f"{block} | {number << 32}") for number, block in enumerate(blocks)))
+    """A scratch table of each `bucket` that several lines share, with its `size` and each such `line`.
+
+    Too short lines allow no edit, and stay out. Of buckets that hold the very same lines, one is enough.
+    """
     editable = firsts.where((F.col("n_words") > 0) & (_edits_allowed(F.col("n_words") + 1, min_similarity) > 0))
-    members = editable.select(F.explode_outer(buckets).alias("bucket"), "line")
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return members.join(shared.hint("rebalance").hint("shuffle_hash"), "bucket")
+    entries = editable.select(F.explode_outer(_buckets()).alias("bucket"), "line")
+    shared = materialize_in_turn(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    members = materialize_in_turn(entries.join(shared, "bucket"))
+
+    content = F.struct(F.min("line"), F.bit_xor(F.xxhash64("line"))).alias("content")
+    different = members.groupBy("bucket").agg(content).groupBy("content").agg(F.min("bucket").alias("bucket"))
+    needed = materialize_in_turn(members.join(different, "bucket", "left_semi"))
+    release(shared, members)
+    return needed
 
 
 def _spellings(corpus: DataFrame, members: DataFrame) -> DataFrame:

@@ -29,8 +29,9 @@ def fingerprint(words: tuple[str, ...]) -> list[int]:
     ]
 
 
-def share_a_block(one: tuple, other: tuple) -> bool:
-    return any((a ^ b) >> shift & 0xFFFFFFFF == 0 for a, b in zip(*map(fingerprint, (one, other))) for shift in (0, 32))
+def share_a_bucket(one: tuple, other: tuple) -> bool:
+    differences = [a ^ b for a, b in zip(fingerprint(one), fingerprint(other))]
+    return any(sum(bits >> shift & 0xFFFF == 0 for shift in (0, 16, 32, 48)) >= 2 for bits in differences)
 
 
 def edits(one: tuple, other: tuple) -> int:
@@ -44,7 +45,7 @@ def edits(one: tuple, other: tuple) -> int:
 
 def brute_force(documents: dict[int, str]) -> list[tuple]:
     wordings = {words_of(line) for text in documents.values() for line in text.split("\n")}
-    groups = components(wordings, lambda *pair: share_a_block(*pair) and 5 * edits(*pair) <= max(map(len, pair)))
+    groups = components(wordings, lambda *pair: share_a_bucket(*pair) and 5 * edits(*pair) <= max(map(len, pair)))
     seen, result = set(), []
     for doc_id, text in sorted(documents.items()):
         lines, kept = text.split("\n"), []
@@ -109,6 +110,15 @@ def test_removal_equals_brute_force_with_crowded_buckets_and_odd_rows(spark, mon
     assert 9 <= sum(count - removed for doc_id, count, removed, _ in expected if 2000 <= doc_id < 3000) < 25
 
 
+def test_most_paragraphs_with_one_changed_word_go(spark):
+    random = Random(6)
+    originals = [prose(random, 100) for _ in range(200)]
+    edited = [f"{prose(random, 1)} {line.split(maxsplit=1)[1]}" for line in originals]
+    report = line_dedup_report(corpus(spark, {1: "\n".join(originals), 2: "\n".join(edited)}))
+    removed = dict(tuples(report, "doc_id", "n_removed"))
+    assert removed[1] == 0 and removed[2] > 160
+
+
 def test_a_very_long_line_with_a_few_edits_goes(spark):
     words = prose(Random(2), 3000).split() * 100
     edited = [word for place, word in enumerate(words) if place % 50_000]
