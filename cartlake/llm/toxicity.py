@@ -6,8 +6,9 @@ unlabelled text minus that share of the loss on confirmed examples. The estimate
 which a model could reach only by memorising (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative
 Risk Estimator", 2017).
 
-The model is logistic in the damped counts of terms: words, and their beginnings, which stand for all their
-inflections. Its weights are sparse and never negative, so padding with friendly words cannot hide an insult.
+The model is logistic in terms: words, and their beginnings, which stand for all their inflections. An outright
+insult enters by its damped count, and as weights are never negative, padding with friendly words cannot hide it.
+An ambiguous term, which any long text may hold by chance, enters by its density.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,17 @@ from cartlake.workspace import materialize, release
 
 STEM_LENGTHS = (4, 5, 6, 7)
 MIN_ODDS_RATIO = 3
+# Densities are per hundred words. Every text counts as somewhat longer, so that very short ones do not stand out.
+DENSITY_WORDS, ADDED_WORDS = 100, 50
+# Brings densities to the size of counts, so that the penalty on the weights treats both alike.
+DENSITY_SCALE = 3
+AMBIGUOUS_RIDGE = 0.3
 _WORD = re.compile(r"\w+")
 
 
 @dataclass(frozen=True)
 class Features:
-    """A sparse matrix of `shape` (documents, terms), given by the `rows`, `columns` and `values` of its entries."""
+    """A sparse matrix of `shape` with a row per document, given by its entries' `rows`, `columns` and `values`."""
 
     shape: tuple[int, int]
     rows: np.ndarray
@@ -65,14 +71,21 @@ class Terms:
         """Every term once."""
         return self._terms.drop_null().unique()
 
-    def features(self, vocabulary: pa.Array) -> Features:
-        """For each text and term of the vocabulary, `log2(1 + count)`."""
+    def features(self, vocabulary: pa.Array, outright: np.ndarray) -> Features:
+        """For each text and term of the vocabulary, its damped count if it is `outright`, else its damped density."""
+        found = self.counts(vocabulary)
+        densities = found.values * DENSITY_WORDS / (np.take(self._sizes, found.rows) + ADDED_WORDS)
+        by_count, by_density = np.log2(1 + found.values), DENSITY_SCALE * np.log2(1 + densities)
+        return replace(found, values=np.where(outright[found.columns], by_count, by_density))
+
+    def counts(self, vocabulary: pa.Array) -> Features:
+        """How often each text has each term of the vocabulary."""
         places = pc.index_in(self._terms, vocabulary).fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)
         known = np.flatnonzero((places >= 0).any(axis=0)[self._words])
         columns = places.take(self._words[known], axis=1)
         cells = np.repeat(np.arange(len(self._sizes)) << 32, self._sizes)[known] + columns
         cells, counts = np.unique(cells[columns >= 0], return_counts=True)
-        return Features((len(self._sizes), len(vocabulary)), cells >> 32, cells & 0xFFFFFFFF, np.log2(1 + counts))
+        return Features((len(self._sizes), len(vocabulary)), cells >> 32, cells & 0xFFFFFFFF, counts)
 
 
 @dataclass(frozen=True)
@@ -81,12 +94,13 @@ class ToxicityModel:
 
     bias: float
     terms: pa.Array
+    outright: np.ndarray
     weights: np.ndarray
 
     def scores(self, batch: Iterable[str | None]) -> np.ndarray:
         """Between 0 and 1; from one half on, a text is more likely toxic than not. Null scores as empty."""
         blocks = in_blocks((text or "" for text in batch), len, BATCH_BYTES)
-        evidence = [Terms(block).features(self.terms).times(self.weights) for block in blocks]
+        evidence = [Terms(block).features(self.terms, self.outright).times(self.weights) for block in blocks]
         return _sigmoid(self.bias + np.concatenate([[], *evidence]))
 
     def column(self, text: Column) -> Column:
@@ -124,12 +138,15 @@ def train(
     candidates = commonest.limit(max_terms).toArrow().sort_by("term")
     terms, hits = candidates["term"].combine_chunks(), candidates["documents"].to_numpy()
     seen = _document_counts(corpus, terms).toArrow().sort_by("term")["documents"].to_numpy()
-    terms = terms.filter(is_telling(hits, positives.count(), seen, corpus.count(), prior))
+    evidence = hits, positives.count(), seen, corpus.count(), prior
+    telling = is_telling(*evidence)
+    terms, outright = terms.filter(telling), is_outright(*evidence)[telling]
 
-    unlabelled = _draw(corpus, corpus.select("doc_id"), max_examples)
-    bias, weights = fit_weights(_collect_features(positives, terms), _collect_features(unlabelled, terms), prior)
+    samples = positives, _draw(corpus, corpus.select("doc_id"), max_examples)
+    known_features, mixed_features = (_collect_features(sample, terms, outright) for sample in samples)
+    bias, weights = fit_weights(known_features, mixed_features, prior, ridge=AMBIGUOUS_RIDGE * ~outright)
     release(positives)
-    return ToxicityModel(bias, terms.filter(weights > 0), weights[weights > 0])
+    return ToxicityModel(bias, terms.filter(weights > 0), outright[weights > 0], weights[weights > 0])
 
 
 def is_telling(hits: np.ndarray, positives: int, seen: np.ndarray, documents: int, prior: float) -> np.ndarray:
@@ -146,18 +163,25 @@ def is_telling(hits: np.ndarray, positives: int, seen: np.ndarray, documents: in
     return is_strong & (2 * log_likelihood_ratio > math.log(len(hits) + 1))
 
 
+def is_outright(hits: np.ndarray, positives: int, seen: np.ndarray, documents: int, prior: float) -> np.ndarray:
+    """Whether, to two standard deviations, most documents with a term must be toxic, and all of them may be."""
+    toxic_per_hit, margin = prior * documents / max(positives, 1), 2 * np.sqrt(hits)
+    return (toxic_per_hit * (hits - margin) > seen / 2) & (toxic_per_hit * (hits + margin) >= seen)
+
+
 def fit_weights(
-    positives: Features, unlabelled: Features, prior: float, steps: int = 300, sparsity: float = 0.05
+    positives: Features, unlabelled: Features, prior: float, ridge: np.ndarray, lasso: float = 0.02, steps: int = 300
 ) -> tuple[float, np.ndarray]:
     """Minimise the non-negative risk, with the logistic loss, by Adam. Returns the bias and the weights.
 
-    `sparsity` scales a penalty on the weights, which shrinks as the sampling error of the positives does.
+    `lasso` scales a penalty that drops useless terms, and each term's `ridge` one that keeps its weight
+    small. Both shrink as the sampling error of the positives does.
     """
     prior_odds = math.log(max(prior, 1e-6) / max(1 - prior, 1e-6))
     theta = np.append(np.zeros(positives.shape[1]), prior_odds)
     if not positives.rows.size or not 0 < prior < 1:
         return prior_odds, theta[:-1]
-    penalty = np.append(np.full(positives.shape[1], sparsity * prior / math.sqrt(positives.shape[0])), 0)
+    penalty = np.append(np.full(positives.shape[1], prior / math.sqrt(positives.shape[0])), 0)
     momentum, energy = np.zeros_like(theta), np.zeros_like(theta)
 
     def slope(documents: Features, errors: np.ndarray) -> np.ndarray:
@@ -166,7 +190,7 @@ def fit_weights(
     for step in range(1, steps + 1):
         known, mixed = (documents.times(theta[:-1]) + theta[-1] for documents in (positives, unlabelled))
         harmless_risk = np.logaddexp(0, mixed).mean() - prior * np.logaddexp(0, known).mean()
-        gradient = penalty + prior * slope(positives, _sigmoid(known) - 1)
+        gradient = penalty * (lasso + np.append(ridge, 0) * theta) + prior * slope(positives, _sigmoid(known) - 1)
         if harmless_risk > 0:
             gradient += slope(unlabelled, _sigmoid(mixed)) - prior * slope(positives, _sigmoid(known))
         momentum += 0.1 * (gradient - momentum)
@@ -195,17 +219,17 @@ def _document_counts(docs: DataFrame, vocabulary: pa.Array | None = None) -> Dat
         for _, batch in text_batches(batches, 2 * BATCH_BYTES):
             terms = Terms(batch)
             counted = terms.distinct() if vocabulary is None else vocabulary
-            documents = np.bincount(terms.features(counted).columns, minlength=len(counted))
+            documents = np.bincount(terms.counts(counted).columns, minlength=len(counted))
             yield pa.record_batch({"term": counted, "documents": documents}).filter(documents > 0)
 
     partial_counts = docs.mapInArrow(count, "term string, documents long")
     return partial_counts.groupBy("term").agg(F.sum("documents").alias("documents"))
 
 
-def _collect_features(sample: DataFrame, vocabulary: pa.Array) -> Features:
+def _collect_features(sample: DataFrame, vocabulary: pa.Array, outright: np.ndarray) -> Features:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, batch in text_batches(batches):
-            found = Terms(batch).features(vocabulary)
+            found = Terms(batch).features(vocabulary, outright)
             offsets = np.searchsorted(found.rows, np.arange(len(ids) + 1)).astype(np.int32)
             narrow = found.columns.astype(np.int32), found.values.astype(np.float32)
             lists = (pa.ListArray.from_arrays(offsets, entries) for entries in narrow)

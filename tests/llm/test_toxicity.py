@@ -48,6 +48,18 @@ def test_odd_rows_are_scored_and_padding_hides_nothing(spark, model):
     assert score_documents(corpus(spark, {}), model).collect() == []
 
 
+def test_a_long_text_is_not_toxic_for_holding_an_ambiguous_word_by_chance(spark):
+    random, documents = Random(5), {}
+    for doc_id in range(600):
+        size = random.choice([40, 60, 80, 100] * 3 + [1200])
+        share = 0.004 if doc_id % 5 else 0.08
+        documents[doc_id] = prose(random, size) + " quax" * round(size * share)
+    model = train(corpus(spark, documents), confirmed(spark, range(0, 600, 10)), prior=0.2)
+    flagged = model.scores(documents.values()) >= 0.5
+    assert np.mean([flagged[doc_id] for doc_id in documents if doc_id % 5]) < 0.01
+    assert np.mean(flagged[5::10]) > 0.95
+
+
 def test_a_bounded_sample_gives_the_same_model_however_the_rows_are_partitioned(spark, texts):
     ids = confirmed(spark, range(0, 1500, 5))
     one, other = (train(corpus(spark, texts, parts), ids, prior=0.2, max_examples=200) for parts in (1, 4))
