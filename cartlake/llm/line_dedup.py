@@ -141,11 +141,11 @@ def _bucket_members(firsts: DataFrame, min_similarity: float) -> DataFrame:
     editable = firsts.where((F.col("n_words") > 0) & (_edits_allowed(F.col("n_words") + 1, min_similarity) > 0))
     entries = editable.select(F.explode_outer(_buckets()).alias("bucket"), "line")
     shared = materialize_in_turn(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    members = materialize_in_turn(entries.join(shared, "bucket"))
+    members = materialize_in_turn(entries.join(shared.hint("shuffle_hash"), "bucket"))
 
     content = F.struct(F.min("line"), F.bit_xor(F.xxhash64("line"))).alias("content")
     different = members.groupBy("bucket").agg(content).groupBy("content").agg(F.min("bucket").alias("bucket"))
-    needed = materialize_in_turn(members.join(different, "bucket", "left_semi"))
+    needed = materialize_in_turn(members.join(different.hint("shuffle_hash"), "bucket", "left_semi"))
     release(shared, members)
     return needed
 
