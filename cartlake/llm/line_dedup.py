@@ -1,15 +1,20 @@
 """Removing lines that the corpus already holds in nearly the same words, with built-in Spark functions only.
 
-A line is normalised to its lower-cased words; digits, punctuation and spacing only separate them. Each
-different line gets a 128-bit SimHash of its set of words, in two halves of four blocks each. Lines share a
-*bucket* if they agree in two blocks of one half. By the pigeonhole principle, those within five bits of each
-other must, and many that are further apart do. Two lines are *linked* if they share a bucket and their edit
-similarity in words is high enough. Of each connected group of lines, the first occurrence stays.
+A line is normalised to its lower-cased words; digits, punctuation and spacing only separate them.
+Two lines are *linked* if their edit similarity in words is high enough. Of each connected group of lines, the
+first occurrence stays. The links are sought in two steps, which together miss none.
+
+First, each different line gets a 128-bit SimHash of its set of words, in two halves of four blocks each. Lines
+are compared if they share a *bucket*, which means that they agree in two blocks of one half. That gathers crowds
+of close variants without trying all their pairs, but is certain only within five bits.
+
+Then each line is cut into more *segments* than it allows edits. An edit spoils at most one, so a similar line that
+is no longer holds one of them unchanged. Such lines are compared unless the first step has already grouped them.
 """
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm.corpus import documents, texts
@@ -23,6 +28,8 @@ BLOCK_BITS = 16
 WORDS_PER_STEP, MAX_FEATURES = 7, 32_767
 SMALL_BUCKET, MAX_LEADERS, LINES_PER_TILE = 16, 8, 256
 STRETCH_WORDS = 500
+# The search for segments shuffles a row per word. To need less disk, a large corpus is taken in several passes.
+WORDS_PER_PASS, MAX_PASSES = 7_000_000, 5
 _LANES = 0x0001000100010001
 
 
@@ -62,11 +69,21 @@ def kept_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     by_wording = line_fingerprints(corpus).groupBy("wording", "n_words", *FINGERPRINT_HALVES)
     firsts = materialize_in_turn(by_wording.agg(F.min(F.struct("doc_id", "number")).alias("line")).drop("wording"))
 
-    members = _bucket_members(firsts, min_similarity)
-    spelled = materialize_in_turn(members.join(_spellings(corpus, members), "line"))
-    links = materialize(_links(spelled, min_similarity))
-    release(members, spelled)
-    kept = firsts.join(connected_components(links).toDF("line", "root"), "line", "left_anti").select("line.*")
+    # Too short lines allow no edit, and stay out.
+    editable = firsts.where((F.col("n_words") > 0) & (_edits_allowed(F.col("n_words") + 1, min_similarity) > 0))
+    lines = materialize_in_turn(_symbols(corpus, editable))
+
+    members = _bucket_members(editable)
+    spelled = materialize_in_turn(members.join(_spellings(lines, members.select("line")).drop("id"), "line"))
+    close = materialize_in_turn(_links(spelled, min_similarity))
+    roots = materialize(connected_components(close).toDF("line", "root"))
+    release(members, spelled, close)
+    rooted = lines.join(roots, "line", "left").withColumn("root", F.coalesce("root", "line"))
+    grouped = materialize_in_turn(rooted.select("id", "root", F.xxhash64("root").alias("group"), "symbols"))
+    release(lines)
+    bridges = _links_between_groups(grouped, min_similarity)
+    release(grouped)
+    kept = firsts.join(roots.union(connected_components(bridges)), "line", "left_anti").select("line.*")
     return kept.groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("kept"))
 
 
@@ -133,12 +150,11 @@ def _buckets() -> Column:
     return F.array(*(F.expr(f"{key} | {number << 2 * BLOCK_BITS}") for number, key in enumerate(keys)))
 
 
-def _bucket_members(firsts: DataFrame, min_similarity: float) -> DataFrame:
+def _bucket_members(editable: DataFrame) -> DataFrame:
     """A scratch table of each `bucket` that several lines share, with its `size` and each such `line`.
 
-    Too short lines allow no edit, and stay out. Of buckets that hold the very same lines, one is enough.
+    Of buckets that hold the very same lines, one is enough.
     """
-    editable = firsts.where((F.col("n_words") > 0) & (_edits_allowed(F.col("n_words") + 1, min_similarity) > 0))
     entries = editable.select(F.explode_outer(_buckets()).alias("bucket"), "line")
     shared = materialize_in_turn(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     members = materialize_in_turn(entries.join(shared.hint("shuffle_hash"), "bucket"))
@@ -150,15 +166,22 @@ def _bucket_members(firsts: DataFrame, min_similarity: float) -> DataFrame:
     return needed
 
 
-def _spellings(corpus: DataFrame, members: DataFrame) -> DataFrame:
-    """Each wanted `line` as a `spelling` with one of a million characters per word, which `levenshtein` can compare."""
+def _symbols(corpus: DataFrame, members: DataFrame) -> DataFrame:
+    """Each wanted `line` with a short `id` and its `symbols`, one of a million per word."""
     wanted = members.groupBy("line.doc_id").agg(F.collect_set("line.number").alias("numbers"))
     split = corpus.join(wanted.hint("shuffle_hash"), "doc_id").withColumn("lines", _lines(F.col("text")))
     lines = split.select("doc_id", "lines", F.explode("numbers").alias("number"))
-    hashes = _word_hashes(F.get("lines", "number"))
-    code_points = F.transform(hashes, lambda word: F.lpad(F.hex(word.bitwiseAND(0xFFFFF) + 0x10000), 8, "0"))
+    symbols = F.transform(_word_hashes(F.get("lines", "number")), lambda word: word.bitwiseAND(0xFFFFF).cast("int"))
+    line = F.struct("doc_id", "number")
+    return lines.select(line.alias("line"), F.xxhash64(line).alias("id"), symbols.alias("symbols"))
+
+
+def _spellings(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted lines with their symbols as a `spelling` of one character each, which `levenshtein` can compare."""
+    code_points = F.transform("symbols", lambda symbol: F.lpad(F.hex(symbol + 0x10000), 8, "0"))
     spelling = F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
-    return lines.select(F.struct("doc_id", "number").alias("line"), spelling.alias("spelling"))
+    chosen = lines.join(wanted.distinct().hint("shuffle_hash"), wanted.columns, "left_semi")
+    return chosen.withColumn("spelling", spelling).drop("symbols")
 
 
 def _links(members: DataFrame, min_similarity: float) -> DataFrame:
@@ -200,6 +223,89 @@ def _links(members: DataFrame, min_similarity: float) -> DataFrame:
     return _union(similar.select("line", "other"), *led).distinct()
 
 
+def _links_between_groups(grouped: DataFrame, min_similarity: float) -> DataFrame:
+    """A scratch table that links the first lines (`line`, `other`) of any two groups that hold similar lines."""
+    passes = min((grouped.agg(F.sum(F.size("symbols"))).first()[0] or 0) // WORDS_PER_PASS + 1, MAX_PASSES)
+    hits = materialize_in_turn(*(_segment_hits(grouped, min_similarity, turn, passes) for turn in range(passes)))
+    pairs = materialize_in_turn(_segment_pairs(grouped, hits, min_similarity))
+    release(hits)
+
+    spelled = materialize_in_turn(_spellings(grouped, pairs.select(F.explode(F.array("id", "other_id")).alias("id"))))
+    compared = pairs.join(spelled.hint("shuffle_hash"), "id").join(_as_other(spelled).hint("shuffle_hash"), "other_id")
+    similar = compared.where(_is_similar(F.col("spelling"), F.col("other_spelling"), min_similarity))
+    links = materialize_in_turn(similar.select("root", "other_root").toDF("line", "other").distinct())
+    release(pairs, spelled)
+    return links
+
+
+def _segment_width(words: Column, similarity: float) -> Column:
+    """The most words per segment that leave a line more segments than it allows edits."""
+    return F.greatest((words / (_edits_allowed(words, similarity) + 1)).cast("int"), F.lit(1))
+
+
+def _runs(lines: DataFrame, step: Column, turn: int, passes: int) -> DataFrame:
+    """The `key` of the `width` words from every `step`-th `place` of each line, if it is this pass's `turn`."""
+    place, width = F.col("place"), F.col("width")
+    places = F.sequence(F.lit(0), F.size("symbols") - width, step)
+    runs = lines.where(width <= F.size("symbols")).withColumn("place", F.explode_outer(places))
+    runs = runs.where((F.get("symbols", place) + F.get("symbols", place + width - 1)) % passes == turn)
+    key = F.xxhash64(F.slice("symbols", place + 1, width))
+    return runs.select(key.alias("key"), "id", "group", F.size("symbols").alias("n_words"), "place")
+
+
+def _segments(lines: DataFrame, similarity: float, turn: int = 0, passes: int = 1) -> DataFrame:
+    editable = lines.where(_edits_allowed(F.size("symbols"), similarity) > 0)
+    cut = editable.withColumn("width", _segment_width(F.size("symbols"), similarity))
+    return _runs(cut, F.col("width"), turn, passes)
+
+
+def _segment_hits(lines: DataFrame, similarity: float, turn: int, passes: int) -> DataFrame:
+    """The runs of words, at any place in a line, that are a segment of a line in another group."""
+    partner_sizes = F.sequence(F.size("symbols"), (F.size("symbols") / similarity + 1e-6).cast("int"))
+    widths = F.array_distinct(F.transform(partner_sizes, lambda words: _segment_width(words, similarity)))
+    runs = _runs(lines.withColumn("width", F.explode_outer(widths)), F.lit(1), turn, passes)
+    by_key = _segments(lines, similarity, turn, passes).select("key", "group").repartition("key").groupBy("key")
+    owners = by_key.agg(F.min("group").alias("lowest"), F.max("group").alias("highest"))
+    return _per_line(runs.join(owners.hint("shuffle_hash"), "key").where("group != lowest OR group != highest"))
+
+
+def _per_line(runs: DataFrame, *columns: str) -> DataFrame:
+    """One row per line and key, with its `earliest` and `latest` place, so that repetition multiplies no pairs."""
+    by_line = runs.groupBy("key", "id", "group", "n_words", *columns)
+    return by_line.agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
+
+
+def _segment_pairs(lines: DataFrame, hits: DataFrame, similarity: float) -> DataFrame:
+    """Each line's `id` with the `other_id` of every line in another group that is no longer and may be similar.
+
+    Any of a line's segments will do as long as they outnumber its edits, so the commonest are spared. A segment
+    can move only as far as the edits before and after it allow. Keys with many hits are dealt out in tiles.
+    """
+    words = F.col("n_words")
+    allowed = _edits_allowed(words, similarity)
+    spare = F.floor(words / _segment_width(words, similarity)) - allowed - 1
+    sizes = hits.groupBy("key").agg(F.count("*").alias("size")).hint("shuffle_hash")
+    commonest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("size"), "place"))
+    needed = _segments(lines, similarity).join(sizes, "key").withColumn("rank", commonest).where(F.col("rank") > spare)
+
+    tiles = F.ceil(F.col("size") / LINES_PER_TILE)
+    left = _per_line(needed, "size").withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
+    right = _as_other(hits.join(sizes, "key").withColumn("tile", F.pmod("id", tiles)), "key", "tile")
+    surplus = words - F.col("other_n_words")
+    pairs = left.join(right.hint("shuffle_hash"), ["key", "tile"]).where(
+        (F.col("group") != F.col("other_group"))
+        & surplus.between(0, allowed)
+        & ((surplus > 0) | (F.col("id") < F.col("other_id")))
+        & (2 * (F.col("other_earliest") - F.col("latest")) <= allowed - surplus)
+        & (2 * (F.col("earliest") - F.col("other_latest")) <= allowed + surplus)
+    )
+    return pairs.select("id", "other_id").distinct()
+
+
+def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
+    return rows.toDF(*(name if name in shared else f"other_{name}" for name in rows.columns))
+
+
 def _union(rows: DataFrame, *more: DataFrame) -> DataFrame:
     return rows.union(_union(*more)) if more else rows
 

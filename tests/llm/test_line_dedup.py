@@ -29,11 +29,6 @@ def fingerprint(words: tuple[str, ...]) -> list[int]:
     ]
 
 
-def share_a_bucket(one: tuple, other: tuple) -> bool:
-    differences = [a ^ b for a, b in zip(fingerprint(one), fingerprint(other))]
-    return any(sum(bits >> shift & 0xFFFF == 0 for shift in (0, 16, 32, 48)) >= 2 for bits in differences)
-
-
 def edits(one: tuple, other: tuple) -> int:
     row = range(len(other) + 1)
     for count, word in enumerate(one, 1):
@@ -43,9 +38,15 @@ def edits(one: tuple, other: tuple) -> int:
     return row[-1]
 
 
-def brute_force(documents: dict[int, str]) -> list[tuple]:
+def is_similar(one: tuple, other: tuple, percent: int) -> bool:
+    allowed = max(len(one), len(other)) * (100 - percent) // 100
+    # Each word that the other line lacks takes an edit, which settles most pairs quickly.
+    return len(set(one) - set(other)) <= allowed and edits(one, other) <= allowed
+
+
+def brute_force(documents: dict[int, str], percent: int = 80) -> list[tuple]:
     wordings = {words_of(line) for text in documents.values() for line in text.split("\n")}
-    groups = components(wordings, lambda *pair: share_a_bucket(*pair) and 5 * edits(*pair) <= max(map(len, pair)))
+    groups = components(wordings, lambda *pair: is_similar(*pair, percent))
     seen, result = set(), []
     for doc_id, text in sorted(documents.items()):
         lines, kept = text.split("\n"), []
@@ -110,13 +111,33 @@ def test_removal_equals_brute_force_with_crowded_buckets_and_odd_rows(spark, mon
     assert 9 <= sum(count - removed for doc_id, count, removed, _ in expected if 2000 <= doc_id < 3000) < 25
 
 
-def test_most_paragraphs_with_one_changed_word_go(spark):
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_lines_on_both_sides_of_the_similarity_bound_equal_brute_force(spark, monkeypatch, percent):
+    monkeypatch.setattr(line_dedup, "WORDS_PER_PASS", 4000)
+    random, lines = Random(percent), []
+    for size in [*range(1, 42), 60, 100] * 3:
+        # Half of the lines repeat a few words, so that their segments recur.
+        words = random.choices(prose(random, random.choice([3, 500])).split(), k=size)
+        lines.append(" ".join(words))
+        kinds = random.choice([[(0, 1)], [(1, 0)], [(1, 1)], [(0, 1), (1, 0), (1, 1)]])
+        for _ in range(size * (100 - percent) // 100 + random.randint(0, 1)):
+            at, (cut, added) = random.randrange(len(words)), random.choice(kinds)
+            words[at : at + cut] = prose(random, added).split()
+        lines.append(" ".join(words))
+    random.shuffle(lines)
+    documents = dict(enumerate(lines))
+    expected = brute_force(documents, percent)
+    assert sorted(tuples(line_dedup_report(corpus(spark, documents), percent / 100))) == expected
+    assert 50 < sum(removed for _, _, removed, _ in expected) < len(lines) // 2
+
+
+def test_all_paragraphs_with_one_changed_word_go(spark):
     random = Random(6)
     originals = [prose(random, 100) for _ in range(200)]
     edited = [f"{prose(random, 1)} {line.split(maxsplit=1)[1]}" for line in originals]
     report = line_dedup_report(corpus(spark, {1: "\n".join(originals), 2: "\n".join(edited)}))
     removed = dict(tuples(report, "doc_id", "n_removed"))
-    assert removed[1] == 0 and removed[2] > 160
+    assert removed[1] == 0 and removed[2] == 200
 
 
 def test_a_very_long_line_with_a_few_edits_goes(spark):
