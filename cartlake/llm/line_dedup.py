@@ -1,6 +1,6 @@
 """Removing lines that the corpus already holds in nearly the same words, with built-in Spark functions only.
 
-A line is normalised to its lower-cased words; digits, punctuation and spacing only separate them.
+A line is normalised to its lower-cased words, numbers and symbols included; punctuation and spacing separate them.
 Two lines are *linked* if their edit similarity in words is high enough. Of each connected group of lines, the
 first occurrence stays. The links are sought in two steps, which together miss none.
 
@@ -21,7 +21,13 @@ from cartlake.llm.corpus import documents, texts
 from cartlake.operators.graph import connected_components
 from cartlake.workspace import materialize, materialize_in_turn, release
 
-WORD = r"\p{IsAlphabetic}+"
+WORD = "|".join(
+    [
+        r"\p{IsAlphabetic}+",
+        r"-?\p{N}+(?:[.,]\p{N}+)?%?",
+        r"[\p{S}&&[^|©®™]]+",  # a table's rules and legal marks serve as punctuation
+    ]
+)
 FINGERPRINT_HALVES = ("high", "low")
 BLOCK_BITS = 16
 # Bit votes are added in the 4-bit and then the 16-bit lanes of signed longs, which hold this many.
@@ -36,9 +42,9 @@ _LANES = 0x0001000100010001
 def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Every document with its repeated lines cut from `text`. The other columns pass through.
 
-    Lines end at line feeds. First means the smallest `doc_id`, then the earliest line. Lines without a
-    word always stay, a document that loses every line stays with an empty text, and a null text stays
-    null. Odd rows are read as the package describes.
+    Lines end at line feeds. First means the smallest `doc_id`, then the earliest line. Lines of punctuation alone
+    are compared by their trimmed text, and blank ones always stay. A document that loses every line stays with
+    an empty text, and a null text stays null. Odd rows are read as the package describes.
     """
     return _cut(documents(docs), min_similarity).select("row.*")
 
@@ -93,8 +99,13 @@ def line_fingerprints(corpus: DataFrame) -> DataFrame:
     A line of more than MAX_FEATURES different words is represented by those with the lowest hashes.
     """
     lines = corpus.select("doc_id", F.posexplode_outer(_lines(F.col("text"))).alias("number", "line"))
-    lines = lines.select("doc_id", "number", _word_hashes(F.col("line")).alias("words"))
-    wording = F.when(F.size("words") > 0, F.xxhash64("words")).otherwise(F.xxhash64("doc_id", "number"))
+    lines = lines.withColumn("words", _word_hashes(F.col("line")))
+    trimmed = F.regexp_extract("line", r"(?Us)\S(?:.*\S)?", 0)
+    wording = (
+        F.when(F.size("words") > 0, F.xxhash64("words"))
+        .when(trimmed != "", F.xxhash64(trimmed))
+        .otherwise(F.xxhash64("doc_id", "number"))
+    )
     lines = lines.withColumns({"wording": wording, "n_words": F.size("words"), "words": F.array_distinct("words")})
     lowest = F.slice(F.sort_array("words"), 1, MAX_FEATURES)
     lines = lines.withColumn("words", F.when(F.size("words") > MAX_FEATURES, lowest).otherwise(F.col("words")))

@@ -81,12 +81,23 @@ def test_boilerplate_goes_whatever_its_case_numbers_and_punctuation(spark):
     assert cleaned.columns == docs.columns
     assert dict(tuples(cleaned, "doc_id", "text")) == {
         3: "Pears are green.\n\n-----\n2024 ACME Inc — all rights reserved!\r",
-        7: "\n-----\nApples are red.",
+        7: "\nApples are red.",
         9: "",
         11: None,
     }
 
 
+def test_numbers_and_symbols_are_words(spark):
+    # The phone number is made up for the test.
+    letterless = ["+1 555 0100", "🎉🎉🎉", "٣٤٥", "* * *", "1 2 3 4 5 6 7 8 9 10"]
+    rows = ["Total | 10 | 20 | 30 | 40", "Rated 👍", "Balance 5", "x < y"]
+    other_rows = ["Total | 11 | 21 | 31 | 41", "Rated 👎", "Balance -5", "x > y", "- - -", " "]
+    repeats = [f"\t{line} \r" for line in letterless] + ["1 2 3 4 5 6 7 8 9 11"]
+    first = "\n".join([*letterless, *rows, " "])
+    cleaned = dedup_lines(corpus(spark, {1: first, 2: "\n".join(repeats + other_rows)}))
+    assert dict(tuples(cleaned, "doc_id", "text")) == {1: first, 2: "\n".join(other_rows)}
+
+
 @pytest.mark.parametrize("max_leaders", [0, 2])
 def test_removal_equals_brute_force_with_crowded_buckets_and_odd_rows(spark, monkeypatch, max_leaders):
     monkeypatch.setattr(line_dedup, "MAX_LEADERS", max_leaders)
