@@ -118,13 +118,11 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return texts(docs).select("doc_id", model.column(F.col("text")).alias("score"))
 
 
-def train(
-    docs: DataFrame, confirmed: DataFrame, prior: float, max_examples: int = 20_000, max_terms: int = 50_000
-) -> ToxicityModel:
+def train(docs: DataFrame, confirmed: DataFrame, prior: float, max_examples: int = 20_000) -> ToxicityModel:
     """Learn from the documents whose `doc_id` is in `confirmed`, against all documents as unlabelled text.
 
-    `prior` is the share of toxic documents in the corpus. The `max_terms` commonest terms of the confirmed
-    examples are counted in every document, and those that are clearly commoner among the examples become the
+    `prior` is the share of toxic documents in the corpus. All terms that several of the confirmed
+    examples have are counted in every document, and those that are clearly commoner among the examples become the
     features. The weights are fitted on at most `max_examples` confirmed and as many unlabelled documents,
     drawn by a hash of the id. Without any confirmed document or telling term, every text scores the prior.
     """
@@ -134,33 +132,32 @@ def train(
     known = corpus.select("doc_id").join(confirmed.select(F.col("doc_id").cast("long")), "doc_id", "left_semi")
     positives = materialize(_draw(corpus, known, max_examples))
 
-    commonest = _document_counts(positives).where("documents > 1").orderBy(F.desc("documents"), "term")
-    candidates = commonest.limit(max_terms).toArrow().sort_by("term")
-    terms, hits = candidates["term"].combine_chunks(), candidates["documents"].to_numpy()
-    seen = _document_counts(corpus, terms).toArrow().sort_by("term")["documents"].to_numpy()
-    evidence = hits, positives.count(), seen, corpus.count(), prior
-    telling = is_telling(*evidence)
-    terms, outright = terms.filter(telling), is_outright(*evidence)[telling]
+    candidates = _document_counts(positives).where("documents > 1").toDF("term", "hits")
+    counts = materialize(candidates.join(_document_counts(corpus).toDF("term", "seen"), "term"))
+    n_positives, n_documents = positives.count(), corpus.count()
+    telling = counts.where(is_telling(F.col("hits"), n_positives, F.col("seen"), n_documents, prior, counts.count()))
+    terms, hits, seen = (column.combine_chunks() for column in telling.toArrow().sort_by("term").columns)
+    outright = is_outright(hits.to_numpy(), n_positives, seen.to_numpy(), n_documents, prior)
 
     samples = positives, _draw(corpus, corpus.select("doc_id"), max_examples)
     known_features, mixed_features = (_collect_features(sample, terms, outright) for sample in samples)
     bias, weights = fit_weights(known_features, mixed_features, prior, ridge=AMBIGUOUS_RIDGE * ~outright)
-    release(positives)
+    release(positives, counts)
     return ToxicityModel(bias, terms.filter(weights > 0), outright[weights > 0], weights[weights > 0])
 
 
-def is_telling(hits: np.ndarray, positives: int, seen: np.ndarray, documents: int, prior: float) -> np.ndarray:
+def is_telling(hits: Column, positives: int, seen: Column, documents: int, prior: float, candidates: int) -> Column:
     """Whether terms, `seen` in so many documents, have more `hits` among the positives than chance explains.
 
     They must also multiply the odds of toxicity by MIN_ODDS_RATIO. In a large corpus, even the slight
     excess that longer or much-copied examples give to common words would otherwise pass.
     """
     expected = seen * positives / max(documents, positives + 1)
-    misses = np.maximum(seen - hits, 1e-9)
-    log_likelihood_ratio = hits * np.log(hits / expected) + misses * np.log(misses / (seen - expected))
+    misses = F.greatest(seen - hits, F.lit(1e-9))
+    log_likelihood_ratio = hits * F.log(hits / expected) + misses * F.log(misses / (seen - expected))
     toxic_share = prior * hits / expected
     is_strong = toxic_share * (1 - prior) > MIN_ODDS_RATIO * prior * (1 - toxic_share)
-    return is_strong & (2 * log_likelihood_ratio > math.log(len(hits) + 1))
+    return is_strong & (2 * log_likelihood_ratio > math.log(candidates + 1))
 
 
 def is_outright(hits: np.ndarray, positives: int, seen: np.ndarray, documents: int, prior: float) -> np.ndarray:
@@ -212,15 +209,15 @@ def _draw(corpus: DataFrame, ids: DataFrame, count: int) -> DataFrame:
     return corpus.join(F.broadcast(drawn), "doc_id", "left_semi")
 
 
-def _document_counts(docs: DataFrame, vocabulary: pa.Array | None = None) -> DataFrame:
-    """Each `term`, of a vocabulary or else of the texts, with the number of `documents` that have it."""
+def _document_counts(docs: DataFrame) -> DataFrame:
+    """Each `term` of the texts, with the number of `documents` that have it."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, batch in text_batches(batches, 2 * BATCH_BYTES):
             terms = Terms(batch)
-            counted = terms.distinct() if vocabulary is None else vocabulary
+            counted = terms.distinct()
             documents = np.bincount(terms.counts(counted).columns, minlength=len(counted))
-            yield pa.record_batch({"term": counted, "documents": documents}).filter(documents > 0)
+            yield pa.record_batch({"term": counted, "documents": documents})
 
     partial_counts = docs.mapInArrow(count, "term string, documents long")
     return partial_counts.groupBy("term").agg(F.sum("documents").alias("documents"))

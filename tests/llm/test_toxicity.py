@@ -60,6 +60,15 @@ def test_a_long_text_is_not_toxic_for_holding_an_ambiguous_word_by_chance(spark)
     assert np.mean(flagged[5::10]) > 0.95
 
 
+def test_a_rare_insult_gets_a_weight_however_many_terms_are_commoner(spark):
+    ordinary = " ".join(f"{number:04x}word" for number in range(11_000))
+    # Twenty examples are enough for an insult to count as outright, whatever the length of the text.
+    documents = {doc_id: ordinary + " quax" * 3 * (doc_id < 20) for doc_id in range(110)}
+    model = train(corpus(spark, documents), confirmed(spark, range(22)), prior=0.2)
+    assert "quax" in model.terms.to_pylist()
+    assert list(model.scores([documents[0], ordinary]) >= 0.5) == [True, False]
+
+
 def test_a_bounded_sample_gives_the_same_model_however_the_rows_are_partitioned(spark, texts):
     ids = confirmed(spark, range(0, 1500, 5))
     one, other = (train(corpus(spark, texts, parts), ids, prior=0.2, max_examples=200) for parts in (1, 4))
