@@ -18,11 +18,18 @@ from pyspark.sql import functions as F
 from cartlake.llm.corpus import texts
 from cartlake.workspace import materialize, release
 
+_ASSIGNED = r"""(?<=\w=)[^\s"'&;,]{8,}+"""
+_KEY = r"(?<![\w+/-])[\w+/-]{16,}+(?:=++(?![\w\"']))?"
+# A setting that holds a URL or an assignment, or is a key within punctuation, is left to the narrower patterns.
+_SETTING = rf"""(?![(\[{{<`]?{_KEY}[.,;:)\]}}>`]*+(?![^\s"']))(?![^\s"']*?(?:://|{_ASSIGNED}))[^\s"']{{8,}}+"""
 CANDIDATE = "|".join(
     [
         r"""(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])""",  # a quoted value
-        r"""(?<=\w=)[^\s"'&;,]{8,}+""",  # an unquoted value
-        r"(?<![\w+/-])[\w+/-]{16,}+(?:=++(?![\w\"']))?",  # a long run of the characters of keys, with its padding
+        _ASSIGNED,  # an unquoted value
+        r"""(?<=:)(?=[^\s/])(?<=://[^\s/:]{0,256}:)[^\s"'/]+(?=@)""",  # the password in a URL
+        rf"(?<=[=:])(?:[ \t]++|(?<=\s=)){_SETTING}",  # an unquoted setting, with the blanks that lead up to it
+        _KEY,  # a long run of the characters of keys, with its padding
+        r"""(?<=\w:)(?!//)[^\s"':=]{8,}+(?![:=])""",  # an unquoted value right after a colon
     ]
 )
 CONTEXT_CHARACTERS = 40
@@ -86,12 +93,14 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         F.regexp_extract_all("text", F.lit(CANDIDATE), 0).alias("candidates"),
         F.split("text", CANDIDATE).alias("gaps"),
     )
-    found = split.select("doc_id", "path", "gaps", F.posexplode_outer("candidates").alias("number", "candidate"))
+    found = split.select("doc_id", "path", "gaps", F.posexplode_outer("candidates").alias("number", "match"))
+    found = found.withColumn("candidate", F.ltrim("match", F.lit(" \t")))
     gap, following = F.get("gaps", "number"), F.get("gaps", F.col("number") + 1)
+    leading = F.concat(F.right(gap, F.lit(CONTEXT_CHARACTERS)), F.regexp_extract("match", r"^[ \t]*", 0))
     placed = found.withColumns(
         {
-            "advance": F.length(gap) + F.length("candidate"),
-            "before": F.substring_index(F.right(gap, F.lit(CONTEXT_CHARACTERS)), "\n", -1),
+            "advance": F.length(gap) + F.length("match"),
+            "before": F.substring_index(leading, "\n", -1),
             "after": F.substring_index(F.left(following, F.lit(CONTEXT_CHARACTERS)), "\n", 1),
         }
     )

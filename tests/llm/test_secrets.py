@@ -74,6 +74,25 @@ def test_candidates_come_with_their_place_and_their_line_s_context(spark):
     ]
 
 
+def test_unquoted_settings_and_passwords_in_urls_are_candidates(spark):
+    # These credentials are made up for the test.
+    lines = [
+        ("password: ", "hunter22", ""),
+        ("password = ", "a!b&c;d,e#9", " # main"),
+        ("password =", "hunter22", ""),
+        ("password:", "hunter22", ""),
+        ("password: \t   ", f"{KEY}!x7", ""),
+        ("url: postgres://ann:", "p@ss:w0rd!", "@db.test/shop"),
+        ("redis://:", "pw1", "@cache"),
+        ("Cookie: session=", "hunter22", "; ok"),
+        ("token: ", KEY, ", ok"),
+    ]
+    found = find_candidates(corpus(spark, dict(enumerate(map("".join, lines)))))
+    assert sorted(tuples(found, "doc_id", "start", "before", "candidate", "after")) == [
+        (doc_id, len(parts[0]), *parts) for doc_id, parts in enumerate(lines)
+    ]
+
+
 def test_the_scan_of_odd_rows_is_native(spark, forest):
     leak, filler = f'token = "{KEY}"\n', "plain words " * 100_000
     pairs = [(1, leak * 2), (1, leak * 2), (2, None), (3, ""), (None, leak), (4, filler + leak), (5, "A" * 500_000)]
