@@ -20,7 +20,7 @@ class ExportMismatchError(RuntimeError):
     """The exported files do not read back as the rows of their table."""
 
 
-def export_tables(spark: SparkSession, lake: Lake, export_root: str, single_file: bool = True) -> DataFrame:
+def export_tables(spark: SparkSession, lake: Lake, export_root: str, single_file: bool = False) -> DataFrame:
     """Replace one CSV folder per table below `export_root`, and check that each reads back unchanged.
 
     Returns a receipt per table that is measured on the files: their header, number, rows, and a

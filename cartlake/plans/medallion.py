@@ -17,7 +17,7 @@ def run_medallion(
     lines_path: str,
     lake: Lake,
     topic_address: str | None = None,
-    single_file: bool = True,
+    single_file: bool = False,
 ) -> DataFrame:
     """Take the exports all the way to the CSV reports, and return the reports' receipts.
 

@@ -62,7 +62,7 @@ def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipts for exporting the gold and quality tables as one CSV file each."""
     lake = _scratch_lake(spark, data_dir)
     rebuild.rebuild_layers(spark, lake)
-    return export_tables(spark, lake, lake.exports)
+    return export_tables(spark, lake, lake.exports, single_file=True)
 
 
 def validate_layers(spark: SparkSession, data_dir: str) -> DataFrame:

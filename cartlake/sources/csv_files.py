@@ -31,11 +31,11 @@ def csv_scan(spark: SparkSession, path: str | list[str], schema: StructType) ->
     return cells.withColumns(absent).select(*typed)
 
 
-def csv_export(rows: DataFrame, path: str, single_file: bool = True) -> None:
+def csv_export(rows: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace a folder's contents with headered CSV. If the write fails, the old export stays as it was.
 
-    One file is what a spreadsheet needs. All tasks format their parts, and the storage joins them. Where
-    it cannot, as on object stores, one task has to write the file; pass `single_file=False` for large tables.
+    Each task writes a file of its own. With `single_file`, as a spreadsheet needs, the storage joins the parts: a
+    local disk by copying them in one process. Where it cannot, as on object stores, one task has to write the file.
     """
     options = {**CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     with replacing(Location(rows.sparkSession, path)) as staging:

@@ -81,6 +81,11 @@ def test_a_csv_export_reads_back_unchanged(spark, tmp_path):
         assert tuples(csv_scan(spark, str(tmp_path), rows.schema)) == tuples(rows)
 
 
+def test_a_csv_export_is_written_by_all_tasks_unless_one_file_is_asked_for(spark, tmp_path):
+    csv_export(spark.range(30, numPartitions=3), str(tmp_path))
+    assert [len(part.read_text().splitlines()) for part in tmp_path.glob("*.csv")] == [11, 11, 11]
+
+
 def test_a_folder_is_read_from_its_parquet_files_until_it_has_csv_files(spark, tmp_path):
     write_rows(tmp_path / "orders.parquet", [event(8)], ORDER)
     write_rows(tmp_path / "lines.parquet", [event(9)], ORDER_LINE)
