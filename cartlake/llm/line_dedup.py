@@ -6,10 +6,12 @@ first occurrence stays. The links are sought in two steps, which together miss n
 
 First, each different line gets a 128-bit SimHash of its set of words, in two halves of four blocks each. Lines
 are compared if they share a *bucket*, which means that they agree in two blocks of one half. That gathers crowds
-of close variants without trying all their pairs, but is certain only within five bits.
+of close variants without trying all their pairs, but is certain only within five bits. Lines that hold a common
+passage are also compared with a few *leaders* that hold it too, which gathers looser crowds.
 
 Then each line is cut into more *segments* than it allows edits. An edit spoils at most one, so a similar line that
-is no longer holds one of them unchanged. Such lines are compared unless the first step has already grouped them.
+is no longer holds one of them unchanged. Such lines are compared unless the first step has already grouped them,
+or *masks* of their words prove that one has more words of its own than it allows edits.
 """
 
 from itertools import combinations
@@ -17,6 +19,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlake.functions.masks import set_masks, surely_missing
 from cartlake.llm.corpus import documents, texts
 from cartlake.operators.graph import connected_components
 from cartlake.workspace import materialize, materialize_in_turn, release
@@ -35,7 +38,12 @@ WORDS_PER_STEP, MAX_FEATURES = 7, 32_767
 SMALL_BUCKET, MAX_LEADERS, LINES_PER_TILE = 16, 8, 256
 STRETCH_WORDS = 500
 # The search for segments shuffles a row per word. To need less disk, a large corpus is taken in several passes.
-WORDS_PER_PASS, MAX_PASSES = 7_000_000, 5
+WORDS_PER_PASS, MAX_PASSES = 7_000_000, 10
+# Every task is told this many of the commonest runs of words. They steer the search, and never change what it finds.
+COMMON_RUNS = 100_000
+HITS_PER_TILE = 1024
+MASKS = [f"mask{index}" for index in range(8)]
+MAX_RECURRING = 32
 _LANES = 0x0001000100010001
 
 
@@ -77,18 +85,24 @@ def kept_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
 
     # Too short lines allow no edit, and stay out.
     editable = firsts.where((F.col("n_words") > 0) & (_edits_allowed(F.col("n_words") + 1, min_similarity) > 0))
-    lines = materialize_in_turn(_symbols(corpus, editable))
+    lines = materialize_in_turn(_symbols(corpus, editable).withColumn("widths", _run_widths(min_similarity)))
+
+    passes = min((editable.agg(F.sum("n_words")).first()[0] or 0) // WORDS_PER_PASS + 1, MAX_PASSES)
+    common = materialize_in_turn(_common_runs(lines, passes))
+    crowded = materialize_in_turn(_common_segments(lines, common, min_similarity, passes))
 
     members = _bucket_members(editable)
-    spelled = materialize_in_turn(members.join(_spellings(lines, members.select("line")).drop("id"), "line"))
+    followers = materialize_in_turn(_leader_buckets(crowded, common, editable, min_similarity))
+    compared = members.unionByName(followers)
+    spelled = materialize_in_turn(compared.join(_spellings(lines, compared.select("line")).drop("id"), "line"))
     close = materialize_in_turn(_links(spelled, min_similarity))
     roots = materialize(connected_components(close).toDF("line", "root"))
-    release(members, spelled, close)
-    rooted = lines.join(roots, "line", "left").withColumn("root", F.coalesce("root", "line"))
-    grouped = materialize_in_turn(rooted.select("id", "root", F.xxhash64("root").alias("group"), "symbols"))
-    release(lines)
-    bridges = _links_between_groups(grouped, min_similarity)
-    release(grouped)
+    release(members, followers, spelled, close)
+
+    rare = _segments(lines, min_similarity, passes).join(F.broadcast(common), "key", "left_anti")
+    segments = rare.unionByName(crowded.where("needed").drop("needed"))
+    bridges = _links_between_groups(lines, segments, roots, min_similarity, passes)
+    release(lines, common, crowded)
     kept = firsts.join(roots.union(connected_components(bridges)), "line", "left_anti").select("line.*")
     return kept.groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("kept"))
 
@@ -192,7 +206,7 @@ def _spellings(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     code_points = F.transform("symbols", lambda symbol: F.lpad(F.hex(symbol + 0x10000), 8, "0"))
     spelling = F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
     chosen = lines.join(wanted.distinct().hint("shuffle_hash"), wanted.columns, "left_semi")
-    return chosen.withColumn("spelling", spelling).drop("symbols")
+    return chosen.withColumn("spelling", spelling).drop("symbols", "widths")
 
 
 def _links(members: DataFrame, min_similarity: float) -> DataFrame:
@@ -234,81 +248,186 @@ def _links(members: DataFrame, min_similarity: float) -> DataFrame:
     return _union(similar.select("line", "other"), *led).distinct()
 
 
-def _links_between_groups(grouped: DataFrame, min_similarity: float) -> DataFrame:
-    """A scratch table that links the first lines (`line`, `other`) of any two groups that hold similar lines."""
-    passes = min((grouped.agg(F.sum(F.size("symbols"))).first()[0] or 0) // WORDS_PER_PASS + 1, MAX_PASSES)
-    hits = materialize_in_turn(*(_segment_hits(grouped, min_similarity, turn, passes) for turn in range(passes)))
-    pairs = materialize_in_turn(_segment_pairs(grouped, hits, min_similarity))
-    release(hits)
+def _links_between_groups(
+    lines: DataFrame, segments: DataFrame, roots: DataFrame, similarity: float, passes: int
+) -> DataFrame:
+    """A scratch table that links the first lines (`line`, `other`) of any two groups that hold similar lines.
 
-    spelled = materialize_in_turn(_spellings(grouped, pairs.select(F.explode(F.array("id", "other_id")).alias("id"))))
+    Only the pairs that may be similar outlast their pass.
+    """
+    profiles, runs, found = materialize_in_turn(_profiles(lines, roots)), _all_runs(lines, passes), []
+    for turn in range(passes):
+        own_runs, own_segments = (rows.where(F.col("turn") == turn).drop("turn") for rows in (runs, segments))
+        hits = materialize_in_turn(_segment_hits(own_runs, own_segments, similarity))
+        found.append(materialize_in_turn(_segment_pairs(own_segments, hits, profiles, similarity)))
+        release(hits)
+    pairs = materialize_in_turn(_union(*found).distinct())
+    release(profiles, *found)
+
+    spelled = _spellings(lines, pairs.select(F.explode(F.array("id", "other_id")).alias("id")))
+    rooted = spelled.join(roots, "line", "left").select("id", F.coalesce("root", "line").alias("root"), "spelling")
+    spelled = materialize_in_turn(rooted)
     compared = pairs.join(spelled.hint("shuffle_hash"), "id").join(_as_other(spelled).hint("shuffle_hash"), "other_id")
-    similar = compared.where(_is_similar(F.col("spelling"), F.col("other_spelling"), min_similarity))
+    similar = compared.where(_is_similar(F.col("spelling"), F.col("other_spelling"), similarity))
     links = materialize_in_turn(similar.select("root", "other_root").toDF("line", "other").distinct())
     release(pairs, spelled)
     return links
 
 
+def _profiles(lines: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each line's `id` with the masks of its words, and its `group` so far.
+
+    A line that mostly repeats itself also has a mask of its `recurring` words, and the least `repeats` of these.
+    """
+    symbol, n_words = F.explode_outer("symbols").alias("symbol"), F.size("symbols").alias("n_words")
+    masks = lines.select("id", symbol).groupBy("id").agg(*set_masks(F.col("symbol"), MASKS))
+    words = lines.where(2 * F.size(F.array_distinct("symbols")) <= F.size("symbols")).select("id", n_words, symbol)
+    frequent = words.groupBy(words.columns).count().where(f"count > 1 AND count * {MAX_RECURRING} >= n_words")
+    recurring = frequent.groupBy("id").agg(*set_masks(F.col("symbol"), ["recurring"]), F.min("count").alias("repeats"))
+    groups = roots.select(F.xxhash64("line").alias("id"), F.xxhash64("root").alias("group"))
+    joined = masks.join(recurring.hint("shuffle_hash"), "id", "left").join(groups.hint("shuffle_hash"), "id", "left")
+    return joined.fillna(0, ["recurring", "repeats"]).withColumn("group", F.coalesce("group", "id"))
+
+
+def _has_few_own_words(side: str, other_side: str, most: Column) -> Column:
+    """False if the profiles with these prefixes prove that the other line lacks more than `most` of a line's words."""
+    masks, other_masks = ([prefix + name for name in MASKS] for prefix in (side, other_side))
+    repeated = F.expr(f"{side}repeats * bit_count({side}recurring & ~({' | '.join(other_masks)}))")
+    return (surely_missing(masks, other_masks) <= most) & (repeated <= most)
+
+
 def _segment_width(words: Column, similarity: float) -> Column:
     """The most words per segment that leave a line more segments than it allows edits."""
     return F.greatest((words / (_edits_allowed(words, similarity) + 1)).cast("int"), F.lit(1))
 
 
-def _runs(lines: DataFrame, step: Column, turn: int, passes: int) -> DataFrame:
-    """The `key` of the `width` words from every `step`-th `place` of each line, if it is this pass's `turn`."""
+def _runs(lines: DataFrame, step: Column, passes: int) -> DataFrame:
+    """The `key` of the `width` words from every `step`-th `place` of each line, and its `turn` among the passes."""
     place, width = F.col("place"), F.col("width")
     places = F.sequence(F.lit(0), F.size("symbols") - width, step)
     runs = lines.where(width <= F.size("symbols")).withColumn("place", F.explode_outer(places))
-    runs = runs.where((F.get("symbols", place) + F.get("symbols", place + width - 1)) % passes == turn)
+    turn = (F.get("symbols", place) + F.get("symbols", place + width - 1)) % passes
     key = F.xxhash64(F.slice("symbols", place + 1, width))
-    return runs.select(key.alias("key"), "id", "group", F.size("symbols").alias("n_words"), "place")
+    return runs.select(key.alias("key"), "id", F.size("symbols").alias("n_words"), "place", turn.alias("turn"))
 
 
-def _segments(lines: DataFrame, similarity: float, turn: int = 0, passes: int = 1) -> DataFrame:
+def _segments(lines: DataFrame, similarity: float, passes: int) -> DataFrame:
     editable = lines.where(_edits_allowed(F.size("symbols"), similarity) > 0)
-    cut = editable.withColumn("width", _segment_width(F.size("symbols"), similarity))
-    return _runs(cut, F.col("width"), turn, passes)
+    return _runs(editable.withColumn("width", _segment_width(F.size("symbols"), similarity)), F.col("width"), passes)
 
 
-def _segment_hits(lines: DataFrame, similarity: float, turn: int, passes: int) -> DataFrame:
-    """The runs of words, at any place in a line, that are a segment of a line in another group."""
+def _segment_count(words: Column, similarity: float) -> Column:
+    return F.floor(words / _segment_width(words, similarity))
+
+
+def _run_widths(similarity: float) -> Column:
+    """The widths that the segments of a similar line can have, if it is at least as long."""
     partner_sizes = F.sequence(F.size("symbols"), (F.size("symbols") / similarity + 1e-6).cast("int"))
-    widths = F.array_distinct(F.transform(partner_sizes, lambda words: _segment_width(words, similarity)))
-    runs = _runs(lines.withColumn("width", F.explode_outer(widths)), F.lit(1), turn, passes)
-    by_key = _segments(lines, similarity, turn, passes).select("key", "group").repartition("key").groupBy("key")
-    owners = by_key.agg(F.min("group").alias("lowest"), F.max("group").alias("highest"))
-    return _per_line(runs.join(owners.hint("shuffle_hash"), "key").where("group != lowest OR group != highest"))
+    return F.array_distinct(F.transform(partner_sizes, lambda words: _segment_width(words, similarity)))
 
 
-def _per_line(runs: DataFrame, *columns: str) -> DataFrame:
-    """One row per line and key, with its `earliest` and `latest` place, so that repetition multiplies no pairs."""
-    by_line = runs.groupBy("key", "id", "group", "n_words", *columns)
-    return by_line.agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
+def _all_runs(lines: DataFrame, passes: int) -> DataFrame:
+    return _runs(lines.withColumn("width", F.explode_outer("widths")), F.lit(1), passes)
 
 
-def _segment_pairs(lines: DataFrame, hits: DataFrame, similarity: float) -> DataFrame:
-    """Each line's `id` with the `other_id` of every line in another group that is no longer and may be similar.
+def _common_runs(lines: DataFrame, passes: int) -> DataFrame:
+    """The commonest runs in a sample of the lines: their `key`, their `uses` there, and two `leaders` that hold them.
 
-    Any of a line's segments will do as long as they outnumber its edits, so the commonest are spared. A segment
-    can move only as far as the edits before and after it allow. Keys with many hits are dealt out in tiles.
+    One leader is drawn at random. The other is the shortest, and so has least besides a common passage.
+    """
+    runs = _all_runs(lines.where(F.pmod("id", F.lit(2 * passes)) == 0), passes)
+    shortest = F.min_by("id", F.expr(f"bigint(n_words) << 32 | id & {0xFFFFFFFF}"))
+    leaders = F.array_distinct(F.array(F.min("id"), shortest)).alias("leaders")
+    counted = runs.select("key", "id", "n_words").repartition("key").groupBy("key").agg(F.count("*"), leaders)
+    return counted.toDF("key", "uses", "leaders").where("uses > 2").orderBy(F.desc("uses"), "key").limit(COMMON_RUNS)
+
+
+def _common_segments(lines: DataFrame, common: DataFrame, similarity: float, passes: int) -> DataFrame:
+    """The segments that are common runs, and whether each is `needed`.
+
+    Any of a line's segments will do as long as they outnumber its edits, so the commonest are spared.
     """
     words = F.col("n_words")
+    spare = _segment_count(words, similarity) - _edits_allowed(words, similarity) - 1
+    commonest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("uses"), "place"))
+    segments = _segments(lines, similarity, passes).join(F.broadcast(common.drop("leaders")), "key")
+    return segments.withColumn("needed", commonest > spare).drop("uses")
+
+
+def _leader_buckets(crowded: DataFrame, common: DataFrame, editable: DataFrame, similarity: float) -> DataFrame:
+    """A bucket of two for each line and each leader of several, and at least a quarter, of its segments."""
+    led = crowded.join(F.broadcast(common), "key").select("id", "n_words", F.explode("leaders").alias("leader"))
+    shares = led.where("id != leader").groupBy(led.columns).count()
+    pairs = shares.where((F.col("count") > 1) & (4 * F.col("count") >= _segment_count(F.col("n_words"), similarity)))
+    # The sign keeps these buckets apart from those of the fingerprints.
+    bucket = F.bitwise_not(F.shiftrightunsigned(F.xxhash64("id", "leader"), 1))
+    ends = pairs.select(bucket.alias("bucket"), F.explode(F.array("id", "leader")).alias("id"))
+    named = editable.select("line", F.xxhash64("line").alias("id"))
+    return ends.join(named.hint("shuffle_hash"), "id").select("bucket", "line", F.lit(2).alias("size"))
+
+
+def _segment_hits(runs: DataFrame, segments: DataFrame, similarity: float) -> DataFrame:
+    """The runs that are a segment of some other line, within the lengths and places that its lines can reach."""
+    words, place = F.col("n_words"), F.col("place")
     allowed = _edits_allowed(words, similarity)
-    spare = F.floor(words / _segment_width(words, similarity)) - allowed - 1
-    sizes = hits.groupBy("key").agg(F.count("*").alias("size")).hint("shuffle_hash")
-    commonest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("size"), "place"))
-    needed = _segments(lines, similarity).join(sizes, "key").withColumn("rank", commonest).where(F.col("rank") > spare)
+    owners = segments.repartition("key").groupBy("key").agg(
+        F.min("id").alias("lowest"),
+        F.max("id").alias("highest"),
+        F.min(words - allowed).alias("shortest"),
+        F.max(words).alias("longest"),
+        F.min(place - allowed).alias("start"),
+        F.max(place + allowed).alias("stop"),
+    )
+    hits = runs.join(owners.hint("shuffle_hash"), "key").where("id != lowest OR id != highest")
+    return _per_line(hits.where("n_words BETWEEN shortest AND longest AND place BETWEEN start AND stop"))
 
-    tiles = F.ceil(F.col("size") / LINES_PER_TILE)
-    left = _per_line(needed, "size").withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
-    right = _as_other(hits.join(sizes, "key").withColumn("tile", F.pmod("id", tiles)), "key", "tile")
-    surplus = words - F.col("other_n_words")
-    pairs = left.join(right.hint("shuffle_hash"), ["key", "tile"]).where(
+
+def _per_line(runs: DataFrame) -> DataFrame:
+    """One row per line and key, with its `earliest` and `latest` place, so that repetition multiplies no pairs."""
+    by_line = runs.groupBy(runs.drop("place").columns)
+    return by_line.agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
+
+
+def _tiling(hits: DataFrame) -> DataFrame:
+    """Per key, the `crowd`, if one group has many of its hits, and the tiles for that group and for all others."""
+    cores = hits.sparkSession.sparkContext.defaultParallelism
+    is_crowd = F.max("count") > SMALL_BUCKET
+    crowd_size = F.when(is_crowd, F.max("count")).otherwise(0)
+
+    def tiles(size: Column) -> Column:
+        return F.least(F.ceil(size / HITS_PER_TILE), F.lit(cores)).cast("int")
+
+    return hits.groupBy("key", "group").count().groupBy("key").agg(
+        F.when(is_crowd, F.max_by("group", F.struct("count", "group"))).alias("crowd"),
+        tiles(crowd_size).alias("crowd_tiles"),
+        tiles(F.sum("count") - crowd_size).alias("tiles"),
+    )
+
+
+def _segment_pairs(segments: DataFrame, hits: DataFrame, profiles: DataFrame, similarity: float) -> DataFrame:
+    """Each line's `id` with the `other_id` of every line in another group that is no longer and may be similar.
+
+    A segment can move only as far as the edits before and after it allow, and each word that only one line has
+    takes an edit. A key's hits are dealt out in tiles. Those below zero hold its crowd, which need not meet itself.
+    """
+    profiles = profiles.hint("shuffle_hash")
+    tiling = _tiling(hits.join(profiles, "id")).hint("shuffle_hash")
+    in_crowd, helpers = F.col("group") == F.col("crowd"), ("crowd", "crowd_tiles", "tiles")
+    own_tile = F.when(in_crowd, -1 - F.pmod("id", "crowd_tiles")).otherwise(F.pmod("id", "tiles"))
+    first_tile = F.when(in_crowd, 0).otherwise(-F.col("crowd_tiles"))
+    left = _per_line(segments.join(tiling, "key")).join(profiles, "id").where(first_tile < F.col("tiles"))
+    left = left.withColumn("tile", F.explode_outer(F.sequence(first_tile, F.col("tiles") - 1))).drop(*helpers)
+    right = hits.join(tiling, "key").join(profiles, "id").withColumn("tile", own_tile).drop(*helpers)
+
+    allowed, surplus = _edits_allowed(F.col("n_words"), similarity), F.col("n_words") - F.col("other_n_words")
+    pairs = left.join(_as_other(right, "key", "tile").hint("shuffle_hash"), ["key", "tile"]).where(
         (F.col("group") != F.col("other_group"))
         & surplus.between(0, allowed)
         & ((surplus > 0) | (F.col("id") < F.col("other_id")))
         & (2 * (F.col("other_earliest") - F.col("latest")) <= allowed - surplus)
         & (2 * (F.col("earliest") - F.col("other_latest")) <= allowed + surplus)
+        & _has_few_own_words("", "other_", allowed)
+        & _has_few_own_words("other_", "", allowed - surplus)
     )
     return pairs.select("id", "other_id").distinct()
 

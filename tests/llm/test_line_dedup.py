@@ -160,3 +160,43 @@ def test_a_very_long_line_with_a_few_edits_goes(spark):
 
 def test_an_empty_table(spark):
     assert dedup_lines(corpus(spark, {})).collect() == []
+
+
+@pytest.fixture
+def proposed_pairs(monkeypatch):
+    """How many pairs each pass of the search for segments stores."""
+    counts, search = [], line_dedup._segment_pairs
+
+    def counting(*arguments):
+        pairs = search(*arguments)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(line_dedup, "_segment_pairs", counting)
+    return counts
+
+
+def test_unlike_lines_with_a_common_opening_are_not_paired(spark, proposed_pairs):
+    random = Random(3)
+    opening = prose(random, 20)
+    documents = {number: f"{opening} {prose(random, 20)}" for number in range(300)}
+    assert line_dedup_report(corpus(spark, documents)).where("n_removed > 0").count() == 0
+    assert sum(proposed_pairs) < len(documents)
+
+
+def test_a_crowd_of_loose_variants_is_gathered_without_listing_its_pairs(spark, proposed_pairs):
+    random = Random(4)
+    # Few different words make up the passage, so each line's own words decide its fingerprint.
+    passage = " ".join(random.choices(prose(random, 4).split(), k=48))
+    documents = {number: f"{prose(random, random.randint(9, 12))} {passage}" for number in range(300)}
+    assert tuples(line_dedup_report(corpus(spark, documents)).where("n_removed = 0"), "doc_id") == [(0,)]
+    assert sum(proposed_pairs) < len(documents)
+
+
+def test_repetitive_lines_are_paired_only_if_they_repeat_the_same_words(spark, proposed_pairs):
+    random = Random(5)
+    vocabularies = [["again", *prose(random, 5).split()] for _ in range(200)]
+    vocabularies.append([*vocabularies[0][:5], "other"])
+    lines = [" ".join(word for word in words for _ in range(30)) for words in vocabularies]
+    assert tuples(line_dedup_report(corpus(spark, dict(enumerate(lines)))).where("n_removed > 0"), "doc_id") == [(200,)]
+    assert sum(proposed_pairs) < len(lines)
