@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.sizing import ROWS_PER_TASK, bounded_tasks, task_count
 from cartlake.workspace import materialize
 
 # A basket with more frequent products than this is large.
@@ -14,13 +15,17 @@ TILE_SIZE = 256
 # Each product lists the set-aside baskets that hold it; this bounds the list.
 MAX_SET_ASIDE = 64
 
+# The pairs of a product with more baskets than this are counted by many tasks.
+HOT_PRODUCT = ROWS_PER_TASK
+
 
 class Baskets:
     """The distinct products of each basket, stored as `items` with the `key` columns and a `product_id`."""
 
     def __init__(self, silver: DataFrame, key: Sequence[str] = ("order_id",)):
         self.key = list(key)
-        self.items = materialize(silver.select(*key, "product_id").distinct())
+        with bounded_tasks(silver.sparkSession):
+            self.items = materialize(silver.select(*key, "product_id").distinct())
 
     @cached_property
     def count(self) -> int:
@@ -88,29 +93,73 @@ def shared_pairs(
     * The large baskets of the heaviest customers, fewer than `min_customers`, propose nothing, however
       many they are. They only add to the counts of the pairs that were found elsewhere.
     * Any further large basket is cut into tiles, whose combinations are dealt over the cluster.
+
+    A pair is counted at its rarer product. A basket sends each product there with the list of its commoner ones,
+    so that no row is shuffled per pair, and best sellers attract the shortest lists.
     """
-    key, pair = baskets.key, ["product_a", "product_b"]
+    key = baskets.key
     counts = F.count("*").alias("orders"), F.count_distinct("user_id").alias("customers")
-    products = baskets.items.groupBy("product_id").agg(*counts).where(F.col("customers") >= min_customers)
-    products = materialize(products.drop("customers"))
-    items = baskets.items.join(products, "product_id", "left_semi").select(*key, "product_id")
-
-    def comparable(pairs: DataFrame) -> DataFrame:
-        for end in "ab":
-            pairs = pairs.join(products.toDF(f"product_{end}", f"orders_{end}"), f"product_{end}")
-        orders = "orders_a", "orders_b"
-        return pairs.where(F.greatest(*orders) <= max_ratio * F.least(*orders)) if max_ratio else pairs
-
-    large = materialize(items.groupBy(key).count().where(F.col("count") > tile_size))
-    found = comparable(_pairs_within(items.join(large, key, "left_anti").groupBy(key).agg(_listed()), key))
-    if not large.isEmpty():
-        work = large.groupBy("user_id").agg(F.sum(F.pow("count", 2)).alias("work")).orderBy(F.desc("work"), "user_id")
-        is_aside = F.col("user_id").isin([row.user_id for row in work.take(min_customers - 1)])
-        found = materialize(found.unionByName(comparable(_tiled_pairs(items, large.where(~is_aside), key, tile_size))))
-        aside = items.join(large.where(is_aside), key, "left_semi")
-        with_first = found.drop(*key).distinct().join(aside.toDF(*key, "product_a"), "product_a")
-        found = found.unionByName(with_first.join(aside.toDF(*key, "product_b"), [*key, "product_b"], "left_semi"))
-    shared = found.groupBy(*pair, "orders_a", "orders_b").agg(*counts).withColumnRenamed("orders", "pair_orders")
+    popular = baskets.items.groupBy("product_id").agg(*counts).where(F.col("customers") >= min_customers)
+    by_rarity = materialize(popular.drop("customers")).orderBy("orders", "product_id")
+    products = materialize(by_rarity.withColumn("rank", F.monotonically_increasing_id()))
+    # Until the pairs are counted, a product goes by its rank.
+    items = baskets.items.join(products, "product_id").select(*key, F.col("rank").alias("product_id"))
+
+    large = items.groupBy(key).count().where(F.col("count") > tile_size)
+    large = materialize(large.withColumn("basket", F.monotonically_increasing_id()))
+    work = large.groupBy("user_id").agg(F.sum(F.pow("count", 2)).alias("work")).orderBy(F.desc("work"), "user_id")
+    heavy_users = [row.user_id for row in work.take(min(min_customers - 1, MAX_SET_ASIDE))]
+    is_heavy = [F.col("user_id") == user for user in heavy_users]
+    is_aside = F.col("user_id").isin(heavy_users)
+
+    small = items.join(large, key, "left_anti").groupBy(key).agg(_listed())
+    small = materialize(small.where(F.size("products") > 1).select("user_id", "products"))
+    fans, tiled = _fans(small, ["user_id"]), large.where(~is_aside)
+    if not tiled.isEmpty():
+        in_tiles = _tiled_pairs(items, tiled, key, tile_size)
+        fans = fans.union(in_tiles.select("user_id", "product_a", F.array("product_b")))
+    sizes = small.select(F.size("products").alias("count")).union(tiled.select("count"))
+    tasks = task_count(items.sparkSession, sizes.agg(F.sum(F.pow("count", 2) / 2)).first()[0] or 0)
+
+    def count_pairs(rows: DataFrame) -> DataFrame:
+        seen = (F.max(is_user).alias(f"seen{index}") for index, is_user in enumerate(is_heavy))
+        pairs = rows.select("user_id", "product_a", F.explode_outer("later").alias("product_b"))
+        return pairs.groupBy("product_a", "product_b").agg(*counts, *seen)
+
+    first_hot = products.where(F.col("orders") > HOT_PRODUCT).agg(F.min("rank")).first()[0]
+    is_hot = F.lit(False) if first_hot is None else F.col("product_a") >= first_hot
+    counted = count_pairs(fans.where(~is_hot).repartition(tasks, "product_a"))
+    if first_hot is not None:
+        counted = counted.union(count_pairs(fans.where(is_hot)))
+
+    holders = (F.collect_list(F.when(is_user, F.col("basket"))) for is_user in is_heavy)
+    aside = items.join(large.where(is_aside), key).groupBy(F.col("product_id").alias("rank"))
+    if heavy_users:
+        products = materialize(products.join(aside.agg(F.array(*holders).alias("aside")), "rank", "left"))
+    pair_orders, customers = F.col("pair.orders"), F.col("customers")
+    for index in range(len(heavy_users)):
+        both = F.coalesce(F.array_size(F.array_intersect(F.col("a.aside")[index], F.col("b.aside")[index])), F.lit(0))
+        pair_orders += both
+        customers += ((both > 0) & ~F.col(f"seen{index}")).cast("long")
+
+    def by_id(column: str, lower: str, higher: str) -> Column:
+        return F.expr(f"if(a.product_id < b.product_id, {lower}.{column}, {higher}.{column})")
+
+    shared = (
+        counted.where(F.col("customers") >= min_customers - len(heavy_users))
+        .alias("pair")
+        .join(products.withColumnRenamed("rank", "product_a").alias("a"), "product_a")
+        .join(products.withColumnRenamed("rank", "product_b").alias("b"), "product_b")
+        .where(F.col("b.orders") <= max_ratio * F.col("a.orders") if max_ratio else F.lit(True))
+        .select(
+            by_id("product_id", "a", "b").alias("product_a"),
+            by_id("product_id", "b", "a").alias("product_b"),
+            by_id("orders", "a", "b").alias("orders_a"),
+            by_id("orders", "b", "a").alias("orders_b"),
+            pair_orders.alias("pair_orders"),
+            customers.alias("customers"),
+        )
+    )
     return shared.where(F.col("customers") >= min_customers)
 
 
@@ -124,10 +173,15 @@ def _tiled_pairs(items: DataFrame, large: DataFrame, key: list[str], tile_size:
     return _pairs_within(tiles, key).union(_pairs_between(tiles, key))
 
 
-def _pairs_within(tiles: DataFrame, key: list[str]) -> DataFrame:
+def _fans(tiles: DataFrame, key: list[str]) -> DataFrame:
+    """Each product of a list but the last as `product_a`, with those that come `later`."""
     firsts = tiles.select(*key, "products", F.posexplode("products").alias("index", "product_a"))
     later = F.slice("products", F.col("index") + 2, F.size("products"))
-    return firsts.select(*key, "product_a", F.explode(later).alias("product_b"))
+    return firsts.where(F.col("index") + 1 < F.size("products")).select(*key, "product_a", later.alias("later"))
+
+
+def _pairs_within(tiles: DataFrame, key: list[str]) -> DataFrame:
+    return _fans(tiles, key).select(*key, "product_a", F.explode_outer("later").alias("product_b"))
 
 
 def _pairs_between(tiles: DataFrame, key: list[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.dataset import load, load_silver
+from cartlake.dataset import load, load_silver, load_silver_by_order
 from cartlake.models import anomalies, churn, demand, next_order, recommendations, segments
 from cartlake.operators.cleaning import silver_clean
 from cartlake.operators.messages import decode_events
@@ -31,7 +31,7 @@ def customer_churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for each customer that they have not bought yet."""
-    return recommendations.recommend_products(load_silver(spark, data_dir))
+    return recommendations.recommend_products(load_silver_by_order(spark, data_dir))
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

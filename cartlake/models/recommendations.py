@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlake.mining.pairs import Baskets, shared_pairs
 from cartlake.models.holdout import LAST, ORDER_KEY, with_age
+from cartlake.sizing import bounded_tasks
 from cartlake.workspace import materialize, materialize_all, release
 
 # A tie is a share of a product's buyers and this many more, so that rarely bought products do not look certain.
@@ -26,18 +27,21 @@ def recommend_products(
     of the customer's habit, plus `popularity_weight` times the share of all customers who buy it. The
     list is the exact top of the whole catalog by that score.
     """
-    items = materialize(silver.groupBy(*ORDER_KEY, "product_id").agg(F.max("order_number").alias("order_number")))
-    baskets = Baskets(with_age(items).where(F.col("age") > target), ORDER_KEY)
-    owned, customers = materialize_all(
-        baskets.items.groupBy("user_id", "product_id").agg(F.count("*").alias("times")),
-        baskets.items.groupBy("user_id").agg(F.count_distinct("order_id").alias("orders")),
-    )
-    buyers = materialize(owned.groupBy("product_id").agg(F.count("*").alias("buyers")))
-    customer_count = customers.count()
-    habits, ties = materialize_all(
-        owned.join(customers, "user_id").selectExpr("user_id", "product_id", "times / (orders + 1) AS habit"),
-        _ties(baskets, buyers, customer_count),
-    )
+    lines = silver.groupBy(*ORDER_KEY, "product_id").agg(F.max("order_number").alias("order_number"))
+    with bounded_tasks(silver.sparkSession):
+        items = materialize(lines)
+    with bounded_tasks(silver.sparkSession, items.count()):
+        baskets = Baskets(with_age(items).where(F.col("age") > target), ORDER_KEY)
+        owned, customers = materialize_all(
+            baskets.items.groupBy("user_id", "product_id").agg(F.count("*").alias("times")),
+            baskets.items.groupBy("user_id").agg(F.count_distinct("order_id").alias("orders")),
+        )
+        buyers = materialize(owned.groupBy("product_id").agg(F.count("*").alias("buyers")))
+        customer_count = customers.count()
+        habits, ties = materialize_all(
+            owned.join(customers, "user_id").selectExpr("user_id", "product_id", "times / (orders + 1) AS habit"),
+            _ties(baskets, buyers, customer_count),
+        )
     release(items, baskets.items, owned, customers)
     appeal = popularity_weight * F.try_divide("buyers", F.lit(customer_count))
     return best_candidates(habits, ties, buyers.select("product_id", appeal).toDF("candidate", "appeal"), size)

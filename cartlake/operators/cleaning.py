@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from cartlake.functions.rules import failed_fields, is_valid, obeys_rules
 from cartlake.operators.skew import repeat_rows
 from cartlake.schema import BRONZE, EVENT_ATTRIBUTES, EVENT_KEY, ID_FIELDS
+from cartlake.sizing import task_count
 
 INGESTION_ORDER = ("ingestion_timestamp",)
 
+# An order with more bronze rows than this is spread over all tasks.
+CROWDED_ORDER = 200_000
+
 
 def stamp(rows: DataFrame, column: str, at: datetime | None = None) -> DataFrame:
     """Add the time of this run or micro-batch, which is the same on all of its rows."""
@@ -62,6 +66,20 @@ def silver_clean(
     )
 
 
+def silver_by_order(bronze: DataFrame, arrival: Sequence[str] = INGESTION_ORDER) -> DataFrame:
+    """The rows of `silver_clean`, with each order's lines side by side, at the price of counting them first.
+
+    They repeat the order's attributes, so files and later shuffles are far smaller, and grouping by order needs none.
+    """
+    named = bronze.where(obeys_rules("order_id"))
+    too_large = F.collect_list(F.when(F.col("count") > CROWDED_ORDER, F.col("order_id")))
+    rows, crowded = named.groupBy("order_id").count().agg(F.sum("count"), too_large).first()
+    is_crowded = F.col("order_id").isin(crowded)
+    together = named.where(~is_crowded).repartition(task_count(bronze.sparkSession, rows or 0), "order_id")
+    silver = silver_clean(together, arrival)
+    return silver.union(silver_clean(named.where(is_crowded), arrival)) if crowded else silver
+
+
 def quarantined_events(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Every bronze row that is not in `silver`, with a `reason` and its `failed_fields`.
 
