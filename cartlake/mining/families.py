@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartlake.mining.pairs import Baskets, shared_pairs
 from cartlake.operators.graph import connected_components
 from cartlake.operators.skew import join_summary
+from cartlake.sizing import bounded_tasks
 from cartlake.workspace import materialize
 
 
@@ -16,10 +17,11 @@ def product_families(silver: DataFrame, min_customers: int = 3, one_in: int = 20
     baskets that hold either hold both.
     """
     baskets = Baskets(silver, ["user_id", "order_id"])
-    products = baskets.product_counts()
-    either = F.col("orders_a") + F.col("orders_b") - F.col("pair_orders")
-    pairs = shared_pairs(baskets, min_customers, max_ratio=one_in)
-    links = materialize(pairs.where(F.col("pair_orders") * one_in >= either).select("product_a", "product_b"))
+    with bounded_tasks(silver.sparkSession, baskets.items.count()):
+        products = baskets.product_counts()
+        either = F.col("orders_a") + F.col("orders_b") - F.col("pair_orders")
+        pairs = shared_pairs(baskets, min_customers, max_ratio=one_in)
+        links = materialize(pairs.where(F.col("pair_orders") * one_in >= either).select("product_a", "product_b"))
 
     link_counts = links.select(F.explode(F.array(*links.columns)).alias("product_id")).groupBy("product_id").count()
     members = (

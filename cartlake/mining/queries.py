@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.dataset import load_silver
+from cartlake.dataset import load_silver, load_silver_by_order
 from cartlake.mining import centrality, families, itemsets, pairs, similarity
 
 
@@ -24,7 +24,7 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products grouped by chains of strong co-purchase links, for bundles and shelf layout."""
-    return families.product_families(load_silver(spark, data_dir))
+    return families.product_families(load_silver_by_order(spark, data_dir))
 
 
 def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from cartlake import sizing
 from cartlake.dataset import load
 from cartlake.mining import pairs
+from cartlake.mining.families import product_families
 from cartlake.operators import cleaning
 from cartlake.session import session_settings
 from tests.builders import tuples
@@ -41,3 +42,17 @@ def test_overlapping_blocks_keep_smaller_sizes_and_restore_the_session(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(name) == "1024"
     assert spark.conf.get(name) == original
+
+
+@pytest.fixture
+def large_for_its_tasks(spark, monkeypatch, configure):
+    """20,000 bronze rows, which the session would give to one task although a task should hold only 1,000."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(sizing, "TASK_BYTES", 16 << 10)
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    return shop(spark, orders=2000, size=10, products=1000, customers=200)
+
+
+def test_families_are_found_in_bounded_tasks(spark, large_for_its_tasks):
+    silver = cleaning.silver_by_order(large_for_its_tasks)
+    assert cost_of(spark, lambda: product_families(silver).collect()).most_rows_per_task < 5000
