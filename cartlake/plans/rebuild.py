@@ -6,12 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.operators.cleaning import INGESTION_ORDER, quarantined_events, silver_clean
+from cartlake.operators.cleaning import INGESTION_ORDER, quarantined_events, silver_by_order, silver_clean
 from cartlake.operators.metrics import customer_metrics, hourly_metrics, product_metrics
 from cartlake.operators.quality import daily_quality, quality_metrics
 from cartlake.plans.lake import GOLD_TABLES, Lake
 from cartlake.schema import BRONZE
 from cartlake.session import run_together
+from cartlake.sizing import bounded_tasks
 from cartlake.sources.batch_table import BatchTable
 from cartlake.sources.tables import DEFAULT_FORMAT, ensure_apart, table_overwrite, table_scan
 
@@ -33,7 +34,7 @@ def rebuild_silver(
     """Replace silver, and optionally the table of the rows that it drops. Returns silver's row count."""
     ensure_apart(spark, *filter(None, (bronze_path, silver_path, quarantine_path)))
     bronze = read_bronze(spark, bronze_path, table_format)
-    silver = _store(silver_clean(bronze), silver_path, table_format)
+    silver = _store_silver(bronze, INGESTION_ORDER, silver_path, table_format)
     if quarantine_path:
         table_overwrite(quarantined_events(bronze, silver), quarantine_path, table_format)
     rows = silver.count()
@@ -78,7 +79,7 @@ def rebuild_layers(spark: SparkSession, lake: Lake, arrival: Sequence[str] = ING
     """Replace silver, gold and quality. Quality sees the bronze rows that silver saw, even if it grows."""
     ensure_apart(spark, lake.bronze, lake.silver, lake.gold, lake.quality)
     bronze = read_bronze(spark, lake.bronze, lake.table_format)
-    silver = _store(silver_clean(bronze, arrival), lake.silver, lake.table_format)
+    silver = _store_silver(bronze, arrival, lake.silver, lake.table_format)
     run_together(
         spark,
         partial(rebuild_gold, spark, lake.silver, lake.gold, lake.table_format),
@@ -100,6 +101,11 @@ def update_quality_history(
     return history.read()
 
 
+def _store_silver(bronze: DataFrame, arrival: Sequence[str], path: str, table_format: str) -> DataFrame:
+    with bounded_tasks(bronze.sparkSession):
+        return _store(silver_by_order(bronze, arrival), path, table_format)
+
+
 def _store(rows: DataFrame, path: str, table_format: str) -> DataFrame:
     table_overwrite(rows, path, table_format)
     return table_scan(rows.sparkSession, path, table_format, rows.schema)

@@ -1,12 +1,14 @@
 """Jobs shuffle rows in proportion to their input, and in tasks of a bounded size."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartlake import sizing
 from cartlake.dataset import load
 from cartlake.mining import pairs
 from cartlake.mining.families import product_families
 from cartlake.operators import cleaning
+from cartlake.plans import rebuild
 from cartlake.session import session_settings
 from tests.builders import tuples
 from tests.compare import assert_same_rows
@@ -56,3 +58,12 @@ def large_for_its_tasks(spark, monkeypatch, configure):
 def test_families_are_found_in_bounded_tasks(spark, large_for_its_tasks):
     silver = cleaning.silver_by_order(large_for_its_tasks)
     assert cost_of(spark, lambda: product_families(silver).collect()).most_rows_per_task < 5000
+
+
+def test_stored_silver_keeps_each_order_in_one_file(spark, tmp_path, monkeypatch, like_a_cluster):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 250)
+    shop(spark, orders=100, size=10, products=50, customers=10).write.parquet(f"{tmp_path}/bronze")
+    assert rebuild.rebuild_silver(spark, f"{tmp_path}/bronze", f"{tmp_path}/silver") == 1000
+    silver = spark.read.parquet(f"{tmp_path}/silver")
+    assert len(silver.inputFiles()) > 1
+    assert silver.select("order_id", F.input_file_name()).distinct().count() == 100
