@@ -34,4 +34,4 @@ def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of customers who buy nearly the same products, such as two accounts of one household."""
-    return similarity.similar_customers(load_silver(spark, data_dir))
+    return similarity.similar_customers(load_silver_by_order(spark, data_dir))

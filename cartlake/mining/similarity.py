@@ -5,14 +5,18 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions.masks import set_masks, surely_missing
 from cartlake.operators.skew import join_summary
-from cartlake.workspace import materialize
+from cartlake.sizing import bounded_tasks, task_count
+from cartlake.workspace import materialize, release
 
 # A range is stored in blocks of 2 ** 15 consecutive product ids, so that no row holds more than that.
 _BLOCK_BITS = 15
 
 CUSTOMERS_PER_TILE = 1000
 
+_MASKS = [f"mask{index}" for index in range(4)]
+
 
 def band_count(hashes_per_band: int, threshold: float, miss_rate: float) -> int:
     """The number of bands with which a pair at `threshold` is missed that rarely."""
@@ -36,15 +40,23 @@ def similar_customers(
     the bands, and cuts the chance meetings, which grow with the square of the customers, about tenfold.
     """
     block = F.shiftright("product_id", _BLOCK_BITS).alias("block")
-    blocks = materialize(
-        silver.groupBy("user_id", block).agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-    )
-    members = materialize(_group_equal_ranges(blocks, min_products))
-    leaders = members.where("user_id = leader").select("user_id", "size")
+    spark, bands = silver.sparkSession, band_count(hashes_per_band, threshold, miss_rate)
+    with bounded_tasks(spark):
+        blocks = materialize(
+            silver.groupBy("user_id", block).agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+        )
+    entries = blocks.count() * bands
+    with bounded_tasks(spark, entries):
+        members = materialize(_group_equal_ranges(blocks, min_products))
+        leaders = members.where("user_id = leader").select("user_id", "size")
+        ranges = blocks.join(leaders, "user_id").repartition(task_count(spark, entries), "user_id")
+        buckets = materialize(_buckets(ranges, bands, hashes_per_band))
+        products = blocks.select("user_id", F.explode("products").alias("product_id"))
+        masks = materialize(products.groupBy("user_id").agg(*set_masks(F.xxhash64("product_id"), _MASKS)))
+        overlaps = _overlaps(_candidates(buckets, masks, threshold, tile_size), blocks)
+        matches = materialize(overlaps.where(F.col("jaccard") >= threshold))
+    release(blocks, buckets, masks)
 
-    bands = band_count(hashes_per_band, threshold, miss_rate)
-    buckets = materialize(_buckets(blocks.join(leaders, "user_id"), bands, hashes_per_band))
-    matches = _overlaps(_candidates(buckets, threshold, tile_size), blocks).where(F.col("jaccard") >= threshold)
     with_twins = members.where("user_id != leader").select("leader", "leader", "size", F.lit(1.0))
     followers = members.select("leader", "user_id")
     return (
@@ -89,20 +101,28 @@ def _buckets(blocks: DataFrame, bands: int, hashes: int) -> DataFrame:
     )
 
 
-def _candidates(buckets: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    """The customers who share a bucket and are close enough in size. A crowded bucket is cut into tiles."""
+def _candidates(buckets: DataFrame, masks: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """The customers who share a bucket and may share enough products. A crowded bucket is cut into tiles.
+
+    Sizes and masks bound the overlap from above, so chance meetings end in the join and no match is lost.
+    """
     shared = buckets.groupBy("bucket").count().where("count > 1")
-    tiles = F.ceil(F.col("count") / tile_size)
-    rows = join_summary(buckets, shared, ["bucket"])
-    dealt = rows.select("bucket", F.pmod(F.xxhash64("user_id"), tiles), "user_id", "size")
-    copied = rows.select("bucket", F.explode(F.sequence(F.lit(0), tiles - 1)), "user_id", "size")
+    tiles = F.least(F.ceil(F.col("count") / tile_size), F.lit(buckets.sparkSession.sparkContext.defaultParallelism))
+    rows = join_summary(buckets, shared, ["bucket"]).join(masks, "user_id")
+    dealt = rows.select("bucket", F.pmod(F.xxhash64("user_id"), tiles), "user_id", "size", *_MASKS)
+    copied = rows.select("bucket", F.explode(F.sequence(F.lit(0), tiles - 1)), "user_id", "size", *_MASKS)
+    masks_a, masks_b = ([f"{name}_{end}" for name in _MASKS] for end in "ab")
+    both_sizes = F.col("size_a") + F.col("size_b")
+    most_shared = F.least(
+        F.col("size_a") - surely_missing(masks_a, masks_b), F.col("size_b") - surely_missing(masks_b, masks_a)
+    )
     # Only a shuffled join deals the tiles over the cluster, hence the hint.
     return (
-        dealt.toDF("bucket", "tile", "leader_a", "size_a")
-        .join(copied.toDF("bucket", "tile", "leader_b", "size_b").hint("merge"), ["bucket", "tile"])
+        dealt.toDF("bucket", "tile", "leader_a", "size_a", *masks_a)
+        .join(copied.toDF("bucket", "tile", "leader_b", "size_b", *masks_b).hint("merge"), ["bucket", "tile"])
         .where("leader_a < leader_b")
-        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)
-        .select("leader_a", "leader_b", (F.col("size_a") + F.col("size_b")).alias("both_sizes"))
+        .where(most_shared / (both_sizes - most_shared) >= threshold)
+        .select("leader_a", "leader_b", both_sizes.alias("both_sizes"))
         .distinct()
     )
 

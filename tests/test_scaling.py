@@ -7,6 +7,7 @@ from cartlake import sizing
 from cartlake.dataset import load
 from cartlake.mining import pairs
 from cartlake.mining.families import product_families
+from cartlake.mining.similarity import similar_customers
 from cartlake.operators import cleaning
 from cartlake.plans import rebuild
 from cartlake.session import session_settings
@@ -67,3 +68,12 @@ def test_stored_silver_keeps_each_order_in_one_file(spark, tmp_path, monkeypatch
     silver = spark.read.parquet(f"{tmp_path}/silver")
     assert len(silver.inputFiles()) > 1
     assert silver.select("order_id", F.input_file_name()).distinct().count() == 100
+
+
+def test_customers_who_only_share_best_sellers_are_not_shuffled_in_pairs(spark):
+    position = F.col("add_to_cart_order")
+    lines = shop(spark, orders=2000, size=10, products=10**9, customers=2000)
+    silver = lines.withColumn("product_id", F.when(position <= 4, position).otherwise(F.col("product_id")))
+    found = []
+    assert cost_of(spark, lambda: found.extend(similar_customers(silver).collect())).shuffled_rows < 300 * 2000
+    assert found == []
