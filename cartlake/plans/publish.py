@@ -10,6 +10,7 @@ from cartlake.functions.numbers import row_checksum, sum_or_zero
 from cartlake.operators.events import export_events
 from cartlake.operators.messages import encode_events
 from cartlake.schema import ORDER, ORDER_LINE
+from cartlake.sizing import bounded_tasks
 from cartlake.sources.csv_files import csv_scan
 from cartlake.sources.topic import Topic
 
@@ -35,7 +36,9 @@ def publish_exports(
     """
     orders, lines = csv_scan(spark, orders_path, ORDER), csv_scan(spark, lines_path, ORDER_LINE)
     order_rows, line_rows, digest = _measure(spark, orders_path, lines_path)
-    sent = topic.publish(encode_events(export_events(lines, orders, limit)), f"exports-{digest}-{limit or 'all'}")
+    # A message is ten times the size of its CSV line, and a folder topic sorts all messages of a task.
+    with bounded_tasks(spark, line_rows):
+        sent = topic.publish(encode_events(export_events(lines, orders, limit)), f"exports-{digest}-{limit or 'all'}")
     report = PublishReport(order_rows, line_rows, sent)
     log.info("Published %s", report)
     return report

@@ -10,7 +10,10 @@ from cartlake.mining.families import product_families
 from cartlake.mining.similarity import similar_customers
 from cartlake.operators import cleaning
 from cartlake.plans import rebuild
+from cartlake.plans.publish import publish_exports
+from cartlake.schema import ORDER, ORDER_LINE
 from cartlake.session import session_settings
+from cartlake.sources.topic import FolderTopic
 from tests.builders import tuples
 from tests.compare import assert_same_rows
 from tests.costs import cost_of, shop
@@ -77,3 +80,13 @@ def test_customers_who_only_share_best_sellers_are_not_shuffled_in_pairs(spark):
     found = []
     assert cost_of(spark, lambda: found.extend(similar_customers(silver).collect())).shuffled_rows < 300 * 2000
     assert found == []
+
+
+def test_no_task_publishes_a_large_share_of_the_exports(spark, tmp_path, large_for_its_tasks):
+    for name, schema in (("orders", ORDER), ("lines", ORDER_LINE)):
+        large_for_its_tasks.select(schema.names).distinct().write.csv(f"{tmp_path}/{name}", header=True)
+    topic = FolderTopic(f"{tmp_path}/topic")
+    assert publish_exports(spark, f"{tmp_path}/orders", f"{tmp_path}/lines", topic).messages == 20_000
+    assert topic.read(spark).groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] < 5000
+    offsets = topic.read(spark).groupBy("msg_partition").agg(F.count_distinct("msg_offset"), F.max("msg_offset") + 1)
+    assert all(count == end for _, count, end in tuples(offsets))
