@@ -8,7 +8,8 @@ from cartlake.functions.numbers import estimated_revenue
 from cartlake.functions.rules import plausible_gap
 from cartlake.operators.metrics import customer_metrics, measures
 from cartlake.operators.skew import join_summary, running_totals
-from cartlake.workspace import materialize
+from cartlake.sizing import bounded_tasks
+from cartlake.workspace import materialize, release
 
 RFM_LEVELS = 5
 
@@ -32,8 +33,17 @@ def product_history(silver: DataFrame) -> DataFrame:
 
 def order_timeline(silver: DataFrame) -> DataFrame:
     """Each customer's orders in sequence, with the days since their first and the overlap with the last."""
+    columns = "user_id", "order_id", "product_id", "order_number", plausible_gap().alias("gap_days")
+    with bounded_tasks(silver.sparkSession):
+        lines = materialize(silver.select(*columns))
+    with bounded_tasks(silver.sparkSession, 2 * lines.count()):
+        timeline = materialize(_timeline(lines))
+    release(lines)
+    return timeline
+
+
+def _timeline(lines: DataFrame) -> DataFrame:
     order, in_time = ["user_id", "order_id"], ["order_number", "order_id"]
-    lines = materialize(silver.select(*order, "product_id", "order_number", plausible_gap().alias("gap_days")))
     orders = lines.groupBy(*order).agg(*(F.min(name).alias(name) for name in ("order_number", "gap_days")))
     firsts = orders.groupBy("user_id").agg(F.min_by("order_id", F.struct(*in_time)).alias("first_order"))
     waited = F.when(F.col("order_id") != F.col("first_order"), F.col("gap_days"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.analytics import customers, orders, products, trends
-from cartlake.dataset import load, load_silver
+from cartlake.dataset import load, load_silver, load_silver_by_order
 from cartlake.workspace import scratch_folder
 
 
@@ -70,7 +70,7 @@ def customer_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders in sequence, with elapsed days and the overlap between baskets."""
-    return customers.order_timeline(load_silver(spark, data_dir))
+    return customers.order_timeline(load_silver_by_order(spark, data_dir))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

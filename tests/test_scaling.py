@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake import sizing
+from cartlake.analytics.customers import order_timeline
 from cartlake.dataset import load
 from cartlake.mining import pairs
 from cartlake.mining.families import product_families
@@ -90,3 +91,7 @@ def test_no_task_publishes_a_large_share_of_the_exports(spark, tmp_path, large_f
     assert topic.read(spark).groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] < 5000
     offsets = topic.read(spark).groupBy("msg_partition").agg(F.count_distinct("msg_offset"), F.max("msg_offset") + 1)
     assert all(count == end for _, count, end in tuples(offsets))
+
+
+def test_baskets_are_compared_in_bounded_tasks(spark, large_for_its_tasks):
+    assert cost_of(spark, lambda: order_timeline(large_for_its_tasks).collect()).most_rows_per_task < 5000
