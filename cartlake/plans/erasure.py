@@ -13,6 +13,7 @@ from cartlake.operators.cleaning import INGESTION_ORDER, silver_clean
 from cartlake.plans.lake import GOLD_TABLES, Lake
 from cartlake.schema import EVENT_KEY
 from cartlake.session import run_together
+from cartlake.sizing import bounded_tasks
 from cartlake.sources.folders import union_parts
 from cartlake.sources.location import Location
 from cartlake.sources.tables import DEFAULT_FORMAT, VERSIONS, ensure_apart, finish_swap, table_scan, versions_of
@@ -43,17 +44,33 @@ def erase_customers(
     for table in tables:
         finish_swap(table)
 
-    users = materialize(requests.select("user_id").dropna().distinct())
-    bronze, silver, *gold = (table_scan(spark, path) for path in paths)
+    layers = [table_scan(spark, path) for path in paths]
+    with bounded_tasks(spark, layers[0].count()):
+        count = _erase(layers, tables, journal, requests, arrival)
+    log.info("Erased %d bronze rows", count)
+    return count
+
+
+def _erase(
+    layers: list[DataFrame], tables: list[Location], journal: Location, requests: DataFrame, arrival: Sequence[str]
+) -> int:
+    bronze, silver, *gold = layers
+    spark, users = bronze.sparkSession, materialize(requests.select("user_id").dropna().distinct())
     erased, lost = (materialize(layer.join(users, "user_id", "left_semi")) for layer in (bronze, silver))
     count = erased.count()
     if count or not lost.isEmpty():
         remaining, kept = _without(bronze, users), _without(silver, users)
-        contested = remaining.join(erased.select(*EVENT_KEY).distinct(), list(EVENT_KEY), "left_semi")
-        heirs = silver_clean(contested, arrival).join(kept, list(EVENT_KEY), "left_anti")
+        # Only rows of the same orders can take over a key. Those are few, so each layer is searched for them once.
+        orders = materialize(erased.select("order_id").union(lost.select("order_id")).distinct())
+        counted = kept.select(*EVENT_KEY, "user_id", "order_hour_of_day")
+        rivals, fellows = (materialize(rows.join(orders, "order_id", "left_semi")) for rows in (remaining, counted))
+        contested = rivals.join(erased, list(EVENT_KEY), "left_semi")
+        heirs = silver_clean(contested, arrival).join(fellows, list(EVENT_KEY), "left_anti")
         heirs = materialize(heirs.select(silver.columns))
         changes = union_parts([heirs.withColumn("change", F.lit(1)), lost.withColumn("change", F.lit(-1))])
-        corrected = [remaining, kept.union(heirs), *(_corrected(table, changes, kept) for table in gold)]
+        # A distinct count depends only on the rows that share an order or a customer with a change.
+        related = materialize(fellows.unionByName(counted.join(heirs, "user_id", "left_semi")))
+        corrected = [remaining, kept.union(heirs), *(_corrected(table, changes, related) for table in gold)]
 
         erasure = journal / f"erasure-{uuid.uuid4().hex}"
         copies = [versions_of(table) / erasure.name for table in tables]
@@ -62,11 +79,10 @@ def erase_customers(
         _put_in_place(spark, tables, erasure)
         for copy in copies:
             copy.remove()
-        release(heirs)
+        release(orders, rivals, fellows, heirs, related)
     for table in tables:
         _scrub_earlier_versions(spark, table, users)
     release(users, erased, lost)
-    log.info("Erased %d bronze rows", count)
     return count
 
 

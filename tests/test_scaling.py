@@ -10,7 +10,8 @@ from cartlake.mining import pairs
 from cartlake.mining.families import product_families
 from cartlake.mining.similarity import similar_customers
 from cartlake.operators import cleaning
-from cartlake.plans import rebuild
+from cartlake.plans import erasure, rebuild
+from cartlake.plans.lake import Lake
 from cartlake.plans.publish import publish_exports
 from cartlake.schema import ORDER, ORDER_LINE
 from cartlake.session import session_settings
@@ -95,3 +96,20 @@ def test_no_task_publishes_a_large_share_of_the_exports(spark, tmp_path, large_f
 
 def test_baskets_are_compared_in_bounded_tasks(spark, large_for_its_tasks):
     assert cost_of(spark, lambda: order_timeline(large_for_its_tasks).collect()).most_rows_per_task < 5000
+
+
+def test_gold_is_corrected_from_the_rows_near_an_erasure_only(spark, tmp_path, monkeypatch):
+    lake, searched, correct = Lake(str(tmp_path)), [], erasure._corrected
+    bronze = shop(spark, orders=100, size=5, products=50, customers=20)
+    shares_an_order = (F.col("order_id") == 3) & (F.col("add_to_cart_order") == 1)
+    bronze.withColumn("user_id", F.when(shares_an_order, 4).otherwise(F.col("user_id"))).write.parquet(lake.bronze)
+    rebuild.rebuild_layers(spark, lake)
+
+    def counting(gold, changes, unchanged):
+        searched.append(unchanged.count())
+        return correct(gold, changes, unchanged)
+
+    monkeypatch.setattr(erasure, "_corrected", counting)
+    assert erasure.erase_customers(spark, lake, spark.range(3, 4).toDF("user_id")) == 24
+    assert searched == [1, 1, 1]
+    assert lake.report_table(spark, "hourly_metrics").agg(F.sum("total_orders")).first()[0] == 96
