@@ -1,8 +1,8 @@
 """Frequent product sets of any size, and the rules that follow from them.
 
 Sets grow by one product per pass, from their rarest product to their commonest, since few products are
-commoner than a given one and also go with it. A row stands for one set in one basket, so no row or task
-ever holds a whole basket.
+commoner than a given one and also go with it. A row stands for one set in one basket, and lists the products
+of that basket that may still follow. So no row is made, or shuffled, for a product that the basket lacks.
 
 MLlib's FP-growth is not used because it serializes its trees recursively, and so a single very long
 basket overflows an executor's stack.
@@ -14,12 +14,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.mining.pairs import Baskets, frequent_pairs
+from cartlake.sizing import bounded_tasks
 from cartlake.workspace import materialize, release
 
 
 def frequent_itemsets(baskets: Baskets, at_least: int = 10, one_in: int = 1000) -> DataFrame:
     """Every set of products that is in `at_least` baskets and in `one_in` of all baskets."""
-    min_orders = baskets.threshold(at_least, one_in)
+    with bounded_tasks(baskets.items.sparkSession, baskets.items.count()):
+        levels = _levels(baskets, baskets.threshold(at_least, one_in))
+    return reduce(DataFrame.union, levels).select(
+        F.sort_array("product_ids").alias("product_ids"),
+        F.size("product_ids").alias("item_count"),
+        "order_count",
+        F.try_divide("order_count", F.lit(baskets.count)).alias("support"),
+    )
+
+
+def _levels(baskets: Baskets, min_orders: int) -> list[DataFrame]:
+    """The frequent sets of each size: their `product_ids` from the rarest on, and their `order_count`."""
     products = baskets.product_counts(min_orders)
     a_is_rarer = F.col("orders_a") <= F.col("orders_b")
     in_order = F.when(a_is_rarer, F.array("product_a", "product_b")).otherwise(F.array("product_b", "product_a"))
@@ -30,23 +42,20 @@ def frequent_itemsets(baskets: Baskets, at_least: int = 10, one_in: int = 1000)
     ]
 
     steps = levels[1].select(F.col("product_ids")[0].alias("last"), F.col("product_ids")[1].alias("product_id"))
-    singles = baskets.items.select(*baskets.key, F.array("product_id").alias("product_ids"))
-    occurrences = _extend(singles, steps.select(F.array("last").alias("product_ids"), "product_id"), baskets)
+    paired = steps.select(F.explode(F.array(*steps.columns)).alias("product_id")).distinct()
+    carts = baskets.items.join(materialize(paired), "product_id", "left_semi").groupBy(baskets.key)
+    carts = carts.agg(F.collect_list("product_id").alias("rest")).where(F.size("rest") > 2)
+    singles = carts.select(F.explode("rest").alias("first"), "rest").withColumn("product_ids", F.array("first"))
+    occurrences = _extend(singles, steps.select(F.array("last").alias("product_ids"), "product_id"))
     used_up = []
     while not (candidates := materialize(_candidates(levels[-1], steps))).isEmpty():
-        occurrences = materialize(_extend(occurrences, candidates, baskets))
+        occurrences = materialize(_extend(occurrences, candidates))
         release(candidates, *used_up)
         used_up = [occurrences]
         counted = occurrences.groupBy("product_ids").count().toDF(*columns)
         levels.append(materialize(counted.where(F.col("order_count") >= min_orders)))
     release(candidates, *used_up)
-
-    return reduce(DataFrame.union, levels).select(
-        F.sort_array("product_ids").alias("product_ids"),
-        F.size("product_ids").alias("item_count"),
-        "order_count",
-        F.try_divide("order_count", F.lit(baskets.count)).alias("support"),
-    )
+    return levels
 
 
 def _candidates(frequent: DataFrame, steps: DataFrame) -> DataFrame:
@@ -58,10 +67,15 @@ def _candidates(frequent: DataFrame, steps: DataFrame) -> DataFrame:
     return plausible.select("product_ids", "product_id")
 
 
-def _extend(occurrences: DataFrame, candidates: DataFrame, baskets: Baskets) -> DataFrame:
-    """Add to each occurrence of a set, in turn, the candidate products that its basket holds."""
-    held = occurrences.join(candidates, "product_ids").join(baskets.items, [*baskets.key, "product_id"], "left_semi")
-    return held.select(*baskets.key, F.array_append("product_ids", F.col("product_id")).alias("product_ids"))
+def _extend(occurrences: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Add to each occurrence of a set, in turn, the candidate products among the `rest` of its basket.
+
+    What cannot follow a set cannot follow any longer one, so only those candidates remain as the rest.
+    """
+    followers = candidates.groupBy("product_ids").agg(F.collect_list("product_id").alias("followers"))
+    held = occurrences.where(F.size("rest") > 1).join(followers, "product_ids")
+    held = held.withColumn("rest", F.array_intersect("rest", "followers")).withColumn("next", F.explode("rest"))
+    return held.select(F.array_append("product_ids", F.col("next")).alias("product_ids"), "rest")
 
 
 def association_rules(itemsets: DataFrame, basket_count: int, min_confidence: float = 0.25) -> DataFrame:

@@ -13,12 +13,12 @@ def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of products that are often bought in one order."""
-    return itemsets.frequent_itemsets(pairs.Baskets(load_silver(spark, data_dir)))
+    return itemsets.frequent_itemsets(pairs.Baskets(load_silver_by_order(spark, data_dir)))
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules that suggest one more product for a cart."""
-    baskets = pairs.Baskets(load_silver(spark, data_dir))
+    baskets = pairs.Baskets(load_silver_by_order(spark, data_dir))
     return itemsets.association_rules(itemsets.frequent_itemsets(baskets), baskets.count)
 
 

@@ -8,6 +8,7 @@ from cartlake.analytics.customers import order_timeline
 from cartlake.dataset import load
 from cartlake.mining import pairs
 from cartlake.mining.families import product_families
+from cartlake.mining.itemsets import frequent_itemsets
 from cartlake.mining.similarity import similar_customers
 from cartlake.operators import cleaning
 from cartlake.plans import erasure, rebuild
@@ -113,3 +114,11 @@ def test_gold_is_corrected_from_the_rows_near_an_erasure_only(spark, tmp_path, m
     assert erasure.erase_customers(spark, lake, spark.range(3, 4).toDF("user_id")) == 24
     assert searched == [1, 1, 1]
     assert lake.report_table(spark, "hourly_metrics").agg(F.sum("total_orders")).first()[0] == 96
+
+
+def test_item_sets_shuffle_no_row_for_products_that_a_basket_lacks(spark, like_a_cluster):
+    baskets = pairs.Baskets(shop(spark, orders=40_000, size=3, products=60, customers=10))
+    sizes = []
+    cost = cost_of(spark, lambda: sizes.extend(tuples(frequent_itemsets(baskets, 25, 10**6), "item_count")))
+    assert sizes == [(1,)] * 60 + [(2,)] * 1770
+    assert cost.shuffled_rows < 15 * 120_000
