@@ -10,6 +10,7 @@ from cartlake.functions.rules import failed_fields, is_valid, obeys_rules
 from cartlake.operators.skew import repeat_rows
 from cartlake.schema import BRONZE, EVENT_ATTRIBUTES, EVENT_KEY, ID_FIELDS
 from cartlake.sizing import task_count
+from cartlake.workspace import materialize
 
 INGESTION_ORDER = ("ingestion_timestamp",)
 
@@ -85,11 +86,15 @@ def quarantined_events(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
     A row is `invalid` if it breaks a rule itself, a `duplicate` if silver holds another copy of it,
     and `displaced` if an invalid copy came first. Together with silver these rows are exactly bronze.
+    `silver` must come from this bronze. Whole rows are compared only in the orders of which it lacks a valid one.
     """
     invalid = bronze.where(~is_valid()).select(*BRONZE.names, F.lit("invalid").alias("reason"))
+    valid = bronze.where(is_valid())
+    signs = valid.select("order_id", F.lit(1).alias("sign")).union(silver.select("order_id", F.lit(-1)))
+    short = materialize(signs.groupBy("order_id").agg(F.sum("sign").alias("lost")).where("lost != 0").drop("lost"))
+    valid, silver = (rows.join(short, "order_id", "left_semi") for rows in (valid, silver))
     surplus = (
-        bronze.where(is_valid())
-        .select(*BRONZE.names, F.lit(1).alias("copies"))
+        valid.select(*BRONZE.names, F.lit(1).alias("copies"))
         .unionByName(silver.select(*BRONZE.names, F.lit(-1).alias("copies")))
         .groupBy(*BRONZE.names)
         .agg(F.sum("copies").alias("copies"))

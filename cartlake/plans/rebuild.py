@@ -35,9 +35,10 @@ def rebuild_silver(
     ensure_apart(spark, *filter(None, (bronze_path, silver_path, quarantine_path)))
     bronze = read_bronze(spark, bronze_path, table_format)
     silver = _store_silver(bronze, INGESTION_ORDER, silver_path, table_format)
-    if quarantine_path:
-        table_overwrite(quarantined_events(bronze, silver), quarantine_path, table_format)
     rows = silver.count()
+    if quarantine_path:
+        with bounded_tasks(spark, rows):
+            table_overwrite(quarantined_events(bronze, silver), quarantine_path, table_format)
     log.info("Wrote %d rows to %s", rows, silver_path)
     return rows
 

@@ -122,3 +122,11 @@ def test_item_sets_shuffle_no_row_for_products_that_a_basket_lacks(spark, like_a
     cost = cost_of(spark, lambda: sizes.extend(tuples(frequent_itemsets(baskets, 25, 10**6), "item_count")))
     assert sizes == [(1,)] * 60 + [(2,)] * 1770
     assert cost.shuffled_rows < 15 * 120_000
+
+
+def test_the_quarantine_does_not_shuffle_the_lines_of_clean_orders(spark):
+    silver = shop(spark, orders=1000, size=20, products=500, customers=10)
+    bronze, reasons = silver.union(silver.where("order_id = 5")), []
+    cost = cost_of(spark, lambda: reasons.extend(tuples(cleaning.quarantined_events(bronze, silver), "reason")))
+    assert reasons == [("duplicate",)] * 20
+    assert cost.shuffled_rows < 5000
