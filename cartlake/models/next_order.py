@@ -9,7 +9,8 @@ from cartlake.functions.rules import MAX_GAP_DAYS, plausible_gap
 from cartlake.models.holdout import BEFORE_LAST, EARLIER, LAST, NEXT, ORDER_KEY, with_age
 from cartlake.models.linear import fit_linear, fit_probability
 from cartlake.operators.skew import join_summary
-from cartlake.workspace import materialize, materialize_all
+from cartlake.sizing import bounded_tasks
+from cartlake.workspace import materialize, materialize_all, release
 
 
 def _log_odds(hits: Column, trials: Column) -> Column:
@@ -22,7 +23,15 @@ def predict_reorders(silver: DataFrame, target: int = LAST) -> DataFrame:
     A logistic regression weighs how regularly and how recently the customer bought the product, and
     how much the customer and the product incline to repeats in general. `bought` is the outcome, if known.
     """
-    lines = with_age(materialize(silver.select(*ORDER_KEY, "product_id", "order_number")))
+    with bounded_tasks(silver.sparkSession):
+        lines = materialize(silver.select(*ORDER_KEY, "product_id", "order_number"))
+    with bounded_tasks(silver.sparkSession, lines.count()):
+        predictions = materialize(_reorder_probabilities(with_age(lines), target))
+    release(lines)
+    return predictions
+
+
+def _reorder_probabilities(lines: DataFrame, target: int) -> DataFrame:
     pairs, customers = materialize_all(_count_orders(lines, "user_id", "product_id"), _count_orders(lines, "user_id"))
     regularity = _log_odds(F.col("earlier_orders"), F.col("orders") + 1)
     features = [

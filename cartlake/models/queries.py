@@ -16,7 +16,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reorder_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a customer's last order holds each product that they bought before."""
-    return next_order.predict_reorders(load_silver(spark, data_dir))
+    return next_order.predict_reorders(load_silver_by_order(spark, data_dir))
 
 
 def next_order_gap_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from cartlake.mining import pairs
 from cartlake.mining.families import product_families
 from cartlake.mining.itemsets import frequent_itemsets
 from cartlake.mining.similarity import similar_customers
+from cartlake.models.next_order import predict_reorders
 from cartlake.operators import cleaning
 from cartlake.plans import erasure, rebuild
 from cartlake.plans.lake import Lake
@@ -130,3 +131,7 @@ def test_the_quarantine_does_not_shuffle_the_lines_of_clean_orders(spark):
     cost = cost_of(spark, lambda: reasons.extend(tuples(cleaning.quarantined_events(bronze, silver), "reason")))
     assert reasons == [("duplicate",)] * 20
     assert cost.shuffled_rows < 5000
+
+
+def test_reorders_are_predicted_in_bounded_tasks(spark, large_for_its_tasks):
+    assert cost_of(spark, lambda: predict_reorders(large_for_its_tasks).collect()).most_rows_per_task < 5000
