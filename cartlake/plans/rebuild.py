@@ -58,7 +58,9 @@ def rebuild_gold(
     writes = [
         partial(table_overwrite, rows, f"{gold_path}/{name}", table_format) for name, rows in tables.items()
     ]
-    run_together(spark, *writes)
+    # Two distinct counts in one table make two entries of each row.
+    with bounded_tasks(spark, 2 * silver.count()):
+        run_together(spark, *writes)
     log.info("Wrote %s to %s", ", ".join(tables), gold_path)
 
 

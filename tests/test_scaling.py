@@ -135,3 +135,9 @@ def test_the_quarantine_does_not_shuffle_the_lines_of_clean_orders(spark):
 
 def test_reorders_are_predicted_in_bounded_tasks(spark, large_for_its_tasks):
     assert cost_of(spark, lambda: predict_reorders(large_for_its_tasks).collect()).most_rows_per_task < 5000
+
+
+def test_gold_is_counted_in_bounded_tasks(spark, tmp_path, large_for_its_tasks):
+    large_for_its_tasks.write.parquet(f"{tmp_path}/silver")
+    cost = cost_of(spark, lambda: rebuild.rebuild_gold(spark, f"{tmp_path}/silver", f"{tmp_path}/gold"))
+    assert 100 < cost.most_rows_per_task < 5000
