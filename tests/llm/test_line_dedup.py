@@ -195,7 +195,7 @@ def test_a_crowd_of_loose_variants_is_gathered_without_listing_its_pairs(spark,
 
 def test_repetitive_lines_are_paired_only_if_they_repeat_the_same_words(spark, proposed_pairs):
     random = Random(5)
-    vocabularies = [["again", *prose(random, 5).split()] for _ in range(200)]
+    vocabularies = [["again", "more", *prose(random, 4).split()] for _ in range(200)]
     vocabularies.append([*vocabularies[0][:5], "other"])
     lines = [" ".join(word for word in words for _ in range(30)) for words in vocabularies]
     assert tuples(line_dedup_report(corpus(spark, dict(enumerate(lines)))).where("n_removed > 0"), "doc_id") == [(200,)]
