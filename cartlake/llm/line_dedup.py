@@ -11,7 +11,8 @@ passage are also compared with a few *leaders* that hold it too, which gathers l
 
 Then each line is cut into more *segments* than it allows edits. An edit spoils at most one, so a similar line that
 is no longer holds one of them unchanged. Such lines are compared unless the first step has already grouped them,
-or *masks* of their words prove that one has more words of its own than it allows edits.
+or *masks* of their words prove that one has more words of its own than it allows edits. Lines that share a
+passage of several segments meet only at the first of them.
 """
 
 from itertools import combinations
@@ -39,9 +40,12 @@ SMALL_BUCKET, MAX_LEADERS, LINES_PER_TILE = 16, 8, 256
 STRETCH_WORDS = 500
 # The search for segments shuffles a row per word. To need less disk, a large corpus is taken in several passes.
 WORDS_PER_PASS, MAX_PASSES = 7_000_000, 10
+# A pass shuffles about as many bytes as the segments of this many passes, or as one hit with its masks in so many runs.
+PASSES_PER_SIFTING, RUNS_PER_HIT = 4, 10
 # Every task is told this many of the commonest runs of words. They steer the search, and never change what it finds.
 COMMON_RUNS = 100_000
 HITS_PER_TILE = 1024
+MAX_BROADCAST_KEYS = 500_000
 MASKS = [f"mask{index}" for index in range(8)]
 MAX_RECURRING = 32
 _LANES = 0x0001000100010001
@@ -85,28 +89,42 @@ def kept_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
 
     # Too short lines allow no edit, and stay out.
     editable = firsts.where((F.col("n_words") > 0) & (_edits_allowed(F.col("n_words") + 1, min_similarity) > 0))
-    lines = materialize_in_turn(_symbols(corpus, editable).withColumn("widths", _run_widths(min_similarity)))
+    words = editable.agg(F.sum("n_words")).first()[0] or 0
+    passes = min(words // WORDS_PER_PASS + 1, MAX_PASSES)
+    lines = _symbols(corpus, editable).withColumn("widths", _run_widths(min_similarity))
+    lines = _materialize_in_shares(lines, "line.doc_id", passes)
 
-    passes = min((editable.agg(F.sum("n_words")).first()[0] or 0) // WORDS_PER_PASS + 1, MAX_PASSES)
     common = materialize_in_turn(_common_runs(lines, passes))
     crowded = materialize_in_turn(_common_segments(lines, common, min_similarity, passes))
 
     members = _bucket_members(editable)
     followers = materialize_in_turn(_leader_buckets(crowded, common, editable, min_similarity))
     compared = members.unionByName(followers)
-    spelled = materialize_in_turn(compared.join(_spellings(lines, compared.select("line")).drop("id"), "line"))
-    close = materialize_in_turn(_links(spelled, min_similarity))
+    spellings = _spellings(lines, compared.select(F.xxhash64("line").alias("id")), passes)
+    spelled = materialize_in_turn(compared.join(spellings.select("line", "spelling"), "line"))
+    close = _links(spelled, min_similarity)
     roots = materialize(connected_components(close).toDF("line", "root"))
-    release(members, followers, spelled, close)
+    release(members, followers, spellings, spelled, close)
 
-    rare = _segments(lines, min_similarity, passes).join(F.broadcast(common), "key", "left_anti")
-    segments = rare.unionByName(crowded.where("needed").drop("needed"))
-    bridges = _links_between_groups(lines, segments, roots, min_similarity, passes)
-    release(lines, common, crowded)
+    segments = _needed_segments(lines, common, crowded, min_similarity, passes)
+    suspects = _search_segments(lines, segments, roots, min_similarity, passes, words)
+    bridges = _links_between_groups(lines, suspects, roots, min_similarity, passes)
+    release(lines, common, crowded, suspects)
     kept = firsts.join(roots.union(connected_components(bridges)), "line", "left_anti").select("line.*")
     return kept.groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("kept"))
 
 
+def _materialize_in_shares(rows: DataFrame, key: str, passes: int) -> DataFrame:
+    """A scratch table of a join by `key` that shuffles whole texts, of which a large corpus takes a share at a time."""
+    shares = passes // PASSES_PER_SIFTING + 1
+    return materialize_in_turn(*(rows.where(F.pmod(F.xxhash64(key), shares) == share) for share in range(shares)))
+
+
+def _lookup(keys: DataFrame) -> DataFrame:
+    """Have a scratch table of few keys sent to every task, so that the rows which it picks from are not shuffled."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys.hint("shuffle_hash")
+
+
 def line_fingerprints(corpus: DataFrame) -> DataFrame:
     """Each `doc_id` and line `number` with `n_words`, a hash of its `wording`, and its SimHash as `high` and `low`.
 
@@ -182,7 +200,7 @@ def _bucket_members(editable: DataFrame) -> DataFrame:
     """
     entries = editable.select(F.explode_outer(_buckets()).alias("bucket"), "line")
     shared = materialize_in_turn(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    members = materialize_in_turn(entries.join(shared.hint("shuffle_hash"), "bucket"))
+    members = materialize_in_turn(entries.join(_lookup(shared), "bucket"))
 
     content = F.struct(F.min("line"), F.bit_xor(F.xxhash64("line"))).alias("content")
     different = members.groupBy("bucket").agg(content).groupBy("content").agg(F.min("bucket").alias("bucket"))
@@ -201,27 +219,31 @@ def _symbols(corpus: DataFrame, members: DataFrame) -> DataFrame:
     return lines.select(line.alias("line"), F.xxhash64(line).alias("id"), symbols.alias("symbols"))
 
 
-def _spellings(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The wanted lines with their symbols as a `spelling` of one character each, which `levenshtein` can compare."""
+def _spellings(lines: DataFrame, wanted: DataFrame, passes: int) -> DataFrame:
+    """A scratch table of the wanted lines with a `spelling`, a character per symbol, for `levenshtein` to compare."""
     code_points = F.transform("symbols", lambda symbol: F.lpad(F.hex(symbol + 0x10000), 8, "0"))
     spelling = F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
-    chosen = lines.join(wanted.distinct().hint("shuffle_hash"), wanted.columns, "left_semi")
-    return chosen.withColumn("spelling", spelling).drop("symbols", "widths")
+    ids = materialize_in_turn(wanted.select("id").distinct())
+    chosen = lines.join(_lookup(ids), "id", "left_semi").withColumn("spelling", spelling).drop("widths")
+    spelled = _materialize_in_shares(chosen, "id", passes if ids.count() > MAX_BROADCAST_KEYS else 1)
+    release(ids)
+    return spelled
 
 
 def _links(members: DataFrame, min_similarity: float) -> DataFrame:
-    """Links (`line`, `other`) that connect the same lines as all similar pairs within buckets would.
+    """A scratch table of links (`line`, `other`) that connect the same lines as all similar pairs within buckets would.
 
     A large bucket mostly holds variants of one line. Those close to a leader are linked to it, and need
     no comparing with each other. By the triangle inequality, only lines on the leader's fringe can be
     close to any of them. The lines that follow no leader are compared with each other, in tiles.
     """
     fringe_similarity = 1 - 2 * (1 - min_similarity) / min_similarity
-    led, seekers, sought, remaining = [], [], [], members
+    led, seekers, sought, stored, remaining = [], [], [], [], members
     for pool in range(1, MAX_LEADERS + 1):
         drawn = F.min(F.struct(F.xxhash64("line", F.lit(pool)), "line", "spelling")).alias("leader")
         crowds = remaining.where(F.col("size") > SMALL_BUCKET).groupBy("bucket").agg(drawn, F.count("*").alias("left"))
-        leaders = materialize(crowds.where(F.col("left") > SMALL_BUCKET).drop("left"))
+        leaders = materialize_in_turn(crowds.where(F.col("left") > SMALL_BUCKET).drop("left"))
+        stored.append(leaders)
         if leaders.isEmpty():
             break
         spellings = F.col("spelling"), F.col("leader.spelling")
@@ -232,7 +254,8 @@ def _links(members: DataFrame, min_similarity: float) -> DataFrame:
             .otherwise("apart")
         )
         judged = remaining.join(leaders, "bucket", "left").withColumns({"role": role, "other": F.col("leader.line")})
-        judged = materialize(judged.drop("leader")).withColumn("pool", F.lit(pool))
+        stored.append(materialize_in_turn(judged.drop("leader")))
+        judged = stored[-1].withColumn("pool", F.lit(pool))
         led.append(judged.where("role = 'follower'").select("line", "other"))
         sought.append(judged.where("role = 'follower'").select(*members.columns, "pool"))
         seekers.append(judged.where("role = 'fringe'").select(*members.columns, "pool"))
@@ -245,35 +268,94 @@ def _links(members: DataFrame, min_similarity: float) -> DataFrame:
     right = right.withColumnsRenamed({"line": "other", "spelling": "other_spelling"})
     pairs = left.join(right, ["bucket", "pool", "tile"]).where("pool > 0 OR line < other")
     similar = pairs.where(_is_similar(F.col("spelling"), F.col("other_spelling"), min_similarity))
-    return _union(similar.select("line", "other"), *led).distinct()
+    links = materialize_in_turn(_union(similar.select("line", "other"), *led).distinct())
+    release(*stored)
+    return links
 
 
-def _links_between_groups(
-    lines: DataFrame, segments: DataFrame, roots: DataFrame, similarity: float, passes: int
+def _search_segments(
+    lines: DataFrame, segments: DataFrame, roots: DataFrame, similarity: float, passes: int, words: int
 ) -> DataFrame:
-    """A scratch table that links the first lines (`line`, `other`) of any two groups that hold similar lines.
+    """A scratch table of *suspects*: the segments and hits at which lines of two groups meet and may be similar.
 
-    Only the pairs that may be similar outlast their pass.
+    Hits wait for those of later passes while they are few. Only the suspects outlast their sifting.
     """
-    profiles, runs, found = materialize_in_turn(_profiles(lines, roots)), _all_runs(lines, passes), []
+    profiles, runs = materialize_in_turn(_profiles(lines, roots)), _all_runs(lines, passes)
+    waiting, found = {}, []
     for turn in range(passes):
         own_runs, own_segments = (rows.where(F.col("turn") == turn).drop("turn") for rows in (runs, segments))
-        hits = materialize_in_turn(_segment_hits(own_runs, own_segments, similarity))
-        found.append(materialize_in_turn(_segment_pairs(own_segments, hits, profiles, similarity)))
-        release(hits)
-    pairs = materialize_in_turn(_union(*found).distinct())
+        waiting[turn] = materialize_in_turn(_segment_hits(own_runs, own_segments, similarity))
+        hits = _union(*waiting.values())
+        if turn == passes - 1 or len(waiting) == PASSES_PER_SIFTING or hits.count() * RUNS_PER_HIT > words / passes:
+            found += _suspects(segments.where(F.col("turn").isin(*waiting)).drop("turn"), hits, profiles, similarity)
+            release(*waiting.values())
+            waiting = {}
+    suspects = materialize_in_turn(_union(*found))
     release(profiles, *found)
+    return suspects
 
-    spelled = _spellings(lines, pairs.select(F.explode(F.array("id", "other_id")).alias("id")))
-    rooted = spelled.join(roots, "line", "left").select("id", F.coalesce("root", "line").alias("root"), "spelling")
-    spelled = materialize_in_turn(rooted)
+
+def _suspects(segments: DataFrame, hits: DataFrame, profiles: DataFrame, similarity: float) -> list[DataFrame]:
+    """Scratch tables of the segments, and of the hits, that have any partner which the profiles cannot rule out."""
+    keys = materialize_in_turn(hits.select("key").distinct())
+    struck = materialize_in_turn(_per_line(segments.join(_lookup(keys), "key", "left_semi")))
+    sides = struck.withColumn("is_segment", F.lit(True)).unionByName(hits.withColumn("is_segment", F.lit(False)))
+    sides = materialize_in_turn(sides.join(profiles.hint("shuffle_hash"), "id"))
+    longer = _meet(*_segments_and_hits(sides), _may_be_similar("", "other_", similarity), sides.columns)
+    near = sides.where("NOT is_segment").join(longer, "key", "left_semi")
+    shorter = _meet(near, longer, _may_be_similar("other_", "", similarity), sides.columns)
+    release(keys, struck, sides)
+    return [longer, shorter]
+
+
+def _links_between_groups(
+    lines: DataFrame, suspects: DataFrame, roots: DataFrame, similarity: float, passes: int
+) -> DataFrame:
+    """A scratch table of links between first lines (`line`, `other`) that connect all groups with similar lines.
+
+    Where many short lines meet, they are compared on the spot. Other pairs are listed first, and so compared once.
+    """
+    spelled = _spellings(lines, suspects, passes)
+    busy = suspects.groupBy("key").agg((F.count_if(~F.col("is_segment")) > SMALL_BUCKET).alias("is_busy"))
+    marked, on_the_spot = suspects.join(busy, "key"), F.col("is_busy") & (F.col("n_words") <= STRETCH_WORDS)
+
+    pairs = _segment_pairs(marked.where("is_segment").where(~on_the_spot), suspects.where("NOT is_segment"), similarity)
     compared = pairs.join(spelled.hint("shuffle_hash"), "id").join(_as_other(spelled).hint("shuffle_hash"), "other_id")
-    similar = compared.where(_is_similar(F.col("spelling"), F.col("other_spelling"), similarity))
-    links = materialize_in_turn(similar.select("root", "other_root").toDF("line", "other").distinct())
-    release(pairs, spelled)
+    # The words of a long line fill its masks, so they are compared themselves.
+    has_few_own = F.size(F.array_except("symbols", "other_symbols")) <= _edits_allowed(F.size("symbols"), similarity)
+    similar = compared.where(has_few_own & _is_similar(F.col("spelling"), F.col("other_spelling"), similarity))
+    listed = similar.select("group", "other_group")
+
+    unlisted = _crowd_links(marked.where(on_the_spot), spelled.select("id", "spelling"), similarity)
+    firsts = spelled.join(roots, "line", "left").select(F.coalesce("root", "line").alias("root")).distinct()
+    names = firsts.withColumn("group", F.xxhash64("root"))
+    named = _union(listed, *unlisted).distinct().join(names, "group").join(_as_other(names), "other_group")
+    links = materialize_in_turn(named.select("root", "other_root").toDF("line", "other"))
+    release(pairs, spelled, *unlisted)
     return links
 
 
+def _crowd_links(suspects: DataFrame, spellings: DataFrame, similarity: float) -> list[DataFrame]:
+    """Scratch tables of pairs of groups, which connect the same groups as all similar suspects of a key would.
+
+    A line's search in its key's largest group ends with the first similar member. Lines that have found one
+    need no comparing with each other.
+    """
+    sizes = suspects.groupBy("key", "group").count()
+    largest = sizes.groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
+    rows = materialize_in_turn(suspects.join(largest, "key").join(spellings.hint("shuffle_hash"), "id"))
+    inside, outside = rows.where("group = largest"), rows.where("group != largest")
+    is_longer, is_shorter = _may_be_similar("", "other_", similarity), _may_be_similar("other_", "", similarity)
+    is_similar = _is_similar(F.col("spelling"), F.col("other_spelling"), similarity)
+
+    joined = _meet(outside, inside, (is_longer | is_shorter) & is_similar, ["group", "largest"])
+    regrouped = outside.join(joined.withColumn("new_group", F.col("largest")), joined.columns, "left")
+    regrouped = regrouped.withColumn("group", F.coalesce("new_group", "group"))
+    rest = _meet(*_segments_and_hits(regrouped), is_longer & is_similar, ["group", "other_group"])
+    release(rows)
+    return [joined, rest]
+
+
 def _profiles(lines: DataFrame, roots: DataFrame) -> DataFrame:
     """Each line's `id` with the masks of its words, and its `group` so far.
 
@@ -302,13 +384,22 @@ def _segment_width(words: Column, similarity: float) -> Column:
 
 
 def _runs(lines: DataFrame, step: Column, passes: int) -> DataFrame:
-    """The `key` of the `width` words from every `step`-th `place` of each line, and its `turn` among the passes."""
+    """The `key` of the `width` words from every `step`-th `place` of each line, and its `turn` among the passes.
+
+    `before` is the upper half of the key of the run that ends where this one starts, if there is one.
+    """
     place, width = F.col("place"), F.col("width")
     places = F.sequence(F.lit(0), F.size("symbols") - width, step)
     runs = lines.where(width <= F.size("symbols")).withColumn("place", F.explode_outer(places))
     turn = (F.get("symbols", place) + F.get("symbols", place + width - 1)) % passes
     key = F.xxhash64(F.slice("symbols", place + 1, width))
-    return runs.select(key.alias("key"), "id", F.size("symbols").alias("n_words"), "place", turn.alias("turn"))
+    before = F.when(place >= width, _upper_half(F.xxhash64(F.slice("symbols", place + 1 - width, width))))
+    named = runs.withColumns({"key": key, "before": before, "n_words": F.size("symbols"), "turn": turn})
+    return named.select("key", "before", "id", "n_words", "place", "turn")
+
+
+def _upper_half(key: Column) -> Column:
+    return F.shiftright(key, 32).cast("int")
 
 
 def _segments(lines: DataFrame, similarity: float, passes: int) -> DataFrame:
@@ -343,7 +434,7 @@ def _common_runs(lines: DataFrame, passes: int) -> DataFrame:
 
 
 def _common_segments(lines: DataFrame, common: DataFrame, similarity: float, passes: int) -> DataFrame:
-    """The segments that are common runs, and whether each is `needed`.
+    """The segments that are common runs, whether each is `needed`, and whether it `opens` anew after a spared one.
 
     Any of a line's segments will do as long as they outnumber its edits, so the commonest are spared.
     """
@@ -351,7 +442,20 @@ def _common_segments(lines: DataFrame, common: DataFrame, similarity: float, pas
     spare = _segment_count(words, similarity) - _edits_allowed(words, similarity) - 1
     commonest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("uses"), "place"))
     segments = _segments(lines, similarity, passes).join(F.broadcast(common.drop("leaders")), "key")
-    return segments.withColumn("needed", commonest > spare).drop("uses")
+    spared_end = F.when(~F.col("needed"), F.col("place") + _segment_width(words, similarity))
+    opens = F.lag(spared_end).over(Window.partitionBy("id").orderBy("place")) == F.col("place")
+    return segments.withColumn("needed", commonest > spare).withColumn("opens", opens).drop("uses")
+
+
+def _needed_segments(
+    lines: DataFrame, common: DataFrame, crowded: DataFrame, similarity: float, passes: int
+) -> DataFrame:
+    """All segments but the spared ones. `before` is zero unless the segment before is sure to be among them."""
+    rare = _segments(lines, similarity, passes).join(F.broadcast(common), "key", "left_anti")
+    doubtful = common.select(_upper_half(F.col("key")).alias("before"), F.lit(True).alias("opens")).distinct()
+    segments = rare.join(F.broadcast(doubtful), "before", "left").unionByName(crowded.where("needed").drop("needed"))
+    before = F.when(F.col("opens") | F.isnull("before"), 0).otherwise(F.col("before"))
+    return segments.withColumn("before", before).drop("opens")
 
 
 def _leader_buckets(crowded: DataFrame, common: DataFrame, editable: DataFrame, similarity: float) -> DataFrame:
@@ -367,19 +471,24 @@ def _leader_buckets(crowded: DataFrame, common: DataFrame, editable: DataFrame,
 
 
 def _segment_hits(runs: DataFrame, segments: DataFrame, similarity: float) -> DataFrame:
-    """The runs that are a segment of some other line, within the lengths and places that its lines can reach."""
+    """The runs that are a segment of some other line, within the lengths and places that its lines can reach.
+
+    A run is left out if all these segments follow the same words as it does, since its line meets theirs before.
+    """
     words, place = F.col("n_words"), F.col("place")
     allowed = _edits_allowed(words, similarity)
     owners = segments.repartition("key").groupBy("key").agg(
         F.min("id").alias("lowest"),
         F.max("id").alias("highest"),
+        F.when(F.min("before") == F.max("before"), F.nullif(F.min("before"), F.lit(0))).alias("always_before"),
         F.min(words - allowed).alias("shortest"),
         F.max(words).alias("longest"),
         F.min(place - allowed).alias("start"),
         F.max(place + allowed).alias("stop"),
     )
     hits = runs.join(owners.hint("shuffle_hash"), "key").where("id != lowest OR id != highest")
-    return _per_line(hits.where("n_words BETWEEN shortest AND longest AND place BETWEEN start AND stop"))
+    in_reach = hits.where("n_words BETWEEN shortest AND longest AND place BETWEEN start AND stop")
+    return _per_line(in_reach.where("(before = always_before) IS NOT TRUE").select(runs.columns))
 
 
 def _per_line(runs: DataFrame) -> DataFrame:
@@ -388,52 +497,79 @@ def _per_line(runs: DataFrame) -> DataFrame:
     return by_line.agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
 
 
-def _tiling(hits: DataFrame) -> DataFrame:
-    """Per key, the `crowd`, if one group has many of its hits, and the tiles for that group and for all others."""
-    cores = hits.sparkSession.sparkContext.defaultParallelism
+def _tiling(rows: DataFrame) -> DataFrame:
+    """Per key of many rows, the `crowd`, if one group has many, and the tiles for that group and for all others."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     is_crowd = F.max("count") > SMALL_BUCKET
     crowd_size = F.when(is_crowd, F.max("count")).otherwise(0)
 
     def tiles(size: Column) -> Column:
         return F.least(F.ceil(size / HITS_PER_TILE), F.lit(cores)).cast("int")
 
-    return hits.groupBy("key", "group").count().groupBy("key").agg(
-        F.when(is_crowd, F.max_by("group", F.struct("count", "group"))).alias("crowd"),
+    keys = rows.groupBy("key", "group").count().groupBy("key").agg(
+        F.when(is_crowd, F.max_by("group", "count")).alias("crowd"),
         tiles(crowd_size).alias("crowd_tiles"),
         tiles(F.sum("count") - crowd_size).alias("tiles"),
     )
+    return keys.where("crowd_tiles > 0 OR tiles > 1")
 
 
-def _segment_pairs(segments: DataFrame, hits: DataFrame, profiles: DataFrame, similarity: float) -> DataFrame:
-    """Each line's `id` with the `other_id` of every line in another group that is no longer and may be similar.
+def _meet(left: DataFrame, right: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """A scratch table of the different `columns` of rows that share a key but no group, and meet the condition.
 
-    A segment can move only as far as the edits before and after it allow, and each word that only one line has
-    takes an edit. A key's hits are dealt out in tiles. Those below zero hold its crowd, which need not meet itself.
+    The right columns begin with `other_`. If none of them is asked for, a left row stops at its first partner.
+    A key's right rows are dealt out in tiles. Those below zero hold its crowd, which need not meet itself.
     """
-    profiles = profiles.hint("shuffle_hash")
-    tiling = _tiling(hits.join(profiles, "id")).hint("shuffle_hash")
-    in_crowd, helpers = F.col("group") == F.col("crowd"), ("crowd", "crowd_tiles", "tiles")
-    own_tile = F.when(in_crowd, -1 - F.pmod("id", "crowd_tiles")).otherwise(F.pmod("id", "tiles"))
+    tiling = materialize_in_turn(_tiling(right))
+    left, right = (rows.join(tiling, "key", "left").fillna({"crowd_tiles": 0, "tiles": 1}) for rows in (left, right))
+    in_crowd = F.col("group") == F.col("crowd")
+    own_tile = F.when(in_crowd, -1 - F.pmod("id", "crowd_tiles")).otherwise(F.pmod("id", "tiles")).cast("int")
     first_tile = F.when(in_crowd, 0).otherwise(-F.col("crowd_tiles"))
-    left = _per_line(segments.join(tiling, "key")).join(profiles, "id").where(first_tile < F.col("tiles"))
-    left = left.withColumn("tile", F.explode_outer(F.sequence(first_tile, F.col("tiles") - 1))).drop(*helpers)
-    right = hits.join(tiling, "key").join(profiles, "id").withColumn("tile", own_tile).drop(*helpers)
+    tile = F.explode_outer(F.sequence(first_tile, F.col("tiles") - 1))
+    left, right = left.where(first_tile < F.col("tiles")).withColumn("tile", tile), right.withColumn("tile", own_tile)
+
+    together = F.expr("key = other_key AND tile = other_tile AND group != other_group")
+    how = "left_semi" if set(columns) <= set(left.columns) else "inner"
+    met = left.join(_as_other(right).hint("shuffle_hash"), together & condition, how)
+    result = materialize_in_turn(met.select(columns).distinct())
+    release(tiling)
+    return result
+
+
+def _may_be_similar(segment: str, hit: str, similarity: float) -> Column:
+    """Whether the rows with these prefixes are a segment and a hit in a line that is no longer and may be similar.
 
-    allowed, surplus = _edits_allowed(F.col("n_words"), similarity), F.col("n_words") - F.col("other_n_words")
-    pairs = left.join(_as_other(right, "key", "tile").hint("shuffle_hash"), ["key", "tile"]).where(
-        (F.col("group") != F.col("other_group"))
+    A segment can move only as far as the edits before and after it allow, and each word that only one line has
+    takes an edit. Lines that agree in the segment before are left to meet there.
+    """
+
+    def excess(name: str, hit_name: str) -> Column:
+        return F.col(segment + name) - F.col(hit + hit_name)
+
+    allowed, surplus = _edits_allowed(F.col(f"{segment}n_words"), similarity), excess("n_words", "n_words")
+    return (
+        F.expr(f"{segment}is_segment AND NOT {hit}is_segment")
         & surplus.between(0, allowed)
-        & ((surplus > 0) | (F.col("id") < F.col("other_id")))
-        & (2 * (F.col("other_earliest") - F.col("latest")) <= allowed - surplus)
-        & (2 * (F.col("earliest") - F.col("other_latest")) <= allowed + surplus)
-        & _has_few_own_words("", "other_", allowed)
-        & _has_few_own_words("other_", "", allowed - surplus)
+        & ((surplus > 0) | F.expr(f"{segment}id < {hit}id"))
+        & F.expr(f"{segment}before = 0 OR NOT {segment}before <=> {hit}before")
+        & (-2 * excess("latest", "earliest") <= allowed - surplus)
+        & (2 * excess("earliest", "latest") <= allowed + surplus)
+        & _has_few_own_words(segment, hit, allowed)
+        & _has_few_own_words(hit, segment, allowed - surplus)
     )
-    return pairs.select("id", "other_id").distinct()
 
 
-def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
-    return rows.toDF(*(name if name in shared else f"other_{name}" for name in rows.columns))
+def _segment_pairs(segments: DataFrame, hits: DataFrame, similarity: float) -> DataFrame:
+    """A scratch table of each `id` with the `other_id` of every line in another group that may be similar."""
+    return _meet(segments, hits, _may_be_similar("", "other_", similarity), ["id", "group", "other_id", "other_group"])
+
+
+def _segments_and_hits(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return rows.where("is_segment"), rows.where("NOT is_segment")
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"other_{name}" for name in rows.columns))
 
 
 def _union(rows: DataFrame, *more: DataFrame) -> DataFrame:
@@ -445,7 +581,10 @@ def _edits_allowed(words: Column, similarity: float) -> Column:
 
 
 def _is_similar(one: Column, other: Column, similarity: float) -> Column:
-    """The exact distance takes quadratic time. A sum over stretches can only overstate it, and is tried first."""
+    """The exact distance takes quadratic time. A sum over stretches, which can only overstate it, is tried first.
+
+    So is a search for only a few edits, whose time is in proportion to their number.
+    """
 
     def add_stretch(edits: Column, start: Column) -> Column:
         return edits + F.levenshtein(F.substring(one, start, STRETCH_WORDS), F.substring(other, start, STRETCH_WORDS))
@@ -454,4 +593,5 @@ def _is_similar(one: Column, other: Column, similarity: float) -> Column:
     allowed = _edits_allowed(longer, similarity)
     at_most = F.aggregate(F.sequence(F.lit(1), longer, F.lit(STRETCH_WORDS)), F.lit(0), add_stretch)
     is_clearly_similar = (longer > 4 * STRETCH_WORDS) & (at_most <= allowed)
-    return is_clearly_similar | (F.call_function("levenshtein", one, other, allowed) >= 0)
+    few, edits = (F.call_function("levenshtein", one, other, most) for most in (F.shiftright(allowed, 2), allowed))
+    return is_clearly_similar | (few >= 0) | (edits >= 0)

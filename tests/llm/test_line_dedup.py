@@ -200,3 +200,33 @@ def test_repetitive_lines_are_paired_only_if_they_repeat_the_same_words(spark, p
     lines = [" ".join(word for word in words for _ in range(30)) for words in vocabularies]
     assert tuples(line_dedup_report(corpus(spark, dict(enumerate(lines)))).where("n_removed > 0"), "doc_id") == [(200,)]
     assert sum(proposed_pairs) < len(lines)
+
+
+def test_a_shared_passage_is_stored_once_rather_than_at_each_of_its_segments(spark, monkeypatch):
+    counts, search = [], line_dedup._segment_hits
+
+    def counting(*arguments):
+        hits = search(*arguments)
+        counts.append(hits.count())
+        return hits
+
+    monkeypatch.setattr(line_dedup, "_segment_hits", counting)
+    random = Random(7)
+    lines = [f"{prose(random, 20)} {passage}" for passage in [prose(random, 80) for _ in range(50)] * 2]
+    report = line_dedup_report(corpus(spark, dict(enumerate(lines))))
+    assert sorted(tuples(report.where("n_removed > 0"), "doc_id")) == [(number,) for number in range(50, 100)]
+    assert sum(counts) <= 2 * len(lines)
+
+
+def test_a_crowd_of_near_misses_equals_brute_force_without_listing_its_pairs(spark, monkeypatch, proposed_pairs):
+    monkeypatch.setattr(line_dedup, "WORDS_PER_PASS", 1000)
+    monkeypatch.setattr(line_dedup, "MAX_BROADCAST_KEYS", 0)
+    random = Random(9)
+    # All openings are made of the same few words, so that no mask tells these lines apart.
+    passage, vocabulary = prose(random, 32), prose(random, 12).split()
+    openings = [" ".join(random.choices(vocabulary, k=size)) for size in [8, 11, 14, 17, 20, 22] * 15]
+    documents = {number: f"{opening} {passage}" for number, opening in enumerate(openings)}
+    expected = brute_force(documents)
+    assert sorted(tuples(line_dedup_report(corpus(spark, documents)))) == expected
+    assert 20 < sum(removed for _, _, removed, _ in expected) < 70
+    assert sum(proposed_pairs) < len(documents)
