@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.masks import set_masks, surely_missing
 from cartlake.llm.corpus import documents, texts
+from cartlake.llm.line_sieve import sieve_lines
 from cartlake.operators.graph import connected_components
+from cartlake.sizing import bounded_tasks
 from cartlake.workspace import materialize, materialize_in_turn, release
 
 WORD = "|".join(
@@ -83,16 +85,19 @@ def kept_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1.")
-    corpus = texts(docs)
-    by_wording = line_fingerprints(corpus).groupBy("wording", "n_words", *FINGERPRINT_HALVES)
-    firsts = materialize_in_turn(by_wording.agg(F.min(F.struct("doc_id", "number")).alias("line")).drop("wording"))
+    with bounded_tasks(docs.sparkSession):
+        worded = materialize_in_turn(_first_of_each_wording(texts(docs)))
+    firsts = materialize(worded.select("line"))
 
     # Too short lines allow no edit, and stay out.
-    editable = firsts.where((F.col("n_words") > 0) & (_edits_allowed(F.col("n_words") + 1, min_similarity) > 0))
-    words = editable.agg(F.sum("n_words")).first()[0] or 0
+    editable = worded.where((F.col("n_words") > 0) & (_edits_allowed(F.col("n_words") + 1, min_similarity) > 0))
+    sieved = sieve_lines(editable.withColumn("id", F.xxhash64("line")), min_similarity)
+    release(worded)
+    words = sieved.agg(F.sum("n_words")).first()[0] or 0
+    print("SIEVED", sieved.count(), words, firsts.count())
     passes = min(words // WORDS_PER_PASS + 1, MAX_PASSES)
-    lines = _symbols(corpus, editable).withColumn("widths", _run_widths(min_similarity))
-    lines = _materialize_in_shares(lines, "line.doc_id", passes)
+    lines = sieved.drop("n_words").withColumn("widths", _run_widths(min_similarity))
+    editable = materialize_in_turn(_fingerprints(sieved, ["line"]))
 
     common = materialize_in_turn(_common_runs(lines, passes))
     crowded = materialize_in_turn(_common_segments(lines, common, min_similarity, passes))
@@ -109,7 +114,7 @@ def kept_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     segments = _needed_segments(lines, common, crowded, min_similarity, passes)
     suspects = _search_segments(lines, segments, roots, min_similarity, passes, words)
     bridges = _links_between_groups(lines, suspects, roots, min_similarity, passes)
-    release(lines, common, crowded, suspects)
+    release(sieved, editable, common, crowded, suspects)
     kept = firsts.join(roots.union(connected_components(bridges)), "line", "left_anti").select("line.*")
     return kept.groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("kept"))
 
@@ -125,26 +130,42 @@ def _lookup(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys.hint("shuffle_hash")
 
 
-def line_fingerprints(corpus: DataFrame) -> DataFrame:
-    """Each `doc_id` and line `number` with `n_words`, a hash of its `wording`, and its SimHash as `high` and `low`.
-
-    A line of more than MAX_FEATURES different words is represented by those with the lowest hashes.
-    """
+def _worded_lines(corpus: DataFrame) -> DataFrame:
+    """Each `doc_id` and line `number` with its `symbols`, a hash per word, `n_words` and a hash of its `wording`."""
     lines = corpus.select("doc_id", F.posexplode_outer(_lines(F.col("text"))).alias("number", "line"))
-    lines = lines.withColumn("words", _word_hashes(F.col("line")))
+    lines = lines.withColumn("symbols", _word_hashes(F.col("line")))
     trimmed = F.regexp_extract("line", r"(?Us)\S(?:.*\S)?", 0)
     wording = (
-        F.when(F.size("words") > 0, F.xxhash64("words"))
+        F.when(F.size("symbols") > 0, F.xxhash64("symbols"))
         .when(trimmed != "", F.xxhash64(trimmed))
         .otherwise(F.xxhash64("doc_id", "number"))
     )
-    lines = lines.withColumns({"wording": wording, "n_words": F.size("words"), "words": F.array_distinct("words")})
+    return lines.withColumns({"wording": wording, "n_words": F.size("symbols")}).drop("line")
+
+
+def _first_of_each_wording(corpus: DataFrame) -> DataFrame:
+    """Each wording's first `line`. Spark drops a task's later copies before the shuffle, so a flood is no hot key."""
+    copy = F.row_number().over(Window.partitionBy("wording", "n_words").orderBy("doc_id", "number"))
+    firsts = _worded_lines(corpus).withColumn("copy", copy).where("copy = 1")
+    return firsts.select(F.struct("doc_id", "number").alias("line"), "n_words", "symbols")
+
+
+def line_fingerprints(corpus: DataFrame) -> DataFrame:
+    """Each `doc_id` and line `number` with `n_words`, a hash of its `wording`, and its SimHash as `high` and `low`.
+
+    A line of more than MAX_FEATURES different words is represented by those with the lowest hashes.
+    """
+    return _fingerprints(_worded_lines(corpus), ["doc_id", "number", "wording", "n_words"])
+
+
+def _fingerprints(lines: DataFrame, line: list[str]) -> DataFrame:
+    """The columns that name each `line`, with the SimHash of its `symbols`."""
+    lines = lines.withColumn("words", F.array_distinct("symbols"))
     lowest = F.slice(F.sort_array("words"), 1, MAX_FEATURES)
     lines = lines.withColumn("words", F.when(F.size("words") > MAX_FEATURES, lowest).otherwise(F.col("words")))
 
     # An aggregate costs far more than an addition, so the votes of several words are added before each.
     steps = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(WORDS_PER_STEP))
-    line = ["doc_id", "number", "wording", "n_words"]
     stepped = lines.select(*line, "words", F.size("words").alias("voters"), F.explode_outer(steps).alias("step"))
     words = [f"get(words, step + {offset})" for offset in range(WORDS_PER_STEP)]
     ballots = {
@@ -209,19 +230,9 @@ def _bucket_members(editable: DataFrame) -> DataFrame:
     return needed
 
 
-def _symbols(corpus: DataFrame, members: DataFrame) -> DataFrame:
-    """Each wanted `line` with a short `id` and its `symbols`, one of a million per word."""
-    wanted = members.groupBy("line.doc_id").agg(F.collect_set("line.number").alias("numbers"))
-    split = corpus.join(wanted.hint("shuffle_hash"), "doc_id").withColumn("lines", _lines(F.col("text")))
-    lines = split.select("doc_id", "lines", F.explode("numbers").alias("number"))
-    symbols = F.transform(_word_hashes(F.get("lines", "number")), lambda word: word.bitwiseAND(0xFFFFF).cast("int"))
-    line = F.struct("doc_id", "number")
-    return lines.select(line.alias("line"), F.xxhash64(line).alias("id"), symbols.alias("symbols"))
-
-
 def _spellings(lines: DataFrame, wanted: DataFrame, passes: int) -> DataFrame:
     """A scratch table of the wanted lines with a `spelling`, a character per symbol, for `levenshtein` to compare."""
-    code_points = F.transform("symbols", lambda symbol: F.lpad(F.hex(symbol + 0x10000), 8, "0"))
+    code_points = F.transform("symbols", lambda symbol: F.lpad(F.hex(symbol.bitwiseAND(0xFFFFF) + 0x10000), 8, "0"))
     spelling = F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
     ids = materialize_in_turn(wanted.select("id").distinct())
     chosen = lines.join(_lookup(ids), "id", "left_semi").withColumn("spelling", spelling).drop("widths")
@@ -391,7 +402,7 @@ def _runs(lines: DataFrame, step: Column, passes: int) -> DataFrame:
     place, width = F.col("place"), F.col("width")
     places = F.sequence(F.lit(0), F.size("symbols") - width, step)
     runs = lines.where(width <= F.size("symbols")).withColumn("place", F.explode_outer(places))
-    turn = (F.get("symbols", place) + F.get("symbols", place + width - 1)) % passes
+    turn = F.pmod(F.hash(F.get("symbols", place), F.get("symbols", place + width - 1)), F.lit(passes))
     key = F.xxhash64(F.slice("symbols", place + 1, width))
     before = F.when(place >= width, _upper_half(F.xxhash64(F.slice("symbols", place + 1 - width, width))))
     named = runs.withColumns({"key": key, "before": before, "n_words": F.size("symbols"), "turn": turn})
