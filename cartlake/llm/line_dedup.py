@@ -2,7 +2,8 @@
 
 A line is normalised to its lower-cased words, numbers and symbols included; punctuation and spacing separate them.
 Two lines are *linked* if their edit similarity in words is high enough. Of each connected group of lines, the
-first occurrence stays. The links are sought in two steps, which together miss none.
+first occurrence stays. `line_sieve` rules out the lines that can have no link. Among the others, the links are
+sought in two steps, which together miss none.
 
 First, each different line gets a 128-bit SimHash of its set of words, in two halves of four blocks each. Lines
 are compared if they share a *bucket*, which means that they agree in two blocks of one half. That gathers crowds
@@ -24,6 +25,7 @@ from cartlake.functions.masks import set_masks, surely_missing
 from cartlake.llm.corpus import documents, texts
 from cartlake.llm.line_sieve import sieve_lines
 from cartlake.operators.graph import connected_components
+from cartlake.session import run_together
 from cartlake.sizing import bounded_tasks
 from cartlake.workspace import materialize, materialize_in_turn, release
 
@@ -91,19 +93,27 @@ def kept_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
 
     # Too short lines allow no edit, and stay out.
     editable = worded.where((F.col("n_words") > 0) & (_edits_allowed(F.col("n_words") + 1, min_similarity) > 0))
-    sieved = sieve_lines(editable.withColumn("id", F.xxhash64("line")), min_similarity)
-    release(worded)
-    words = sieved.agg(F.sum("n_words")).first()[0] or 0
-    print("SIEVED", sieved.count(), words, firsts.count())
+    editable = editable.withColumn("id", F.xxhash64("line"))
+    passing = sieve_lines(editable, min_similarity)
+    sieved = editable.join(_lookup(passing), "id", "left_semi").withColumn("widths", _run_widths(min_similarity))
+    sieved = materialize_in_turn(sieved)
+    words, all_words = (rows.agg(F.sum("n_words")).first()[0] or 0 for rows in (sieved, editable))
+    release(worded, passing)
     passes = min(words // WORDS_PER_PASS + 1, MAX_PASSES)
-    lines = sieved.drop("n_words").withColumn("widths", _run_widths(min_similarity))
-    editable = materialize_in_turn(_fingerprints(sieved, ["line"]))
+    # The search can use the disk that the lines ruled out have freed, and so takes fewer turns.
+    turns = min(passes * words // max(all_words, 1) + 1, passes)
+    lines = sieved.drop("n_words")
 
-    common = materialize_in_turn(_common_runs(lines, passes))
-    crowded = materialize_in_turn(_common_segments(lines, common, min_similarity, passes))
+    def by_fingerprint() -> tuple[DataFrame, DataFrame]:
+        fingerprints = materialize_in_turn(_fingerprints(sieved, ["line"]))
+        return fingerprints, _bucket_members(fingerprints)
 
-    members = _bucket_members(editable)
-    followers = materialize_in_turn(_leader_buckets(crowded, common, editable, min_similarity))
+    def by_passage() -> tuple[DataFrame, DataFrame]:
+        common = materialize_in_turn(_common_runs(lines, passes))
+        return common, materialize_in_turn(_common_segments(lines, common, min_similarity, turns))
+
+    (fingerprints, members), (common, crowded) = run_together(docs.sparkSession, by_fingerprint, by_passage)
+    followers = materialize_in_turn(_leader_buckets(crowded, common, fingerprints, min_similarity))
     compared = members.unionByName(followers)
     spellings = _spellings(lines, compared.select(F.xxhash64("line").alias("id")), passes)
     spelled = materialize_in_turn(compared.join(spellings.select("line", "spelling"), "line"))
@@ -111,10 +121,10 @@ def kept_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     roots = materialize(connected_components(close).toDF("line", "root"))
     release(members, followers, spellings, spelled, close)
 
-    segments = _needed_segments(lines, common, crowded, min_similarity, passes)
-    suspects = _search_segments(lines, segments, roots, min_similarity, passes, words)
+    segments = _needed_segments(lines, common, crowded, min_similarity, turns)
+    suspects = _search_segments(lines, segments, roots, min_similarity, turns, words)
     bridges = _links_between_groups(lines, suspects, roots, min_similarity, passes)
-    release(sieved, editable, common, crowded, suspects)
+    release(sieved, fingerprints, common, crowded, suspects)
     kept = firsts.join(roots.union(connected_components(bridges)), "line", "left_anti").select("line.*")
     return kept.groupBy("doc_id").agg(F.sort_array(F.collect_list("number")).alias("kept"))
 

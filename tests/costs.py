@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 class Cost:
     shuffled_rows: int
     most_rows_per_task: float
+    shuffled_bytes: int
 
 
 def cost_of(spark: SparkSession, work: Callable[[], object]) -> Cost:
-    """The rows that `work` shuffles, and the most that the tasks of any of its stages read from a shuffle on average."""
+    """What `work` shuffles, and the most rows that the tasks of any of its stages read from a shuffle on average."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -28,6 +29,7 @@ def cost_of(spark: SparkSession, work: Callable[[], object]) -> Cost:
     return Cost(
         sum(stage.shuffleWriteRecords() for stage in stages),
         max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages),
+        sum(stage.shuffleWriteBytes() for stage in stages),
     )
 
 

@@ -230,3 +230,19 @@ def test_a_crowd_of_near_misses_equals_brute_force_without_listing_its_pairs(spa
     assert sorted(tuples(line_dedup_report(corpus(spark, documents)))) == expected
     assert 20 < sum(removed for _, _, removed, _ in expected) < 70
     assert sum(proposed_pairs) < len(documents)
+
+
+def test_mostly_unlike_lines_are_searched_in_one_pass_and_in_silence(spark, monkeypatch, capsys):
+    passes, search = [], line_dedup._segment_hits
+
+    def counting(*arguments):
+        passes.append(arguments)
+        return search(*arguments)
+
+    monkeypatch.setattr(line_dedup, "_segment_hits", counting)
+    monkeypatch.setattr(line_dedup, "WORDS_PER_PASS", 200)
+    random = Random(10)
+    lines = [prose(random, 30) for _ in range(200)]
+    documents = dict(enumerate(lines + [f"{prose(random, 2)} {line}" for line in lines[:10]]))
+    assert sorted(tuples(line_dedup_report(corpus(spark, documents)))) == brute_force(documents)
+    assert (len(passes), capsys.readouterr().out) == (1, "")
