@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.rules import failed_fields, is_valid, obeys_rules
 from cartlake.operators.skew import repeat_rows
 from cartlake.schema import BRONZE, EVENT_ATTRIBUTES, EVENT_KEY, ID_FIELDS
-from cartlake.sizing import task_count
+from cartlake.sizing import bounded_tasks, task_count
 from cartlake.workspace import materialize
 
 INGESTION_ORDER = ("ingestion_timestamp",)
@@ -73,10 +73,12 @@ def silver_by_order(bronze: DataFrame, arrival: Sequence[str] = INGESTION_ORDER)
     They repeat the order's attributes, so files and later shuffles are far smaller, and grouping by order needs none.
     """
     named = bronze.where(obeys_rules("order_id"))
+    spark, rows = bronze.sparkSession, named.count()
     too_large = F.collect_list(F.when(F.col("count") > CROWDED_ORDER, F.col("order_id")))
-    rows, crowded = named.groupBy("order_id").count().agg(F.sum("count"), too_large).first()
+    with bounded_tasks(spark, rows):
+        crowded = named.groupBy("order_id").count().agg(too_large).first()[0]
     is_crowded = F.col("order_id").isin(crowded)
-    together = named.where(~is_crowded).repartition(task_count(bronze.sparkSession, rows or 0), "order_id")
+    together = named.where(~is_crowded).repartition(task_count(spark, rows), "order_id")
     silver = silver_clean(together, arrival)
     return silver.union(silver_clean(named.where(is_crowded), arrival)) if crowded else silver
 

@@ -141,3 +141,13 @@ def test_gold_is_counted_in_bounded_tasks(spark, tmp_path, large_for_its_tasks):
     large_for_its_tasks.write.parquet(f"{tmp_path}/silver")
     cost = cost_of(spark, lambda: rebuild.rebuild_gold(spark, f"{tmp_path}/silver", f"{tmp_path}/gold"))
     assert 100 < cost.most_rows_per_task < 5000
+
+
+@pytest.fixture
+def many_orders(spark, large_for_its_tasks):
+    """As many rows under the same settings, but each is an order of its own."""
+    return shop(spark, orders=20_000, size=1, products=1000, customers=200)
+
+
+def test_the_lines_of_orders_are_counted_in_bounded_tasks(spark, many_orders):
+    assert 100 < cost_of(spark, lambda: cleaning.silver_by_order(many_orders)).most_rows_per_task < 5000
