@@ -13,6 +13,7 @@ from cartlake.mining.similarity import similar_customers
 from cartlake.models.next_order import predict_reorders
 from cartlake.operators import cleaning
 from cartlake.plans import erasure, rebuild
+from cartlake.plans.export import export_tables
 from cartlake.plans.lake import Lake
 from cartlake.plans.publish import publish_exports
 from cartlake.schema import ORDER, ORDER_LINE
@@ -151,3 +152,15 @@ def many_orders(spark, large_for_its_tasks):
 
 def test_the_lines_of_orders_are_counted_in_bounded_tasks(spark, many_orders):
     assert 100 < cost_of(spark, lambda: cleaning.silver_by_order(many_orders)).most_rows_per_task < 5000
+
+
+def test_bronze_becomes_csv_reports_in_bounded_tasks(spark, tmp_path, many_orders):
+    lake, receipts = Lake(str(tmp_path)), {}
+    many_orders.write.parquet(lake.bronze)
+
+    def export():
+        rebuild.rebuild_layers(spark, lake)
+        receipts.update(tuples(export_tables(spark, lake, lake.exports, True), "table_name", "control_total"))
+
+    assert cost_of(spark, export).most_rows_per_task < 5000
+    assert receipts["customer_metrics"] == 20_000
