@@ -14,6 +14,7 @@ from cartlake.models.next_order import predict_reorders
 from cartlake.operators import cleaning
 from cartlake.plans import erasure, rebuild
 from cartlake.plans.export import export_tables
+from cartlake.plans.inspection import validate_layers
 from cartlake.plans.lake import Lake
 from cartlake.plans.publish import publish_exports
 from cartlake.schema import ORDER, ORDER_LINE
@@ -164,3 +165,16 @@ def test_bronze_becomes_csv_reports_in_bounded_tasks(spark, tmp_path, many_order
 
     assert cost_of(spark, export).most_rows_per_task < 5000
     assert receipts["customer_metrics"] == 20_000
+
+
+def test_layers_are_built_and_validated_in_bounded_tasks(spark, tmp_path, many_orders):
+    lake, sizes = Lake(str(tmp_path)), {}
+    many_orders.write.parquet(lake.bronze)
+
+    def validate():
+        rebuild.rebuild_silver(spark, lake.bronze, lake.silver)
+        rebuild.rebuild_gold(spark, lake.silver, lake.gold)
+        sizes.update(tuples(validate_layers(spark, lake), "layer", "row_count"))
+
+    assert cost_of(spark, validate).most_rows_per_task < 5000
+    assert (sizes["SILVER"], sizes["GOLD - CUSTOMER"]) == (20_000, 200)
