@@ -122,7 +122,7 @@ def kept_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     release(members, followers, spellings, spelled, close)
 
     segments = _needed_segments(lines, common, crowded, min_similarity, turns)
-    suspects = _search_segments(lines, segments, roots, min_similarity, turns, words)
+    suspects = _search_segments(lines, segments, common, roots, min_similarity, turns, words)
     bridges = _links_between_groups(lines, suspects, roots, min_similarity, passes)
     release(sieved, fingerprints, common, crowded, suspects)
     kept = firsts.join(roots.union(connected_components(bridges)), "line", "left_anti").select("line.*")
@@ -257,19 +257,21 @@ def _links(members: DataFrame, min_similarity: float) -> DataFrame:
     A large bucket mostly holds variants of one line. Those close to a leader are linked to it, and need
     no comparing with each other. By the triangle inequality, only lines on the leader's fringe can be
     close to any of them. The lines that follow no leader are compared with each other, in tiles.
+    A bucket is read again for a further leader only while it is large.
     """
     fringe_similarity = 1 - 2 * (1 - min_similarity) / min_similarity
-    led, seekers, sought, stored, remaining = [], [], [], [], members
+    led, seekers, sought, stored = [], [], [], []
+    unled, remaining = [members.where(F.col("size") <= SMALL_BUCKET)], members.where(F.col("size") > SMALL_BUCKET)
     for pool in range(1, MAX_LEADERS + 1):
         drawn = F.min(F.struct(F.xxhash64("line", F.lit(pool)), "line", "spelling")).alias("leader")
-        crowds = remaining.where(F.col("size") > SMALL_BUCKET).groupBy("bucket").agg(drawn, F.count("*").alias("left"))
+        crowds = remaining.groupBy("bucket").agg(drawn, F.count("*").alias("left"))
         leaders = materialize_in_turn(crowds.where(F.col("left") > SMALL_BUCKET).drop("left"))
         stored.append(leaders)
         if leaders.isEmpty():
             break
         spellings = F.col("spelling"), F.col("leader.spelling")
         role = (
-            F.when(F.col("leader").isNull(), "apart")
+            F.when(F.col("leader").isNull(), "unled")
             .when(_is_similar(*spellings, min_similarity), "follower")
             .when(_is_similar(*spellings, fringe_similarity), "fringe")
             .otherwise("apart")
@@ -280,9 +282,10 @@ def _links(members: DataFrame, min_similarity: float) -> DataFrame:
         led.append(judged.where("role = 'follower'").select("line", "other"))
         sought.append(judged.where("role = 'follower'").select(*members.columns, "pool"))
         seekers.append(judged.where("role = 'fringe'").select(*members.columns, "pool"))
-        remaining = judged.where("role != 'follower'").select(members.columns)
+        unled.append(judged.where("role = 'unled'").select(members.columns))
+        remaining = judged.where("role IN ('fringe', 'apart')").select(members.columns)
 
-    rest = remaining.withColumn("pool", F.lit(0))
+    rest = _union(remaining, *unled).withColumn("pool", F.lit(0))
     tiles = F.ceil(F.col("size") / LINES_PER_TILE)
     left = _union(rest, *seekers).withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
     right = _union(rest, *sought).withColumn("tile", F.pmod(F.xxhash64("line"), tiles)).drop("size")
@@ -295,7 +298,13 @@ def _links(members: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _search_segments(
-    lines: DataFrame, segments: DataFrame, roots: DataFrame, similarity: float, passes: int, words: int
+    lines: DataFrame,
+    segments: DataFrame,
+    common: DataFrame,
+    roots: DataFrame,
+    similarity: float,
+    passes: int,
+    words: int,
 ) -> DataFrame:
     """A scratch table of *suspects*: the segments and hits at which lines of two groups meet and may be similar.
 
@@ -305,10 +314,11 @@ def _search_segments(
     waiting, found = {}, []
     for turn in range(passes):
         own_runs, own_segments = (rows.where(F.col("turn") == turn).drop("turn") for rows in (runs, segments))
-        waiting[turn] = materialize_in_turn(_segment_hits(own_runs, own_segments, similarity))
+        waiting[turn] = materialize_in_turn(_segment_hits(own_runs, own_segments, common, similarity))
         hits = _union(*waiting.values())
         if turn == passes - 1 or len(waiting) == PASSES_PER_SIFTING or hits.count() * RUNS_PER_HIT > words / passes:
-            found += _suspects(segments.where(F.col("turn").isin(*waiting)).drop("turn"), hits, profiles, similarity)
+            searched = segments.where(F.col("turn").isin(*waiting)).drop("turn", "is_common")
+            found += _suspects(searched, hits, profiles, similarity)
             release(*waiting.values())
             waiting = {}
     suspects = materialize_in_turn(_union(*found))
@@ -471,10 +481,14 @@ def _common_segments(lines: DataFrame, common: DataFrame, similarity: float, pas
 def _needed_segments(
     lines: DataFrame, common: DataFrame, crowded: DataFrame, similarity: float, passes: int
 ) -> DataFrame:
-    """All segments but the spared ones. `before` is zero unless the segment before is sure to be among them."""
+    """All segments but the spared ones, and whether each `is_common`.
+
+    `before` is zero unless the segment before is sure to be among them.
+    """
     rare = _segments(lines, similarity, passes).join(F.broadcast(common), "key", "left_anti")
     doubtful = common.select(_upper_half(F.col("key")).alias("before"), F.lit(True).alias("opens")).distinct()
-    segments = rare.join(F.broadcast(doubtful), "before", "left").unionByName(crowded.where("needed").drop("needed"))
+    rare = rare.join(F.broadcast(doubtful), "before", "left").withColumn("is_common", F.lit(False))
+    segments = rare.unionByName(crowded.where("needed").drop("needed").withColumn("is_common", F.lit(True)))
     before = F.when(F.col("opens") | F.isnull("before"), 0).otherwise(F.col("before"))
     return segments.withColumn("before", before).drop("opens")
 
@@ -491,14 +505,29 @@ def _leader_buckets(crowded: DataFrame, common: DataFrame, editable: DataFrame,
     return ends.join(named.hint("shuffle_hash"), "id").select("bucket", "line", F.lit(2).alias("size"))
 
 
-def _segment_hits(runs: DataFrame, segments: DataFrame, similarity: float) -> DataFrame:
+def _segment_hits(runs: DataFrame, segments: DataFrame, common: DataFrame, similarity: float) -> DataFrame:
     """The runs that are a segment of some other line, within the lengths and places that its lines can reach.
 
     A run is left out if all these segments follow the same words as it does, since its line meets theirs before.
+    Common runs are looked up where they are, because a shuffle would bring all copies of one to a single task.
     """
+
+    def reaching(own_runs: DataFrame, owners: DataFrame) -> DataFrame:
+        hits = own_runs.join(owners, "key").where("id != lowest OR id != highest")
+        in_reach = hits.where("n_words BETWEEN shortest AND longest AND place BETWEEN start AND stop")
+        return _per_line(in_reach.where("(before = always_before) IS NOT TRUE").select(runs.columns))
+
+    common_owners = F.broadcast(_owners(segments.where("is_common"), similarity))
+    rare_owners = _owners(segments.where("NOT is_common").repartition("key"), similarity).hint("shuffle_hash")
+    rare_runs = runs.join(F.broadcast(common), "key", "left_anti")
+    return reaching(rare_runs, rare_owners).union(reaching(runs, common_owners))
+
+
+def _owners(segments: DataFrame, similarity: float) -> DataFrame:
+    """Per key, the bounds of its segments' ids, and of the lengths and places that they can reach."""
     words, place = F.col("n_words"), F.col("place")
     allowed = _edits_allowed(words, similarity)
-    owners = segments.repartition("key").groupBy("key").agg(
+    return segments.groupBy("key").agg(
         F.min("id").alias("lowest"),
         F.max("id").alias("highest"),
         F.when(F.min("before") == F.max("before"), F.nullif(F.min("before"), F.lit(0))).alias("always_before"),
@@ -507,9 +536,6 @@ def _segment_hits(runs: DataFrame, segments: DataFrame, similarity: float) -> Da
         F.min(place - allowed).alias("start"),
         F.max(place + allowed).alias("stop"),
     )
-    hits = runs.join(owners.hint("shuffle_hash"), "key").where("id != lowest OR id != highest")
-    in_reach = hits.where("n_words BETWEEN shortest AND longest AND place BETWEEN start AND stop")
-    return _per_line(in_reach.where("(before = always_before) IS NOT TRUE").select(runs.columns))
 
 
 def _per_line(runs: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from cartlake.llm import line_dedup
 from cartlake.llm.corpus import texts
 from cartlake.llm.line_dedup import MAX_FEATURES, dedup_lines, line_dedup_report, line_fingerprints
 from tests.builders import tuples
+from tests.costs import cost_of
 from tests.llm.corpora import as_read, components, corpus, overlapping_texts, prose
 
 
@@ -246,3 +247,38 @@ def test_mostly_unlike_lines_are_searched_in_one_pass_and_in_silence(spark, monk
     documents = dict(enumerate(lines + [f"{prose(random, 2)} {line}" for line in lines[:10]]))
     assert sorted(tuples(line_dedup_report(corpus(spark, documents)))) == brute_force(documents)
     assert (len(passes), capsys.readouterr().out) == (1, "")
+
+
+def test_only_buckets_that_are_still_large_are_judged_against_leaders(spark, monkeypatch):
+    judged, store = [], line_dedup.materialize_in_turn
+
+    def counting(*parts):
+        table = store(*parts)
+        if "role" in table.columns:
+            judged.append(table.count())
+        return table
+
+    monkeypatch.setattr(line_dedup, "materialize_in_turn", counting)
+    unlike = [letter * 10 for letter in "abcdefghijklmnopqrst"]
+    variants = [f"123456789{letter}" for letter in "abcdefghijklmnopqrstuvwxyz"]
+    buckets = [unlike, unlike[:17], variants, *[variants[:2]] * 500]
+    rows = [(at, 100 * at + line, len(own), text) for at, own in enumerate(buckets) for line, text in enumerate(own)]
+    links = tuples(line_dedup._links(spark.createDataFrame(rows, ["bucket", "line", "size", "spelling"]), 0.8))
+    assert {line for link in links if link[0] != link[1] for line in link} == {row[1] for row in rows if row[0] > 1}
+    assert judged == [20 + 17 + 26, 19 + 16, 18, 17]
+
+
+def test_the_runs_of_a_common_passage_are_not_shuffled(spark, monkeypatch):
+    costs, search = [], line_dedup._segment_hits
+
+    def measuring(*arguments):
+        hits = search(*arguments)
+        costs.append(cost_of(spark, hits.collect))
+        return hits
+
+    monkeypatch.setattr(line_dedup, "_segment_hits", measuring)
+    random = Random(11)
+    passage = prose(random, 100)
+    documents = {number: f"{prose(random, 4)} {passage}" for number in range(200)}
+    assert tuples(line_dedup_report(corpus(spark, documents)).where("n_removed = 0"), "doc_id") == [(0,)]
+    assert 0 < sum(cost.shuffled_rows for cost in costs) < 30 * len(documents)
