@@ -333,9 +333,10 @@ def _suspects(segments: DataFrame, hits: DataFrame, profiles: DataFrame, similar
     sides = struck.withColumn("is_segment", F.lit(True)).unionByName(hits.withColumn("is_segment", F.lit(False)))
     sides = materialize_in_turn(sides.join(profiles.hint("shuffle_hash"), "id"))
     longer = _meet(*_segments_and_hits(sides), _may_be_similar("", "other_", similarity), sides.columns)
-    near = sides.where("NOT is_segment").join(longer, "key", "left_semi")
+    met = materialize_in_turn(longer.select("key").distinct())
+    near = sides.where("NOT is_segment").join(_lookup(met), "key", "left_semi")
     shorter = _meet(near, longer, _may_be_similar("other_", "", similarity), sides.columns)
-    release(keys, struck, sides)
+    release(keys, struck, sides, met)
     return [longer, shorter]
 
 
@@ -347,8 +348,10 @@ def _links_between_groups(
     Where many short lines meet, they are compared on the spot. Other pairs are listed first, and so compared once.
     """
     spelled = _spellings(lines, suspects, passes)
-    busy = suspects.groupBy("key").agg((F.count_if(~F.col("is_segment")) > SMALL_BUCKET).alias("is_busy"))
-    marked, on_the_spot = suspects.join(busy, "key"), F.col("is_busy") & (F.col("n_words") <= STRETCH_WORDS)
+    hits = suspects.where("NOT is_segment").groupBy("key").count()
+    busy = materialize_in_turn(hits.where(F.col("count") > SMALL_BUCKET).select("key", F.lit(True).alias("is_busy")))
+    marked = suspects.join(_lookup(busy), "key", "left").fillna({"is_busy": False})
+    on_the_spot = F.col("is_busy") & (F.col("n_words") <= STRETCH_WORDS)
 
     pairs = _segment_pairs(marked.where("is_segment").where(~on_the_spot), suspects.where("NOT is_segment"), similarity)
     compared = pairs.join(spelled.hint("shuffle_hash"), "id").join(_as_other(spelled).hint("shuffle_hash"), "other_id")
@@ -362,7 +365,7 @@ def _links_between_groups(
     names = firsts.withColumn("group", F.xxhash64("root"))
     named = _union(listed, *unlisted).distinct().join(names, "group").join(_as_other(names), "other_group")
     links = materialize_in_turn(named.select("root", "other_root").toDF("line", "other"))
-    release(pairs, spelled, *unlisted)
+    release(busy, pairs, spelled, *unlisted)
     return links
 
 
@@ -568,7 +571,8 @@ def _meet(left: DataFrame, right: DataFrame, condition: Column, columns: list[st
     A key's right rows are dealt out in tiles. Those below zero hold its crowd, which need not meet itself.
     """
     tiling = materialize_in_turn(_tiling(right))
-    left, right = (rows.join(tiling, "key", "left").fillna({"crowd_tiles": 0, "tiles": 1}) for rows in (left, right))
+    tiles = _lookup(tiling)
+    left, right = (rows.join(tiles, "key", "left").fillna({"crowd_tiles": 0, "tiles": 1}) for rows in (left, right))
     in_crowd = F.col("group") == F.col("crowd")
     own_tile = F.when(in_crowd, -1 - F.pmod("id", "crowd_tiles")).otherwise(F.pmod("id", "tiles")).cast("int")
     first_tile = F.when(in_crowd, 0).otherwise(-F.col("crowd_tiles"))

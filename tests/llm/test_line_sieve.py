@@ -47,3 +47,18 @@ def test_only_the_runs_are_shuffled_and_not_the_words_too(spark, like_a_cluster)
     symbols = F.transform(F.sequence(F.lit(1), F.lit(200)), lambda place: F.xxhash64("id", place))
     lines = materialize(spark.range(1000).withColumns({"n_words": F.lit(200), "symbols": symbols}))
     assert cost_of(spark, lambda: sieve_lines(lines, 0.8)).shuffled_bytes < 14 * 200_000
+
+
+def test_a_large_corpus_has_only_half_of_its_runs_on_disk_at_a_time(spark, monkeypatch):
+    shuffled, store = [], line_sieve.materialize_in_turn
+
+    def measuring(*parts):
+        shuffled.extend(cost_of(spark, part.collect).shuffled_bytes for part in parts)
+        return store(*parts)
+
+    monkeypatch.setattr(line_sieve, "materialize_in_turn", measuring)
+    # The last ten lines repeat the first ten.
+    symbols = F.transform(F.sequence(F.lit(1), F.lit(1000)), lambda place: F.xxhash64(F.col("id") % 7990, place))
+    lines = materialize(spark.range(8000).withColumns({"n_words": F.lit(1000), "symbols": symbols}))
+    assert sorted(tuples(sieve_lines(lines, 0.8), "id")) == [(line,) for line in (*range(10), *range(7990, 8000))]
+    assert max(shuffled) < 5 * 8_000_000
