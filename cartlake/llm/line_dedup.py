@@ -463,7 +463,7 @@ def _common_runs(lines: DataFrame, passes: int) -> DataFrame:
     runs = _all_runs(lines.where(F.pmod("id", F.lit(2 * passes)) == 0), passes)
     shortest = F.min_by("id", F.expr(f"bigint(n_words) << 32 | id & {0xFFFFFFFF}"))
     leaders = F.array_distinct(F.array(F.min("id"), shortest)).alias("leaders")
-    counted = runs.select("key", "id", "n_words").repartition("key").groupBy("key").agg(F.count("*"), leaders)
+    counted = runs.groupBy("key").agg(F.count("*"), leaders)
     return counted.toDF("key", "uses", "leaders").where("uses > 2").orderBy(F.desc("uses"), "key").limit(COMMON_RUNS)
 
 
